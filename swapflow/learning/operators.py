@@ -1,0 +1,131 @@
+"""Which sandwich wallets one operator runs.
+
+An operator's software leaves the same habits in all of its wallets. A wallet's profile is the mean
+of each habit over its sandwiches, measured in units of how much that habit varies within a wallet.
+Profiles are clustered by k-means, with the fewest clusters whose spread chance alone explains.
+Operators who use the same software with the same settings cannot be told apart.
+"""
+
+import math
+from bisect import bisect_left
+from functools import cache
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from swapflow.functions.amounts import is_buy, ratio
+from swapflow.learning.classifier import log_scale
+from swapflow.operators.lookup import Dimension
+from swapflow.storage.scratch import materialize
+
+# How far, in units of a habit's variation, the wallets of one operator may truly differ.
+WALLET_DRIFT = 0.2
+# Stands in for the variation of a habit that never varies, such as a fixed gas limit.
+_LEAST_VARIATION = 0.05
+_POOL_PROJECTIONS = 4
+
+
+def habits() -> dict[str, Column]:
+    """What one sandwich shows of its attacker's gas settings, timing, sizing and choice of pools."""
+    time_of_day = (F.hour("block_time") + F.minute("block_time") / 60) * (2 * math.pi / 24)
+    # Each projection puts every pool on one of two sides; similar choices have similar means.
+    pools = {
+        f"pool_side_{number}": F.pmod(F.xxhash64(F.lit(number), "market_id"), F.lit(2))
+        for number in range(_POOL_PROJECTIONS)
+    }
+    return {
+        "front_bid": log_scale("front_provided_gas_fee"),
+        "back_bid": log_scale("back_provided_gas_fee"),
+        "even_bid": (F.col("front_provided_gas_fee") % 1000 == 0).cast("int"),
+        "gas_limit": log_scale("front_provided_gas_limit"),
+        "time_cos": F.cos(time_of_day),
+        "time_sin": F.sin(time_of_day),
+        "sizing": log_scale("front_lamports") - log_scale("lamports"),
+        "victim_size": log_scale("lamports"),
+        "buying": is_buy("mev_type").cast("int"),
+        "pool_depth": log_scale("front_native_before"),
+    } | pools
+
+
+def attacker_operators(sandwiches: DataFrame, min_sandwiches: int = 5, seed: int = 1) -> DataFrame:
+    """Every attacker with its operator, named after the operator's smallest wallet.
+
+    A wallet with fewer than `min_sandwiches` shows too little to be `profiled` and stands alone.
+    The typical bid, gas limit and size relative to the victim are geometric means.
+    """
+    observed = habits()
+    wallets = materialize(
+        sandwiches.groupBy("attacker").agg(
+            F.count("*").alias("sandwiches"),
+            (F.count("*") >= min_sandwiches).alias("profiled"),
+            *[F.avg(value).alias(name) for name, value in observed.items()],
+            *[F.var_samp(value).alias(f"{name}_variance") for name, value in observed.items()],
+        )
+    )
+    members = _clusters(materialize(_profiles(wallets.where("profiled"), list(observed))), seed)
+    operators = members.groupBy("cluster").agg(
+        F.min("attacker").alias("operator_id"), F.count("*").alias("operator_wallets")
+    )
+    return wallets.join(Dimension(operators, "cluster").attach_to(members), "attacker", "left").select(
+        "attacker",
+        F.coalesce("operator_id", "attacker").alias("operator_id"),
+        F.coalesce("operator_wallets", F.lit(1)).alias("operator_wallets"),
+        "profiled",
+        "sandwiches",
+        F.expm1("front_bid").alias("typical_gas_bid"),
+        F.expm1("gas_limit").alias("typical_gas_limit"),
+        F.exp("sizing").alias("typical_size_ratio"),
+    )
+
+
+def _profiles(wallets: DataFrame, names: list[str]) -> DataFrame:
+    """Each wallet's scaled `features`, and a `weight` that is the inverse of their variance."""
+    means = F.array(*[F.avg(name) for name in names])
+    variances = [
+        ratio(F.sum(F.col(f"{name}_variance") * F.col("sandwiches")), F.sum("sandwiches"))
+        for name in names
+    ]
+    centre, variation = wallets.agg(means, F.array(*variances)).first()
+    scaled = [
+        F.coalesce(F.col(name) - F.lit(mean), F.lit(0.0))
+        / max(math.sqrt(variance or 0), _LEAST_VARIATION)
+        for name, mean, variance in zip(names, centre, variation)
+    ]
+    return wallets.select(
+        "attacker",
+        array_to_vector(F.array(*scaled)).alias("features"),
+        (1 / (1 / F.col("sandwiches") + WALLET_DRIFT**2)).alias("weight"),
+    )
+
+
+def _clusters(profiles: DataFrame, seed: int) -> DataFrame:
+    """Each profile's `cluster`, among the fewest clusters that pass a chi-squared test."""
+    one_cluster = profiles.select("attacker", F.lit(0).alias("cluster"))
+    wallets = profiles.count()
+    if wallets < 2:
+        return one_cluster
+    summarize = Summarizer.metrics("mean", "sum", "normL2").summary
+    (summary,) = profiles.select(summarize(F.col("features"), F.col("weight"))).first()
+
+    def is_chance(squared_error: float, clusters: int) -> bool:
+        freedom = (wallets - clusters) * len(summary["mean"])
+        return clusters >= wallets or squared_error <= freedom + 3 * math.sqrt(2 * freedom)
+
+    if is_chance(summary["normL2"].norm(2) ** 2 - summary["sum"].dot(summary["mean"]), 1):
+        return one_cluster
+
+    @cache
+    def fit(clusters: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster").fit(profiles)
+
+    def suffices(clusters: int) -> bool:
+        return is_chance(fit(clusters).summary.trainingCost, clusters)
+
+    enough = 2
+    while not suffices(enough):
+        enough *= 2
+    fewest = bisect_left(range(enough), True, lo=enough // 2 + 1, key=suffices)
+    return fit(fewest).transform(profiles).select("attacker", "cluster")
