@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapflow.functions.times import SECOND, block_date, is_late
+from swapflow.functions.times import block_date, is_late, seconds_between
 from swapflow.operators.ranking import distribution, percentile
 from swapflow.plans.records import records_with_copies
 
@@ -24,7 +24,7 @@ def landing_delays(trades: DataFrame, swaps: DataFrame) -> DataFrame:
 
     A record's delay is the seconds from its block to its first landing. The percentiles are exact.
     """
-    delay = (F.col("first_ingested_at") - F.col("block_time")) / F.lit(SECOND)
+    delay = seconds_between("block_time", "first_ingested_at")
     records = _landings(trades, swaps).select("*", block_date(), delay.alias("delay"))
     keys = ["source_table", "block_date_utc"]
     per_delay = distribution(

@@ -47,9 +47,19 @@ def in_period(
     return inside
 
 
+def elapsed(start: ColumnOrName, end: ColumnOrName, unit: timedelta) -> Column:
+    """The number of whole `unit`s from `start` to `end`."""
+    return F.call_function("div", as_column(end) - as_column(start), F.lit(unit))
+
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The seconds from `start` to `end`, with their fraction."""
+    return elapsed(start, end, MICROSECOND) / (SECOND // MICROSECOND)
+
+
 def since_epoch(time: ColumnOrName, unit: timedelta) -> Column:
     """The number of whole `unit`s from 1970-01-01 to `time`."""
-    return F.call_function("div", as_column(time) - time_literal(EPOCH), F.lit(unit))
+    return elapsed(time_literal(EPOCH), time, unit)
 
 
 def from_epoch(count: ColumnOrName, unit: timedelta) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import LAMPORTS_PER_SOL, is_buy, magnitude, ratio, total
-from swapflow.functions.times import DAY, HOUR, MINUTE, in_period
+from swapflow.functions.times import DAY, HOUR, MINUTE, in_period, seconds_between
 from swapflow.learning.classifier import log_scale, train, with_probability
 from swapflow.operators.lookup import Dimension
 from swapflow.plans.first_trades import FIRST_TIME
@@ -32,7 +32,7 @@ def openings(trades: DataFrame, launches: DataFrame) -> DataFrame:
         .where(F.col("block_time").between(launch, launch + F.lit(OPENING)))
     )
     lamports = magnitude("lamports")
-    elapsed = (F.col("block_time") - launch) / F.lit(OPENING)
+    elapsed = seconds_between(launch, "block_time") / OPENING.total_seconds()
     last_trades = trades.groupBy("coin").agg(F.max("block_time").alias("last_trade"))
     end_of_data = trades.agg(F.max("block_time")).scalar()
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import NATIVE_MINT, all_positive, ratio, usdt_value
-from swapflow.functions.times import HOUR, MINUTE, date_of, floor_time
+from swapflow.functions.times import HOUR, MINUTE, date_of, elapsed, floor_time
 from swapflow.operators.lookup import Dimension
 from swapflow.plans.records import distinct_trades
 from swapflow.storage.scratch import materialize
@@ -21,7 +21,7 @@ def values_as_of(trades: DataFrame, prices: DataFrame, max_age: timedelta = HOUR
     """
     minute = F.col("minute_utc")
     next_price = F.lead(minute).over(Window.partitionBy(date_of(minute)).orderBy(minute))
-    minutes_served = (F.least(next_price - minute, F.lit(max_age)) / F.lit(MINUTE)).cast("int")
+    minutes_served = F.least(elapsed(minute, next_price, MINUTE), F.lit(max_age // MINUTE))
     in_force = (
         prices.withColumn("served", minutes_served)
         .select(
