@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.times import block_date, is_late, seconds_between
 from swapflow.operators.ranking import distribution, percentile
-from swapflow.plans.records import records_with_copies
+from swapflow.plans.records import landing_counts, record_key
 
 
 def _landings(trades: DataFrame, swaps: DataFrame) -> DataFrame:
-    """The records of both tables with their number of copies and their first landing."""
+    """The records of both tables with their `block_time` and `landing_counts`."""
     of_trades, of_swaps = (
-        records_with_copies(raw).select(
-            F.lit(name).alias("source_table"), "block_time", "first_ingested_at", "copies"
-        )
+        raw.groupBy("block_time", *record_key(raw.schema))
+        .agg(*landing_counts())
+        .withColumn("source_table", F.lit(name))
         for name, raw in (("trades", trades), ("swaps", swaps))
     )
     return of_trades.union(of_swaps)

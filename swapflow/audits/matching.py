@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.times import block_date
+from swapflow.operators.shards import TimeShards
 from swapflow.plans.matching import MATCH_KEYS, distinct_sides
 
 
@@ -12,7 +13,7 @@ def match_kinds(trades: DataFrame, swaps: DataFrame) -> DataFrame:
 
     Each side is counted per join key first, so the rows that fan out are never produced.
     """
-    trade_side, swap_side = distinct_sides(trades, swaps)
+    trade_side, swap_side = distinct_sides(trades, swaps, TimeShards.of(trades, swaps))
     trade_counts = trade_side.groupBy(*MATCH_KEYS).agg(F.count("*").alias("trades"))
     swap_counts = swap_side.groupBy(*MATCH_KEYS).agg(F.count("*").alias("swaps"))
     n, m = F.col("trades"), F.col("swaps")

@@ -76,7 +76,7 @@ def price_gaps(trades: DataFrame, prices: DataFrame) -> DataFrame:
     gaps = Dimension(counted.select("minute_utc", gap.alias("gap")), "minute_utc")
 
     by_minute = trades.withColumn("minute_utc", floor_time("block_time", MINUTE))
-    unvalued = distinct_trades(gaps.attach_to(by_minute, "inner"), "gap")
+    unvalued = distinct_trades(gaps.attach_to(by_minute, "inner"), "gap", "slot", "lamports")
     return (
         gaps.rows.unionByName(unvalued, allowMissingColumns=True)
         .groupBy("gap")
@@ -84,7 +84,7 @@ def price_gaps(trades: DataFrame, prices: DataFrame) -> DataFrame:
             F.min("minute_utc").alias("gap_start"),
             (F.max("minute_utc") + F.lit(MINUTE)).alias("gap_end"),
             F.count("minute_utc").alias("minutes"),
-            F.count("signature").alias("trades"),
+            F.count("slot").alias("trades"),
             total(magnitude("lamports")).alias("lamports"),
         )
         .drop("gap")

@@ -13,7 +13,7 @@ from swapflow.functions.times import (
     floor_time,
     steps_of_day,
 )
-from swapflow.plans.records import distinct_trades, records_with_copies
+from swapflow.plans.records import distinct_trades, record_key
 
 
 def slice_sizes(trades: DataFrame, swaps: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def slice_sizes(trades: DataFrame, swaps: DataFrame) -> DataFrame:
         .select(F.explode(steps_of_day("block_date_utc", SLICE)).alias("slice_start"))
     )
     return (
-        records_with_copies(trades)
+        trades.groupBy("block_time", *record_key(trades.schema))
+        .agg(F.count("*").alias("copies"))
         .select(slice_start, "copies")
         .unionByName(swaps.select(slice_start, F.lit(1).alias("swap")), allowMissingColumns=True)
         .unionByName(all_slices, allowMissingColumns=True)
@@ -48,8 +49,9 @@ def boundary_trades(trades: DataFrame) -> DataFrame:
     earlier of the two runs would hold no price for them.
     """
     mark = floor_time("block_time", SLICE)
+    on_boundary = trades.where(floor_time("block_time", SECOND) == mark)
     return (
-        distinct_trades(trades.where(floor_time("block_time", SECOND) == mark))
+        distinct_trades(on_boundary, "block_time", "signing_wallet", "lamports")
         .groupBy(mark.alias("boundary"))
         .agg(
             F.count("*").alias("trades"),

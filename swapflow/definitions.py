@@ -26,12 +26,14 @@ def definition(name: str) -> str:
 
 def self_contained(statement: str) -> str:
     """`statement` with its header lines resolved into common table expressions."""
-    if uses := _header(statement, "uses"):
+    uses, condition = _header(statement, "uses"), _header(statement, "only rows where")
+    if uses:
         statement = _with({name: definition(name) for name in uses.split(", ")}, statement)
-    if condition := _header(statement, "only rows where"):
+    if condition:
         raw = ["trades", "swaps"]
         statement = _with({name: f"FROM kept_{name}" for name in raw}, statement)
-        statement = _with({f"kept_{name}": f"FROM {name} WHERE {condition}" for name in raw}, statement)
+        kept = {f"kept_{name}": f"FROM {name} WHERE {condition}" for name in raw}
+        statement = _with(kept, statement)
     return statement
 
 

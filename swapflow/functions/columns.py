@@ -1,4 +1,4 @@
-"""Lets the helpers take a column or its name, as Spark's own functions do."""
+"""Small helpers for working with columns in general."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,14 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def digest(*names: str) -> Column:
+    """A 64-bit hash of the columns. Spark's hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(*names, *[F.isnull(name) for name in names])
+
+
+def greatest_row(*order: str) -> list[Column]:
+    """Aggregates: the columns of the row that is the greatest when ordered by them in turn."""
+    row = F.max(F.struct(*order))
+    return [row[name].alias(name) for name in order]

@@ -42,3 +42,14 @@ def document_value(document: ColumnOrName, data_type: str, field: str | None = N
     """A complete document, or one field of it, as `data_type`; parts that do not fit are null."""
     path = "$[0]" if field is None else f"$[0].{field}"
     return F.when(is_complete(document), F.try_variant_get(document, path, data_type))
+
+
+def has_length(value: Column, length: int) -> Column:
+    """True if a parsed JSON value is an array of exactly `length` items, nulls included."""
+    last, beyond = (F.try_variant_get(value, f"$[{at}]", "variant") for at in (length - 1, length))
+    return last.isNotNull() & beyond.isNull()
+
+
+def item_text(array: Column, place: int) -> Column:
+    """The text of an item of a parsed JSON array, the same for a bare and a quoted number."""
+    return F.try_variant_get(array, f"$[{place}]", "string")

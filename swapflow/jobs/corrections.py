@@ -6,14 +6,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swapflow.functions.columns import digest
 from swapflow.functions.times import MICROSECOND, date_of, in_period, is_late, naive_utc
-from swapflow.jobs.dictionary import merge_coins, seed_dictionary, stored_first_times
+from swapflow.jobs.dictionary import correct_coins, stored_first_times
+from swapflow.jobs.slices import stored_between
 from swapflow.jobs.validation import require_unique_ids
 from swapflow.operators.lookup import Dimension
 from swapflow.plans.enriched import enrich
 from swapflow.plans.first_trades import FIRST_DATE, FIRST_TIME, launches
 from swapflow.plans.metrics import usdt_columns
 from swapflow.plans.prices import minute_prices, with_sol_price
+from swapflow.session import side_by_side
 from swapflow.sources.tables import Sources
 from swapflow.storage.scratch import materialize, scratch_scope
 from swapflow.storage.warehouse import Warehouse
@@ -40,30 +43,23 @@ def merge_late_rows(
     if earliest is None:
         return []
 
-    seed_dictionary(warehouse, sources.first_trades)
-    sighted = materialize(launches(late.swaps, sources.first_trades))
-    merge_coins(warehouse, sighted)
+    sighted = launches(late.swaps, sources.first_trades)
+    correct_coins(warehouse, sources.first_trades, sighted)
     first_times = stored_first_times(warehouse)
 
     around = sources.where(in_period("block_time", earliest, latest + MICROSECOND))
-    recomputed = materialize(
-        enrich(
-            instants.attach_to(around.trades, "left_semi"),
-            instants.attach_to(around.swaps, "left_semi"),
-            minute_prices(sources.price_pages),
-            first_times,
-        )
-    )
-
     stored = warehouse.enriched.read().withColumn("block_time", F.col("block_time_utc"))
-    superseded = instants.attach_to(
-        stored.where(F.col("block_date_utc").between(earliest.date(), latest.date())), "left_semi"
-    )
-    kept = _with_first_trades(
-        instants.attach_to(stored, "left_anti"), first_times.join(sighted, "coin", "left_semi")
+    recomputed, kept = side_by_side(
+        warehouse.spark,
+        lambda: materialize(_enrich_instants(around, instants, first_times)),
+        lambda: _with_first_trades(
+            instants.attach_to(stored, "left_anti"), first_times.join(sighted, "coin", "left_semi")
+        ),
     )
 
-    changed = _differing(recomputed, superseded).union(kept.where("moved").select("block_date_utc"))
+    # A stored row is only ever outdated by a new one, so the reverse need not be checked.
+    differing = _not_among(recomputed, stored_between(warehouse, earliest, latest + MICROSECOND))
+    changed = differing.unionByName(kept.where("moved").select("block_date_utc"))
     dates = warehouse.enriched.partitions_of(changed)
     _rewrite(warehouse, kept.select(*recomputed.columns).union(recomputed), dates)
     return dates
@@ -88,6 +84,11 @@ def reprice(price_pages: DataFrame, warehouse: Warehouse) -> list[date]:
     return dates
 
 
+def _enrich_instants(sources: Sources, instants: Dimension, first_times: DataFrame) -> DataFrame:
+    trades, swaps = (instants.attach_to(raw, "left_semi") for raw in (sources.trades, sources.swaps))
+    return enrich(trades, swaps, minute_prices(sources.price_pages), first_times)
+
+
 def _with_first_trades(rows: DataFrame, first_times: DataFrame) -> DataFrame:
     """Enriched rows with the times that `first_times` has for their coin; `moved` marks changes."""
     current = Dimension(first_times.select("coin", F.col(FIRST_TIME).alias("current")), "coin")
@@ -101,17 +102,15 @@ def _with_first_trades(rows: DataFrame, first_times: DataFrame) -> DataFrame:
     )
 
 
-def _differing(recomputed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The date of each recomputed row that is not stored just so. Only digests are shuffled.
+def _not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The date of each enriched row that is not stored just so.
 
-    A stored row is only ever outdated by a new one, so the reverse need not be checked.
+    The id fixes everything that follows from the trade and its swap, so few columns are compared.
     """
-    digest = F.md5(F.to_json(F.struct(*recomputed.columns))).alias("digest")
-    return (
-        recomputed.select("block_date_utc", digest)
-        .join(stored.select(digest), "digest", "left_anti")
-        .select("block_date_utc")
-    )
+    content = digest("sol_price", FIRST_TIME, "mev_transactio_flg", "mev_victim_flg", "mev_type")
+    compared = ["block_date_utc", "transaction_id", content.alias("content")]
+    new, old = rows.select(*compared), stored.select(*compared)
+    return new.join(old, new.columns, "left_anti").select("block_date_utc")
 
 
 def _rewrite(warehouse: Warehouse, rows: DataFrame, dates: list[date]) -> None:

@@ -1,39 +1,53 @@
-"""Maintaining the stored dictionary of coins and their first trades."""
+"""Maintaining the stored dictionary of coins and their first trades.
+
+The dictionary starts as a copy of the `listed` coins, made by whichever job writes to it first.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapflow.plans.first_trades import FIRST_TIME, merge_outcomes, unlisted
+from swapflow.functions.times import EPOCH
+from swapflow.plans.first_trades import FIRST_TIME, first_trade_columns, merge_outcomes, unlisted
 from swapflow.storage.scratch import materialize
 from swapflow.storage.warehouse import Warehouse
 
 
+def append_coins(warehouse: Warehouse, listed: DataFrame, seen: DataFrame) -> None:
+    """Append the rows of `seen` whose coin the dictionary lacks. Stored rows stay as they are."""
+    table = warehouse.dictionary
+    stored = table.read()
+    if not table.has_completed_append():
+        # All listed rows go to one partition, so that a coin listed twice is not in two.
+        copied = listed.withColumn(table.partition, F.lit(EPOCH.date()))
+        seen = copied.unionByName(unlisted(seen, listed), allowMissingColumns=True)
+    table.append(table.placed(unlisted(seen, stored).to(table.schema)))
+
+
 def seed_dictionary(warehouse: Warehouse, listed: DataFrame) -> None:
-    """Start the dictionary as a copy of `listed`, unless that has been done before."""
+    """Make the copy of `listed`, unless that has been done before."""
     if not warehouse.dictionary.has_completed_append():
-        append_coins(warehouse, listed)
+        append_coins(warehouse, listed, seen=listed.limit(0))
 
 
-def append_coins(warehouse: Warehouse, coins: DataFrame) -> None:
-    """Append the rows of `coins` whose coin the dictionary lacks. Stored rows stay as they are."""
-    stored = warehouse.dictionary.read()
-    missing = unlisted(coins, stored)
-    if "registered_at" not in missing.columns:
-        missing = missing.withColumn("registered_at", F.lit(None).cast("timestamp_ntz"))
-    warehouse.dictionary.append(missing)
+def correct_coins(warehouse: Warehouse, listed: DataFrame, seen: DataFrame) -> None:
+    """Add the coins of `seen`, or move their stored time back. Other coins are not looked at."""
+    seed_dictionary(warehouse, listed)
+    earliest = first_trade_columns(F.min(FIRST_TIME))
+    updates = seen.to(warehouse.dictionary.schema)
+    warehouse.dictionary.upsert(updates, [*earliest, F.min("registered_at").alias("registered_at")])
 
 
-def merge_coins(warehouse: Warehouse, seen: DataFrame) -> DataFrame:
-    """Upsert the first swaps in `seen`, leaving one row per coin; returns the `merge_outcomes`.
+def merge_coins(warehouse: Warehouse, listed: DataFrame, seen: DataFrame) -> DataFrame:
+    """Merge in the first swaps in `seen` and reduce the whole dictionary to one row per coin.
 
-    Buckets in which no coin is new, corrected or listed twice are not rewritten.
+    Returns the `merge_outcomes` of all coins. Partitions in which no coin is new, corrected or
+    listed twice are not rewritten.
     """
+    seed_dictionary(warehouse, listed)
     table = warehouse.dictionary
-    registered = F.min("registered_at").alias("registered_at")
-    merged = materialize(merge_outcomes(seen, table.read(), registered))
-    changes = merged.where((F.col("outcome") != "kept") | (F.col("listed_rows") > 1))
-    if buckets := table.partitions_of(changes):
-        table.replace_partitions(merged.where(table.derive_partition.isin(buckets)))
+    kept = [F.min(name).alias(name) for name in ("registered_at", table.partition)]
+    merged = materialize(merge_outcomes(seen, table.read(), *kept))
+    table.replace_rows(merged.where((F.col("outcome") != "kept") | (F.col("listed_rows") > 1)))
     return merged
 
 

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from swapflow.plans.prices import faulty_pages, latest_quotes, quotes
+from swapflow.plans.prices import faulty_pages, latest_quotes, winning_quote
+from swapflow.session import side_by_side
 from swapflow.storage.warehouse import Warehouse
 
 
 def report_faulty_pages(price_pages: DataFrame, warehouse: Warehouse) -> None:
     """Add the faulty pages that are not on record yet to the rejects table, bodies included."""
     on_record = warehouse.price_rejects.read().select("page_id")
-    warehouse.price_rejects.append(faulty_pages(price_pages).join(on_record, "page_id", "left_anti"))
+    unreported = faulty_pages(price_pages).join(on_record, "page_id", "left_anti")
+    warehouse.price_rejects.append(unreported)
 
 
 def load_prices(price_pages: DataFrame, warehouse: Warehouse) -> None:
@@ -18,5 +20,8 @@ def load_prices(price_pages: DataFrame, warehouse: Warehouse) -> None:
     The latest fetch of a minute wins whether it is stored or new, so pages can be loaded in any
     order and any number of times.
     """
-    report_faulty_pages(price_pages, warehouse)
-    warehouse.prices.merge(latest_quotes(quotes(price_pages)), latest_quotes)
+    side_by_side(
+        warehouse.spark,
+        lambda: report_faulty_pages(price_pages, warehouse),
+        lambda: warehouse.prices.upsert(latest_quotes(price_pages), winning_quote()),
+    )

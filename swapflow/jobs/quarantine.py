@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swapflow.functions.amounts import has_direction, total
 from swapflow.jobs.validation import BrokenTableError
 from swapflow.plans.records import records_with_copies
+from swapflow.session import side_by_side
 from swapflow.storage.table import Table
 from swapflow.storage.warehouse import Warehouse
 
@@ -34,8 +35,12 @@ def quarantine(trades: DataFrame, swaps: DataFrame, warehouse: Warehouse) -> Dat
     are signed, so only a swap can be rejected for a negative value.
     """
     swap_fault = _first_fault(_SWAP_BALANCES).when(F.least(*_SWAP_BALANCES) < 0, "negative_balance")
-    rejected_trades = _screen(trades, "trades", _first_fault(_TRADE_AMOUNTS), warehouse)
-    return rejected_trades.union(_screen(swaps, "swaps", swap_fault, warehouse))
+    rejected_trades, rejected_swaps = side_by_side(
+        warehouse.spark,
+        lambda: _screen(trades, "trades", _first_fault(_TRADE_AMOUNTS), warehouse),
+        lambda: _screen(swaps, "swaps", swap_fault, warehouse),
+    )
+    return rejected_trades.union(rejected_swaps)
 
 
 def _screen(raw: DataFrame, name: str, fault: Column, warehouse: Warehouse) -> DataFrame:

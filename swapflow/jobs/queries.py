@@ -1,7 +1,7 @@
 """The batch jobs as single calls from a source folder to a target folder.
 
-Each runs its job and returns what it stored, read back. Without a `target`, it writes to a new
-folder inside the shared one.
+Each runs its job and returns what it stored, read back. Without a `target`, it is a trial run:
+it writes to a scratch folder that lasts as long as the application.
 """
 
 from datetime import datetime
@@ -88,18 +88,17 @@ def price_page_rejects(spark: SparkSession, source: str, target: str | None = No
 
 def first_trades_append(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The coins that the dictionary lacked and now has, each with its first swap."""
-    warehouse = Warehouse.at(spark, target)
-    seed_dictionary(warehouse, read_first_trades(spark, source))
-    new_coins = materialize(launches(read_swaps(spark, source), warehouse.dictionary.read()))
-    append_coins(warehouse, new_coins)
+    warehouse, listed = Warehouse.at(spark, target), read_first_trades(spark, source)
+    known = listed.unionByName(warehouse.dictionary.read(), allowMissingColumns=True)
+    new_coins = materialize(launches(read_swaps(spark, source), known))
+    append_coins(warehouse, listed, new_coins)
     return new_coins
 
 
 def first_trades_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The dictionary upserted to one row per coin, and what happened to each coin."""
-    warehouse = Warehouse.at(spark, target)
-    seed_dictionary(warehouse, read_first_trades(spark, source))
-    outcomes = merge_coins(warehouse, first_swaps(read_swaps(spark, source)))
+    warehouse, listed = Warehouse.at(spark, target), read_first_trades(spark, source)
+    outcomes = merge_coins(warehouse, listed, first_swaps(read_swaps(spark, source)))
     return outcomes.select(*FIRST_TRADES.names, "outcome", "listed_rows")
 
 

@@ -20,7 +20,7 @@ from swapflow.functions.times import (
     run_time,
     time_literal,
 )
-from swapflow.jobs.dictionary import append_coins, seed_dictionary, stored_first_times
+from swapflow.jobs.dictionary import append_coins, stored_first_times
 from swapflow.plans.enriched import enrich, unmatched_id
 from swapflow.plans.first_trades import first_swaps, registrations
 from swapflow.plans.prices import minute_prices
@@ -53,10 +53,12 @@ def append_missing(
     Ids are repeatable, so this completes a half-finished append. A trade that is stored without
     a swap is not appended again with one: replacing rows is the work of the late merge.
     """
-    stored = stored_between(warehouse, start, end).select(F.col("transaction_id").alias("stored_id"))
-    if not stored.isEmpty():
-        for own_id in (F.col("transaction_id"), unmatched_id()):
-            rows = rows.join(stored, own_id == F.col("stored_id"), "left_anti")
+    stored = stored_between(warehouse, start, end).select("transaction_id").toDF("stored_id")
+    if stored.isEmpty():
+        warehouse.enriched.append(rows, grouped=True)
+        return
+    for own_id in (F.col("transaction_id"), unmatched_id()):
+        rows = rows.join(stored, own_id == F.col("stored_id"), "left_anti")
     warehouse.enriched.append(rows)
 
 
@@ -70,10 +72,9 @@ def run_slice(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
     start, end = due_slice(clock)
     landed = sources.where(F.col("ingested_at") <= time_literal(clock))
 
-    seed_dictionary(warehouse, sources.first_trades)
     swaps_of_date = landed.swaps.where(in_period("block_time", start.date(), start.date() + DAY))
     new_coins = first_swaps(swaps_of_date).withColumn("registered_at", time_literal(clock))
-    append_coins(warehouse, new_coins)
+    append_coins(warehouse, sources.first_trades, new_coins)
 
     due = landed.where(in_period("block_time", start, end))
     prices = minute_prices(sources.price_pages).where(in_period("minute_utc", start, end))
@@ -98,10 +99,10 @@ def run_due_slices(sources: Sources, warehouse: Warehouse, clock: datetime) -> N
         log.info("No slice is due at %s", clock)
         return
 
-    seed_dictionary(warehouse, sources.first_trades)
     dates_of_runs = in_period("block_time", start and start.date(), last_start.date() + DAY)
     new_coins = registrations(sources.swaps.where(dates_of_runs))
-    append_coins(warehouse, new_coins.where(F.col("registered_at") <= time_literal(last_run)))
+    registered = new_coins.where(F.col("registered_at") <= time_literal(last_run))
+    append_coins(warehouse, sources.first_trades, registered)
 
     due = sources.where(in_period("block_time", start, end) & ~is_late())
     prices = minute_prices(sources.price_pages).where(in_period("minute_utc", start, end))

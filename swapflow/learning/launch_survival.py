@@ -35,8 +35,9 @@ def openings(trades: DataFrame, launches: DataFrame) -> DataFrame:
     elapsed = seconds_between(launch, "block_time") / OPENING.total_seconds()
     last_trades = trades.groupBy("coin").agg(F.max("block_time").alias("last_trade"))
     end_of_data = trades.agg(F.max("block_time")).scalar()
+    columns = ["coin", FIRST_TIME, "signing_wallet", "block_time", "direction", "lamports"]
     return (
-        distinct_trades(opening_trades, FIRST_TIME)
+        distinct_trades(opening_trades, *columns)
         .groupBy("coin", FIRST_TIME)
         .agg(
             F.count("*").alias("trades"),

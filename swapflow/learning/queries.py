@@ -1,6 +1,6 @@
 """The models as queries over a source folder.
 
-Trained models are stored under `target` or, without one, in a new folder inside the shared one.
+Trained models are stored under `target` or, without one, in a scratch folder.
 """
 
 from datetime import date
@@ -12,7 +12,8 @@ from swapflow.learning.operators import attacker_operators
 from swapflow.learning.segments import wallet_segments
 from swapflow.learning.victim_risk import victim_risk
 from swapflow.plans.first_trades import launches
-from swapflow.plans.queries import mev_flags, trade_swap_join
+from swapflow.plans.matching import read_matched
+from swapflow.plans.queries import mev_flags
 from swapflow.plans.sandwiches import sandwiches
 from swapflow.sources.tables import read_first_trades, read_swaps, read_trades
 from swapflow.storage.warehouse import Warehouse
@@ -47,4 +48,4 @@ def learn_wallet_segments(spark: SparkSession, source: str) -> DataFrame:
 
 def learn_attacker_operators(spark: SparkSession, source: str) -> DataFrame:
     """Sandwich wallets grouped by operator, from their gas settings, timing, sizing and pools."""
-    return attacker_operators(sandwiches(trade_swap_join(spark, source)))
+    return attacker_operators(sandwiches(read_matched(spark, source)))

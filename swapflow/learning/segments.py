@@ -22,7 +22,7 @@ def wallet_features(trades: DataFrame, min_trades: int = 5) -> DataFrame:
         for name in ("lamports", "fee")
     )
     return (
-        distinct_trades(trades)
+        distinct_trades(trades, "signing_wallet", "coin", "direction", "lamports", "fee")
         .groupBy("signing_wallet")
         .agg(
             F.count("*").alias("trades"),

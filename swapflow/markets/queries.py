@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapflow.markets import gas, pools, rotation, valuation, volume
 from swapflow.plans.first_trades import launches
+from swapflow.plans.matching import read_matched
 from swapflow.plans.prices import minute_prices
-from swapflow.plans.queries import trade_swap_join
 from swapflow.sources.tables import (
     read_first_trades,
     read_price_pages,
@@ -45,7 +45,7 @@ def launch_cohort_survival(spark: SparkSession, source: str) -> DataFrame:
 
 def pool_balance_breaks(spark: SparkSession, source: str) -> DataFrame:
     """Per pool, the swaps that do not start from the balances which the previous one left."""
-    return pools.balance_breaks(trade_swap_join(spark, source))
+    return pools.balance_breaks(read_matched(spark, source))
 
 
 def liquidity_pull_alerts(spark: SparkSession, source: str) -> DataFrame:
@@ -56,12 +56,12 @@ def liquidity_pull_alerts(spark: SparkSession, source: str) -> DataFrame:
 def pool_liquidity_daily(spark: SparkSession, source: str) -> DataFrame:
     """Every pool's balances, price and USDT liquidity at each day's end, idle pools included."""
     prices = minute_prices(read_price_pages(spark, source))
-    return pools.daily_liquidity(trade_swap_join(spark, source), read_trades(spark, source), prices)
+    return pools.daily_liquidity(read_matched(spark, source), read_trades(spark, source), prices)
 
 
 def slippage_by_depth(spark: SparkSession, source: str) -> DataFrame:
     """How far trades move the price, by pool depth and direction, with exact percentiles."""
-    return pools.slippage_by_depth(trade_swap_join(spark, source))
+    return pools.slippage_by_depth(read_matched(spark, source))
 
 
 def trade_value_asof(spark: SparkSession, source: str) -> DataFrame:

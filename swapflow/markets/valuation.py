@@ -36,10 +36,11 @@ def values_as_of(trades: DataFrame, prices: DataFrame, max_age: timedelta = HOUR
             F.max_by("sol_price", "price_minute").alias("sol_price"),
         )
     )
+    unvalued = distinct_trades(trades, "signature", "block_time", "coin", "lamports")
     return (
         Dimension(in_force, "minute_utc")
-        .attach_to(distinct_trades(trades).withColumn("minute_utc", floor_time("block_time", MINUTE)))
-        .select("signature", "block_time", "coin", "lamports", "price_minute", "sol_price")
+        .attach_to(unvalued.withColumn("minute_utc", floor_time("block_time", MINUTE)))
+        .select(*unvalued.columns, "price_minute", "sol_price")
         .withColumn("usdt_amount", usdt_value())
     )
 

@@ -32,8 +32,10 @@ def candles(trades: DataFrame, length: timedelta = SLICE) -> DataFrame:
     """Open, high, low, close and volume per coin and period, priced in SOL per token."""
     sol, tokens = F.abs(in_sol("lamports")), F.abs(in_tokens("coin_amount"))
     in_order = F.struct("slot", "tx_idx", "price")
+    executed = trades.where((F.col("coin_amount") != 0) & (F.col("lamports") != 0))
+    columns = ["coin", "block_time", "slot", "tx_idx", "direction", "coin_amount", "lamports"]
     return (
-        distinct_trades(trades.where((F.col("coin_amount") != 0) & (F.col("lamports") != 0)))
+        distinct_trades(executed, *columns)
         .withColumn("price", ratio(sol, tokens))
         .groupBy("coin", floor_time("block_time", length).alias("slice_start"))
         .agg(
@@ -58,8 +60,9 @@ def trailing_hour(trades: DataFrame) -> DataFrame:
     """
     sums = ["trades_1h", "buy_lamports_1h", "sell_lamports_1h"]
     lamports, carried = magnitude("lamports"), F.col("carried")
+    usable = trades.where(has_direction() & F.col("lamports").isNotNull())
     changes = (
-        distinct_trades(trades.where(has_direction() & F.col("lamports").isNotNull()))
+        distinct_trades(usable, "coin", "block_time", "direction", "lamports")
         .groupBy("coin", "block_time")
         .agg(F.count("*"), total(lamports, where=is_buy()), total(lamports, where=is_sell()))
         .toDF("coin", "block_time", *sums)
@@ -88,8 +91,11 @@ def top_tokens(trades: DataFrame, prices: DataFrame, count: int = 10) -> DataFra
     That earlier rank may be any, so all coins are ranked, by ranges rather than one date per task.
     """
     day = "block_date_utc"
+    sized = distinct_trades(
+        trades.dropna(subset=["lamports"]), "coin", "block_time", "signing_wallet", "lamports"
+    )
     volumes = materialize(
-        with_sol_price(distinct_trades(trades.where(F.col("lamports").isNotNull())), prices)
+        with_sol_price(sized, prices)
         .groupBy(block_date(), "coin")
         .agg(
             total(magnitude("lamports")).alias("lamports"),
@@ -132,8 +138,9 @@ def volume_at_declared_decimals(trades: DataFrame, token_decimals: DataFrame) ->
         .agg(F.when(F.min("decimals") == F.max("decimals"), F.min("decimals")).alias("declared"))
     )
     decimals = F.coalesce("declared", F.lit(ASSUMED_DECIMALS))
+    amounts = ["coin_amount", "lamports"]
     return (
-        distinct_trades(trades.dropna(subset=["coin_amount", "lamports"]))
+        distinct_trades(trades.dropna(subset=amounts), "coin", *amounts)
         .groupBy("coin")
         .agg(
             F.count("*").alias("trades"),
@@ -163,7 +170,7 @@ def cohort_survival(trades: DataFrame, launches: DataFrame) -> DataFrame:
         .where(F.col("age_days") >= 0)
     )
     return (
-        distinct_trades(aged, "launch_date", "age_days")
+        distinct_trades(aged, "launch_date", "age_days", "coin", "signing_wallet", "lamports")
         .groupBy("launch_date", "age_days")
         .agg(
             F.count_distinct("coin").alias("active_coins"),

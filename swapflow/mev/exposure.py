@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import digits, is_buy, magnitude, ratio, total
 from swapflow.functions.times import DAY, HOUR, MINUTE
-from swapflow.operators.lookup import Dimension
-from swapflow.plans.first_trades import FIRST_TIME
-from swapflow.plans.sandwiches import with_attacker
+from swapflow.operators.shards import TimeShards
+from swapflow.plans.first_trades import FIRST_TIME, traded_coins
+from swapflow.plans.matching import match_trades
+from swapflow.plans.sandwiches import flag_sandwiches, with_attacker
 
 # Each band holds the ages below its limit that no earlier band holds.
 AGE_BANDS = {"minute": MINUTE, "hour": HOUR, "day": DAY, "week": 7 * DAY}
@@ -76,24 +77,22 @@ def by_victim(matched: DataFrame) -> DataFrame:
     )
 
 
-def by_token_age(flagged: DataFrame, first_times: DataFrame) -> DataFrame:
+def by_token_age(trades: DataFrame, swaps: DataFrame, first_times: DataFrame) -> DataFrame:
     """Sandwich rate and volume by the time since the coin's first trade."""
+    dated = traded_coins(first_times, trades).attach_to(trades)
+    flagged = flag_sandwiches(match_trades(dated, swaps, TimeShards.of(trades, swaps)))
+
     first_time = F.col(FIRST_TIME)
     band = F.when(first_time.isNull() | (F.col("block_time") < first_time), "unknown")
     for name, limit in AGE_BANDS.items():
         band = band.when(F.col("block_time") - first_time < F.lit(limit), name)
     lamports = magnitude("lamports")
-    return (
-        Dimension(first_times, "coin")
-        .attach_to(flagged)
-        .groupBy(band.otherwise("older").alias("age_band"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("coin").alias("coins"),
-            *_victim_counts(),
-            total(lamports).alias("lamports"),
-            total(lamports, where=F.col("mev_victim_flg") == 1).alias("victim_lamports"),
-        )
+    return flagged.groupBy(band.otherwise("older").alias("age_band")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("coin").alias("coins"),
+        *_victim_counts(),
+        total(lamports).alias("lamports"),
+        total(lamports, where=F.col("mev_victim_flg") == 1).alias("victim_lamports"),
     )
 
 

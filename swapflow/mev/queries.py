@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapflow.mev import economics, exposure, roles, variants
 from swapflow.plans.first_trades import first_trade_times
+from swapflow.plans.matching import read_matched
 from swapflow.plans.prices import minute_prices
-from swapflow.plans.queries import mev_flags, trade_swap_join
+from swapflow.plans.queries import mev_flags
 from swapflow.plans.sandwiches import sandwiches
 from swapflow.sources.tables import read_first_trades, read_price_pages, read_swaps, read_trades
 
@@ -13,33 +14,34 @@ from swapflow.sources.tables import read_first_trades, read_price_pages, read_sw
 def sandwich_profit(spark: SparkSession, source: str) -> DataFrame:
     """What each sandwich earned, before and after fees, in lamports and USDT."""
     prices = minute_prices(read_price_pages(spark, source))
-    return economics.profits(sandwiches(trade_swap_join(spark, source)), prices)
+    return economics.profits(sandwiches(read_matched(spark, source)), prices)
 
 
 def sandwich_victim_loss(spark: SparkSession, source: str) -> DataFrame:
     """What each victim lost against the trade they would have got without the attacker."""
-    return economics.victim_losses(sandwiches(trade_swap_join(spark, source)))
+    return economics.victim_losses(sandwiches(read_matched(spark, source)))
 
 
 def attacker_leaderboard(spark: SparkSession, source: str) -> DataFrame:
     """All sandwich attackers ranked by net profit."""
-    return economics.leaderboard(sandwiches(trade_swap_join(spark, source)))
+    return economics.leaderboard(sandwiches(read_matched(spark, source)))
 
 
 def victim_wallet_exposure(spark: SparkSession, source: str) -> DataFrame:
     """How often each sandwiched wallet is hit, for how much, and by whom most."""
-    return exposure.by_victim(trade_swap_join(spark, source))
+    return exposure.by_victim(read_matched(spark, source))
 
 
 def mev_by_market(spark: SparkSession, source: str) -> DataFrame:
     """How often each pool is sandwiched, and whether one attacker dominates it."""
-    return exposure.by_market(trade_swap_join(spark, source))
+    return exposure.by_market(read_matched(spark, source))
 
 
 def mev_by_token_age(spark: SparkSession, source: str) -> DataFrame:
     """Sandwich rates and volume by the time since a token's first trade."""
-    first_times = first_trade_times(read_swaps(spark, source), read_first_trades(spark, source))
-    return exposure.by_token_age(mev_flags(spark, source), first_times)
+    swaps = read_swaps(spark, source)
+    first_times = first_trade_times(swaps, read_first_trades(spark, source))
+    return exposure.by_token_age(read_trades(spark, source), swaps, first_times)
 
 
 def victim_rate_by_size(spark: SparkSession, source: str) -> DataFrame:
@@ -65,7 +67,7 @@ def sandwich_wide(spark: SparkSession, source: str) -> DataFrame:
 
 def sandwich_split_wallets(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of wallets that share sandwiches, one opening and the other closing."""
-    return variants.split_wallet_pairs(trade_swap_join(spark, source))
+    return variants.split_wallet_pairs(read_matched(spark, source))
 
 
 def atomic_arbitrage(spark: SparkSession, source: str) -> DataFrame:

@@ -97,9 +97,10 @@ def atomic_arbitrages(trades: DataFrame) -> DataFrame:
     gross = total(lamports, where=is_sell()) - total(lamports, where=is_buy())
     fee = F.coalesce(F.max(magnitude("fee")), F.lit(0))
     bought, sold = F.col("tokens_bought"), F.col("tokens_sold")
+    deal = ["signature", "signing_wallet", "coin"]
     return (
-        complete_trades(trades)
-        .groupBy("signature", "signing_wallet", "coin")
+        complete_trades(trades, *deal, "block_time", "fee")
+        .groupBy(*deal)
         .agg(
             F.min("block_time").alias("block_time"),
             F.count("*").alias("legs"),

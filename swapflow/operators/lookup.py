@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.storage import files
-from swapflow.storage.scratch import stage
+from swapflow.storage.scratch import materialize, stage
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
-SALTS = 32
+ROWS_PER_SALT = 500_000
+# Bounds the broadcast list of hot keys. Any further key holds at most 0.001% of the facts.
+MOST_HOT_KEYS = 100_000
 
 
 class Dimension:
     """A table with one row per `key`, written once so that its real size can be measured.
 
     Up to `BROADCAST_LIMIT_BYTES` it is broadcast, and the facts are not shuffled at all. Beyond
-    that the join is salted: the facts of a hot key are spread over `SALTS` partitions, which
-    adaptive execution splits further if they are still too large.
+    that both are shuffled, and each hot key is spread over as many tasks as its facts need.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
@@ -28,10 +29,21 @@ class Dimension:
         """Join `facts` to this table; `how` is left, inner, left_semi or left_anti."""
         if self.size_in_bytes <= BROADCAST_LIMIT_BYTES:
             return facts.join(F.broadcast(self.rows), self.key, how)
-        salt = F.pmod(F.hash(*facts.columns), F.lit(SALTS))
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-        return (
-            facts.withColumn("_salt", salt)
-            .join(self.rows.withColumn("_salt", every_salt), [self.key, "_salt"], how)
-            .drop("_salt")
+
+        hot_keys = F.broadcast(self._salts_of_hot_keys(facts))
+        salts = F.coalesce("_salts", F.lit(1))
+        one_salt = F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        spread = facts.join(hot_keys, self.key, "left").select(*facts.columns, one_salt)
+        copied = self.rows.join(hot_keys, self.key, "left").select(*self.rows.columns, every_salt)
+        return spread.join(copied, [self.key, "_salt"], how).drop("_salt")
+
+    def _salts_of_hot_keys(self, facts: DataFrame) -> DataFrame:
+        """Costs one more pass over the key of `facts`, so attach early in a plan."""
+        return materialize(
+            facts.groupBy(self.key)
+            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+            .where(F.col("_salts") > 1)
+            .orderBy(F.desc("_salts"))
+            .limit(MOST_HOT_KEYS)
         )

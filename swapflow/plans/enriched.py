@@ -7,12 +7,15 @@ a date, can therefore be enriched alone and gives the same rows as the whole his
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swapflow.functions.columns import digest
 from swapflow.functions.times import block_date, date_of, moscow_time
-from swapflow.operators.lookup import Dimension
-from swapflow.plans.first_trades import FIRST_DATE, FIRST_TIME
+from swapflow.operators.shards import TimeShards
+from swapflow.plans.first_trades import FIRST_DATE, FIRST_TIME, traded_coins
 from swapflow.plans.matching import POOL_COLUMNS, match_trades
 from swapflow.plans.metrics import with_metrics
+from swapflow.plans.prices import with_sol_price
 from swapflow.plans.sandwiches import flag_sandwiches
+from swapflow.session import side_by_side
 from swapflow.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIME, TRADE_COLUMNS, schema
 
 # The 33 published columns. `block_time_gtm3` and `mev_transactio_flg` are spelled the way that
@@ -53,27 +56,22 @@ ENRICHED = schema(
     mev_type=TEXT,
 )
 
-_ID_SEPARATOR = "-"
-
-
-def _spelled_out(names: list[str]) -> Column:
-    """Text that differs for any two different rows, nulls and empty strings told apart."""
-    return F.to_json(F.array(*[F.col(name).cast("string") for name in names]))
+_SWAP_SEPARATOR = "/"
 
 
 def transaction_id() -> Column:
-    """A matched row's id, the same on every run: a digest of its trade, then one of its swap."""
-    swap_digest = F.lower(F.hex(F.xxhash64(_spelled_out(POOL_COLUMNS))))
-    return F.concat_ws(
-        _ID_SEPARATOR,
-        F.md5(_spelled_out(TRADE_COLUMNS)),
-        F.when(F.col("market_id").isNotNull(), swap_digest),
-    )
+    """A matched row's id, the same on every run: `slot:tx_idx:trade digest/swap digest`.
+
+    The place on the chain names the transaction, so the digests only have to tell its rows apart.
+    """
+    trade = F.concat_ws(":", "slot", "tx_idx", F.hex(digest(*TRADE_COLUMNS)))
+    swap = F.when(F.col("market_id").isNotNull(), F.hex(digest(*POOL_COLUMNS)))
+    return F.concat_ws(_SWAP_SEPARATOR, trade, swap)
 
 
 def unmatched_id() -> Column:
     """The id that an enriched row's trade has while it is stored without a swap."""
-    return F.substring_index("transaction_id", _ID_SEPARATOR, 1)
+    return F.substring_index("transaction_id", _SWAP_SEPARATOR, 1)
 
 
 def enrich(
@@ -83,31 +81,37 @@ def enrich(
     first_times: DataFrame,
     known_at: Column | None = None,
 ) -> DataFrame:
-    """Raw trades and swaps as rows of `ENRICHED`.
+    """Raw trades and swaps as rows of `ENRICHED`, grouped by date and ready to be written.
 
     `prices` has one `sol_price` per `minute_utc`, and `first_times` one first-trade time per
     `coin`. With `known_at`, an expression over a trade's columns, a first-trade time is withheld
     from the trades for which its `registered_at` lies later than that.
-    """
-    # Most known coins are dormant. Without them the lookup is usually small enough to broadcast.
-    traded = first_times.join(trades.select("coin").distinct(), "coin", "left_semi")
-    flagged = flag_sandwiches(match_trades(trades, swaps))
-    measured = with_metrics(flagged.withColumn("transaction_id", transaction_id()), prices)
 
+    Both lookups come before the shuffle by time, so that however they are joined, nothing has to
+    move between that shuffle and the files.
+    """
+    priced, coins, shards = side_by_side(
+        trades.sparkSession,
+        lambda: with_sol_price(trades, prices),
+        lambda: traded_coins(first_times, trades),
+        lambda: TimeShards.of(trades, swaps),
+    )
     first_time = F.col(FIRST_TIME)
     if known_at is not None:
         first_time = F.when(F.col("registered_at") > known_at, None).otherwise(first_time)
-    return (
-        Dimension(traded, "coin")
-        .attach_to(measured)
-        .withColumns(
-            {
-                "block_date_utc": block_date(),
-                "block_time_utc": F.col("block_time"),
-                "block_time_gtm3": moscow_time("block_time"),
-                FIRST_TIME: first_time,
-                FIRST_DATE: date_of(first_time),
-            }
-        )
-        .select(*ENRICHED.names)
+    described = coins.attach_to(priced).select(
+        *TRADE_COLUMNS, "sol_price", first_time.alias(FIRST_TIME)
+    )
+
+    flagged = flag_sandwiches(match_trades(described, swaps, shards))
+    labelled = flagged.withColumns(
+        {
+            "transaction_id": transaction_id(),
+            "block_date_utc": block_date(),
+            "block_time_utc": F.col("block_time"),
+            "block_time_gtm3": moscow_time("block_time"),
+            FIRST_DATE: date_of(FIRST_TIME),
+        }
     )
+    rows = with_metrics(labelled).select(*ENRICHED.names)
+    return rows if shards.balanced else rows.hint("rebalance", "block_date_utc")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.times import DAY, RUN_DELAY, SLICE, ceil_time, date_of, floor_time
+from swapflow.operators.lookup import Dimension
 from swapflow.plans.records import oriented_swaps
 
 FIRST_TIME = "token_first_trade_time_utc"
@@ -41,6 +42,11 @@ def first_trade_times(swaps: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
+def traded_coins(first_times: DataFrame, trades: DataFrame) -> Dimension:
+    """The rows of `first_times` that `trades` need. Most known coins are dormant."""
+    return Dimension(first_times.join(trades.select("coin").distinct(), "coin", "left_semi"), "coin")
+
+
 def merge_outcomes(seen: DataFrame, listed: DataFrame, *measures: Column) -> DataFrame:
     """One row per coin with the earlier of its listed time and its time in `seen`.
 

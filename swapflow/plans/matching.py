@@ -1,41 +1,45 @@
 """Pairing each trade with the pool swap that executed it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from swapflow.operators.skew import groups_are_small
+from swapflow.operators.shards import SHARD, TimeShards
 from swapflow.plans.records import BALANCES, oriented_swaps
-from swapflow.session import JOIN_NEEDS_ALL_KEYS
-from swapflow.sources.schemas import TRADE_COLUMNS
+from swapflow.sources.tables import read_swaps, read_trades
 
-MATCH_KEYS = ["block_time", "signature", "coin", "direction"]
+MATCH_KEYS = ["block_time", "signature", "coin", "direction", SHARD]
 POOL_COLUMNS = ["market_id", *BALANCES]
-MATCHED_COLUMNS = [*TRADE_COLUMNS, *POOL_COLUMNS]
 
 
-def distinct_sides(trades: DataFrame, swaps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct trades and normalised swaps, laid out for a join on `MATCH_KEYS`.
-
-    Copies, join partners and the rows of a sandwich all share their `block_time`. If a count of
-    that one column shows no crowded instant, each side is shuffled once, by time, and Spark reuses
-    that layout for all three steps. Otherwise copies are combined before any shuffle and the join
-    gets its own, which adaptive execution can split.
-    """
-    sides = trades.select(*TRADE_COLUMNS), oriented_swaps(swaps)
-    times = trades.select("block_time").union(swaps.select("block_time"))
-    if groups_are_small(times, "block_time"):
-        needs_all_keys = trades.sparkSession.conf.get(JOIN_NEEDS_ALL_KEYS).lower() == "true"
-        layout = MATCH_KEYS if needs_all_keys else ["block_time"]
-        sides = [side.repartition(*layout) for side in sides]
-    trade_side, swap_side = sides
-    return trade_side.distinct(), swap_side.distinct()
+def distinct_sides(
+    trades: DataFrame, swaps: DataFrame, shards: TimeShards
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct trades and normalised swaps, laid out for a join on `MATCH_KEYS`."""
+    return (
+        shards.arrange(trades.drop("ingested_at")).distinct(),
+        shards.arrange(oriented_swaps(swaps)).distinct(),
+    )
 
 
-def match_trades(trades: DataFrame, swaps: DataFrame) -> DataFrame:
+def match_trades(
+    trades: DataFrame, swaps: DataFrame, shards: TimeShards | None = None
+) -> DataFrame:
     """Every distinct trade with the pool and raw balances of each swap that matches it.
 
     A trade does not name its pool, so if a transaction swaps one coin the same way in several
     pools, each of its trades is paired with each of those swaps. A trade without a swap is kept,
     with nulls.
+
+    Columns that were added to `trades` are carried along, and so is `SHARD`, which lets the search
+    for sandwiches reuse the layout. Without `shards`, the inputs are measured first.
     """
-    trade_side, swap_side = distinct_sides(trades, swaps)
-    return trade_side.join(swap_side.hint("merge"), MATCH_KEYS, "left").select(*MATCHED_COLUMNS)
+    shards = shards or TimeShards.of(trades, swaps)
+    trade_side, swap_side = distinct_sides(trades, swaps, shards)
+    # A hash join saves two sorts but cannot spill, so it needs shards of a known size.
+    strategy = "shuffle_hash" if shards.balanced else "merge"
+    matched = trade_side.join(swap_side.hint(strategy), MATCH_KEYS, "left")
+    return matched.select(*trade_side.columns, *POOL_COLUMNS)
+
+
+def read_matched(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades of a source folder matched with its swaps."""
+    return match_trades(read_trades(spark, folder), read_swaps(spark, folder))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import bigint_magnitude, in_sol, in_tokens, ratio
-from swapflow.plans.prices import with_sol_price
 
 METRIC_COLUMNS = [
     "block_time",
@@ -67,8 +66,8 @@ def usdt_columns() -> dict[str, Column]:
     }
 
 
-def with_metrics(matched: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add `METRIC_COLUMNS` to matched trades; raw columns of the same name are replaced.
+def with_metrics(priced: DataFrame) -> DataFrame:
+    """Add `METRIC_COLUMNS` to matched trades with a `sol_price`, in place of the raw columns.
 
     `slippage_perc` is a fraction in spite of its name: 0.01 means that the price rose by 1%.
     """
@@ -79,8 +78,5 @@ def with_metrics(matched: DataFrame, prices: DataFrame) -> DataFrame:
     }
     gas = {name: bigint_magnitude(name) for name in _GAS_COLUMNS}
     slippage = {"slippage_perc": ratio("price_after_deal", "price_before_deal") - 1}
-    return (
-        with_sol_price(matched, prices)
-        .withColumns(amounts | gas | _pool_state("before") | _pool_state("after"))
-        .withColumns(slippage | usdt_columns())
-    )
+    readable = priced.withColumns(amounts | gas | _pool_state("before") | _pool_state("after"))
+    return readable.withColumns(slippage | usdt_columns())

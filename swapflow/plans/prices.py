@@ -4,14 +4,18 @@ A good page is a complete JSON array. A bar is an element of it that is an array
 the first an integer: the open time in epoch milliseconds. Numbers may be bare or quoted.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swapflow.functions.columns import greatest_row
 from swapflow.functions.parsing import (
     document_value,
+    has_length,
     is_complete,
+    item_text,
     parse_document,
     parse_finite,
     parse_integer,
@@ -45,41 +49,41 @@ _BAR_FIELDS = {
 
 
 def _with_elements(price_pages: DataFrame) -> DataFrame:
-    """Add the parsed `document` and, for a good page, its `elements`; non-arrays are null."""
+    """Add the parsed `document` and its `elements`, which are null unless the page is good."""
     return price_pages.withColumn("document", parse_document("body")).withColumn(
-        "elements", document_value("document", "array<array<string>>")
+        "elements", document_value("document", "array<variant>")
     )
 
 
 def _is_bar(element: Column) -> Column:
-    has_all_values = F.array_size(element).eqNullSafe(BAR_LENGTH)
-    return has_all_values & parse_integer(F.get(element, 0)).isNotNull()
+    return has_length(element, BAR_LENGTH) & parse_integer(item_text(element, 0)).isNotNull()
 
 
-def bars(price_pages: DataFrame) -> DataFrame:
-    """Every bar of every good page, typed. A value that cannot be read is null."""
+def _bars(price_pages: DataFrame, fields: Collection[str]) -> DataFrame:
     element = F.col("element")
+    values = [
+        read(item_text(element, place)).alias(name)
+        for place, (name, read) in enumerate(_BAR_FIELDS.items())
+        if name in fields
+    ]
     return (
         _with_elements(price_pages)
         # The plain posexplode would make Spark infer a filter that parses each page again.
         .select("page_id", "fetched_at", F.posexplode_outer("elements").alias("place", "element"))
         .where(_is_bar(element))
-        .select(
-            "page_id",
-            "fetched_at",
-            (F.col("place") + 1).alias("bar_index"),
-            *[
-                read(F.get(element, place)).alias(name)
-                for place, (name, read) in enumerate(_BAR_FIELDS.items())
-            ],
-        )
+        .select("page_id", "fetched_at", (F.col("place") + 1).alias("bar_index"), *values)
     )
 
 
+def bars(price_pages: DataFrame) -> DataFrame:
+    """Every bar of every good page, typed. A value that cannot be read is null."""
+    return _bars(price_pages, _BAR_FIELDS).drop("fetched_at")
+
+
 def quotes(price_pages: DataFrame) -> DataFrame:
     """Every bar as a claim about its minute's price: the close, and where it was read."""
     return (
-        bars(price_pages)
+        _bars(price_pages, ["open_time", "close_price"])
         .where(F.col("open_time").isNotNull())
         .select(
             floor_time("open_time", MINUTE).alias("minute_utc"),
@@ -91,24 +95,23 @@ def quotes(price_pages: DataFrame) -> DataFrame:
     )
 
 
-def latest_quotes(minute_quotes: DataFrame, *measures: Column) -> DataFrame:
-    """The most recently fetched quote of each minute, with any further aggregates.
+def winning_quote() -> list[Column]:
+    """Aggregates over the quotes of a minute: the columns of the one that was fetched last.
 
     The last bar of a fetch is usually unfinished, so a later fetch always wins, even if its close
     is unreadable.
     """
-    latest = F.max(F.struct("fetched_at", "page_id", "bar_index", "sol_price"))
-    return (
-        minute_quotes.groupBy("minute_utc")
-        .agg(latest.alias("latest"), *measures)
-        .select("*", "latest.*")
-        .drop("latest")
-    )
+    return greatest_row("fetched_at", "page_id", "bar_index", "sol_price")
+
+
+def latest_quotes(price_pages: DataFrame, *measures: Column) -> DataFrame:
+    """The `winning_quote` of each minute, with any further aggregates over its quotes."""
+    return quotes(price_pages).groupBy("minute_utc").agg(*winning_quote(), *measures)
 
 
 def minute_prices(price_pages: DataFrame) -> DataFrame:
     """`minute_utc` and `sol_price` for every minute that has a readable price."""
-    return latest_quotes(quotes(price_pages)).select("minute_utc", "sol_price").dropna()
+    return latest_quotes(price_pages).select("minute_utc", "sol_price").dropna()
 
 
 def with_sol_price(rows: DataFrame, prices: DataFrame, time: str = "block_time") -> DataFrame:

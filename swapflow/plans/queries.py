@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swapflow.operators.shards import SHARD
 from swapflow.plans import first_trades, metrics, prices, records, sandwiches
-from swapflow.plans.matching import match_trades
+from swapflow.plans.matching import read_matched
 from swapflow.sources.tables import read_first_trades, read_price_pages, read_swaps, read_trades
 
 
@@ -24,34 +25,34 @@ def trade_time_columns(spark: SparkSession, source: str) -> DataFrame:
 
 def trade_swap_join(spark: SparkSession, source: str) -> DataFrame:
     """Each trade with its pool and the pool's balances; trades without a swap are kept."""
-    return match_trades(read_trades(spark, source), read_swaps(spark, source))
+    return read_matched(spark, source).drop(SHARD)
 
 
 def trade_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Each trade's readable amounts, pool price, slippage, USDT value and pool liquidity."""
     minute_prices = prices.minute_prices(read_price_pages(spark, source))
-    measured = metrics.with_metrics(trade_swap_join(spark, source), minute_prices)
-    return measured.select(*metrics.METRIC_COLUMNS)
+    priced = prices.with_sol_price(read_matched(spark, source), minute_prices)
+    return metrics.with_metrics(priced).select(*metrics.METRIC_COLUMNS)
 
 
 def sandwich_detect(spark: SparkSession, source: str) -> DataFrame:
     """Every sandwich attack, with its attacker, victim and three transactions."""
-    return sandwiches.sandwich_alerts(trade_swap_join(spark, source))
+    return sandwiches.sandwich_alerts(read_matched(spark, source))
 
 
 def sandwich_legs(spark: SparkSession, source: str) -> DataFrame:
     """The attackers' own trades: the opening and the closing leg of every sandwich."""
-    return sandwiches.attacker_legs(trade_swap_join(spark, source))
+    return sandwiches.attacker_legs(read_matched(spark, source))
 
 
 def mev_flags(spark: SparkSession, source: str) -> DataFrame:
     """Every matched trade marked as a sandwich leg, a victim or neither."""
-    return sandwiches.flag_sandwiches(trade_swap_join(spark, source))
+    return sandwiches.flag_sandwiches(read_matched(spark, source))
 
 
 def price_bars_parse(spark: SparkSession, source: str) -> DataFrame:
     """Every landed one-minute bar with typed, named fields."""
-    return prices.bars(read_price_pages(spark, source)).drop("fetched_at")
+    return prices.bars(read_price_pages(spark, source))
 
 
 def first_trades_replay(spark: SparkSession, source: str) -> DataFrame:

@@ -2,37 +2,56 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from swapflow.functions.amounts import BUY, NATIVE_MINT, SELL, has_direction, is_buy, is_sell
+from swapflow.functions.columns import digest
 from swapflow.functions.times import MINUTE, block_date, date_of, floor_time, moscow_time, time_text
-from swapflow.sources.schemas import TRADE_COLUMNS
+from swapflow.sources.schemas import TRADES, record_columns
 
 BALANCES = ["native_before", "native_after", "token_before", "token_after"]
 
 _SLOT_CHUNK_BITS = 8
 
 
+def landing_counts() -> list[Column]:
+    """Aggregates over the copies of a record: how many there are, and when they landed."""
+    return [
+        F.count("*").alias("copies"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    ]
+
+
 def records_with_copies(raw: DataFrame) -> DataFrame:
-    """One row per record of trades or swaps, with how often and when it landed.
+    """One row per record of trades or swaps, whole, with its `landing_counts`.
 
     Rows that differ only in `ingested_at` are copies of one record.
     """
-    return raw.groupBy(*[name for name in raw.columns if name != "ingested_at"]).agg(
-        F.count("*").alias("copies"),
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.max("ingested_at").alias("last_ingested_at"),
-    )
+    return raw.groupBy(*record_columns(raw.schema)).agg(*landing_counts())
+
+
+def record_key(schema: StructType) -> list[Column]:
+    """A 128-bit stand-in for a whole record: a hash of its transaction and one of all its columns.
+
+    Signatures and mints are long, so a job that only has to tell records apart shuffles this key
+    and the few columns it needs, a fraction of the row.
+    """
+    return [
+        F.xxhash64("signature").alias("transaction_hash"),
+        digest(*record_columns(schema)).alias("record_hash"),
+    ]
 
 
-def distinct_trades(trades: DataFrame, *derived: str) -> DataFrame:
-    """Each trade once, with any `derived` columns that follow from the trade's own."""
-    return trades.select(*TRADE_COLUMNS, *derived).distinct()
+def distinct_trades(trades: DataFrame, *columns: str) -> DataFrame:
+    """Each trade once, reduced to `columns`: some of its own, or others that follow from those."""
+    return trades.select(*record_key(TRADES), *columns).distinct().select(*columns)
 
 
-def complete_trades(trades: DataFrame) -> DataFrame:
-    """The distinct trades that have a valid direction and both amounts."""
-    known = F.col("coin_amount").isNotNull() & F.col("lamports").isNotNull()
-    return distinct_trades(trades.where(has_direction() & known))
+def complete_trades(trades: DataFrame, *columns: str) -> DataFrame:
+    """The distinct trades that have a valid direction and both amounts, with these and `columns`."""
+    usable = trades.where(has_direction()).dropna(subset=["coin_amount", "lamports"])
+    return distinct_trades(usable, "direction", "coin_amount", "lamports", *columns)
 
 
 def slot_chunk() -> Column:

@@ -7,13 +7,15 @@ reverses it. All functions take the rows of `match_trades`.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from swapflow.plans.matching import MATCHED_COLUMNS
+from swapflow.operators.shards import SHARD
+from swapflow.plans.records import BALANCES
+from swapflow.sources.schemas import TRADE_COLUMNS
 
 POOL_BLOCK = ["block_time", "slot", "market_id"]
 # Identifies a sandwich by the place of its victim.
 SANDWICH_KEY = ["market_id", "slot", "block_time", "tx_idx"]
 
-_LEG_COLUMNS = [name for name in MATCHED_COLUMNS if name not in POOL_BLOCK]
+_LEG_COLUMNS = [name for name in [*TRADE_COLUMNS, *BALANCES] if name not in POOL_BLOCK]
 _STRETCH_BITS = 6
 # A row's role depends on rows at most this many places away: a leg, its victim, the other leg.
 _REACH = 2
@@ -27,7 +29,7 @@ def block_stretch() -> Column:
 def _block_order() -> WindowSpec:
     """Execution order; the other columns only make the order within a transaction repeatable."""
     ties = [name for name in _LEG_COLUMNS if name != "tx_idx"]
-    return Window.partitionBy(*POOL_BLOCK, "_stretch").orderBy("tx_idx", *ties)
+    return Window.partitionBy(*POOL_BLOCK, "_stretch", SHARD).orderBy("tx_idx", *ties)
 
 
 def _in_stretches(matched: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def is_victim() -> Column:
 def with_attacker(matched: DataFrame) -> DataFrame:
     """Every row with the `attacker` who sandwiched it, or null."""
     attacker = F.when(is_victim(), F.col("front_signing_wallet"))
-    return with_neighbours(matched).select(*MATCHED_COLUMNS, attacker.alias("attacker"))
+    return with_neighbours(matched).select(*matched.columns, attacker.alias("attacker"))
 
 
 def sandwiches(matched: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ def flag_sandwiches(matched: DataFrame) -> DataFrame:
     """
     leg_type = F.coalesce("closes", "opens")
     return _with_roles(matched).select(
-        *MATCHED_COLUMNS,
+        *matched.drop(SHARD).columns,
         leg_type.isNotNull().cast("int").alias("mev_transactio_flg"),
         F.col("suffers").isNotNull().cast("int").alias("mev_victim_flg"),
         F.coalesce("suffers", leg_type, F.lit("")).alias("mev_type"),

@@ -1,20 +1,24 @@
-"""The Spark session that the jobs are tuned for."""
+"""Starting a Spark session for the jobs, and making good use of it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-JOIN_NEEDS_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
-
 # Results never depend on these settings; only speed does.
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets de-duplication, the trade-swap join and the sandwich window share one shuffle.
-    JOIN_NEEDS_ALL_KEYS: "false",
+    # Streams and iterative jobs repeat more distinct stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression takes ten calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -39,3 +43,14 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once, since a small Spark job leaves most of a cluster idle.
+
+    Returns their results in order. An error is raised only after all steps have ended.
+    """
+    in_same_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(copy_context().run, in_same_job_group(step)) for step in steps]
+    return [step.result() for step in running]

@@ -26,6 +26,11 @@ def schema(base: StructType | None = None, /, **columns: DataType) -> StructType
     return StructType([*(base or []), *added])
 
 
+def record_columns(raw: StructType) -> list[str]:
+    """The columns of trades or swaps in which the copies of one record agree."""
+    return [name for name in raw.names if name != "ingested_at"]
+
+
 # One row per swap of a token against the native coin, seen from the wallet.
 TRADES = schema(
     signature=TEXT,
@@ -67,5 +72,4 @@ FIRST_TRADES = schema(coin=TEXT, token_first_trade_time_utc=TIME, token_first_tr
 
 TOKEN_DECIMALS = schema(coin=TEXT, decimals=INT)
 
-# Rows that agree in these columns are copies of one trade.
-TRADE_COLUMNS = [name for name in TRADES.names if name != "ingested_at"]
+TRADE_COLUMNS = record_columns(TRADES)

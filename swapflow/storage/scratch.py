@@ -1,13 +1,12 @@
 """Intermediate results, written to the folder that `spark.checkpoint.dir` names.
 
 A written table cuts the lineage, survives the loss of any executor, and gives the planner a true
-size in place of an estimate. Each one gets a new folder, which is removed at the end of the
-enclosing `scratch_scope`, or else when the application ends.
+size in place of an estimate.
 """
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from uuid import uuid4
@@ -18,6 +17,8 @@ from swapflow.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -27,9 +28,6 @@ class Staged:
     path: str
 
 
-_staged_in_scope: ContextVar[list[Staged] | None] = ContextVar("staged_in_scope", default=None)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -43,23 +41,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/swapflow-{label}-{uuid4().hex}"
+    """Make a folder of a unique name inside the shared one.
+
+    It is removed at the end of the enclosing `scratch_scope`, or else when the application ends.
+    """
+    path = f"{shared_folder(spark).rstrip('/')}/swapflow-{label}-{uuid4().hex}"
+    file_system, own_folder = files.locate(spark, path)
+    file_system.mkdirs(own_folder)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, own_folder, True)
+    else:
+        file_system.deleteOnExit(own_folder)
+    return path
 
 
 def stage(rows: DataFrame) -> Staged:
     """Compute `rows` once and write them to a new scratch folder."""
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    path = f"{new_folder(spark, 'scratch')}/rows"
     rows.write.parquet(path)
-    staged = Staged(spark.read.schema(rows.schema).parquet(path), path)
-    scope = _staged_in_scope.get()
-    if scope is None:
-        file_system, location = files.locate(spark, path)
-        file_system.deleteOnExit(location)
-    else:
-        scope.append(staged)
-    return staged
+    return Staged(spark.read.schema(rows.schema).parquet(path), path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -69,13 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the folders staged inside this block, or decorated function, when it ends."""
-    scope: list[Staged] = []
-    token = _staged_in_scope.set(scope)
-    try:
+    """Remove the folders made inside this block, or decorated function, when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _staged_in_scope.reset(token)
-        for staged in scope:
-            file_system, location = files.locate(staged.rows.sparkSession, staged.path)
-            file_system.delete(location, True)

@@ -1,86 +1,132 @@
-"""A partitioned Parquet table and the repeatable ways of writing to it.
+"""Partitioned Parquet tables and the repeatable ways of writing to them.
 
 Plain Parquet has no transactions, so every write here can simply be run again after a failure.
 A table takes one writer at a time.
 """
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swapflow.functions.times import date_of
 from swapflow.storage import files
 from swapflow.storage.scratch import materialize, scratch_scope
 
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class Table:
     """The table at `path`, with one folder per value of its `partition` column.
 
-    With `derive_partition`, writers leave that column out and it is computed for them. Files are
-    sorted by `sort_by`, so that filters on those columns skip row groups.
+    Files are sorted by `sort_by`, so that filters on those columns skip row groups. Before a write,
+    rows are rebalanced, which gives a small partition one file and splits a large one among many
+    tasks. Rows that are `grouped` already, each task holding few partitions, skip that shuffle.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str
-    derive_partition: Column | None = None
     sort_by: tuple[str, ...] = ()
 
-    def read(self) -> DataFrame:
-        """The rows stored at this moment; none if the table has never been written."""
-        if not files.exists(self.spark, self.path):
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+    def exists(self) -> bool:
+        """True once a write to the table has begun."""
+        return files.exists(self.spark, self.path)
 
     def has_completed_append(self) -> bool:
         """True if an `append` is known to have finished."""
         return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
+    def read(self) -> DataFrame:
+        """The rows stored at this moment; none if the table has never been written."""
+        if not self.exists():
+            no_row = F.lit(None).cast(self.schema).alias("row")
+            return self.spark.range(0).select(no_row).select("row.*").limit(0)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that `rows` fall into."""
-        values = self._with_partition(rows).select(self.partition).distinct()
-        return sorted(value for (value,) in values.collect())
+        return sorted(value for (value,) in rows.select(self.partition).distinct().collect())
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, grouped: bool = False) -> None:
         """Add rows. To be repeatable, the caller leaves out those that are already stored."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Under the default attempt number, the commit would also publish the files that a killed
+        # write has left pending, and so store their rows twice.
+        writer = self._writer(rows, grouped).option(_ATTEMPT_SETTING, 1 + secrets.randbits(30))
+        writer.mode("append").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, grouped: bool = False) -> None:
         """Make `rows` the whole content of the partitions they fall into; others are not touched.
 
         The old files give way only when the new ones are complete, so `rows` may read this table.
         """
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, grouped).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def compact(self, partitions: Sequence) -> None:
+        """Rewrite partitions that many small appends have filled as a few large, sorted files."""
+        self.replace_partitions(self.read().where(F.col(self.partition).isin(list(partitions))))
+
+    def _writer(self, rows: DataFrame, grouped: bool) -> DataFrameWriter:
+        rows = rows.select(*self.schema.names)
+        if not grouped:
+            rows = rows.hint("rebalance", self.partition)
+        in_order = rows.sortWithinPartitions(self.partition, *self.sort_by)
+        return in_order.write.partitionBy(self.partition)
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(Table):
+    """A table with one row per `key`, partitioned by the week in which the key first appeared.
+
+    The week is that of the `time` column when the key is first stored, and never changes. Most
+    coins and pools are short-lived, so changes gather in the latest weeks and old ones are rarely
+    rewritten.
+    """
+
+    key: str
+    time: str
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their partition, which is worked out for those that have none yet."""
+        week = F.trunc(date_of(self.time), "week")
+        if self.partition in rows.columns:
+            week = F.coalesce(self.partition, week)
+        return rows.withColumn(self.partition, week).select(*self.schema.names)
+
     @scratch_scope()
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: `combine` reduces the stored rows and `updates` together to one row per key.
+    def upsert(self, updates: DataFrame, combined: Sequence[Column]) -> None:
+        """Merge in `updates`, which have one row per key.
 
-        Only the partitions that `updates` fall into are read and rewritten.
+        The aggregates `combined` reduce a key's update and its stored row, if any, to its new row.
+        Only the stored rows of those keys are shuffled, and only rows that differ are written.
         """
-        updates = materialize(self._with_partition(updates))
-        touched = self.partitions_of(updates)
-        if touched:
-            stored = self.read().where(F.col(self.partition).isin(touched))
-            self.replace_partitions(combine(stored.unionByName(updates)))
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        if self.derive_partition is None:
-            return rows
-        return rows.withColumn(self.partition, self.derive_partition)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small partition one file and splits a large one among many tasks."""
-        return (
-            self._with_partition(rows)
-            .select(*self.schema.names)
-            .hint("rebalance", self.partition)
-            .sortWithinPartitions(self.partition, *self.sort_by)
-            .write.partitionBy(self.partition)
+        if not self.exists():
+            self.replace_partitions(self.placed(updates.groupBy(self.key).agg(*combined)))
+            return
+        updates = materialize(updates)
+        values = F.struct(*[name for name in self.schema.names if name != self.partition])
+        merged = (
+            self.read()
+            .join(updates, self.key, "left_semi")
+            .withColumn("stored", values)
+            .unionByName(updates, allowMissingColumns=True)
+            .groupBy(self.key)
+            .agg(*combined, *[F.max(name).alias(name) for name in (self.partition, "stored")])
         )
+        self.replace_rows(materialize(merged.where(~values.eqNullSafe(F.col("stored")))))
+
+    def replace_rows(self, rows: DataFrame) -> None:
+        """Store `rows` in place of those with the same keys, rewriting only their partitions.
+
+        A row whose key is stored has to bring its partition along.
+        """
+        rows = self.placed(rows)
+        if touched := self.partitions_of(rows):
+            neighbours = self.read().where(F.col(self.partition).isin(touched))
+            self.replace_partitions(neighbours.join(rows, self.key, "left_anti").unionByName(rows))

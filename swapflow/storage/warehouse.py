@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from swapflow.functions.amounts import EXACT
 from swapflow.plans.enriched import ENRICHED
+from swapflow.plans.first_trades import FIRST_TIME
 from swapflow.plans.records import BALANCES
 from swapflow.sources.schemas import (
     BIGINT,
@@ -22,10 +22,7 @@ from swapflow.sources.schemas import (
     schema,
 )
 from swapflow.storage.scratch import new_folder
-from swapflow.storage.table import Table
-
-# Part of the stored layout: keyed tables have to be rewritten if this changes.
-KEY_BUCKETS = 8
+from swapflow.storage.table import KeyedTable, Table
 
 _QUOTE = schema(minute_utc=TIME, sol_price=DOUBLE, page_id=BIGINT, fetched_at=TIME, bar_index=INT)
 
@@ -39,7 +36,7 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None = None) -> "Warehouse":
-        """The warehouse in `folder` or, for a one-off run, a new one in the shared folder."""
+        """The warehouse in `folder` or, for a trial run, a new one in a scratch folder."""
         return cls(spark, folder or new_folder(spark, "warehouse"))
 
     def path(self, *parts: str) -> str:
@@ -49,12 +46,13 @@ class Warehouse:
     @property
     def enriched(self) -> Table:
         """The published table of enriched trades."""
-        return self._table("trades_enriched", ENRICHED, "block_date_utc", sort_by=("block_time_utc",))
+        return self._table("trades_enriched", ENRICHED, "block_date_utc", "block_time_utc")
 
     @property
-    def dictionary(self) -> Table:
+    def dictionary(self) -> KeyedTable:
         """The known coins. `registered_at` is set for those entered by a job that has a clock."""
-        return self._keyed("first_trades", schema(FIRST_TRADES, registered_at=TIME), "coin")
+        columns = schema(FIRST_TRADES, registered_at=TIME)
+        return self._keyed("first_trades", columns, key="coin", time=FIRST_TIME)
 
     @property
     def progress(self) -> Table:
@@ -62,9 +60,9 @@ class Warehouse:
         return self._table("progress", schema(done_until=TIME, done_date=DATE), "done_date")
 
     @property
-    def prices(self) -> Table:
+    def prices(self) -> KeyedTable:
         """One SOL/USDT price per minute, and the bar that it came from."""
-        return self._by_month("prices", _QUOTE)
+        return self._keyed("prices", _QUOTE, key="minute_utc", time="minute_utc")
 
     @property
     def price_rejects(self) -> Table:
@@ -81,18 +79,19 @@ class Warehouse:
         return self._table("price_rejects", columns, "reason")
 
     @property
-    def live_prices(self) -> Table:
+    def live_prices(self) -> KeyedTable:
         """Like `prices`, kept by a stream; `batch_id` is the last batch counted in `pages`."""
-        return self._by_month("live_prices", schema(_QUOTE, pages=BIGINT, batch_id=BIGINT))
+        columns = schema(_QUOTE, pages=BIGINT, batch_id=BIGINT)
+        return self._keyed("live_prices", columns, key="minute_utc", time="minute_utc")
 
     @property
-    def new_coins(self) -> Table:
+    def new_coins(self) -> KeyedTable:
         """Unlisted coins as the live swaps reveal them."""
         columns = schema(FIRST_TRADES, first_market_id=TEXT, first_ingested_at=TIME)
-        return self._keyed("new_coins", columns, "coin")
+        return self._keyed("new_coins", columns, key="coin", time="first_ingested_at")
 
     @property
-    def pool_states(self) -> Table:
+    def pool_states(self) -> KeyedTable:
         """The latest balances and price of every pool that has a native side."""
         columns = schema(
             market_id=TEXT,
@@ -103,7 +102,7 @@ class Warehouse:
             token_after=BIGINT,
             price_sol=DOUBLE,
         )
-        return self._keyed("pool_states", columns, "market_id")
+        return self._keyed("pool_states", columns, key="market_id", time="block_time")
 
     @property
     def matched_trades(self) -> Table:
@@ -153,17 +152,11 @@ class Warehouse:
     def wallet_sketches(self) -> Table:
         """One combinable sketch of the trading wallets per coin and date."""
         columns = schema(coin=TEXT, block_date_utc=DATE, sketch=BinaryType())
-        return self._table("wallet_sketches", columns, "block_date_utc", sort_by=("coin",))
-
-    def _table(self, name: str, columns: StructType, partition: str, **layout) -> Table:
-        return Table(self.spark, self.path(name), columns, partition, **layout)
+        return self._table("wallet_sketches", columns, "block_date_utc", "coin")
 
-    def _keyed(self, name: str, columns: StructType, key: str) -> Table:
-        bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
-        stored = schema(columns, bucket=INT)
-        return self._table(name, stored, "bucket", derive_partition=bucket, sort_by=(key,))
+    def _table(self, name: str, columns: StructType, partition: str, *sort_by: str) -> Table:
+        return Table(self.spark, self.path(name), columns, partition, sort_by)
 
-    def _by_month(self, name: str, columns: StructType) -> Table:
-        month = F.trunc(F.col("minute_utc").cast("date"), "month")
-        stored = schema(columns, month=DATE)
-        return self._table(name, stored, "month", derive_partition=month, sort_by=("minute_utc",))
+    def _keyed(self, name: str, columns: StructType, key: str, time: str) -> KeyedTable:
+        stored = schema(columns, week=DATE)
+        return KeyedTable(self.spark, self.path(name), stored, "week", (key,), key=key, time=time)

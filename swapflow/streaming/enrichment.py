@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swapflow.functions.times import MICROSECOND, MINUTE, in_period
-from swapflow.jobs.dictionary import append_coins, seed_dictionary, stored_first_times
-from swapflow.jobs.prices import load_prices
+from swapflow.jobs.dictionary import append_coins, stored_first_times
 from swapflow.jobs.slices import append_missing
 from swapflow.plans.enriched import enrich
 from swapflow.plans.first_trades import FIRST_TIME, first_swaps
 from swapflow.plans.matching import match_trades
 from swapflow.plans.sandwiches import sandwich_alerts
+from swapflow.sources.schemas import record_columns
+from swapflow.storage.scratch import stage
 from swapflow.storage.table import Table
 from swapflow.storage.warehouse import Warehouse
 from swapflow.streaming.closing import closed_slices, late_rows
@@ -58,23 +59,18 @@ def start_sandwich_alerts(
 
 
 def start_enrichment(
-    feeds: Feeds,
-    price_pages: DataFrame,
-    first_trades: DataFrame,
-    warehouse: Warehouse,
-    every: timedelta | None = None,
+    feeds: Feeds, first_trades: DataFrame, warehouse: Warehouse, every: timedelta | None = None
 ) -> list[StreamingQuery]:
     """Register new coins and append finished rows to `warehouse.enriched`.
 
-    `price_pages` are loaded into the price table at the start. That table is read anew for every
-    micro-batch, so later price loads take effect without a restart. A new coin's first swap is
-    shown only on trades that are not earlier, which makes the rows independent of batch borders.
+    Prices come from `warehouse.prices`, which `load_prices` fills. It is read anew for every
+    micro-batch, so later loads take effect without a restart. A new coin's first swap is shown
+    only on trades that are not earlier, which makes the rows independent of batch borders.
     """
-    seed_dictionary(warehouse, first_trades)
-    load_prices(price_pages, warehouse)
 
     def write(trades: DataFrame, swaps: DataFrame, _batch_id: int) -> None:
-        append_coins(warehouse, first_swaps(swaps).withColumn("registered_at", F.col(FIRST_TIME)))
+        seen = first_swaps(swaps).withColumn("registered_at", F.col(FIRST_TIME))
+        append_coins(warehouse, first_trades, seen)
         start, last = trades.agg(F.min("block_time"), F.max("block_time")).first()
         if start is None:
             return
@@ -98,8 +94,15 @@ def _start(
     named = {"trades": feeds.trades, "swaps": feeds.swaps}
 
     def split_and_write(batch: DataFrame, batch_id: int) -> None:
-        trades, swaps = (batch.where(F.col("source_table") == table) for table in named)
-        write(trades, swaps, batch_id)
+        # Staged, the batch can be read again without going through the state store, and with
+        # adaptive execution, which Spark turns off in the session of a stateful stream.
+        closed = warehouse.spark.read.schema(batch.schema).parquet(stage(batch).path)
+        if not closed.isEmpty():
+            trades, swaps = (
+                closed.where(F.col("source_table") == table).select(*record_columns(feed.schema))
+                for table, feed in named.items()
+            )
+            write(trades, swaps, batch_id)
 
     records = closed_slices(named, feeds.disorder).drop("session_window")
     return [
@@ -110,4 +113,4 @@ def _start(
 
 def _store_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """A repeated micro-batch replaces its own partition, so no row is stored twice."""
-    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), grouped=True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swapflow.session import temporary_settings
-from swapflow.storage.scratch import scratch_scope, stage
+from swapflow.storage.scratch import scratch_scope
 from swapflow.storage.warehouse import Warehouse
 
 # A query keeps the settings that it is started with.
@@ -32,20 +32,11 @@ def to_files(
 def to_batch_writer(
     rows: DataFrame, write: BatchWriter, warehouse: Warehouse, name: str, every: timedelta | None
 ) -> StreamingQuery:
-    """Call `write` with each micro-batch that has rows, and its id.
+    """Call `write` with each micro-batch and its id, and then remove its scratch folders.
 
     After a failure Spark repeats the last batch with the same id, so `write` has to be repeatable.
-    The batch is staged first. It can then be read any number of times, and with adaptive
-    execution, which Spark turns off in the stream's own session.
     """
-
-    @scratch_scope()
-    def stage_and_write(batch: DataFrame, batch_id: int) -> None:
-        staged = warehouse.spark.read.schema(batch.schema).parquet(stage(batch).path)
-        if not staged.isEmpty():
-            write(staged, batch_id)
-
-    return _start(rows.writeStream.foreachBatch(stage_and_write), warehouse, name, every)
+    return _start(rows.writeStream.foreachBatch(scratch_scope()(write)), warehouse, name, every)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -5,24 +5,22 @@ reduction. The order of arrival then does not matter, nothing is ever too late,
 itself is the only state.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swapflow.functions.amounts import all_positive, pool_price
+from swapflow.functions.columns import greatest_row
 from swapflow.jobs.prices import report_faulty_pages
 from swapflow.plans.first_trades import FIRST_TIME, first_trade_columns, unlisted
-from swapflow.plans.prices import latest_quotes, quotes
+from swapflow.plans.prices import latest_quotes, winning_quote
 from swapflow.plans.records import oriented_swaps
+from swapflow.session import side_by_side
 from swapflow.storage.warehouse import Warehouse
 from swapflow.streaming.sinks import to_batch_writer
 
-# Swaps carry no order within a second, so the other columns only make the choice repeatable.
-_STATE_ORDER = ["block_time", "signature", "native_after", "token_after", "coin"]
-
 
 def start_new_coins(
     swaps: DataFrame, first_trades: DataFrame, warehouse: Warehouse, every: timedelta | None = None
@@ -34,43 +32,36 @@ def start_new_coins(
         F.col("market_id").alias("first_market_id"),
         F.col("ingested_at").alias("first_ingested_at"),
     )
+    earliest = [
+        *first_trade_columns(F.min(FIRST_TIME)),
+        F.min(F.struct(FIRST_TIME, "first_market_id"))["first_market_id"].alias("first_market_id"),
+        F.min("first_ingested_at").alias("first_ingested_at"),
+    ]
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.new_coins.merge(unlisted(_first_sightings(batch), first_trades), _first_sightings)
+        new_coins = unlisted(batch.groupBy("coin").agg(*earliest), first_trades)
+        warehouse.new_coins.upsert(new_coins, earliest)
 
     return [to_batch_writer(sightings, write, warehouse, "new_coins", every)]
 
 
-def _first_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("coin").agg(
-        *first_trade_columns(F.min(FIRST_TIME)),
-        F.min(F.struct(FIRST_TIME, "first_market_id"))["first_market_id"].alias("first_market_id"),
-        F.min("first_ingested_at").alias("first_ingested_at"),
-    )
-
-
 def start_pool_states(
     swaps: DataFrame, warehouse: Warehouse, every: timedelta | None = None
 ) -> list[StreamingQuery]:
     """Keep `warehouse.pool_states`: the balances and price after each pool's latest swap."""
     usable = F.col("direction").isNotNull() & all_positive("native_after", "token_after")
-    states = oriented_swaps(swaps).where(usable).select("market_id", *_STATE_ORDER)
+    states = oriented_swaps(swaps).where(usable).select("*", pool_price())
+    # Swaps carry no order within a second, so the other columns only make the choice repeatable.
+    latest = greatest_row(
+        "block_time", "signature", "native_after", "token_after", "coin", "price_sol"
+    )
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.pool_states.merge(_latest_states(batch), _latest_states)
+        warehouse.pool_states.upsert(batch.groupBy("market_id").agg(*latest), latest)
 
     return [to_batch_writer(states, write, warehouse, "pool_states", every)]
 
 
-def _latest_states(states: DataFrame) -> DataFrame:
-    return (
-        states.groupBy("market_id")
-        .agg(F.max(F.struct(*_STATE_ORDER)).alias("latest"))
-        .select("market_id", "latest.*")
-        .select("*", pool_price())
-    )
-
-
 def start_live_prices(
     price_pages: DataFrame, warehouse: Warehouse, every: timedelta | None = None
 ) -> list[StreamingQuery]:
@@ -80,17 +71,22 @@ def start_live_prices(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        report_faulty_pages(batch, warehouse)
         pages = F.count_distinct("page_id").alias("pages")
-        unstored = F.lit(None).cast("bigint").alias("batch_id")
-        updates = latest_quotes(quotes(batch), pages, unstored)
-        warehouse.live_prices.merge(updates, _count_once(batch_id))
+        updates = latest_quotes(batch, pages, F.lit(None).cast("bigint").alias("batch_id"))
+        combined = [*winning_quote(), *_pages_counted_once(batch_id)]
+        side_by_side(
+            warehouse.spark,
+            lambda: report_faulty_pages(batch, warehouse),
+            lambda: warehouse.live_prices.upsert(updates, combined),
+        )
 
     return [to_batch_writer(price_pages, write, warehouse, "live_prices", every)]
 
 
-def _count_once(batch_id: int) -> Callable[[DataFrame], DataFrame]:
-    """Combines quotes; a stored row that this batch has already written keeps its page count."""
+def _pages_counted_once(batch_id: int) -> list[Column]:
+    """Aggregates that add up page counts, unless this batch has written the stored row already."""
     already_counted = F.max(F.when(F.col("batch_id") == batch_id, F.col("pages")))
-    pages = F.coalesce(already_counted, F.sum("pages")).alias("pages")
-    return lambda rows: latest_quotes(rows, pages, F.lit(batch_id).cast("bigint").alias("batch_id"))
+    return [
+        F.coalesce(already_counted, F.sum("pages")).alias("pages"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+    ]

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swapflow.functions.amounts import has_direction, is_buy, is_sell, magnitude, total
 from swapflow.functions.times import MICROSECOND, RUN_DELAY, SLICE, date_of, from_epoch
+from swapflow.plans.records import record_key
 from swapflow.storage.warehouse import Warehouse
 from swapflow.streaming.closing import CLOSING_MARGIN, closed_slices
 from swapflow.streaming.sinks import to_files
@@ -29,8 +30,9 @@ def sliding_volume(
     # Filtering would be pushed below the watermark, where it would also remove the heartbeats.
     usable = has_direction() & F.col("lamports").isNotNull()
     lamports = magnitude("lamports")
+    needed = ["coin", "direction", "lamports", "block_time", "ingested_at"]
     return (
-        closed_slices({"trades": trades}, disorder)
+        closed_slices({"trades": trades.select(*record_key(trades.schema), *needed)}, disorder)
         .groupBy("coin", F.window(F.window_time("session_window"), length, slide, offset))
         .agg(
             F.count_if(usable).alias("trades"),

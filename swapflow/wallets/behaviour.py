@@ -31,7 +31,7 @@ def sessions(trades: DataFrame, pause: timedelta = 30 * MINUTE) -> DataFrame:
     cell = ["signing_wallet", "cell"]
     span = F.min("first").alias("first"), F.max("last").alias("last")
     per_coin = materialize(
-        distinct_trades(trades)
+        distinct_trades(trades, "signing_wallet", "block_time", "coin", "lamports")
         .groupBy("signing_wallet", floor_time("block_time", pause).alias("cell"), "coin")
         .agg(
             F.min("block_time").alias("first"),
@@ -68,8 +68,9 @@ def wash_trading(trades: DataFrame, within: timedelta = MINUTE) -> DataFrame:
     1%, in a later block and at most `within` later. Same-block reversals are sandwiches or
     arbitrage, not washing.
     """
+    usable = complete_trades(trades, "signing_wallet", "coin", "slot", "tx_idx", "block_time")
     in_order = with_previous(
-        complete_trades(trades).withColumn("chunk", slot_chunk()),
+        usable.withColumn("chunk", slot_chunk()),
         ["slot", "direction", "block_time", "coin_amount", "lamports"],
         keys=["signing_wallet", "coin"],
         order=["slot", "tx_idx", "direction", "block_time", "coin_amount", "lamports"],
@@ -121,7 +122,7 @@ def snipers(
     first_snipe = F.min(F.when(is_buy(), F.col("block_time")))
     last_sale = F.max(F.when(is_sell(), F.col("block_time")))
     return (
-        distinct_trades(early)
+        distinct_trades(early, "signing_wallet", "coin", "block_time", "direction", "lamports")
         .groupBy("signing_wallet", "coin")
         .agg(
             F.count_if(is_buy()).alias("snipes"),

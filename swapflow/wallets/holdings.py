@@ -20,7 +20,7 @@ def positions(trades: DataFrame) -> DataFrame:
     bought, sold = total(tokens, where=is_buy()), total(tokens, where=is_sell())
     spent, received = total(lamports, where=is_buy()), total(lamports, where=is_sell())
     return (
-        complete_trades(trades)
+        complete_trades(trades, *POSITION, "block_time")
         .groupBy(*POSITION)
         .agg(
             F.count_if(is_buy()).alias("buys"),
@@ -80,7 +80,7 @@ def _running_within_chunks(trades: DataFrame) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        complete_trades(trades.where(F.col("coin_amount") != 0))
+        complete_trades(trades.where(F.col("coin_amount") != 0), *POSITION, "slot", "tx_idx")
         .withColumns(
             {
                 "chunk": slot_chunk(),
