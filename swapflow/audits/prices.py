@@ -20,7 +20,7 @@ from swapflow.functions.times import (
     steps_of_day,
 )
 from swapflow.operators.lookup import Dimension
-from swapflow.operators.ordered import with_running_totals
+from swapflow.operators.ordered import CHUNK, SUM, KeyOrder
 from swapflow.plans.records import distinct_trades
 from swapflow.storage.scratch import materialize
 
@@ -66,11 +66,9 @@ def price_gaps(trades: DataFrame, prices: DataFrame) -> DataFrame:
     unpriced = materialize(
         _trading_minutes(trades, prices)
         .where(F.col("sol_price").isNull())
-        .select("block_date_utc", "minute_utc", F.lit(1).alias("minutes"))
-    )
-    counted = with_running_totals(
-        unpriced, ["minutes"], keys=[], order=["minute_utc"], chunk="block_date_utc"
+        .select(F.col("block_date_utc").alias(CHUNK), "minute_utc", F.lit(1).alias("minutes"))
     )
+    counted = KeyOrder(keys=[], order=["minute_utc"]).with_running(unpriced, SUM, "minutes")
     # Within a run, the clock and the count of unpriced minutes advance in step.
     gap = since_epoch("minute_utc", MINUTE) - F.col("minutes_through")
     gaps = Dimension(counted.select("minute_utc", gap.alias("gap")), "minute_utc")

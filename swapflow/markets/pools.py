@@ -15,9 +15,10 @@ from swapflow.functions.amounts import (
 )
 from swapflow.functions.times import HOUR, block_date, date_of, floor_time
 from swapflow.operators.lookup import Dimension
-from swapflow.operators.ordered import with_previous
+from swapflow.operators.ordered import CHUNK, KeyOrder
 from swapflow.operators.ranking import distribution, percentile
-from swapflow.plans.records import BALANCES, oriented_swaps, slot_chunk
+from swapflow.plans.records import BALANCES, oriented_swaps
+from swapflow.storage.scratch import materialize
 
 
 def balance_breaks(matched: DataFrame) -> DataFrame:
@@ -25,28 +26,19 @@ def balance_breaks(matched: DataFrame) -> DataFrame:
 
     A break means that a swap is missing or that liquidity was added or removed.
     """
-    order = ["slot", "tx_idx", *BALANCES]
-    steps = (
-        matched.dropna(subset=["market_id", *BALANCES])
-        .select("market_id", slot_chunk().alias("chunk"), *order)
-        # One shuffle serves both the distinct and the window.
-        .repartition("market_id", "chunk")
-        .distinct()
+    history = KeyOrder(["market_id"], ["slot", "tx_idx", *BALANCES])
+    steps = history.over_distinct(
+        materialize(matched.select(*history.keys, *history.order).dropna()),
+        lambda rows: history.with_previous(rows, "native_after", "token_after"),
     )
     jump = exact("native_before") - exact("previous.native_after")
     is_break = (jump != 0) | (F.col("token_before") != F.col("previous.token_after"))
-    return (
-        with_previous(
-            steps, ["native_after", "token_after"], keys=["market_id"], order=order, chunk="chunk"
-        )
-        .groupBy("market_id")
-        .agg(
-            F.count("*").alias("steps"),
-            F.count_if(is_break).alias("breaks"),
-            total(jump, where=jump > 0).alias("lamports_added"),
-            total(-jump, where=jump < 0).alias("lamports_removed"),
-            F.min(F.when(is_break, F.col("slot"))).alias("first_break_slot"),
-        )
+    return steps.groupBy("market_id").agg(
+        F.count("*").alias("steps"),
+        F.count_if(is_break).alias("breaks"),
+        total(jump, where=jump > 0).alias("lamports_added"),
+        total(-jump, where=jump < 0).alias("lamports_removed"),
+        F.min(F.when(is_break, F.col("slot"))).alias("first_break_slot"),
     )
 
 
@@ -68,13 +60,12 @@ def liquidity_pulls(
             F.min("native_after").alias("left"),
             F.max("native_before").alias("found"),
         )
-        .withColumn("hour", floor_time("block_time", HOUR))
+        .withColumn(CHUNK, floor_time("block_time", HOUR))
     )
     before, after = F.col("previous.left"), F.col("found")
     return (
-        with_previous(
-            moments, ["block_time", "left"], keys=["market_id"], order=["block_time"], chunk="hour"
-        )
+        KeyOrder(["market_id"], ["block_time"])
+        .with_previous(moments, "block_time", "left")
         .where((before >= min_lamports) & (exact(after) * factor <= before))
         .select(
             "market_id",

@@ -6,27 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import has_direction, is_buy, is_sell
-from swapflow.functions.times import HOUR, MINUTE, floor_time
+from swapflow.functions.times import HOUR
 from swapflow.operators.graph import page_rank
-from swapflow.operators.ordered import with_previous
+from swapflow.operators.ordered import KeyOrder
 from swapflow.storage.scratch import materialize
 
 
 def moves(trades: DataFrame, within: timedelta = HOUR) -> DataFrame:
     """How often (`weight`) a wallet sold `source` and bought `target` with its very next trade."""
-    steps = (
-        trades.where(has_direction())
-        .select("signing_wallet", "block_time", "slot", "tx_idx", "direction", "coin")
-        .distinct()
-        .withColumn("chunk", floor_time("block_time", 2 * MINUTE))
-    )
-    in_order = with_previous(
-        steps,
-        ["block_time", "direction", "coin"],
-        keys=["signing_wallet"],
-        # A swap of one token for another is a sale and a purchase in one transaction.
-        order=["block_time", "slot", "tx_idx", F.desc("direction"), "coin"],
-        chunk="chunk",
+    # A swap of one token for another is a sale and a purchase in one transaction.
+    order = ["block_time", "slot", "tx_idx", F.desc("direction"), "coin"]
+    history = KeyOrder(["signing_wallet"], order)
+    step = ["block_time", "direction", "coin"]
+    in_order = history.over_distinct(
+        trades.where(has_direction()).select("signing_wallet", "slot", "tx_idx", *step),
+        lambda rows: history.with_previous(rows, *step),
     )
     is_move = (
         is_sell("previous.direction")

@@ -86,6 +86,6 @@ def leaderboard(sandwiches: DataFrame) -> DataFrame:
     )
     per_profit = attackers.groupBy("net_lamports").agg(F.count("*").alias("rows"))
     ranks = with_cumulative_counts(per_profit, [], [F.desc("net_lamports")]).select(
-        "net_lamports", (F.col("rows_before") + 1).alias("profit_rank")
+        "net_lamports", (F.col("rows_through") - F.col("rows") + 1).alias("profit_rank")
     )
     return attackers.join(ranks, "net_lamports").select(*attackers.columns, "profit_rank")

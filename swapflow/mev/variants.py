@@ -1,6 +1,6 @@
 """Extraction that the rule of three adjacent trades by two wallets does not catch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import (
@@ -12,12 +12,14 @@ from swapflow.functions.amounts import (
     total,
     within_one_percent,
 )
-from swapflow.operators.ordered import with_previous, with_running_totals
-from swapflow.operators.skew import groups_are_small
+from swapflow.operators.ordered import CHUNK, SUM, KeyOrder
+from swapflow.operators.skew import hot_key_test
 from swapflow.plans.matching import match_trades
-from swapflow.plans.records import complete_trades
+from swapflow.plans.records import distinct_trades, is_complete_trade
 from swapflow.plans.sandwiches import block_stretch, is_enclosed, with_neighbours
 
+_SIDES = ["buys", "sells"]
+
 
 def wide_sandwiches(trades: DataFrame, swaps: DataFrame) -> DataFrame:
     """Sandwiches with any number of victims and of other transactions between the legs.
@@ -27,34 +29,30 @@ def wide_sandwiches(trades: DataFrame, swaps: DataFrame) -> DataFrame:
     paired with the trades that they enclose.
     """
     block = ["market_id", "slot"]
-    places = match_trades(trades, swaps).where(F.col("market_id").isNotNull())
-    chunk = None if groups_are_small(trades, "slot") else "stretch"
-    if chunk is None:
-        places = places.repartition(*block)
-    places = (
-        places.groupBy(*block, "tx_idx", "signing_wallet")
-        .agg(F.max(is_buy().cast("int")).alias("buys"), F.max(is_sell().cast("int")).alias("sells"))
-        .withColumn("stretch", block_stretch())
-    )
-    counted = with_running_totals(
-        places, ["buys", "sells"], keys=block, order=["tx_idx"], chunk=chunk
+    events = match_trades(trades, swaps).where(F.col("market_id").isNotNull())
+    if hot_key_test(trades, ["slot"]) is None:
+        events, stretch = events.repartition(*block), block
+    else:
+        events, stretch = events.withColumn(CHUNK, block_stretch()), [*block, CHUNK]
+    places = events.groupBy(*stretch, "tx_idx", "signing_wallet").agg(
+        F.max(is_buy().cast("int")).alias("buys"), F.max(is_sell().cast("int")).alias("sells")
     )
-    leg_pairs = with_previous(
-        counted,
-        ["tx_idx", "buys", "sells", "buys_through", "sells_through"],
-        keys=[*block, "signing_wallet"],
-        order=["tx_idx"],
-        chunk=chunk,
+    same_place = Window.partitionBy(*stretch).orderBy("tx_idx").rangeBetween(0, 0)
+    tied = places.withColumns({f"{side}_here": F.sum(side).over(same_place) for side in _SIDES})
+    counted = KeyOrder(block, ["tx_idx"]).with_running(tied, SUM, *_SIDES)
+    leg_pairs = KeyOrder([*block, "signing_wallet"], ["tx_idx"]).with_previous(
+        counted, "tx_idx", *_SIDES, "buys_through", "sells_through"
     )
 
-    attempts = [
-        F.struct(
+    def attempt(mev_type: str, front: str, back: str) -> Column:
+        before_back = F.col(f"{front}_through") - F.col(f"{front}_here")
+        return F.struct(
             F.lit(mev_type).alias("mev_type"),
             ((F.col(f"previous.{front}") == 1) & (F.col(back) == 1)).alias("reversed"),
-            (F.col(f"{front}_before") - F.col(f"previous.{front}_through")).alias("victims"),
+            (before_back - F.col(f"previous.{front}_through")).alias("victims"),
         )
-        for mev_type, front, back in ((BUY, "buys", "sells"), (SELL, "sells", "buys"))
-    ]
+
+    attempts = attempt(BUY, "buys", "sells"), attempt(SELL, "sells", "buys")
     return (
         leg_pairs.where(F.col("previous").isNotNull())
         .select("*", F.inline(F.array(*attempts)))
@@ -98,8 +96,9 @@ def atomic_arbitrages(trades: DataFrame) -> DataFrame:
     fee = F.coalesce(F.max(magnitude("fee")), F.lit(0))
     bought, sold = F.col("tokens_bought"), F.col("tokens_sold")
     deal = ["signature", "signing_wallet", "coin"]
+    needed = ["block_time", "direction", "coin_amount", "lamports", "fee"]
     return (
-        complete_trades(trades, *deal, "block_time", "fee")
+        distinct_trades(trades.where(is_complete_trade()), *deal, *needed)
         .groupBy(*deal)
         .agg(
             F.min("block_time").alias("block_time"),

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swapflow.operators.skew import MOST_HOT_KEYS
 from swapflow.storage import files
 from swapflow.storage.scratch import materialize, stage
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 ROWS_PER_SALT = 500_000
-# Bounds the broadcast list of hot keys. Any further key holds at most 0.001% of the facts.
-MOST_HOT_KEYS = 100_000
 
 
 class Dimension:

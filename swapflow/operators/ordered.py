@@ -1,120 +1,116 @@
-"""Window functions over ordered rows that never bring a whole key into one task.
+"""Window functions over ordered rows that never bring a hot key into one task.
 
-The caller names a `chunk` column that does not fall as the order rises: a stretch of time, a range
-of slots, or the ranges of `in_ranges`. The window runs inside each chunk. A second window, over
-one or two rows per chunk, carries the result across the chunk borders. Keys must not be null.
+Rows may have a `CHUNK` column that does not fall as the order rises within a key, such as a
+stretch of time. The window then runs inside each chunk, and a second window, over one or two rows
+per chunk, carries the result across the borders. Rows without that column get a plain window.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swapflow.functions.columns import ColumnOrName
+from swapflow.operators.skew import hot_key_test
 from swapflow.storage.scratch import materialize
 
+CHUNK = "chunk"
 
-def in_ranges(rows: DataFrame, order: Sequence[ColumnOrName], chunk: str) -> DataFrame:
-    """Add a `chunk` column that cuts the ordered rows into ranges of similar size.
-
-    The range borders come from a sample, so the result is written down: every later reader, and
-    every retried task, has to see the same ones.
-    """
-    return materialize(rows.repartitionByRange(*order).withColumn(chunk, F.spark_partition_id()))
-
-
-def join_chunks(rows: DataFrame, per_chunk: DataFrame, chunk_keys: Sequence[str]) -> DataFrame:
-    """Give each row the columns that `per_chunk` holds for its chunk.
-
-    `per_chunk` usually comes out of a window over the key alone. It is partitioned again, or
-    Spark might keep that partitioning and move all rows of a hot key to it.
-    """
-    return rows.join(per_chunk.repartition(*chunk_keys), list(chunk_keys))
-
-
-def with_previous(
-    rows: DataFrame,
-    columns: Sequence[str],
-    *,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    chunk: str | None,
-) -> DataFrame:
-    """Add `previous`, a struct with `columns` of the key's preceding row; null for its first.
-
-    Pass no `chunk` only if every key is known to be small.
-    """
-    preceding = F.lag(F.struct(*columns))
-    if chunk is None:
-        return rows.withColumn("previous", preceding.over(Window.partitionBy(*keys).orderBy(*order)))
-
-    in_chunk = Window.partitionBy(*keys, chunk).orderBy(*order)
-    marked = rows.withColumns(
-        {"previous": preceding.over(in_chunk), "_closes": F.lead(chunk).over(in_chunk).isNull()}
-    ).withColumn("_opens", F.col("previous").isNull())
-
-    along_borders = Window.partitionBy(*keys).orderBy(chunk, F.desc("_opens"))
-    opening_rows = (
-        marked.where(F.col("_opens") | F.col("_closes"))
-        .withColumn("previous", preceding.over(along_borders))
-        .where("_opens")
-    )
-    return marked.where(~F.col("_opens")).unionByName(opening_rows).drop("_opens", "_closes")
-
-
-def with_running_totals(
-    rows: DataFrame,
-    columns: Sequence[str],
-    *,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    chunk: str | None,
-) -> DataFrame:
-    """Add three sums within the key for each of `columns`, which must not hold nulls.
-
-    `<column>_before` covers the rows strictly earlier in the order, `<column>_through` also this
-    row and those tied with it, and `<column>_total` all rows. Pass no `chunk` only if every key is
-    known to be small.
-    """
-    whole = Window.partitionBy(*keys, *([chunk] if chunk else [])).orderBy(*order)
-    through = whole.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    tied = whole.rangeBetween(Window.currentRow, Window.currentRow)
-    summed = rows.withColumns(
-        {f"{name}_through": F.sum(name).over(through) for name in columns}
-        | {f"_{name}_tied": F.sum(name).over(tied) for name in columns}
-    )
-
-    if chunk is None:
-        of_key = Window.partitionBy(*keys)
-        summed = summed.withColumns({f"{name}_total": F.sum(name).over(of_key) for name in columns})
-    else:
-        summed = join_chunks(summed, _chunk_offsets(rows, columns, keys, chunk), [*keys, chunk])
-        summed = summed.withColumns(
-            {
-                f"{name}_through": F.col(f"{name}_through") + F.col(f"_{name}_offset")
-                for name in columns
-            }
-        )
 
-    helpers = [f"_{name}_{part}" for name in columns for part in ("tied", "offset")]
-    return summed.withColumns(
-        {f"{name}_before": F.col(f"{name}_through") - F.col(f"_{name}_tied") for name in columns}
-    ).drop(*helpers)
-
-
-def _chunk_offsets(
-    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], chunk: str
-) -> DataFrame:
-    """Per chunk, the sums over the key's earlier chunks and over all of its chunks."""
-    chunks = Window.partitionBy(*keys).orderBy(chunk)
-    all_chunks = chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        rows.groupBy(*keys, chunk)
-        .agg(*[F.sum(name).alias(name) for name in columns])
-        .select(
-            *keys,
-            chunk,
-            *[(F.sum(name).over(chunks) - F.col(name)).alias(f"_{name}_offset") for name in columns],
-            *[F.sum(name).over(all_chunks).alias(f"{name}_total") for name in columns],
+class Fold(NamedTuple):
+    """An aggregate function, and how its results over two stretches of rows combine."""
+
+    aggregate: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+SUM = Fold(F.sum, operator.add)
+MAX = Fold(F.max, F.greatest)
+
+
+@dataclass(frozen=True)
+class KeyOrder:
+    """The rows of each value of `keys`, none of which may be null, taken in `order`."""
+
+    keys: Sequence[str]
+    order: Sequence[ColumnOrName]
+
+    def over_distinct(self, rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Do `work`, which treats each key by itself, on the distinct `rows`.
+
+        A count of the keys comes first. Ordinary keys are then shuffled once, which serves the
+        removal of copies and all windows and aggregations after it. Hot keys are worked in ranges.
+        """
+        is_hot = hot_key_test(rows, self.keys)
+        ordinary = rows if is_hot is None else rows.where(~is_hot)
+        result = work(ordinary.repartition(*self.keys).distinct())
+        if is_hot is None:
+            return result
+        hot = self.in_ranges(rows.where(is_hot).distinct())
+        return result.unionByName(work(hot).drop(CHUNK))
+
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Add a `CHUNK` that cuts the rows into ranges of similar size, however they are spread.
+
+        The range borders come from a sample, so the result is written down: every later reader,
+        and every retried task, has to see the same ones.
+        """
+        ranges = rows.repartitionByRange(*self.keys, *self.order)
+        return materialize(ranges.withColumn(CHUNK, F.spark_partition_id()))
+
+    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add `previous`, a struct with `columns` of the key's preceding row; null for its first."""
+        preceding, in_chunk = F.lag(F.struct(*columns)), self._in_chunk(rows)
+        if CHUNK not in rows.columns:
+            return rows.withColumn("previous", preceding.over(in_chunk))
+
+        marked = rows.withColumns(
+            {"previous": preceding.over(in_chunk), "_closes": F.lead(CHUNK).over(in_chunk).isNull()}
+        ).withColumn("_opens", F.col("previous").isNull())
+        along_borders = Window.partitionBy(*self.keys).orderBy(CHUNK, F.desc("_opens"))
+        opening_rows = (
+            marked.where(F.col("_opens") | F.col("_closes"))
+            .withColumn("previous", preceding.over(along_borders))
+            .where("_opens")
         )
-    )
+        return marked.where(~F.col("_opens")).unionByName(opening_rows).drop("_opens", "_closes")
+
+    def with_running(self, rows: DataFrame, fold: Fold, *columns: str) -> DataFrame:
+        """Add two aggregates within the key for each of `columns`.
+
+        `<column>_through` covers the rows up to this one and those tied with it, and
+        `<column>_total` all rows.
+        """
+        so_far = self._in_chunk(rows)
+        running = {f"{name}_through": fold.aggregate(name).over(so_far) for name in columns}
+        if CHUNK not in rows.columns:
+            return rows.withColumns(running | _totals(fold, columns, so_far))
+
+        chunks = Window.partitionBy(*self.keys).orderBy(CHUNK)
+        earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
+        carried = {f"_{name}_through": fold.aggregate(name).over(earlier) for name in columns}
+        per_chunk = (
+            rows.groupBy(*self.keys, CHUNK)
+            .agg(*[fold.aggregate(name).alias(name) for name in columns])
+            .withColumns(carried | _totals(fold, columns, chunks))
+            .drop(*columns)
+            # Spark could otherwise keep the layout by key, and move all rows of a hot key to it.
+            .repartition(*self.keys, CHUNK)
+        )
+        continued = {
+            name: F.coalesce(fold.combine(F.col(f"_{name}"), F.col(name)), name) for name in running
+        }
+        joined = rows.withColumns(running).join(per_chunk, [*self.keys, CHUNK])
+        return joined.withColumns(continued).drop(*carried)
+
+    def _in_chunk(self, rows: DataFrame) -> WindowSpec:
+        chunk = [CHUNK] if CHUNK in rows.columns else []
+        return Window.partitionBy(*self.keys, *chunk).orderBy(*self.order)
+
+
+def _totals(fold: Fold, columns: Sequence[str], window: WindowSpec) -> dict[str, Column]:
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {f"{name}_total": fold.aggregate(name).over(whole) for name in columns}

@@ -10,19 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.columns import ColumnOrName
-from swapflow.operators.ordered import in_ranges, with_running_totals
+from swapflow.operators.ordered import CHUNK, SUM, KeyOrder
 
 
 def with_cumulative_counts(
     counted: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """Add `rows_before`, `rows_through` and `rows_total` to a table with a `rows` count.
+    """Add the running sum `rows_through` and the key's `rows_total` to a table that counts `rows`.
 
     `counted` should have one row per key and place in the order, since ties stay in one range.
     """
-    ranges = in_ranges(counted, [*keys, *order], "_range")
-    summed = with_running_totals(ranges, ["rows"], keys=keys, order=order, chunk="_range")
-    return summed.drop("_range")
+    ranking = KeyOrder(keys, order)
+    return ranking.with_running(ranking.in_ranges(counted), SUM, "rows").drop(CHUNK)
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str, *measures: Column) -> DataFrame:

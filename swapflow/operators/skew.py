@@ -1,13 +1,35 @@
-"""A cheap test that tells a plan whether it may treat every group as small."""
+"""Finding the few keys that have too many rows to be left to one task."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Several times what the chain can produce in one second, and still little work for one task.
+# A group of the first size is never worth splitting, and one beyond the second always is.
 SMALL_GROUP_ROWS = 20_000
+LARGE_GROUP_ROWS = 1_000_000
+# Bounds the list of hot keys. Any further key holds at most 0.005% of all rows.
+MOST_HOT_KEYS = 20_000
+
 
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that is true for the rows of hot keys, or None if no key is hot.
 
-def groups_are_small(rows: DataFrame, key: str) -> bool:
-    """True if no value of `key` has more than `SMALL_GROUP_ROWS` rows. Reads that column only."""
-    (largest,) = rows.groupBy(key).count().agg(F.max("count")).first()
-    return (largest or 0) <= SMALL_GROUP_ROWS
+    A key is hot if it would take more than half of one core's fair share. Only the key columns
+    are read, and only their hashes shuffled; a key that shares a hot key's hash counts as hot too.
+    """
+    key_hash = F.xxhash64(*keys)
+    largest = (
+        rows.select(key_hash.alias("key_hash"))
+        .rollup("key_hash")
+        .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") > SMALL_GROUP_ROWS)
+        .orderBy(F.desc("rows"), "key_hash")
+        .take(1 + MOST_HOT_KEYS)
+    )
+    if not largest:
+        return None
+    grand_total, *groups = largest
+    fair_share = grand_total.rows / rows.sparkSession.sparkContext.defaultParallelism
+    hot = [group.key_hash for group in groups if group.rows > min(fair_share / 2, LARGE_GROUP_ROWS)]
+    return key_hash.isin(hot) if hot else None

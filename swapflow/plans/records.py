@@ -10,8 +10,7 @@ from swapflow.functions.times import MINUTE, block_date, date_of, floor_time, mo
 from swapflow.sources.schemas import TRADES, record_columns
 
 BALANCES = ["native_before", "native_after", "token_before", "token_after"]
-
-_SLOT_CHUNK_BITS = 8
+RECORD_KEY = ["transaction_hash", "record_hash"]
 
 
 def landing_counts() -> list[Column]:
@@ -37,26 +36,26 @@ def record_key(schema: StructType) -> list[Column]:
     Signatures and mints are long, so a job that only has to tell records apart shuffles this key
     and the few columns it needs, a fraction of the row.
     """
-    return [
-        F.xxhash64("signature").alias("transaction_hash"),
-        digest(*record_columns(schema)).alias("record_hash"),
-    ]
+    hashes = F.xxhash64("signature"), digest(*record_columns(schema))
+    return [value.alias(name) for value, name in zip(hashes, RECORD_KEY)]
 
 
-def distinct_trades(trades: DataFrame, *columns: str) -> DataFrame:
-    """Each trade once, reduced to `columns`: some of its own, or others that follow from those."""
-    return trades.select(*record_key(TRADES), *columns).distinct().select(*columns)
+def narrow_trades(trades: DataFrame, *columns: str) -> DataFrame:
+    """Raw trades cut down to their `record_key` and `columns`, so that only copies are equal.
+
+    The columns are some of a trade's own, or others that follow from those.
+    """
+    return trades.select(*record_key(TRADES), *columns)
 
 
-def complete_trades(trades: DataFrame, *columns: str) -> DataFrame:
-    """The distinct trades that have a valid direction and both amounts, with these and `columns`."""
-    usable = trades.where(has_direction()).dropna(subset=["coin_amount", "lamports"])
-    return distinct_trades(usable, "direction", "coin_amount", "lamports", *columns)
+def distinct_trades(trades: DataFrame, *columns: str) -> DataFrame:
+    """The `columns` of each trade, once however often it landed."""
+    return narrow_trades(trades, *columns).distinct().select(*columns)
 
 
-def slot_chunk() -> Column:
-    """Numbers the stretches of 256 blocks, under two minutes, that ordered work is split into."""
-    return F.shiftright("slot", _SLOT_CHUNK_BITS)
+def is_complete_trade() -> Column:
+    """True for a trade that has a valid direction and both amounts."""
+    return has_direction() & F.isnotnull("coin_amount") & F.isnotnull("lamports")
 
 
 def oriented_swaps(swaps: DataFrame, *copied: str) -> DataFrame:

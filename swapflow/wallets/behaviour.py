@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import (
@@ -14,51 +14,34 @@ from swapflow.functions.amounts import (
     total,
     within_one_percent,
 )
-from swapflow.functions.times import MINUTE, SECOND, floor_time
+from swapflow.functions.times import MINUTE, SECOND
 from swapflow.operators.lookup import Dimension
-from swapflow.operators.ordered import join_chunks, with_previous
+from swapflow.operators.ordered import MAX, KeyOrder
 from swapflow.plans.first_trades import FIRST_TIME
-from swapflow.plans.records import complete_trades, distinct_trades, slot_chunk
-from swapflow.storage.scratch import materialize
+from swapflow.plans.records import distinct_trades, is_complete_trade, narrow_trades
 
 
 def sessions(trades: DataFrame, pause: timedelta = 30 * MINUTE) -> DataFrame:
-    """Each wallet's trading cut into sessions wherever it rests for longer than `pause`.
+    """Each wallet's trading cut into sessions wherever it rests for longer than `pause`."""
+    history = KeyOrder(["signing_wallet"], ["block_time"])
+    continues = F.col("block_time") - F.col("previous.block_time") <= F.lit(pause)
+    opening = F.when(continues, None).otherwise(F.col("block_time"))
 
-    Time is divided into cells as long as the pause. No session can end inside a cell, so trades
-    are summed per cell first, and only a wallet's cells, 48 a day, are put in order.
-    """
-    cell = ["signing_wallet", "cell"]
-    span = F.min("first").alias("first"), F.max("last").alias("last")
-    per_coin = materialize(
-        distinct_trades(trades, "signing_wallet", "block_time", "coin", "lamports")
-        .groupBy("signing_wallet", floor_time("block_time", pause).alias("cell"), "coin")
-        .agg(
-            F.min("block_time").alias("first"),
-            F.max("block_time").alias("last"),
-            F.count("*").alias("trades"),
-            total(magnitude("lamports")).alias("lamports"),
+    def cut(rows: DataFrame) -> DataFrame:
+        marked = history.with_previous(rows, "block_time").withColumn("opening", opening)
+        return (
+            history.with_running(marked, MAX, "opening")
+            .groupBy("signing_wallet", F.col("opening_through").alias("session_start"))
+            .agg(
+                F.max("block_time").alias("session_end"),
+                F.count("*").alias("trades"),
+                F.count_distinct("coin").alias("coins"),
+                total(magnitude("lamports")).alias("lamports"),
+            )
         )
-    )
 
-    in_order = Window.partitionBy("signing_wallet").orderBy("cell")
-    continues = F.col("first") - F.lag("last").over(in_order) <= F.lit(pause)
-    session_of_cell = (
-        per_coin.groupBy(*cell)
-        .agg(*span)
-        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
-        .select(*cell, F.max("opens_at").over(in_order).alias("session_start"))
-    )
-    return (
-        join_chunks(per_coin, session_of_cell, cell)
-        .groupBy("signing_wallet", "session_start")
-        .agg(
-            F.max("last").alias("session_end"),
-            F.sum("trades").alias("trades"),
-            F.count_distinct("coin").alias("coins"),
-            F.sum("lamports").alias("lamports"),
-        )
-    )
+    needed = narrow_trades(trades, "signing_wallet", "block_time", "coin", "lamports")
+    return history.over_distinct(needed, cut)
 
 
 def wash_trading(trades: DataFrame, within: timedelta = MINUTE) -> DataFrame:
@@ -68,13 +51,11 @@ def wash_trading(trades: DataFrame, within: timedelta = MINUTE) -> DataFrame:
     1%, in a later block and at most `within` later. Same-block reversals are sandwiches or
     arbitrage, not washing.
     """
-    usable = complete_trades(trades, "signing_wallet", "coin", "slot", "tx_idx", "block_time")
-    in_order = with_previous(
-        usable.withColumn("chunk", slot_chunk()),
-        ["slot", "direction", "block_time", "coin_amount", "lamports"],
-        keys=["signing_wallet", "coin"],
-        order=["slot", "tx_idx", "direction", "block_time", "coin_amount", "lamports"],
-        chunk="chunk",
+    steps = ["slot", "tx_idx", "direction", "block_time", "coin_amount", "lamports"]
+    history = KeyOrder(["signing_wallet", "coin"], steps)
+    in_order = history.over_distinct(
+        narrow_trades(trades.where(is_complete_trade()), *history.keys, *steps),
+        lambda rows: history.with_previous(rows, *steps),
     )
     bought, bought_at = magnitude("previous.coin_amount"), F.col("previous.block_time")
     closes_trip = (

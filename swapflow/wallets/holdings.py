@@ -3,15 +3,18 @@
 The direction says whether a trade bought or sold; the signs of its amounts are not trusted.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import in_sol, is_buy, is_sell, magnitude, ratio, total
-from swapflow.operators.ordered import join_chunks
-from swapflow.plans.records import complete_trades, slot_chunk
+from swapflow.operators.ordered import MAX, SUM, KeyOrder
+from swapflow.plans.records import RECORD_KEY, distinct_trades, is_complete_trade, narrow_trades
 
 POSITION = ["signing_wallet", "coin"]
-_CHUNK = [*POSITION, "chunk"]
+
+_DEAL = ["direction", "coin_amount", "lamports"]
+# Within a transaction purchases come first. The key orders trades that are otherwise alike.
+_LOTS = KeyOrder(POSITION, ["slot", "tx_idx", *_DEAL, *RECORD_KEY])
 
 
 def positions(trades: DataFrame) -> DataFrame:
@@ -20,7 +23,7 @@ def positions(trades: DataFrame) -> DataFrame:
     bought, sold = total(tokens, where=is_buy()), total(tokens, where=is_sell())
     spent, received = total(lamports, where=is_buy()), total(lamports, where=is_sell())
     return (
-        complete_trades(trades, *POSITION, "block_time")
+        distinct_trades(trades.where(is_complete_trade()), *POSITION, *_DEAL, "block_time")
         .groupBy(*POSITION)
         .agg(
             F.count_if(is_buy()).alias("buys"),
@@ -45,23 +48,40 @@ def fifo_profit(trades: DataFrame) -> DataFrame:
     * the tokens uncovered so far are the running maximum of the deficit, sold minus bought, and a
       sale is uncovered by as much as it raises that maximum;
     * the other sales use up purchases from the start, so a purchase is matched as far as it lies
-      within the first `matched_total` tokens bought.
-
-    Both are running sums and maxima, which are taken per chunk of slots and then carried across
-    chunks, so a bot's history in one coin is never sorted by a single task.
+      within as many of the first tokens bought as were matched in all.
     """
-    steps = _running_within_chunks(trades)
-    tokens, zero = F.col("tokens"), F.lit(0)
-    deficit, worst_before = (F.col("opening_deficit") + F.col(c) for c in ("deficit", "worst_before"))
-    uncovered = F.greatest(deficit - F.greatest("uncovered_before", worst_before), zero)
-    bought_before = F.col("opening_bought") + F.col("bought") - tokens
-    used_up = F.least(F.greatest(F.col("matched_total") - bought_before, zero), tokens)
+    usable = trades.where(is_complete_trade() & (F.col("coin_amount") != 0))
+    deals = narrow_trades(usable, *POSITION, *_DEAL, "slot", "tx_idx")
+    unsigned = deals.withColumns({name: magnitude(name) for name in ("coin_amount", "lamports")})
+    return _LOTS.over_distinct(unsigned, _match_lots)
+
+
+def _match_lots(deals: DataFrame) -> DataFrame:
+    tokens, zero = F.col("coin_amount"), F.lit(0)
+    changes = deals.withColumns(
+        {
+            "bought": F.when(is_buy(), tokens).otherwise(0),
+            "deficit": F.when(is_buy(), -tokens).otherwise(tokens),
+        }
+    )
+    summed = _LOTS.with_running(changes, SUM, "bought", "deficit").withColumns(
+        {
+            "short_before": F.col("deficit_through") - F.col("deficit"),
+            "short_after": F.greatest("deficit_through", zero),
+        }
+    )
+    peaked = _LOTS.with_running(summed, MAX, "short_before", "short_after")
+
+    uncovered = F.greatest(F.col("short_after") - F.col("short_before_through"), zero)
+    sold_in_all = F.col("bought_total") + F.col("deficit_total")
+    matched_in_all = sold_in_all - F.col("short_after_total")
+    bought_before = F.col("bought_through") - tokens
+    used_up = F.least(F.greatest(matched_in_all - bought_before, zero), tokens)
 
     matched = F.col("matched")
-    matched_sol = F.abs(in_sol("lamports")) * ratio(matched, tokens)
+    matched_sol = in_sol("lamports") * ratio(matched, tokens)
     return (
-        join_chunks(steps, _carried_into_chunks(steps), _CHUNK)
-        .withColumn("matched", F.when(is_buy(), used_up).otherwise(tokens - uncovered))
+        peaked.withColumn("matched", F.when(is_buy(), used_up).otherwise(tokens - uncovered))
         .groupBy(*POSITION)
         .agg(
             total(matched, where=is_sell()).alias("matched_tokens"),
@@ -71,58 +91,3 @@ def fifo_profit(trades: DataFrame) -> DataFrame:
             total(matched_sol, where=is_buy()).alias("cost_sol"),
         )
     )
-
-
-def _running_within_chunks(trades: DataFrame) -> DataFrame:
-    """Each trade with its chunk's running `bought` and `deficit`, and the worst deficit before."""
-    tokens = F.col("tokens")
-    in_order = Window.partitionBy(*_CHUNK).orderBy("slot", "tx_idx", "direction", tokens, "lamports")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        complete_trades(trades.where(F.col("coin_amount") != 0), *POSITION, "slot", "tx_idx")
-        .withColumns(
-            {
-                "chunk": slot_chunk(),
-                "tokens": magnitude("coin_amount"),
-                "lamports": magnitude("lamports"),
-            }
-        )
-        .withColumns(
-            {
-                "bought": F.sum(F.when(is_buy(), tokens).otherwise(0)).over(so_far),
-                "deficit": F.sum(F.when(is_buy(), -tokens).otherwise(tokens)).over(so_far),
-            }
-        )
-        .withColumn("worst_before", F.max("deficit").over(earlier))
-    )
-
-
-def _carried_into_chunks(steps: DataFrame) -> DataFrame:
-    """Per chunk, the position's state when the chunk opens, and its `matched_total` in the end."""
-    chunks = Window.partitionBy(*POSITION).orderBy("chunk")
-    earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
-    every = chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def opening(amount: Column) -> Column:
-        return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-
-    worst = F.col("opening_deficit") + F.col("worst")
-    return (
-        steps.groupBy(*_CHUNK)
-        .agg(
-            total("tokens", where=is_buy()).alias("bought"),
-            total("tokens", where=is_sell()).alias("sold"),
-            F.max("deficit").alias("worst"),
-        )
-        .withColumn("opening_deficit", opening(F.col("sold") - F.col("bought")))
-        .select(
-            *_CHUNK,
-            "opening_deficit",
-            opening(F.col("bought")).alias("opening_bought"),
-            F.greatest(F.max(worst).over(earlier), F.lit(0)).alias("uncovered_before"),
-            (F.sum("sold").over(every) - F.greatest(F.max(worst).over(every), F.lit(0))).alias(
-                "matched_total"
-            ),
-        )
-    )
