@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapflow.functions.times import block_date, is_late, seconds_between
+from swapflow.functions.times import (
+    SLICE,
+    block_date,
+    date_of,
+    floor_time,
+    is_late,
+    seconds_between,
+)
+from swapflow.operators.ordered import CHUNK, SUM, KeyOrder
 from swapflow.operators.ranking import distribution, percentile
 from swapflow.plans.records import landing_counts, record_key
+from swapflow.storage.scratch import materialize
 
 
 def _landings(trades: DataFrame, swaps: DataFrame) -> DataFrame:
@@ -42,3 +51,37 @@ def landing_delays(trades: DataFrame, swaps: DataFrame) -> DataFrame:
         percentile("delay", 99).alias("p99_delay"),
         F.max("delay").alias("max_delay"),
     )
+
+
+def outages(trades: DataFrame, swaps: DataFrame, min_missed: int = 3) -> DataFrame:
+    """Per table, the stretches of slices in which most records missed their run.
+
+    Empty slices do not end a stretch. One with fewer than `min_missed` such records is chance, not
+    an outage. A late merge repairs the enriched table once `recovered_at` has passed.
+    """
+    slices = materialize(
+        _landings(trades, swaps)
+        .groupBy("source_table", floor_time("block_time", SLICE).alias("slice_start"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(is_late("first_ingested_at")).alias("missed"),
+            F.max("first_ingested_at").alias("complete_at"),
+        )
+        .withColumn("healthy", (2 * F.col("missed") <= F.col("records")).cast("int"))
+        .withColumn(CHUNK, date_of("slice_start"))
+    )
+    return (
+        KeyOrder(["source_table"], ["slice_start"])
+        .with_running(slices, SUM, "healthy")
+        .where(F.col("healthy") == 0)
+        .groupBy("source_table", "healthy_through")
+        .agg(
+            F.min("slice_start").alias("outage_start"),
+            (F.max("slice_start") + F.lit(SLICE)).alias("outage_end"),
+            F.sum("records").alias("records"),
+            F.sum("missed").alias("missed"),
+            F.max("complete_at").alias("recovered_at"),
+        )
+        .where(F.col("missed") >= min_missed)
+        .drop("healthy_through")
+    )

@@ -13,7 +13,6 @@ from swapflow.functions.times import (
     MINUTE,
     SECOND,
     block_date,
-    date_of,
     floor_time,
     midnight_of,
     since_epoch,

@@ -22,6 +22,11 @@ def late_rows_audit(spark: SparkSession, source: str) -> DataFrame:
     return landing.landing_delays(read_trades(spark, source), read_swaps(spark, source))
 
 
+def loader_outages(spark: SparkSession, source: str) -> DataFrame:
+    """The stretches in which a loader fell so far behind that most records missed their run."""
+    return landing.outages(read_trades(spark, source), read_swaps(spark, source))
+
+
 def join_match_audit(spark: SparkSession, source: str) -> DataFrame:
     """Trades reconciled with swaps per date: clean matches, fan-outs and orphans."""
     return matching.match_kinds(read_trades(spark, source), read_swaps(spark, source))

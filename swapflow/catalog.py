@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +12,18 @@ Query = Callable[[SparkSession, str], DataFrame]
 PACKAGES = ["plans", "jobs", "audits", "mev", "wallets", "markets", "learning"]
 
 
-def named_queries() -> dict[str, Query]:
-    """The public functions of each package's `queries` module, by name."""
-    modules = [import_module(f"swapflow.{package}.queries") for package in PACKAGES]
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Query]:
+    """The functions of each package's `queries` module, by name."""
+    modules = [import_module(f"swapflow.{package}.queries") for package in PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}

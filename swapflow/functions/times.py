@@ -30,6 +30,11 @@ def naive_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def duration_text(span: timedelta) -> str:
+    """A length of time as triggers, watermarks and windows take it."""
+    return f"{span.total_seconds():.6f} seconds"
+
+
 def time_literal(moment: date | datetime) -> Column:
     """A zone-less timestamp literal; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -85,7 +85,8 @@ def reprice(price_pages: DataFrame, warehouse: Warehouse) -> list[date]:
 
 
 def _enrich_instants(sources: Sources, instants: Dimension, first_times: DataFrame) -> DataFrame:
-    trades, swaps = (instants.attach_to(raw, "left_semi") for raw in (sources.trades, sources.swaps))
+    trades = instants.attach_to(sources.trades, "left_semi")
+    swaps = instants.attach_to(sources.swaps, "left_semi")
     return enrich(trades, swaps, minute_prices(sources.price_pages), first_times)
 
 

@@ -23,15 +23,9 @@ def append_coins(warehouse: Warehouse, listed: DataFrame, seen: DataFrame) -> No
     table.append(table.placed(unlisted(seen, stored).to(table.schema)))
 
 
-def seed_dictionary(warehouse: Warehouse, listed: DataFrame) -> None:
-    """Make the copy of `listed`, unless that has been done before."""
-    if not warehouse.dictionary.has_completed_append():
-        append_coins(warehouse, listed, seen=listed.limit(0))
-
-
 def correct_coins(warehouse: Warehouse, listed: DataFrame, seen: DataFrame) -> None:
     """Add the coins of `seen`, or move their stored time back. Other coins are not looked at."""
-    seed_dictionary(warehouse, listed)
+    _seed(warehouse, listed)
     earliest = first_trade_columns(F.min(FIRST_TIME))
     updates = seen.to(warehouse.dictionary.schema)
     warehouse.dictionary.upsert(updates, [*earliest, F.min("registered_at").alias("registered_at")])
@@ -43,7 +37,7 @@ def merge_coins(warehouse: Warehouse, listed: DataFrame, seen: DataFrame) -> Dat
     Returns the `merge_outcomes` of all coins. Partitions in which no coin is new, corrected or
     listed twice are not rewritten.
     """
-    seed_dictionary(warehouse, listed)
+    _seed(warehouse, listed)
     table = warehouse.dictionary
     kept = [F.min(name).alias(name) for name in ("registered_at", table.partition)]
     merged = materialize(merge_outcomes(seen, table.read(), *kept))
@@ -58,3 +52,9 @@ def stored_first_times(warehouse: Warehouse) -> DataFrame:
         .groupBy("coin")
         .agg(F.min(FIRST_TIME).alias(FIRST_TIME), F.min("registered_at").alias("registered_at"))
     )
+
+
+def _seed(warehouse: Warehouse, listed: DataFrame) -> None:
+    """Make the copy of `listed`, unless that has been done before."""
+    if not warehouse.dictionary.has_completed_append():
+        append_coins(warehouse, listed, seen=listed.limit(0))

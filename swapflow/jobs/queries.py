@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.times import run_time
 from swapflow.jobs.backfill import backfill
-from swapflow.jobs.dictionary import append_coins, merge_coins, seed_dictionary
+from swapflow.jobs.dictionary import append_coins, merge_coins
 from swapflow.jobs.prices import load_prices, report_faulty_pages
 from swapflow.jobs.quarantine import quarantine
 from swapflow.jobs.slices import due_slice, run_due_slices, run_slice, stored_between

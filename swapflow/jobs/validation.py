@@ -10,6 +10,8 @@ from swapflow.functions.times import date_of
 from swapflow.storage.table import Table
 
 FIRST_PUBLISHED_DATE = date(2025, 2, 14)
+# These fail only if the table is broken. The other checks measure gaps in the inputs.
+INTEGRITY_CHECKS = {"id_unique", "partition_date", "start_date", "mev_consistent"}
 
 
 class BrokenTableError(RuntimeError):

@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 from swapflow.functions.columns import ColumnOrName, as_column
 from swapflow.storage.warehouse import Warehouse
 
+Features = Mapping[str, Column]
+
 
 def log_scale(value: ColumnOrName, typical: float = 0.0) -> Column:
     """The logarithm of an amount's magnitude, shifted so that `typical` gives 0."""
     return F.log1p(F.abs(as_column(value).cast("double"))) - F.log1p(F.lit(typical))
 
 
-def _feature_vector(features: Mapping[str, Column]) -> Column:
+def _feature_vector(features: Features) -> Column:
     values = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in features.values()]
     return array_to_vector(F.array(*values)).alias("features")
 
 
 def train(
-    cases: DataFrame, features: Mapping[str, Column], warehouse: Warehouse, name: str, penalty: float
+    cases: DataFrame, features: Features, warehouse: Warehouse, name: str, penalty: float
 ) -> str:
     """Fit the 0/1 `label` of `cases`, store the model as a new version, and return its path.
 
@@ -44,7 +46,7 @@ def train(
 
 
 def with_probability(
-    cases: DataFrame, features: Mapping[str, Column], model_path: str, column: str
+    cases: DataFrame, features: Features, model_path: str, column: str
 ) -> DataFrame:
     """Add `column`, the probability of label 1 according to the stored model."""
     model = LogisticRegressionModel.load(model_path)

@@ -10,7 +10,7 @@ from swapflow.functions.times import DAY, HOUR, MINUTE, in_period, seconds_betwe
 from swapflow.learning.classifier import log_scale, train, with_probability
 from swapflow.operators.lookup import Dimension
 from swapflow.plans.first_trades import FIRST_TIME
-from swapflow.plans.records import distinct_trades
+from swapflow.plans.records import distinct_trades, oriented_swaps
 from swapflow.storage.scratch import materialize
 from swapflow.storage.warehouse import Warehouse
 
@@ -20,27 +20,38 @@ SURVIVAL = 6 * HOUR
 FOLLOW_UP = DAY
 
 
-def openings(trades: DataFrame, launches: DataFrame) -> DataFrame:
-    """One case per launch that traded in its `OPENING`, described by those trades alone.
+def openings(trades: DataFrame, swaps: DataFrame, launches: DataFrame) -> DataFrame:
+    """One case per launch that traded in its `OPENING`, described by that period alone.
 
     `label` is 1 if the coin also traded `SURVIVAL` or more after its launch.
     """
-    launch = F.col(FIRST_TIME)
-    opening_trades = (
-        Dimension(launches.select("coin", FIRST_TIME), "coin")
-        .attach_to(trades, "inner")
-        .where(F.col("block_time").between(launch, launch + F.lit(OPENING)))
+    launch, launched = F.col(FIRST_TIME), Dimension(launches.select("coin", FIRST_TIME), "coin")
+    in_opening = F.col("block_time").between(launch, launch + F.lit(OPENING))
+    early_trades, early_swaps = (
+        launched.attach_to(rows, "inner").where(in_opening)
+        for rows in (trades, oriented_swaps(swaps))
     )
-    lamports = magnitude("lamports")
-    elapsed = seconds_between(launch, "block_time") / OPENING.total_seconds()
     last_trades = trades.groupBy("coin").agg(F.max("block_time").alias("last_trade"))
     end_of_data = trades.agg(F.max("block_time")).scalar()
+    return (
+        _trading(early_trades)
+        .join(_seed_liquidity(early_swaps), "coin", "left")
+        .join(last_trades, "coin")
+        .where(launch + F.lit(FOLLOW_UP) <= end_of_data)
+        .withColumn("label", (F.col("last_trade") >= launch + F.lit(SURVIVAL)).cast("int"))
+    )
+
+
+def _trading(early_trades: DataFrame) -> DataFrame:
+    lamports = magnitude("lamports")
+    elapsed = seconds_between(FIRST_TIME, "block_time") / OPENING.total_seconds()
     columns = ["coin", FIRST_TIME, "signing_wallet", "block_time", "direction", "lamports"]
     return (
-        distinct_trades(opening_trades, *columns)
+        distinct_trades(early_trades, *columns)
         .groupBy("coin", FIRST_TIME)
         .agg(
             F.count("*").alias("trades"),
+            F.count_if(elapsed < 0.01).alias("instant_trades"),
             F.count_distinct("signing_wallet").alias("wallets"),
             F.count_if(is_buy()).alias("buys"),
             total(lamports).alias("volume"),
@@ -48,16 +59,25 @@ def openings(trades: DataFrame, launches: DataFrame) -> DataFrame:
             F.avg(elapsed).alias("mean_elapsed"),
             F.max(elapsed).alias("last_elapsed"),
         )
-        .join(last_trades, "coin")
-        .where(launch + F.lit(FOLLOW_UP) <= end_of_data)
-        .withColumn("label", (F.col("last_trade") >= launch + F.lit(SURVIVAL)).cast("int"))
+    )
+
+
+def _seed_liquidity(early_swaps: DataFrame) -> DataFrame:
+    """Per coin, the native balance that its first swap against the native coin found."""
+    first = F.min(F.struct("block_time", "native_before"))
+    return (
+        early_swaps.where(F.col("direction").isNotNull() & (F.col("native_before") > 0))
+        .groupBy("coin")
+        .agg(first["native_before"].alias("seed_liquidity"))
     )
 
 
 def features() -> dict[str, Column]:
-    """The model's inputs: how broad, how large, how one-sided and how lasting the opening was."""
+    """The model's inputs: how well funded, broad, large, one-sided and lasting the opening was."""
     return {
+        "seed_liquidity": log_scale("seed_liquidity", typical=80 * LAMPORTS_PER_SOL),
         "trades": log_scale("trades", typical=5),
+        "instant_trades": log_scale("instant_trades", typical=1),
         "wallets": log_scale("wallets", typical=5),
         "volume": log_scale("volume", typical=LAMPORTS_PER_SOL),
         "buy_share": ratio("buys", "trades") - 0.5,
@@ -67,11 +87,9 @@ def features() -> dict[str, Column]:
     }
 
 
-def survival_scores(
-    trades: DataFrame, launches: DataFrame, warehouse: Warehouse, learn_before: date
-) -> DataFrame:
-    """Learn from the launches before a date, and give every later one its `score`."""
-    cases = materialize(openings(trades, launches))
+def survival_scores(cases: DataFrame, warehouse: Warehouse, learn_before: date) -> DataFrame:
+    """Learn from the `openings` before a date, and give every later one its `score`."""
+    cases = materialize(cases)
     is_past = in_period(FIRST_TIME, None, learn_before)
     model_path = train(cases.where(is_past), features(), warehouse, "launch_survival", penalty=1e-2)
     scored = with_probability(cases.where(~is_past), features(), model_path, "score")

@@ -29,7 +29,7 @@ _POOL_PROJECTIONS = 4
 
 
 def habits() -> dict[str, Column]:
-    """What one sandwich shows of its attacker's gas settings, timing, sizing and choice of pools."""
+    """What one sandwich shows of its attacker's gas settings, timing, sizing and pools."""
     time_of_day = (F.hour("block_time") + F.minute("block_time") / 60) * (2 * math.pi / 24)
     # Each projection puts every pool on one of two sides; similar choices have similar means.
     pools = {
@@ -69,7 +69,8 @@ def attacker_operators(sandwiches: DataFrame, min_sandwiches: int = 5, seed: int
     operators = members.groupBy("cluster").agg(
         F.min("attacker").alias("operator_id"), F.count("*").alias("operator_wallets")
     )
-    return wallets.join(Dimension(operators, "cluster").attach_to(members), "attacker", "left").select(
+    assigned = Dimension(operators, "cluster").attach_to(members)
+    return wallets.join(assigned, "attacker", "left").select(
         "attacker",
         F.coalesce("operator_id", "attacker").alias("operator_id"),
         F.coalesce("operator_wallets", F.lit(1)).alias("operator_wallets"),
@@ -119,7 +120,8 @@ def _clusters(profiles: DataFrame, seed: int) -> DataFrame:
 
     @cache
     def fit(clusters: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster").fit(profiles)
+        k_means = KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster")
+        return k_means.fit(profiles)
 
     def suffices(clusters: int) -> bool:
         return is_chance(fit(clusters).summary.trainingCost, clusters)

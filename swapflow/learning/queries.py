@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapflow.learning.launch_survival import survival_scores
+from swapflow.learning.launch_survival import openings, survival_scores
 from swapflow.learning.operators import attacker_operators
 from swapflow.learning.segments import wallet_segments
 from swapflow.learning.victim_risk import victim_risk
@@ -36,9 +36,9 @@ def learn_launch_survival(
     learn_before: date = date(2025, 2, 23),
 ) -> DataFrame:
     """The chance that each later token still trades after six hours, from its first ten minutes."""
-    new_coins = launches(read_swaps(spark, source), read_first_trades(spark, source))
-    warehouse = Warehouse.at(spark, target)
-    return survival_scores(read_trades(spark, source), new_coins, warehouse, learn_before)
+    trades, swaps = read_trades(spark, source), read_swaps(spark, source)
+    cases = openings(trades, swaps, launches(swaps, read_first_trades(spark, source)))
+    return survival_scores(cases, Warehouse.at(spark, target), learn_before)
 
 
 def learn_wallet_segments(spark: SparkSession, source: str) -> DataFrame:

@@ -43,10 +43,8 @@ def wallet_segments(trades: DataFrame, count: int = 5, seed: int = 1) -> DataFra
     Features are scaled to variance 1, so that each weighs the same.
     """
     wallets = materialize(wallet_features(trades))
-    spreads = wallets.agg(*[F.stddev_pop(name) for name in FEATURES]).first()
-    scaled = [
-        F.col(name) / spread for name, spread in zip(FEATURES, spreads) if (spread or 0) > _NO_SPREAD
-    ]
+    spread = wallets.agg(*[F.stddev_pop(name).alias(name) for name in FEATURES]).fillna(0).first()
+    scaled = [F.col(name) / spread[name] for name in FEATURES if spread[name] > _NO_SPREAD]
     if not scaled:
         return wallets.withColumn("segment", F.lit(0))
 

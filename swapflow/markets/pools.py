@@ -1,5 +1,7 @@
 """The balances of pools over time. `matched` holds the rows of `match_trades`."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from swapflow.functions.amounts import (
     ratio,
     total,
 )
-from swapflow.functions.times import HOUR, block_date, date_of, floor_time
+from swapflow.functions.columns import greatest_row
+from swapflow.functions.times import HOUR, SLICE, block_date, date_of, floor_time
 from swapflow.operators.lookup import Dimension
 from swapflow.operators.ordered import CHUNK, KeyOrder
 from swapflow.operators.ranking import distribution, percentile
@@ -79,6 +82,34 @@ def liquidity_pulls(
     )
 
 
+def price_spreads(swaps: DataFrame, length: timedelta = SLICE) -> DataFrame:
+    """Per coin and period in which several of its pools trade, how far apart their prices end up.
+
+    `spread` is the gain, before fees, from buying in the cheapest pool and selling in the dearest.
+    Swaps carry no order within a second, so a pool ends at the highest price of its last one.
+    """
+    usable = F.col("direction").isNotNull() & all_positive("native_after", "token_after")
+    quote = F.struct("price_sol", "market_id")
+    low, high = F.min(quote), F.max(quote)
+    return (
+        oriented_swaps(swaps)
+        .where(usable)
+        .select("*", pool_price())
+        .groupBy("coin", floor_time("block_time", length).alias("slice_start"), "market_id")
+        .agg(*greatest_row("block_time", "price_sol"))
+        .groupBy("coin", "slice_start")
+        .agg(
+            F.count("*").alias("pools"),
+            low["market_id"].alias("cheapest_market_id"),
+            low["price_sol"].alias("low_price"),
+            high["market_id"].alias("dearest_market_id"),
+            high["price_sol"].alias("high_price"),
+        )
+        .where(F.col("pools") > 1)
+        .withColumn("spread", ratio("high_price", "low_price") - 1)
+    )
+
+
 def daily_liquidity(matched: DataFrame, trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Each pool's last balances, price and USDT liquidity at the end of every trading day.
 

@@ -53,6 +53,11 @@ def liquidity_pull_alerts(spark: SparkSession, source: str) -> DataFrame:
     return pools.liquidity_pulls(read_swaps(spark, source))
 
 
+def pool_price_spreads(spark: SparkSession, source: str) -> DataFrame:
+    """The gaps between the prices of one token's pools that each five minutes leave open."""
+    return pools.price_spreads(read_swaps(spark, source))
+
+
 def pool_liquidity_daily(spark: SparkSession, source: str) -> DataFrame:
     """Every pool's balances, price and USDT liquidity at each day's end, idle pools included."""
     prices = minute_prices(read_price_pages(spark, source))

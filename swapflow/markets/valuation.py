@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import NATIVE_MINT, all_positive, ratio, usdt_value
+from swapflow.functions.columns import greatest_row
 from swapflow.functions.times import HOUR, MINUTE, date_of, elapsed, floor_time
 from swapflow.operators.lookup import Dimension
 from swapflow.plans.records import distinct_trades
@@ -68,9 +69,7 @@ def route_prices(swaps: DataFrame) -> DataFrame:
 def _exchange_rates(swaps: DataFrame) -> DataFrame:
     """For both directions of every traded pair, the units of `via` per unit of `coin` at last."""
     base_balance, quote_balance = "base_pool_balance_after", "quote_pool_balance_after"
-    last_swap = F.struct(
-        "block_time", "signature", "market_id", "base_coin", base_balance, quote_balance, "quote_coin"
-    )
+    order = ["block_time", "signature", "market_id", "base_coin", base_balance, quote_balance]
     both_ways = F.stack(
         F.lit(2),
         *("base_coin", "quote_coin", ratio(quote_balance, base_balance)),
@@ -80,8 +79,7 @@ def _exchange_rates(swaps: DataFrame) -> DataFrame:
         swaps.where(F.col("base_coin") != F.col("quote_coin"))
         .where(all_positive(base_balance, quote_balance))
         .groupBy(F.least("base_coin", "quote_coin"), F.greatest("base_coin", "quote_coin"))
-        .agg(F.max(last_swap).alias("last"))
-        .select("last.*")
+        .agg(*greatest_row(*order, "quote_coin"))
         .select(both_ways.alias("coin", "via", "rate"))
     )
 

@@ -23,7 +23,8 @@ def _sold_minus_bought(amount: str) -> Column:
 
 
 def _fees() -> Column:
-    return F.coalesce(magnitude("front_fee"), F.lit(0)) + F.coalesce(magnitude("back_fee"), F.lit(0))
+    front, back = (F.coalesce(magnitude(fee), F.lit(0)) for fee in ("front_fee", "back_fee"))
+    return front + back
 
 
 def profits(sandwiches: DataFrame, prices: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def _per_attacker(matched: DataFrame, key: str, *measures: Column) -> DataFrame:
 
 
 def _top_attacker() -> Column:
-    """Aggregate over `_per_attacker`: the attacker with the most hits, the smallest among equals."""
+    """Aggregate over `_per_attacker`: who has the most hits, the smallest wallet among equals."""
     candidate = F.struct((-F.col("hits")).alias("fewer_hits"), "attacker")
     return F.min(F.when(F.col("hits") > 0, candidate))["attacker"].alias("top_attacker")
 

@@ -33,9 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop() if merges else links.toDF("vertex", "component")
     for leaders in reversed(merges):
-        components = leaders.join(components.toDF("component", "final"), "component", "left").select(
-            "vertex", F.coalesce("final", "component").alias("component")
-        )
+        followed = leaders.join(components.toDF("component", "final"), "component", "left")
+        components = followed.select("vertex", F.coalesce("final", "component").alias("component"))
     return components
 
 

@@ -5,7 +5,6 @@ stretch of time. The window then runs inside each chunk, and a second window, ov
 per chunk, carries the result across the borders. Rows without that column get a plain window.
 """
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,13 +20,13 @@ CHUNK = "chunk"
 
 
 class Fold(NamedTuple):
-    """An aggregate function, and how its results over two stretches of rows combine."""
+    """An aggregate function, and how its results over two stretches combine; both skip nulls."""
 
     aggregate: Callable[[str], Column]
     combine: Callable[[Column, Column], Column]
 
 
-SUM = Fold(F.sum, operator.add)
+SUM = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
 MAX = Fold(F.max, F.greatest)
 
 
@@ -62,7 +61,7 @@ class KeyOrder:
         return materialize(ranges.withColumn(CHUNK, F.spark_partition_id()))
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add `previous`, a struct with `columns` of the key's preceding row; null for its first."""
+        """Add `previous`, a struct with `columns` of the key's preceding row, if it has one."""
         preceding, in_chunk = F.lag(F.struct(*columns)), self._in_chunk(rows)
         if CHUNK not in rows.columns:
             return rows.withColumn("previous", preceding.over(in_chunk))
@@ -100,9 +99,7 @@ class KeyOrder:
             # Spark could otherwise keep the layout by key, and move all rows of a hot key to it.
             .repartition(*self.keys, CHUNK)
         )
-        continued = {
-            name: F.coalesce(fold.combine(F.col(f"_{name}"), F.col(name)), name) for name in running
-        }
+        continued = {name: fold.combine(F.col(f"_{name}"), F.col(name)) for name in running}
         joined = rows.withColumns(running).join(per_chunk, [*self.keys, CHUNK])
         return joined.withColumns(continued).drop(*carried)
 

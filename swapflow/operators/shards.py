@@ -71,7 +71,7 @@ def _day_number() -> Column:
 
 
 def _position(dates: list[Row]) -> Column:
-    """A row's place in a line-up of all rows: by date, and within its date by a hash of its time."""
+    """A row's place in a line-up of all rows: by date, and then by a hash of its time."""
     starts = accumulate((date.rows for date in dates), initial=0)
     spans = (f"{date.day}, array({start}L, {date.rows}L)" for date, start in zip(dates, starts))
     span = F.expr(f"map({', '.join(spans)})")[_day_number()]

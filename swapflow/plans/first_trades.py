@@ -44,7 +44,8 @@ def first_trade_times(swaps: DataFrame, listed: DataFrame) -> DataFrame:
 
 def traded_coins(first_times: DataFrame, trades: DataFrame) -> Dimension:
     """The rows of `first_times` that `trades` need. Most known coins are dormant."""
-    return Dimension(first_times.join(trades.select("coin").distinct(), "coin", "left_semi"), "coin")
+    traded = trades.select("coin").distinct()
+    return Dimension(first_times.join(traded, "coin", "left_semi"), "coin")
 
 
 def merge_outcomes(seen: DataFrame, listed: DataFrame, *measures: Column) -> DataFrame:

@@ -1,9 +1,12 @@
 """Pairing each trade with the pool swap that executed it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from swapflow.functions.amounts import exact, magnitude
 from swapflow.operators.shards import SHARD, TimeShards
 from swapflow.plans.records import BALANCES, oriented_swaps
+from swapflow.sources.schemas import TRADE_COLUMNS
 from swapflow.sources.tables import read_swaps, read_trades
 
 MATCH_KEYS = ["block_time", "signature", "coin", "direction", SHARD]
@@ -43,3 +46,27 @@ def match_trades(
 def read_matched(spark: SparkSession, folder: str) -> DataFrame:
     """The trades of a source folder matched with its swaps."""
     return match_trades(read_trades(spark, folder), read_swaps(spark, folder))
+
+
+def best_matches(matched: DataFrame) -> DataFrame:
+    """Each trade exactly once, with the one of its `candidates` swaps that most likely executed it.
+
+    Sums over `matched` count a trade once per swap. The true swap moved the pool by the trade's own
+    amounts, so the one that comes closest is taken; `amounts_agree` says that it fits exactly.
+    """
+    misfit = _misfit("token", "coin_amount") + _misfit("native", "lamports")
+    best = F.min(F.struct(misfit.isNull().alias("unknown"), misfit.alias("misfit"), *POOL_COLUMNS))
+    return (
+        matched.groupBy(*TRADE_COLUMNS, SHARD)
+        .agg(
+            *[best[name].alias(name) for name in POOL_COLUMNS],
+            F.count("market_id").alias("candidates"),
+            best["misfit"].eqNullSafe(0).alias("amounts_agree"),
+        )
+        .drop(SHARD)
+    )
+
+
+def _misfit(side: str, amount: str) -> Column:
+    moved = F.abs(exact(f"{side}_after") - exact(f"{side}_before"))
+    return F.abs(moved - magnitude(amount))

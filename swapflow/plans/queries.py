@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapflow.operators.shards import SHARD
 from swapflow.plans import first_trades, metrics, prices, records, sandwiches
-from swapflow.plans.matching import read_matched
+from swapflow.plans.matching import best_matches, read_matched
 from swapflow.sources.tables import read_first_trades, read_price_pages, read_swaps, read_trades
 
 
@@ -28,6 +28,11 @@ def trade_swap_join(spark: SparkSession, source: str) -> DataFrame:
     return read_matched(spark, source).drop(SHARD)
 
 
+def trade_best_match(spark: SparkSession, source: str) -> DataFrame:
+    """Each trade exactly once, with the swap whose balance changes fit its amounts best."""
+    return best_matches(read_matched(spark, source))
+
+
 def trade_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Each trade's readable amounts, pool price, slippage, USDT value and pool liquidity."""
     minute_prices = prices.minute_prices(read_price_pages(spark, source))
@@ -50,6 +55,11 @@ def mev_flags(spark: SparkSession, source: str) -> DataFrame:
     return sandwiches.flag_sandwiches(read_matched(spark, source))
 
 
+def mev_flags_per_type(spark: SparkSession, source: str) -> DataFrame:
+    """The flagged trades with a leg of two sandwiches listed under the type of each."""
+    return sandwiches.flag_per_type(read_matched(spark, source))
+
+
 def price_bars_parse(spark: SparkSession, source: str) -> DataFrame:
     """Every landed one-minute bar with typed, named fields."""
     return prices.bars(read_price_pages(spark, source))

@@ -137,18 +137,31 @@ def _with_roles(matched: DataFrame) -> DataFrame:
     return _at_home(roles)
 
 
+def _flagged(matched: DataFrame, mev_type: Column) -> DataFrame:
+    return _with_roles(matched).select(
+        *[name for name in matched.columns if name != SHARD],
+        F.coalesce("closes", "opens").isNotNull().cast("int").alias("mev_transactio_flg"),
+        F.col("suffers").isNotNull().cast("int").alias("mev_victim_flg"),
+        mev_type.alias("mev_type"),
+    )
+
+
 def flag_sandwiches(matched: DataFrame) -> DataFrame:
     """Every row exactly once, marked as an attacker's leg, a victim or neither.
 
     A leg that closes one sandwich and opens the next carries the type of the one it closes.
     """
-    leg_type = F.coalesce("closes", "opens")
-    return _with_roles(matched).select(
-        *matched.drop(SHARD).columns,
-        leg_type.isNotNull().cast("int").alias("mev_transactio_flg"),
-        F.col("suffers").isNotNull().cast("int").alias("mev_victim_flg"),
-        F.coalesce("suffers", leg_type, F.lit("")).alias("mev_type"),
-    )
+    return _flagged(matched, F.coalesce("suffers", "closes", "opens", F.lit("")))
+
+
+def flag_per_type(matched: DataFrame) -> DataFrame:
+    """Like `flag_sandwiches`, but a leg of two sandwiches appears twice, once with each type.
+
+    Filtering this on `mev_type` gives whole sandwiches, whereas summing it counts such legs twice.
+    """
+    closing = F.coalesce("suffers", "closes", "opens", F.lit(""))
+    opening = F.coalesce("opens", closing)
+    return _flagged(matched, F.explode(F.array_distinct(F.array(closing, opening))))
 
 
 def attacker_legs(matched: DataFrame) -> DataFrame:

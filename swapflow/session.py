@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,13 +38,20 @@ def build_session(
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the earlier values back afterwards."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    with _changing_settings:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            _apply(spark, settings)
+            yield
+        finally:
+            _apply(spark, earlier)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
     for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
             spark.conf.set(name, value)
 
 

@@ -2,16 +2,15 @@
 
 Feeds of trades and swaps tell the time: a slice closes when both have delivered a row that landed
 after the slice's run time. A loader with nothing to deliver keeps that clock going by dropping a
-heartbeat, which is a row without a signature.
+heartbeat, which is a row with nothing but an `ingested_at`.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from swapflow.functions.times import EPOCH, naive_utc, time_literal
+from swapflow.functions.times import naive_utc, time_literal
 
 
 def read_feed(
@@ -26,12 +25,5 @@ def read_feed(
 
 def heartbeat(spark: SparkSession, schema: StructType, clock: datetime) -> DataFrame:
     """A row for a feed of trades or swaps saying that all rows landed before `clock` are in it."""
-    # With a null block time, Spark could filter the row out before it has moved the watermark.
-    known = {"block_time": time_literal(EPOCH), "ingested_at": time_literal(naive_utc(clock))}
-    values = [known.get(field.name, F.lit(None).cast(field.dataType)) for field in schema]
-    return spark.range(1, numPartitions=1).select(*values).toDF(*schema.names)
-
-
-def is_heartbeat() -> Column:
-    """True for the rows that `heartbeat` makes."""
-    return F.col("signature").isNull()
+    landed = time_literal(naive_utc(clock)).alias("ingested_at")
+    return spark.range(1, numPartitions=1).select(landed).to(schema)

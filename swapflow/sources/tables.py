@@ -3,8 +3,10 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swapflow.functions.times import MICROSECOND, from_epoch
 from swapflow.sources import schemas
 
 
@@ -27,6 +29,23 @@ def read_price_pages(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "price_pages", schemas.PRICE_PAGES)
 
 
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Price pages from a folder that holds one answer of the exchange per file.
+
+    A page counts as fetched when its file was last written. The requested range is not known.
+    """
+    written = F.unix_micros("_metadata.file_modification_time")
+    return (
+        spark.read.text(folder, wholetext=True)
+        .select(
+            F.xxhash64("_metadata.file_name", written).alias("page_id"),
+            from_epoch(written, MICROSECOND).alias("fetched_at"),
+            F.col("value").alias("body"),
+        )
+        .to(schemas.PRICE_PAGES)
+    )
+
+
 def read_first_trades(spark: SparkSession, folder: str) -> DataFrame:
     """The coins listed before any job ran; a coin may be listed more than once."""
     return _read(spark, folder, "first_trades", schemas.FIRST_TRADES)

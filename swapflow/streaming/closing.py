@@ -13,9 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.columns import ColumnOrName
-from swapflow.functions.times import MICROSECOND, MILLISECOND, is_late, run_time, since_epoch
-from swapflow.sources.feeds import is_heartbeat
-
+from swapflow.functions.times import (
+    MICROSECOND,
+    MILLISECOND,
+    duration_text,
+    is_late,
+    run_time,
+    since_epoch,
+)
+
+CLOSES_AT = "closes_at"
 # A row landing exactly at the run time still counts, and watermarks move in milliseconds.
 CLOSING_MARGIN = MILLISECOND
 
@@ -24,36 +31,41 @@ def closed_slices(feeds: Mapping[str, DataFrame], disorder: timedelta = timedelt
     """The distinct records that landed in time; those of one slice all come in one micro-batch.
 
     The result has the columns of all `feeds` but `ingested_at`, the feed's name as `source_table`,
-    and `session_window`, which ends when the slice closes.
+    and the event time `CLOSES_AT`. A streaming aggregation by record combines the copies and holds
+    them until the watermark reaches that time, so its state is about ten minutes of records.
 
-    The watermark follows the landing time, not the block time, so a row with a wrong block time
-    cannot push others out. Each record opens a session that lasts until its slice closes, which
-    its copies join. State is therefore spread by record and holds about ten minutes of them.
+    The watermark is the least of several, one for the records and a `_clock` for each feed. It
+    therefore follows the landing time of the slowest feed, and a row with a wrong block time
+    cannot close a slice early.
 
     `disorder` is how far a feed may stray from landing order. A row that strays further, and whose
     slice has closed meanwhile, is dropped and shows in Spark's `numRowsDroppedByWatermark`.
     """
-    delay = f"{disorder.total_seconds()} seconds"
-    clocked = _union(
-        _named(feed, name).withColumn("landed", _instant("ingested_at")).withWatermark("landed", delay)
-        for name, feed in feeds.items()
-    )
-    record = [name for name in clocked.columns if name not in ("ingested_at", "landed")]
-    time_left = run_time() + F.lit(CLOSING_MARGIN) - F.col("ingested_at")
-    until_closed = F.make_interval(secs=time_left.cast("decimal(18,6)"))
-    return (
-        # Stated on the watermark column, or Spark would drop late rows before they move the clock.
-        clocked.where(F.col("landed") <= _instant(run_time()))
-        .groupBy(*record, F.session_window("landed", until_closed))
-        .count()
-        .drop("count")
+    margin = F.lit(CLOSING_MARGIN)
+    rows = _union(_named(feed, name) for name, feed in feeds.items())
+    on_time = (
+        rows.withColumn(CLOSES_AT, _instant(F.greatest(run_time() + margin, "ingested_at")))
+        .withWatermark(CLOSES_AT, "0 seconds")
+        # Stated on the event time, so late rows and heartbeats move the watermark before they go.
+        .where(_instant(F.col("ingested_at") + margin) <= F.col(CLOSES_AT))
+        .drop("ingested_at")
     )
+    clocked = _union([on_time, *[_clock(feed, disorder) for feed in feeds.values()]])
+    return clocked.groupBy(*clocked.columns).count().drop("count")
 
 
 def late_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that `closed_slices` leaves out for landing late, whole and with all copies."""
-    rows = _union(_named(feed, name) for name, feed in feeds.items())
-    return rows.where(is_late() & ~is_heartbeat())
+    return _union(_named(feed, name) for name, feed in feeds.items()).where(is_late())
+
+
+def _clock(feed: DataFrame, disorder: timedelta) -> DataFrame:
+    """A stream that has no rows, only a watermark: the feed's latest landing time."""
+    return (
+        feed.select(_instant("ingested_at").alias(CLOSES_AT))
+        .withWatermark(CLOSES_AT, duration_text(disorder))
+        .where(F.col(CLOSES_AT).isNull())
+    )
 
 
 def _instant(time: ColumnOrName) -> Column:

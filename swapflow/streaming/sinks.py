@@ -6,16 +6,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from swapflow.functions.times import duration_text
 from swapflow.session import temporary_settings
 from swapflow.storage.scratch import scratch_scope
 from swapflow.storage.warehouse import Warehouse
 
 # A query keeps the settings that it is started with.
 STREAM_SETTINGS = {
-    # Combines the copies of a record before the shuffle, however many there are.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Of two feeds, the one that is behind sets the clock.
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # Catching up after a stop can put more records into the state than the heap would hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -56,6 +61,6 @@ def _start(
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+        writer = writer.trigger(processingTime=duration_text(every))
     with temporary_settings(warehouse.spark, STREAM_SETTINGS):
         return writer.option("checkpointLocation", warehouse.path("checkpoints", name)).start()

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swapflow.functions.amounts import has_direction, is_buy, is_sell, magnitude, total
-from swapflow.functions.times import MICROSECOND, RUN_DELAY, SLICE, date_of, from_epoch
-from swapflow.plans.records import record_key
+from swapflow.functions.times import (
+    MICROSECOND,
+    RUN_DELAY,
+    SLICE,
+    date_of,
+    duration_text,
+    from_epoch,
+)
+from swapflow.plans.records import narrow_trades
 from swapflow.storage.warehouse import Warehouse
-from swapflow.streaming.closing import CLOSING_MARGIN, closed_slices
+from swapflow.streaming.closing import CLOSES_AT, CLOSING_MARGIN, closed_slices
 from swapflow.streaming.sinks import to_files
 
 
@@ -22,18 +29,19 @@ def sliding_volume(
     The windows are laid over the times at which slices close, since that is what the watermark
     measures, and are then labelled with the block times that they cover.
     """
-    length, slide, offset = (
-        f"{span.total_seconds()} seconds" for span in (slices * SLICE, SLICE, CLOSING_MARGIN)
-    )
-    closing_lag = RUN_DELAY - SLICE + CLOSING_MARGIN
-    window_end = from_epoch(F.unix_micros("window.end"), MICROSECOND) - F.lit(closing_lag)
+    length = slices * SLICE
+    # With this offset, a window ends just after the closing of its last slice.
+    offset = 2 * CLOSING_MARGIN
+    window = F.window(CLOSES_AT, duration_text(length), duration_text(SLICE), duration_text(offset))
+    last_run = from_epoch(F.unix_micros("window.end"), MICROSECOND) - F.lit(offset)
+    window_end = last_run - F.lit(RUN_DELAY - SLICE)
     # Filtering would be pushed below the watermark, where it would also remove the heartbeats.
     usable = has_direction() & F.col("lamports").isNotNull()
     lamports = magnitude("lamports")
-    needed = ["coin", "direction", "lamports", "block_time", "ingested_at"]
+    needed = narrow_trades(trades, "coin", "direction", "lamports", "block_time", "ingested_at")
     return (
-        closed_slices({"trades": trades.select(*record_key(trades.schema), *needed)}, disorder)
-        .groupBy("coin", F.window(F.window_time("session_window"), length, slide, offset))
+        closed_slices({"trades": needed}, disorder)
+        .groupBy("coin", window)
         .agg(
             F.count_if(usable).alias("trades"),
             total(lamports, where=is_buy()).alias("buy_lamports"),
@@ -42,7 +50,7 @@ def sliding_volume(
         .where(F.col("trades") > 0)
         .select(
             "coin",
-            (window_end - F.lit(slices * SLICE)).alias("window_start"),
+            (window_end - F.lit(length)).alias("window_start"),
             window_end.alias("window_end"),
             "trades",
             "buy_lamports",

@@ -27,7 +27,8 @@ def rings(trades: DataFrame, min_coins: int = 3) -> DataFrame:
     """Each linked wallet with its ring's smallest wallet and size, and its own number of links."""
     ties = materialize(_ties(_visits(trades, min_coins), min_coins))
     components = connected_components(ties).withColumnRenamed("vertex", "a")
-    wallets = materialize(ties.groupBy("a").agg(F.sum("links").alias("links")).join(components, "a"))
+    links = ties.groupBy("a").agg(F.sum("links").alias("links"))
+    wallets = materialize(links.join(components, "a"))
     per_ring = wallets.groupBy("component").agg(
         F.min("a").alias("ring_id"), F.count("*").alias("ring_size")
     )
@@ -86,7 +87,7 @@ def _wallet_ties(met: DataFrame, min_coins: int) -> DataFrame:
 
 
 def _met_in_crowds(pairs: DataFrame, profiles: DataFrame, large: DataFrame) -> DataFrame:
-    """The coins in whose large meetings each pair of wallets met, looked up per pair of profiles."""
+    """The coins in whose large meetings two wallets met, looked up once per pair of profiles."""
     pairs = pairs.toDF("wallet_a", "wallet_b")
     profile = F.struct(F.col("representative").alias("member"), "size")
     for side in ("a", "b"):
