@@ -9,7 +9,7 @@ import random
 from datetime import datetime, timedelta
 
 from swapflow.functions.amounts import NATIVE_MINT
-from swapflow.functions.times import EPOCH, MICROSECOND, MINUTE, RUN_DELAY, SLICE
+from swapflow.functions.times import DAY, EPOCH, MICROSECOND, MINUTE, RUN_DELAY, SLICE
 from tests.support.rows import bar, listing, mirrored, page, swap_of, trade
 
 SMALLEST, LARGEST = -(2**63), 2**63 - 1
@@ -115,7 +115,7 @@ def _landed(chance: random.Random, records: list[dict]) -> list[dict]:
     for record in records:
         time = record["block_time"]
         run = time - (time - EPOCH) % SLICE + RUN_DELAY
-        odd = [run, run + MICROSECOND, run + SLICE, time + timedelta(days=2), time - timedelta(days=9)]
+        odd = [run, run + MICROSECOND, run + SLICE, time + 2 * DAY, time - 9 * DAY]
         for _ in range(_sometimes(chance, 1, [2, 3])):
             landing = _sometimes(chance, record["ingested_at"], odd, rate=0.2)
             rows.append(record | {"ingested_at": landing})
@@ -125,15 +125,15 @@ def _landed(chance: random.Random, records: list[dict]) -> list[dict]:
 
 def _pages(chance: random.Random) -> list[dict]:
     def odd_bar(time: datetime) -> list | str | int | dict | None:
-        close = _sometimes(
-            chance, f"{chance.uniform(100, 200):.4f}", [None, "", "n/a", "NaN", "1e999", 150, "2d"], 0.3
-        )
+        odd_closes = [None, "", "n/a", "NaN", "1e999", 150, "2d"]
+        close = _sometimes(chance, f"{chance.uniform(100, 200):.4f}", odd_closes, rate=0.3)
         good = bar(time + _sometimes(chance, timedelta(0), [timedelta(seconds=30.5)]), close)
-        broken = [good[:11], [*good, 0], [None, *good[1:]], [0.5, *good[1:]], str(good), 7, {}, None]
-        return _sometimes(chance, good, [*broken, [str(good[0]), *good[1:]]])
+        odd_times = [[first, *good[1:]] for first in (None, 0.5, str(good[0]))]
+        return _sometimes(chance, good, [*odd_times, good[:11], [*good, 0], str(good), 7, {}, None])
 
+    minutes = [-60, -61, -1, 0, 1, 5, 10, 30]
     bodies = [
-        [odd_bar(anchor + MINUTE * chance.choice([-60, -61, -1, 0, 1, 5, 10, 30])) for _ in range(9)]
+        [odd_bar(anchor + MINUTE * chance.choice(minutes)) for _ in range(9)]
         for anchor in _ANCHORS[1:] * 3
     ]
     bodies += [None, "", " \n", "[]", "<html>", "7", '"text"', "[[1,2", "[] trailing", "{}", "{"]

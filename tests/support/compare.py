@@ -52,3 +52,24 @@ def assert_matches_sql(actual: DataFrame, statement: str, source: str) -> None:
         columns = [(name, _SPARK_TYPES.get(t, t)) for name, t in zip(expected.columns, types)]
         assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
         assert_same_rows(actual, expected.fetchall())
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """Some columns as sorted tuples, or a single column as sorted values."""
+    picked = sorted(map(tuple, rows.select(*columns).collect()), key=_nulls_first)
+    return picked if len(columns) > 1 else [value for (value,) in picked]
+
+
+def _nulls_first(row: tuple) -> list[tuple]:
+    return [(value is not None, value) for value in row]
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files of a table. Every write names its files anew."""
+    return set(Path(folder).glob("*=*/*.parquet"))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan that computing `rows` ends up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -83,7 +83,8 @@ def block(moves: str, first_tx_idx: int = 0, **values) -> list[dict]:
     """Consecutive trades from text such as `bot:B victim:B bot:S`; `-` leaves a place empty."""
     prefix = f"{values.get('block_time', NOON):%d%H%M%S}-{values.get('slot', 1)}"
     return [
-        trade(f"{prefix}-{place}", signing_wallet=move[:-2], direction=move[-1], tx_idx=place, **values)
+        trade(f"{prefix}-{place}", tx_idx=place, **values)
+        | dict(zip(("signing_wallet", "direction"), move.split(":")))
         for place, move in enumerate(moves.split(), first_tx_idx)
         if move != "-"
     ]
@@ -123,3 +124,8 @@ def write_source(folder: Path, **tables: Iterable[dict]) -> str:
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
+
+
+def with_swaps(trades: list[dict]) -> dict[str, list[dict]]:
+    """The tables `trades` and `swaps`, with one swap behind each trade."""
+    return {"trades": trades, "swaps": [swap_of(row) for row in trades]}
