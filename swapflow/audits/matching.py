@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swapflow.functions.columns import digest
 from swapflow.functions.times import block_date
-from swapflow.operators.shards import TimeShards
-from swapflow.plans.matching import MATCH_KEYS, distinct_sides
+from swapflow.operators.copies import without_copies
+from swapflow.operators.shards import SHARD, TimeShards
+from swapflow.plans.matching import MATCH_KEYS, POOL_COLUMNS
+from swapflow.plans.records import oriented_swaps
+from swapflow.sources.schemas import TRADE_COLUMNS
 
 
 def match_kinds(trades: DataFrame, swaps: DataFrame) -> DataFrame:
     """Per date, how many trades and swaps match cleanly, multiply rows, or find no partner.
 
-    Each side is counted per join key first, so the rows that fan out are never produced.
+    Both are only counted per join key, so the rows that fan out are never produced.
     """
-    trade_side, swap_side = distinct_sides(trades, swaps, TimeShards.of(trades, swaps))
-    trade_counts = trade_side.groupBy(*MATCH_KEYS).agg(F.count("*").alias("trades"))
-    swap_counts = swap_side.groupBy(*MATCH_KEYS).agg(F.count("*").alias("swaps"))
     n, m = F.col("trades"), F.col("swaps")
     kind = (
         F.when(m == 0, "trade_only")
@@ -25,8 +26,7 @@ def match_kinds(trades: DataFrame, swaps: DataFrame) -> DataFrame:
         .otherwise("fan_out")
     )
     return (
-        trade_counts.join(swap_counts, MATCH_KEYS, "full")
-        .fillna(0, ["trades", "swaps"])
+        _counts_per_key(trades, swaps)
         .groupBy(block_date(), kind.alias("kind"))
         .agg(
             F.sum(n).alias("trades"),
@@ -34,3 +34,18 @@ def match_kinds(trades: DataFrame, swaps: DataFrame) -> DataFrame:
             F.sum(n * F.greatest(m, F.lit(1))).alias("joined_rows"),
         )
     )
+
+
+def _counts_per_key(trades: DataFrame, swaps: DataFrame) -> DataFrame:
+    """The distinct `trades` and `swaps` of each join key, apart if the key has no direction."""
+    records = (
+        trades.select(*MATCH_KEYS, F.lit(True), digest(*TRADE_COLUMNS))
+        .union(oriented_swaps(swaps).select(*MATCH_KEYS, F.lit(False), digest(*POOL_COLUMNS)))
+        .toDF(*MATCH_KEYS, "is_trade", "content")
+    )
+    is_trade = F.col("is_trade")
+    return (
+        without_copies(TimeShards.of(trades, swaps).arrange(records), SHARD)
+        .groupBy(*MATCH_KEYS, SHARD, is_trade & F.col("direction").isNull())
+        .agg(F.count_if(is_trade).alias("trades"), F.count_if(~is_trade).alias("swaps"))
+    )

@@ -13,7 +13,8 @@ def as_column(value: ColumnOrName) -> Column:
 
 def digest(*names: str) -> Column:
     """A 64-bit hash of the columns. Spark's hash skips nulls, so their places are hashed too."""
-    return F.xxhash64(*names, *[F.isnull(name) for name in names])
+    parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in names)
+    return F.expr(f"xxhash64({parts})")
 
 
 def greatest_row(*order: str) -> list[Column]:

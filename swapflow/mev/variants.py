@@ -17,7 +17,9 @@ from swapflow.operators.skew import hot_key_test
 from swapflow.plans.matching import match_trades
 from swapflow.plans.records import distinct_trades, is_complete_trade
 from swapflow.plans.sandwiches import block_stretch, is_enclosed, with_neighbours
+from swapflow.storage.scratch import materialize
 
+_BLOCK = ["market_id", "slot"]
 _SIDES = ["buys", "sells"]
 
 
@@ -28,19 +30,8 @@ def wide_sandwiches(trades: DataFrame, swaps: DataFrame) -> DataFrame:
     nothing in between, its victims are the difference of two running counts, and legs are never
     paired with the trades that they enclose.
     """
-    block = ["market_id", "slot"]
-    events = match_trades(trades, swaps).where(F.col("market_id").isNotNull())
-    if hot_key_test(trades, ["slot"]) is None:
-        events, stretch = events.repartition(*block), block
-    else:
-        events, stretch = events.withColumn(CHUNK, block_stretch()), [*block, CHUNK]
-    places = events.groupBy(*stretch, "tx_idx", "signing_wallet").agg(
-        F.max(is_buy().cast("int")).alias("buys"), F.max(is_sell().cast("int")).alias("sells")
-    )
-    same_place = Window.partitionBy(*stretch).orderBy("tx_idx").rangeBetween(0, 0)
-    tied = places.withColumns({f"{side}_here": F.sum(side).over(same_place) for side in _SIDES})
-    counted = KeyOrder(block, ["tx_idx"]).with_running(tied, SUM, *_SIDES)
-    leg_pairs = KeyOrder([*block, "signing_wallet"], ["tx_idx"]).with_previous(
+    counted = KeyOrder(_BLOCK, ["tx_idx"]).with_running(_places(trades, swaps), SUM, *_SIDES)
+    leg_pairs = KeyOrder([*_BLOCK, "signing_wallet"], ["tx_idx"]).with_previous(
         counted, "tx_idx", *_SIDES, "buys_through", "sells_through"
     )
 
@@ -58,7 +49,7 @@ def wide_sandwiches(trades: DataFrame, swaps: DataFrame) -> DataFrame:
         .select("*", F.inline(F.array(*attempts)))
         .where(F.col("reversed") & (F.col("victims") > 0))
         .select(
-            *block,
+            *_BLOCK,
             F.col("previous.tx_idx").alias("front_tx_idx"),
             F.col("signing_wallet").alias("attacker"),
             "mev_type",
@@ -69,6 +60,24 @@ def wide_sandwiches(trades: DataFrame, swaps: DataFrame) -> DataFrame:
     )
 
 
+def _places(trades: DataFrame, swaps: DataFrame) -> DataFrame:
+    """Per place in a pool's block and wallet: whether it `buys` and `sells`, and how many do here.
+
+    Blocks are normally kept whole, which takes one shuffle. If any is huge, they come in chunks.
+    """
+    events = match_trades(trades, swaps).where(F.col("market_id").isNotNull())
+    sides = F.max(is_buy().cast("int")).alias("buys"), F.max(is_sell().cast("int")).alias("sells")
+    same_place = Window.partitionBy(*_BLOCK, "tx_idx")
+
+    def per_wallet(rows: DataFrame) -> DataFrame:
+        own = rows.groupBy(*_BLOCK, "tx_idx", "signing_wallet").agg(*sides)
+        return own.withColumns({f"{side}_here": F.sum(side).over(same_place) for side in _SIDES})
+
+    if hot_key_test(trades, ["slot"]) is None:
+        return per_wallet(events.repartition(*_BLOCK))
+    return materialize(per_wallet(events)).withColumn(CHUNK, block_stretch())
+
+
 def split_wallet_pairs(matched: DataFrame) -> DataFrame:
     """Pairs of wallets that share sandwiches: one opens, the other closes with the same tokens."""
     front, victim, back = (F.col(f"{leg}signing_wallet") for leg in ("front_", "", "back_"))

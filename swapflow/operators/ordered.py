@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swapflow.functions.columns import ColumnOrName
+from swapflow.operators.copies import without_copies
 from swapflow.operators.skew import hot_key_test
 from swapflow.storage.scratch import materialize
 
@@ -45,10 +46,10 @@ class KeyOrder:
         """
         is_hot = hot_key_test(rows, self.keys)
         ordinary = rows if is_hot is None else rows.where(~is_hot)
-        result = work(ordinary.repartition(*self.keys).distinct())
+        result = work(without_copies(ordinary.repartition(*self.keys), *self.keys))
         if is_hot is None:
             return result
-        hot = self.in_ranges(rows.where(is_hot).distinct())
+        hot = self.in_ranges(without_copies(rows.where(is_hot)))
         return result.unionByName(work(hot).drop(CHUNK))
 
     def in_ranges(self, rows: DataFrame) -> DataFrame:

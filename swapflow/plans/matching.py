@@ -4,25 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import exact, magnitude
+from swapflow.operators.copies import without_copies
 from swapflow.operators.shards import SHARD, TimeShards
 from swapflow.plans.records import BALANCES, oriented_swaps
 from swapflow.sources.schemas import TRADE_COLUMNS
 from swapflow.sources.tables import read_swaps, read_trades
 
-MATCH_KEYS = ["block_time", "signature", "coin", "direction", SHARD]
+MATCH_KEYS = ["block_time", "signature", "coin", "direction"]
 POOL_COLUMNS = ["market_id", *BALANCES]
 
 
-def distinct_sides(
-    trades: DataFrame, swaps: DataFrame, shards: TimeShards
-) -> tuple[DataFrame, DataFrame]:
-    """The distinct trades and normalised swaps, laid out for a join on `MATCH_KEYS`."""
-    return (
-        shards.arrange(trades.drop("ingested_at")).distinct(),
-        shards.arrange(oriented_swaps(swaps)).distinct(),
-    )
-
-
 def match_trades(
     trades: DataFrame, swaps: DataFrame, shards: TimeShards | None = None
 ) -> DataFrame:
@@ -36,10 +27,12 @@ def match_trades(
     for sandwiches reuse the layout. Without `shards`, the inputs are measured first.
     """
     shards = shards or TimeShards.of(trades, swaps)
-    trade_side, swap_side = distinct_sides(trades, swaps, shards)
+    directed_swaps = oriented_swaps(swaps).where(F.col("direction").isNotNull())
+    trade_side = without_copies(shards.arrange(trades.drop("ingested_at")), SHARD)
+    swap_side = without_copies(shards.arrange(directed_swaps), SHARD)
     # A hash join saves two sorts but cannot spill, so it needs shards of a known size.
     strategy = "shuffle_hash" if shards.balanced else "merge"
-    matched = trade_side.join(swap_side.hint(strategy), MATCH_KEYS, "left")
+    matched = trade_side.join(swap_side.hint(strategy), [*MATCH_KEYS, SHARD], "left")
     return matched.select(*trade_side.columns, *POOL_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from swapflow.functions.amounts import BUY, NATIVE_MINT, SELL, has_direction, is_buy, is_sell
 from swapflow.functions.columns import digest
 from swapflow.functions.times import MINUTE, block_date, date_of, floor_time, moscow_time, time_text
+from swapflow.operators.copies import without_copies
 from swapflow.sources.schemas import TRADES, record_columns
 
 BALANCES = ["native_before", "native_after", "token_before", "token_after"]
@@ -27,7 +28,8 @@ def records_with_copies(raw: DataFrame) -> DataFrame:
 
     Rows that differ only in `ingested_at` are copies of one record.
     """
-    return raw.groupBy(*record_columns(raw.schema)).agg(*landing_counts())
+    record = F.struct(*record_columns(raw.schema)).alias("record")
+    return raw.groupBy(record).agg(*landing_counts()).select("record.*", "*").drop("record")
 
 
 def record_key(schema: StructType) -> list[Column]:
@@ -50,7 +52,7 @@ def narrow_trades(trades: DataFrame, *columns: str) -> DataFrame:
 
 def distinct_trades(trades: DataFrame, *columns: str) -> DataFrame:
     """The `columns` of each trade, once however often it landed."""
-    return narrow_trades(trades, *columns).distinct().select(*columns)
+    return without_copies(narrow_trades(trades, *columns)).drop(*RECORD_KEY)
 
 
 def is_complete_trade() -> Column:
@@ -93,7 +95,7 @@ def oriented_swaps(swaps: DataFrame, *copied: str) -> DataFrame:
 
 def normalized_swaps(swaps: DataFrame) -> DataFrame:
     """The distinct `oriented_swaps`."""
-    return oriented_swaps(swaps).distinct()
+    return without_copies(oriented_swaps(swaps))
 
 
 def transaction_times(trades: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ The attacker's front leg goes the victim's way and moves the price against them;
 reverses it. All functions take the rows of `match_trades`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,100 +18,61 @@ POOL_BLOCK = ["block_time", "slot", "market_id"]
 SANDWICH_KEY = ["market_id", "slot", "block_time", "tx_idx"]
 
 _LEG_COLUMNS = [name for name in [*TRADE_COLUMNS, *BALANCES] if name not in POOL_BLOCK]
+_RULE_COLUMNS = ["tx_idx", "direction", "signing_wallet"]
 _STRETCH_BITS = 6
 # A row's role depends on rows at most this many places away: a leg, its victim, the other leg.
 _REACH = 2
 
 
-def block_stretch() -> Column:
-    """Numbers the stretches of 64 places that the work on one block is split into."""
-    return F.shiftright("tx_idx", _STRETCH_BITS)
-
-
-def _block_order() -> WindowSpec:
-    """Execution order; the other columns only make the order within a transaction repeatable."""
-    ties = [name for name in _LEG_COLUMNS if name != "tx_idx"]
-    return Window.partitionBy(*POOL_BLOCK, "_stretch", SHARD).orderBy("tx_idx", *ties)
-
+def is_enclosed() -> Column:
+    """On `with_neighbours`: the place before trades the same way, the place after the other way."""
+    return F.expr("""
+        market_id IS NOT NULL
+        AND try_subtract(tx_idx, front_tx_idx) = 1 AND front_direction = direction
+        AND try_subtract(back_tx_idx, tx_idx) = 1 AND back_direction <> direction
+    """)
 
-def _in_stretches(matched: DataFrame) -> DataFrame:
-    """Rows with their neighbours' columns, as `front_*` and `back_*`.
 
-    Windows cover one stretch of a block, so even a huge block is shared out. Rows close to a
-    border are lent to the stretch next door; `_at_home` drops those loans again.
-    """
-    length = 2**_STRETCH_BITS
-    home, place = block_stretch(), F.pmod("tx_idx", F.lit(length))
-    stretches = (
-        F.when(place < _REACH, F.array(home, home - 1))
-        .when(place >= length - _REACH, F.array(home, home + 1))
-        .otherwise(F.array(home))
-    )
-    order = _block_order()
-    return matched.withColumn("_stretch", F.explode(stretches)).withColumns(
-        {f"front_{name}": F.lag(name).over(order) for name in _LEG_COLUMNS}
-        | {f"back_{name}": F.lead(name).over(order) for name in _LEG_COLUMNS}
+def is_victim() -> Column:
+    """On `with_neighbours`: the row is enclosed, and one other wallet signed both legs."""
+    return is_enclosed() & F.expr(
+        "front_signing_wallet = back_signing_wallet AND front_signing_wallet <> signing_wallet"
     )
 
 
-def _at_home(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("_stretch") == block_stretch()).drop("_stretch")
+def block_stretch() -> Column:
+    """Numbers the stretches of 64 places that the work on one block is split into."""
+    return F.shiftright("tx_idx", _STRETCH_BITS)
 
 
-def with_neighbours(matched: DataFrame) -> DataFrame:
-    """Every row with the trades around it in its pool and block, as `front_*` and `back_*`.
+def with_neighbours(matched: DataFrame, columns: Sequence[str] = _LEG_COLUMNS) -> DataFrame:
+    """Every row with `columns` of the adjacent rows of its pool and block: `front_*` and `back_*`.
 
-    The added columns are meant for rows that satisfy `is_enclosed`; a neighbour that is more than
-    two places away may show as null.
+    They are meant for rows that satisfy `is_enclosed`; a neighbour that is more than two places
+    away may show as null.
     """
-    return _at_home(_in_stretches(matched))
-
-
-def is_enclosed() -> Column:
-    """On `with_neighbours`: the place before trades the same way, the place after the other way."""
-    return (
-        F.col("market_id").isNotNull()
-        & (F.try_subtract("tx_idx", "front_tx_idx") == 1)
-        & (F.try_subtract("back_tx_idx", "tx_idx") == 1)
-        & (F.col("front_direction") == F.col("direction"))
-        & (F.col("back_direction") != F.col("direction"))
-    )
-
-
-def is_victim() -> Column:
-    """On `with_neighbours`: the row is enclosed, and one other wallet signed both legs."""
-    attacker = F.col("front_signing_wallet")
-    return (
-        is_enclosed()
-        & (attacker == F.col("back_signing_wallet"))
-        & (attacker != F.col("signing_wallet"))
-    )
+    return _at_home(_in_stretches(matched, columns))
 
 
 def with_attacker(matched: DataFrame) -> DataFrame:
     """Every row with the `attacker` who sandwiched it, or null."""
-    attacker = F.when(is_victim(), F.col("front_signing_wallet"))
-    return with_neighbours(matched).select(*matched.columns, attacker.alias("attacker"))
+    attacker = F.when(is_victim(), F.col("front_signing_wallet")).alias("attacker")
+    return with_neighbours(matched, _RULE_COLUMNS).select(*matched.columns, attacker)
 
 
-def sandwiches(matched: DataFrame) -> DataFrame:
-    """One row per sandwich: the victim's row, both legs' columns, the two wallets and the type."""
-    return (
-        with_neighbours(matched)
-        .where(is_victim())
-        .withColumns(
-            {
-                "mev_type": F.col("direction"),
-                "attacker": F.col("front_signing_wallet"),
-                "victim": F.col("signing_wallet"),
-            }
-        )
-    )
+def sandwiches(matched: DataFrame, columns: Sequence[str] = _LEG_COLUMNS) -> DataFrame:
+    """One row per sandwich: the victim's row, both legs' `columns`, the wallets and the type."""
+    parties = {
+        "mev_type": F.col("direction"),
+        "attacker": F.col("front_signing_wallet"),
+        "victim": F.col("signing_wallet"),
+    }
+    return with_neighbours(matched, columns).where(is_victim()).withColumns(parties)
 
 
 def sandwich_alerts(matched: DataFrame) -> DataFrame:
     """One row per sandwich, saying where it happened and which transactions took part."""
-    return sandwiches(matched).select(
+    return sandwiches(matched, [*_RULE_COLUMNS, "signature"]).select(
         *SANDWICH_KEY,
         "coin",
         "mev_type",
@@ -121,37 +84,12 @@ def sandwich_alerts(matched: DataFrame) -> DataFrame:
     )
 
 
-def _with_roles(matched: DataFrame) -> DataFrame:
-    """Every row with the type of the sandwich that it `suffers`, `opens` and `closes`, or nulls.
-
-    Both window passes share one sort, so the roles cost no join back to the trades.
-    """
-    order = _block_order()
-    roles = (
-        _in_stretches(matched)
-        .withColumn("suffers", F.when(is_victim(), F.col("direction")))
-        .withColumns(
-            {"opens": F.lead("suffers").over(order), "closes": F.lag("suffers").over(order)}
-        )
-    )
-    return _at_home(roles)
-
-
-def _flagged(matched: DataFrame, mev_type: Column) -> DataFrame:
-    return _with_roles(matched).select(
-        *[name for name in matched.columns if name != SHARD],
-        F.coalesce("closes", "opens").isNotNull().cast("int").alias("mev_transactio_flg"),
-        F.col("suffers").isNotNull().cast("int").alias("mev_victim_flg"),
-        mev_type.alias("mev_type"),
-    )
-
-
 def flag_sandwiches(matched: DataFrame) -> DataFrame:
     """Every row exactly once, marked as an attacker's leg, a victim or neither.
 
     A leg that closes one sandwich and opens the next carries the type of the one it closes.
     """
-    return _flagged(matched, F.coalesce("suffers", "closes", "opens", F.lit("")))
+    return _flagged(matched, _first_type())
 
 
 def flag_per_type(matched: DataFrame) -> DataFrame:
@@ -159,9 +97,8 @@ def flag_per_type(matched: DataFrame) -> DataFrame:
 
     Filtering this on `mev_type` gives whole sandwiches, whereas summing it counts such legs twice.
     """
-    closing = F.coalesce("suffers", "closes", "opens", F.lit(""))
-    opening = F.coalesce("opens", closing)
-    return _flagged(matched, F.explode(F.array_distinct(F.array(closing, opening))))
+    both_types = F.array(_first_type(), F.coalesce("opens", _first_type()))
+    return _flagged(matched, F.explode(F.array_distinct(both_types)))
 
 
 def attacker_legs(matched: DataFrame) -> DataFrame:
@@ -169,7 +106,7 @@ def attacker_legs(matched: DataFrame) -> DataFrame:
     served = F.create_map(F.lit("front"), F.col("opens"), F.lit("back"), F.col("closes"))
     return (
         _with_roles(matched)
-        .where(F.coalesce("opens", "closes").isNotNull())
+        .where(_is_leg())
         .select("*", F.explode(served).alias("leg", "mev_type"))
         .where(F.col("mev_type").isNotNull())
         .select(
@@ -182,3 +119,62 @@ def attacker_legs(matched: DataFrame) -> DataFrame:
             (F.col("opens").isNotNull() & F.col("closes").isNotNull()).alias("dual_role"),
         )
     )
+
+
+def _is_leg() -> Column:
+    return F.coalesce("closes", "opens").isNotNull()
+
+
+def _first_type() -> Column:
+    return F.coalesce("suffers", "closes", "opens", F.lit(""))
+
+
+def _flagged(matched: DataFrame, mev_type: Column) -> DataFrame:
+    return _with_roles(matched).select(
+        *[name for name in matched.columns if name != SHARD],
+        _is_leg().cast("int").alias("mev_transactio_flg"),
+        F.col("suffers").isNotNull().cast("int").alias("mev_victim_flg"),
+        mev_type.alias("mev_type"),
+    )
+
+
+def _with_roles(matched: DataFrame) -> DataFrame:
+    """Every row with the type of the sandwich that it `suffers`, `opens` and `closes`, or nulls.
+
+    Both window passes share one sort, so the roles cost no join back to the trades.
+    """
+    order = _block_order()
+    suffers = F.when(is_victim(), F.col("direction"))
+    legs = {"opens": F.lead("suffers").over(order), "closes": F.lag("suffers").over(order)}
+    victims = _in_stretches(matched, _RULE_COLUMNS).withColumn("suffers", suffers)
+    return _at_home(victims.withColumns(legs))
+
+
+def _in_stretches(matched: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows with their neighbours' `columns`, as `front_*` and `back_*`.
+
+    Windows cover one stretch of a block, so even a huge block is shared out. Rows close to a
+    border are lent to the stretch next door; `_at_home` drops those loans again.
+    """
+    length = 2**_STRETCH_BITS
+    home, place = block_stretch(), F.pmod("tx_idx", F.lit(length))
+    stretches = (
+        F.when(place < _REACH, F.array(home, home - 1))
+        .when(place >= length - _REACH, F.array(home, home + 1))
+        .otherwise(F.array(home))
+    )
+    order = _block_order()
+    return matched.withColumn("_stretch", F.explode(stretches)).withColumns(
+        {f"front_{name}": F.lag(name).over(order) for name in columns}
+        | {f"back_{name}": F.lead(name).over(order) for name in columns}
+    )
+
+
+def _at_home(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("_stretch") == block_stretch()).drop("_stretch")
+
+
+def _block_order() -> WindowSpec:
+    """Execution order; the other columns only make the order within a transaction repeatable."""
+    ties = [name for name in _LEG_COLUMNS if name != "tx_idx"]
+    return Window.partitionBy(*POOL_BLOCK, "_stretch", SHARD).orderBy("tx_idx", *ties)

@@ -60,7 +60,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
 
     Returns their results in order. An error is raised only after all steps have ended.
     """
-    in_same_job_group = inheritable_thread_target(spark)
+    # Each step gets a copy of its own of the caller's job group and other local properties.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as threads:
-        running = [threads.submit(copy_context().run, in_same_job_group(step)) for step in steps]
+        running = [threads.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]

@@ -11,7 +11,7 @@ from swapflow.sources import schemas
 
 
 def _read(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/{table}.parquet").select(*schema.names)
+    return spark.read.schema(schema).parquet(f"{folder}/{table}.parquet").to(schema)
 
 
 def read_trades(spark: SparkSession, folder: str) -> DataFrame:

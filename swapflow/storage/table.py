@@ -45,9 +45,8 @@ class Table:
     def read(self) -> DataFrame:
         """The rows stored at this moment; none if the table has never been written."""
         if not self.exists():
-            no_row = F.lit(None).cast(self.schema).alias("row")
-            return self.spark.range(0).select(no_row).select("row.*").limit(0)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+            return self.spark.range(0).limit(0).to(self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that `rows` fall into."""

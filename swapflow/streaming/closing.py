@@ -21,6 +21,7 @@ from swapflow.functions.times import (
     run_time,
     since_epoch,
 )
+from swapflow.sources.schemas import record_columns
 
 CLOSES_AT = "closes_at"
 # A row landing exactly at the run time still counts, and watermarks move in milliseconds.
@@ -30,8 +31,8 @@ CLOSING_MARGIN = MILLISECOND
 def closed_slices(feeds: Mapping[str, DataFrame], disorder: timedelta = timedelta(0)) -> DataFrame:
     """The distinct records that landed in time; those of one slice all come in one micro-batch.
 
-    The result has the columns of all `feeds` but `ingested_at`, the feed's name as `source_table`,
-    and the event time `CLOSES_AT`. A streaming aggregation by record combines the copies and holds
+    Each row has the event time `CLOSES_AT` and one record, in a struct named like its feed; the
+    other feeds' structs are null. A streaming aggregation by record combines the copies and holds
     them until the watermark reaches that time, so its state is about ten minutes of records.
 
     The watermark is the least of several, one for the records and a `_clock` for each feed. It
@@ -42,10 +43,13 @@ def closed_slices(feeds: Mapping[str, DataFrame], disorder: timedelta = timedelt
     slice has closed meanwhile, is dropped and shows in Spark's `numRowsDroppedByWatermark`.
     """
     margin = F.lit(CLOSING_MARGIN)
-    rows = _union(_named(feed, name) for name, feed in feeds.items())
+    closes_at = _instant(F.greatest(run_time() + margin, "ingested_at")).alias(CLOSES_AT)
+    records = _union(
+        feed.select(F.struct(*record_columns(feed.schema)).alias(name), closes_at, "ingested_at")
+        for name, feed in feeds.items()
+    )
     on_time = (
-        rows.withColumn(CLOSES_AT, _instant(F.greatest(run_time() + margin, "ingested_at")))
-        .withWatermark(CLOSES_AT, "0 seconds")
+        records.withWatermark(CLOSES_AT, "0 seconds")
         # Stated on the event time, so late rows and heartbeats move the watermark before they go.
         .where(_instant(F.col("ingested_at") + margin) <= F.col(CLOSES_AT))
         .drop("ingested_at")
@@ -56,7 +60,8 @@ def closed_slices(feeds: Mapping[str, DataFrame], disorder: timedelta = timedelt
 
 def late_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that `closed_slices` leaves out for landing late, whole and with all copies."""
-    return _union(_named(feed, name) for name, feed in feeds.items()).where(is_late())
+    named = (feed.withColumn("source_table", F.lit(name)) for name, feed in feeds.items())
+    return _union(named).where(is_late())
 
 
 def _clock(feed: DataFrame, disorder: timedelta) -> DataFrame:
@@ -73,9 +78,5 @@ def _instant(time: ColumnOrName) -> Column:
     return F.timestamp_micros(since_epoch(time, MICROSECOND))
 
 
-def _named(feed: DataFrame, name: str) -> DataFrame:
-    return feed.withColumn("source_table", F.lit(name))
-
-
 def _union(feeds: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)

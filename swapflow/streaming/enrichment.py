@@ -18,7 +18,6 @@ from swapflow.plans.enriched import enrich
 from swapflow.plans.first_trades import FIRST_TIME, first_swaps
 from swapflow.plans.matching import match_trades
 from swapflow.plans.sandwiches import sandwich_alerts
-from swapflow.sources.schemas import record_columns
 from swapflow.storage.scratch import stage
 from swapflow.storage.table import Table
 from swapflow.storage.warehouse import Warehouse
@@ -98,13 +97,10 @@ def _start(
         # adaptive execution, which Spark turns off in the session of a stateful stream.
         closed = warehouse.spark.read.schema(batch.schema).parquet(stage(batch).path)
         if not closed.isEmpty():
-            trades, swaps = (
-                closed.where(F.col("source_table") == table).select(*record_columns(feed.schema))
-                for table, feed in named.items()
-            )
+            trades, swaps = (closed.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in named)
             write(trades, swaps, batch_id)
 
-    records = closed_slices(named, feeds.disorder).drop("session_window")
+    records = closed_slices(named, feeds.disorder)
     return [
         to_batch_writer(records, split_and_write, warehouse, name, every),
         to_files(late_rows(named), warehouse, f"{name}_late", "source_table", every),

@@ -41,6 +41,7 @@ def sliding_volume(
     needed = narrow_trades(trades, "coin", "direction", "lamports", "block_time", "ingested_at")
     return (
         closed_slices({"trades": needed}, disorder)
+        .select("trades.*", CLOSES_AT)
         .groupBy("coin", window)
         .agg(
             F.count_if(usable).alias("trades"),
