@@ -1,12 +1,14 @@
 """How well the two raw tables agree with each other."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.columns import digest
 from swapflow.functions.times import block_date
 from swapflow.operators.copies import without_copies
-from swapflow.operators.shards import SHARD, TimeShards
+from swapflow.operators.shards import SHARD, time_layouts
 from swapflow.plans.matching import MATCH_KEYS, POOL_COLUMNS
 from swapflow.plans.records import oriented_swaps
 from swapflow.sources.schemas import TRADE_COLUMNS
@@ -44,8 +46,10 @@ def _counts_per_key(trades: DataFrame, swaps: DataFrame) -> DataFrame:
         .toDF(*MATCH_KEYS, "is_trade", "content")
     )
     is_trade = F.col("is_trade")
-    return (
-        without_copies(TimeShards.of(trades, swaps).arrange(records), SHARD)
+    parts = [
+        without_copies(layout.arrange(records), SHARD)
         .groupBy(*MATCH_KEYS, SHARD, is_trade & F.col("direction").isNull())
         .agg(F.count_if(is_trade).alias("trades"), F.count_if(~is_trade).alias("swaps"))
-    )
+        for layout in time_layouts(trades, swaps)
+    ]
+    return reduce(DataFrame.union, parts)

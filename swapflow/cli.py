@@ -91,7 +91,7 @@ def _reprice(spark: SparkSession, source: str, target: str) -> None:
 
 def _compact(spark: SparkSession, target: str, day: date) -> None:
     """Rewrite the many small files that a date's runs have appended as a few large ones."""
-    Warehouse(spark, target).enriched.compact([day])
+    slices.compact_date(Warehouse(spark, target), day)
 
 
 def _load_page_files(spark: SparkSession, pages: str, target: str) -> None:

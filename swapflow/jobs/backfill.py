@@ -6,13 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from swapflow.functions.times import DAY, in_period, midnight_of
-from swapflow.jobs.dictionary import append_coins, stored_first_times
-from swapflow.jobs.prices import report_faulty_pages
+from swapflow.jobs.dictionary import stored_first_times
+from swapflow.jobs.lookups import update_lookups
 from swapflow.jobs.validation import require_unique_ids
 from swapflow.plans.enriched import enrich
 from swapflow.plans.first_trades import first_swaps, first_trade_times
 from swapflow.plans.prices import minute_prices
-from swapflow.session import side_by_side
 from swapflow.sources.tables import Sources
 from swapflow.storage.scratch import scratch_scope
 from swapflow.storage.warehouse import Warehouse
@@ -20,43 +19,39 @@ from swapflow.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def backfill(
     sources: Sources, warehouse: Warehouse, start: date | None = None, end: date | None = None
 ) -> None:
-    """Register all new coins, then write every date that the sources hold, late rows included.
+    """Load the prices, register all new coins, and write every date, late rows included.
 
     A long history can be written in parts, each from `start` up to but excluding `end`, in any
     order. Faulty price pages go to the rejects table and do not stop the job. Raises
     `BrokenTableError` if the written ids are not unique.
     """
-    side_by_side(
-        warehouse.spark,
-        lambda: report_faulty_pages(sources.price_pages, warehouse),
-        lambda: append_coins(warehouse, sources.first_trades, first_swaps(sources.swaps)),
-    )
-    _replace_dates(sources, stored_first_times(warehouse), warehouse, start, end)
+    update_lookups(sources, warehouse, first_swaps(sources.swaps))
+    wanted = sources.where(in_period("block_time", start, end))
+    prices, first_times = warehouse.prices.read(), stored_first_times(warehouse)
+    _replace_dates(warehouse, enrich(wanted.trades, wanted.swaps, prices, first_times), start, end)
 
 
+@scratch_scope()
 def rebuild_date(sources: Sources, warehouse: Warehouse, day: date) -> None:
     """Recompute one UTC date from the sources and replace that partition and no other.
 
     First-trade times are worked out from all swaps again, because a late swap of any earlier date
     can change them. If the sources hold no trade for the date, nothing is written.
     """
+    prices = minute_prices(sources.price_pages)
     first_times = first_trade_times(sources.swaps, sources.first_trades)
-    _replace_dates(sources, first_times, warehouse, day, day + DAY)
+    of_day = sources.where(in_period("block_time", day, day + DAY))
+    rows = enrich(of_day.trades, of_day.swaps, prices, first_times)
+    _replace_dates(warehouse, rows, day, day + DAY)
 
 
-@scratch_scope()
 def _replace_dates(
-    sources: Sources,
-    first_times: DataFrame,
-    warehouse: Warehouse,
-    start: date | None,
-    end: date | None,
+    warehouse: Warehouse, rows: DataFrame, start: date | None, end: date | None
 ) -> None:
-    wanted = sources.where(in_period("block_time", start, end))
-    rows = enrich(wanted.trades, wanted.swaps, minute_prices(sources.price_pages), first_times)
     warehouse.enriched.replace_partitions(rows, grouped=True)
     written = in_period(midnight_of("block_date_utc"), start, end)
     require_unique_ids(warehouse.enriched.read().where(written))

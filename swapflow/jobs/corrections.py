@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from swapflow.functions.columns import digest
 from swapflow.functions.times import MICROSECOND, date_of, in_period, is_late, naive_utc
 from swapflow.jobs.dictionary import correct_coins, stored_first_times
+from swapflow.jobs.prices import load_prices
 from swapflow.jobs.slices import stored_between
 from swapflow.jobs.validation import require_unique_ids
 from swapflow.operators.lookup import Dimension
 from swapflow.plans.enriched import enrich
 from swapflow.plans.first_trades import FIRST_DATE, FIRST_TIME, launches
 from swapflow.plans.metrics import usdt_columns
-from swapflow.plans.prices import minute_prices, with_sol_price
+from swapflow.plans.prices import with_sol_price
 from swapflow.session import side_by_side
 from swapflow.sources.tables import Sources
 from swapflow.storage.scratch import materialize, scratch_scope
@@ -39,62 +40,65 @@ def merge_late_rows(
     late = sources.where(is_late() & in_period("ingested_at", since, None))
     times = late.trades.select("block_time").union(late.swaps.select("block_time"))
     instants = Dimension(times.distinct(), "block_time")
-    earliest, latest = instants.rows.agg(F.min("block_time"), F.max("block_time")).first()
-    if earliest is None:
+    start, latest = instants.rows.agg(F.min("block_time"), F.max("block_time")).first()
+    if start is None:
         return []
+    end = latest + MICROSECOND
 
     sighted = launches(late.swaps, sources.first_trades)
-    correct_coins(warehouse, sources.first_trades, sighted)
-    first_times = stored_first_times(warehouse)
+    side_by_side(
+        warehouse.spark,
+        lambda: load_prices(sources.price_pages, warehouse),
+        lambda: correct_coins(warehouse, sources.first_trades, sighted),
+    )
 
-    around = sources.where(in_period("block_time", earliest, latest + MICROSECOND))
-    stored = warehouse.enriched.read().withColumn("block_time", F.col("block_time_utc"))
+    around = sources.where(in_period("block_time", start, end))
     recomputed, kept = side_by_side(
         warehouse.spark,
-        lambda: materialize(_enrich_instants(around, instants, first_times)),
-        lambda: _with_first_trades(
-            instants.attach_to(stored, "left_anti"), first_times.join(sighted, "coin", "left_semi")
-        ),
+        lambda: materialize(_enriched_at(instants, around, warehouse)),
+        lambda: _with_first_trades(_stored_outside(instants, warehouse), sighted, warehouse),
     )
-
     # A stored row is only ever outdated by a new one, so the reverse need not be checked.
-    differing = _not_among(recomputed, stored_between(warehouse, earliest, latest + MICROSECOND))
+    differing = _not_among(recomputed, stored_between(warehouse, start, end))
     changed = differing.unionByName(kept.where("moved").select("block_date_utc"))
-    dates = warehouse.enriched.partitions_of(changed)
-    _rewrite(warehouse, kept.select(*recomputed.columns).union(recomputed), dates)
-    return dates
+    return _rewrite(warehouse, kept.select(*recomputed.columns).union(recomputed), changed)
 
 
 @scratch_scope()
 def reprice(price_pages: DataFrame, warehouse: Warehouse) -> list[date]:
-    """Value stored trades again where their minute's price has arrived or been revised since.
+    """Load the pages, and value stored trades again where their price has arrived or changed.
 
     Works from the published columns alone and never takes a price away. Returns the dates that
     changed.
     """
+    load_prices(price_pages, warehouse)
     stored = warehouse.enriched.read().withColumnRenamed("sol_price", "stored_price")
     repriced = (
-        with_sol_price(stored, minute_prices(price_pages), "block_time_utc")
+        with_sol_price(stored, warehouse.prices.read(), "block_time_utc")
         .withColumn("sol_price", F.coalesce("sol_price", "stored_price"))
         .withColumns(usdt_columns())
     )
     changed = repriced.where(~F.col("sol_price").eqNullSafe(F.col("stored_price")))
-    dates = warehouse.enriched.partitions_of(changed)
-    _rewrite(warehouse, repriced, dates)
-    return dates
+    return _rewrite(warehouse, repriced, changed)
 
 
-def _enrich_instants(sources: Sources, instants: Dimension, first_times: DataFrame) -> DataFrame:
+def _enriched_at(instants: Dimension, sources: Sources, warehouse: Warehouse) -> DataFrame:
     trades = instants.attach_to(sources.trades, "left_semi")
     swaps = instants.attach_to(sources.swaps, "left_semi")
-    return enrich(trades, swaps, minute_prices(sources.price_pages), first_times)
+    return enrich(trades, swaps, warehouse.prices.read(), stored_first_times(warehouse))
+
+
+def _stored_outside(instants: Dimension, warehouse: Warehouse) -> DataFrame:
+    stored = warehouse.enriched.read().withColumn("block_time", F.col("block_time_utc"))
+    return instants.attach_to(stored, "left_anti")
 
 
-def _with_first_trades(rows: DataFrame, first_times: DataFrame) -> DataFrame:
-    """Enriched rows with the times that `first_times` has for their coin; `moved` marks changes."""
-    current = Dimension(first_times.select("coin", F.col(FIRST_TIME).alias("current")), "coin")
+def _with_first_trades(rows: DataFrame, coins: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Enriched rows with the dictionary's time if their coin is in `coins`; changes are `moved`."""
+    current = stored_first_times(warehouse).join(coins, "coin", "left_semi")
+    lookup = Dimension(current.select("coin", F.col(FIRST_TIME).alias("current")), "coin")
     first_time = F.coalesce("current", FIRST_TIME)
-    return current.attach_to(rows).withColumns(
+    return lookup.attach_to(rows).withColumns(
         {
             "moved": ~first_time.eqNullSafe(F.col(FIRST_TIME)),
             FIRST_TIME: first_time,
@@ -114,9 +118,12 @@ def _not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return new.join(old, new.columns, "left_anti").select("block_date_utc")
 
 
-def _rewrite(warehouse: Warehouse, rows: DataFrame, dates: list[date]) -> None:
+def _rewrite(warehouse: Warehouse, rows: DataFrame, changed: DataFrame) -> list[date]:
+    """Store those of `rows` whose date occurs in `changed`, and return these dates."""
+    dates = warehouse.enriched.partitions_of(changed)
     if dates:
         on_those_dates = F.col("block_date_utc").isin(dates)
         warehouse.enriched.replace_partitions(rows.where(on_those_dates))
         require_unique_ids(warehouse.enriched.read().where(on_those_dates))
     log.info("Rewrote %d dates of the enriched table", len(dates))
+    return dates

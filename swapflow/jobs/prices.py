@@ -1,7 +1,9 @@
 """Loading landed price pages into the minute price table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from swapflow.functions.times import date_of
 from swapflow.plans.prices import faulty_pages, latest_quotes, winning_quote
 from swapflow.session import side_by_side
 from swapflow.storage.warehouse import Warehouse
@@ -15,13 +17,24 @@ def report_faulty_pages(price_pages: DataFrame, warehouse: Warehouse) -> None:
 
 
 def load_prices(price_pages: DataFrame, warehouse: Warehouse) -> None:
-    """Merge the pages' bars into the price table and report the faulty pages.
+    """Merge the bars of the pages not yet loaded into the price table, and report faulty pages.
 
-    The latest fetch of a minute wins whether it is stored or new, so pages can be loaded in any
-    order and any number of times.
+    The latest fetch of a minute wins whether it is stored or new, so pages can come in any order.
+    They are noted as loaded last, so a failed load is simply done again.
     """
+    new_pages = price_pages
+    if warehouse.loaded_pages.exists():
+        new_pages = price_pages.join(warehouse.loaded_pages.read(), "page_id", "left_anti")
+        (lowest_id,) = new_pages.agg(F.min("page_id")).first()
+        if lowest_id is None:
+            return
+        # This bound reaches the scan, which then skips the bodies of old pages.
+        new_pages = new_pages.where(F.col("page_id") >= lowest_id)
+
     side_by_side(
         warehouse.spark,
-        lambda: report_faulty_pages(price_pages, warehouse),
-        lambda: warehouse.prices.upsert(latest_quotes(price_pages), winning_quote()),
+        lambda: report_faulty_pages(new_pages, warehouse),
+        lambda: warehouse.prices.upsert(latest_quotes(new_pages), winning_quote()),
     )
+    month = F.trunc(date_of("fetched_at"), "month").alias("month")
+    warehouse.loaded_pages.append(new_pages.select("page_id", month))

@@ -7,7 +7,6 @@ from swapflow.functions.amounts import has_direction, total
 from swapflow.jobs.validation import BrokenTableError
 from swapflow.plans.records import records_with_copies
 from swapflow.session import side_by_side
-from swapflow.storage.table import Table
 from swapflow.storage.warehouse import Warehouse
 
 _TRADE_AMOUNTS = ["coin_amount", "lamports"]
@@ -46,7 +45,7 @@ def quarantine(trades: DataFrame, swaps: DataFrame, warehouse: Warehouse) -> Dat
 def _screen(raw: DataFrame, name: str, fault: Column, warehouse: Warehouse) -> DataFrame:
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     records = records_with_copies(raw).withColumn("reason", fault).withColumn("verdict", verdict)
-    table = Table(warehouse.spark, warehouse.path("screened", name), records.schema, "verdict")
+    table = warehouse.screened(name, records.schema)
     table.replace_partitions(records)
 
     stored = table.read()

@@ -4,7 +4,7 @@ Neither waits for the clock. An outside scheduler calls them, as often or as lat
 """
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,10 @@ from swapflow.functions.times import (
     run_time,
     time_literal,
 )
-from swapflow.jobs.dictionary import append_coins, stored_first_times
+from swapflow.jobs.dictionary import stored_first_times
+from swapflow.jobs.lookups import update_lookups
 from swapflow.plans.enriched import enrich, unmatched_id
 from swapflow.plans.first_trades import first_swaps, registrations
-from swapflow.plans.prices import minute_prices
 from swapflow.sources.tables import Sources
 from swapflow.storage.scratch import scratch_scope
 from swapflow.storage.warehouse import Warehouse
@@ -74,10 +74,10 @@ def run_slice(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
 
     swaps_of_date = landed.swaps.where(in_period("block_time", start.date(), start.date() + DAY))
     new_coins = first_swaps(swaps_of_date).withColumn("registered_at", time_literal(clock))
-    append_coins(warehouse, sources.first_trades, new_coins)
+    update_lookups(sources, warehouse, new_coins)
 
     due = landed.where(in_period("block_time", start, end))
-    prices = minute_prices(sources.price_pages).where(in_period("minute_utc", start, end))
+    prices = warehouse.prices.read().where(in_period("minute_utc", start, end))
     rows = enrich(due.trades, due.swaps, prices, stored_first_times(warehouse))
     append_missing(warehouse, rows, start, end)
     log.info("Enriched the slice from %s to %s", start, end)
@@ -88,7 +88,7 @@ def run_due_slices(sources: Sources, warehouse: Warehouse, clock: datetime) -> N
     """Do every run that was due by `clock` and is not on record as done.
 
     However many runs are due, they are caught up in one pass that gives each what it would have
-    seen at its own start. Progress is recorded last, and both writes before it leave out what is
+    seen at its own start. Progress is recorded last, and the writes before it leave out what is
     stored, so a stop at any point neither skips nor repeats a row.
     """
     clock = naive_utc(clock)
@@ -102,10 +102,10 @@ def run_due_slices(sources: Sources, warehouse: Warehouse, clock: datetime) -> N
     dates_of_runs = in_period("block_time", start and start.date(), last_start.date() + DAY)
     new_coins = registrations(sources.swaps.where(dates_of_runs))
     registered = new_coins.where(F.col("registered_at") <= time_literal(last_run))
-    append_coins(warehouse, sources.first_trades, registered)
+    update_lookups(sources, warehouse, registered)
 
     due = sources.where(in_period("block_time", start, end) & ~is_late())
-    prices = minute_prices(sources.price_pages).where(in_period("minute_utc", start, end))
+    prices = warehouse.prices.read().where(in_period("minute_utc", start, end))
     rows = enrich(due.trades, due.swaps, prices, stored_first_times(warehouse), known_at=run_time())
     append_missing(warehouse, rows, start, end)
 
@@ -119,6 +119,13 @@ def done_until(warehouse: Warehouse) -> datetime | None:
     return latest
 
 
+def compact_date(warehouse: Warehouse, day: date) -> None:
+    """Rewrite the small files that the runs of a date have appended as a few large ones."""
+    warehouse.enriched.compact(day)
+    warehouse.dictionary.compact(day - day.weekday() * DAY)
+    warehouse.loaded_pages.compact(day.replace(day=1))
+
+
 def _record_progress(warehouse: Warehouse, end: datetime) -> None:
     columns = time_literal(end).alias("done_until"), F.lit(end.date()).alias("done_date")
     warehouse.progress.replace_partitions(warehouse.spark.range(1).select(*columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import digits, is_buy, magnitude, ratio, total
 from swapflow.functions.times import DAY, HOUR, MINUTE
-from swapflow.operators.shards import TimeShards
+from swapflow.operators.shards import time_layouts
 from swapflow.plans.first_trades import FIRST_TIME, traded_coins
 from swapflow.plans.matching import match_trades
 from swapflow.plans.sandwiches import flag_sandwiches, with_attacker
@@ -80,7 +80,7 @@ def by_victim(matched: DataFrame) -> DataFrame:
 def by_token_age(trades: DataFrame, swaps: DataFrame, first_times: DataFrame) -> DataFrame:
     """Sandwich rate and volume by the time since the coin's first trade."""
     dated = traded_coins(first_times, trades).attach_to(trades)
-    flagged = flag_sandwiches(match_trades(dated, swaps, TimeShards.of(trades, swaps)))
+    flagged = flag_sandwiches(match_trades(dated, swaps, time_layouts(trades, swaps)))
 
     first_time = F.col(FIRST_TIME)
     band = F.when(first_time.isNull() | (F.col("block_time") < first_time), "unknown")

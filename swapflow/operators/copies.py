@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def without_copies(rows: DataFrame, *layout: str) -> DataFrame:
+def without_copies(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     """The same as `rows.distinct()`, in much less time if the rows have many or long columns.
 
     The columns are packed into one struct, which Spark hashes and compares as a single block of
-    bytes. Name the `layout` columns that the rows are partitioned by, if any, to avoid a shuffle;
-    they come last in the result.
+    bytes. Name the columns that the rows are `partitioned_by`, if any, to avoid a shuffle; they
+    come last in the result.
     """
-    packed = F.struct(*[name for name in rows.columns if name not in layout]).alias("packed")
-    return rows.select(packed, *layout).distinct().select("packed.*", *layout)
+    others = [name for name in rows.columns if name not in partitioned_by]
+    packed = rows.select(F.struct(*others).alias("packed"), *partitioned_by)
+    return packed.distinct().select("packed.*", *partitioned_by)

@@ -2,8 +2,8 @@
 
 Copies, join partners and the trades of a sandwich all share their `block_time`, and so does a
 row's output folder. A count of that one column is enough to cut the inputs into shards of even
-size, each holding whole instants of one date or of a few adjacent small dates. Any aggregation,
-join or window that has `SHARD` among its keys then runs without a further shuffle.
+size, each holding whole instants of one date or of a few adjacent ones. Any aggregation, join or
+window that has `SHARD` among its keys then runs without a further shuffle.
 """
 
 import math
@@ -19,60 +19,73 @@ from swapflow.operators.skew import SMALL_GROUP_ROWS
 
 SHARD = "shard"
 
-# Rows of all inputs together. The upper limit keeps a shard's hash tables within a task's memory.
+# Rows of all inputs together. The largest shard makes an enriched file of about 130 MB.
 MIN_SHARD_ROWS = 10_000
 MAX_SHARD_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
-class TimeShards:
-    """A division of time into `count` shards, and the expression for a row's shard `number`.
+class Layout:
+    """How the rows that satisfy `covers` are spread: over `shards`, by their `shard_number`.
 
-    An instant cannot be divided, so one that is crowded would overload its shard. The shards are
-    then not `balanced` and are not used: each step gets its own shuffle, by its own finer keys,
-    before which Spark combines copies and after which it splits skewed joins.
+    An instant cannot be divided, so a crowded one would overload its shard. Its date gets a layout
+    without shards. There each step has a shuffle of its own, by its own finer keys, before which
+    Spark combines copies and after which it splits skewed joins.
     """
 
-    count: int
-    number: Column
-    balanced: bool
-
-    @classmethod
-    def of(cls, *tables: DataFrame) -> "TimeShards":
-        """Shards that suit these tables. Reads their `block_time` and fetches one row per date."""
-        dates = sorted(
-            reduce(DataFrame.union, [table.select("block_time") for table in tables])
-            .groupBy("block_time")
-            .count()
-            .groupBy(F.coalesce(_day_number(), F.lit(0)).alias("day"))
-            .agg(F.sum("count").alias("rows"), F.max("count").alias("busiest_instant"))
-            .collect()
-        )
-        if not dates:
-            return cls(count=1, number=F.lit(0), balanced=True)
-
-        rows = sum(date.rows for date in dates)
-        cores = tables[0].sparkSession.sparkContext.defaultParallelism
-        whole_waves = cores * math.ceil(rows / (cores * MAX_SHARD_ROWS))
-        count = min(whole_waves, math.ceil(rows / MIN_SHARD_ROWS))
-        shard_rows = math.ceil(rows / count)
-        busiest_instant = max(date.busiest_instant for date in dates)
-        balanced = busiest_instant <= max(SMALL_GROUP_ROWS, shard_rows / 4)
-        return cls(count, (_position(dates) / shard_rows).cast("int"), balanced)
+    covers: Column
+    shard_number: Column
+    shards: int | None
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Add `SHARD` and move each row to the task of its shard."""
-        numbered = rows.withColumn(SHARD, F.coalesce(self.number, F.lit(0)))
-        return numbered.repartitionById(self.count, SHARD) if self.balanced else numbered
+        """The covered rows with their `SHARD`, each moved to the task of that shard."""
+        numbered = rows.where(self.covers).withColumn(SHARD, self.shard_number)
+        return numbered.repartitionById(self.shards, SHARD) if self.shards else numbered
+
+
+def time_layouts(*tables: DataFrame) -> list[Layout]:
+    """The layout for the ordinary dates of these tables, and one for the crowded dates, if any.
+
+    Reads only `block_time`, and fetches one row per date.
+    """
+    dates = sorted(
+        reduce(DataFrame.union, [table.select("block_time") for table in tables])
+        .groupBy("block_time")
+        .count()
+        .groupBy(_day_number().alias("day"))
+        .agg(F.sum("count").alias("rows"), F.max("count").alias("busiest_instant"))
+        .collect()
+    )
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    instant_limit = max(SMALL_GROUP_ROWS, _shard_rows(dates, cores) / 4)
+    ordinary = [date for date in dates if date.busiest_instant <= instant_limit]
+    crowded = [date.day for date in dates if date.busiest_instant > instant_limit]
+    if not crowded:
+        return [_sharded(F.lit(True), ordinary, cores)]
+    is_crowded = _day_number().isin(crowded)
+    return [_sharded(~is_crowded, ordinary, cores), Layout(is_crowded, F.lit(0), shards=None)]
 
 
 def _day_number() -> Column:
-    return F.unix_date(date_of("block_time"))
+    return F.coalesce(F.unix_date(date_of("block_time")), F.lit(0))
 
 
-def _position(dates: list[Row]) -> Column:
-    """A row's place in a line-up of all rows: by date, and then by a hash of its time."""
-    starts = accumulate((date.rows for date in dates), initial=0)
+def _shard_rows(dates: list[Row], cores: int) -> int:
+    """The size of shard that gives every core equally many of them."""
+    rows = sum(date.rows for date in dates)
+    waves = max(1, math.ceil(rows / (cores * MAX_SHARD_ROWS)))
+    return max(MIN_SHARD_ROWS, math.ceil(rows / (cores * waves)))
+
+
+def _sharded(covers: Column, dates: list[Row], cores: int) -> Layout:
+    """Lines all rows up by date, and then by a hash of their time, and cuts that line evenly."""
+    if not dates:
+        return Layout(covers, F.lit(0), shards=1)
+    *starts, rows = accumulate((date.rows for date in dates), initial=0)
     spans = (f"{date.day}, array({start}L, {date.rows}L)" for date, start in zip(dates, starts))
     span = F.expr(f"map({', '.join(spans)})")[_day_number()]
-    return span[0] + F.pmod(F.xxhash64("block_time"), span[1])
+    position = span[0] + F.pmod(F.xxhash64("block_time"), span[1])
+
+    shard_rows = _shard_rows(dates, cores)
+    number = F.coalesce((position / shard_rows).cast("int"), F.lit(0))
+    return Layout(covers, number, shards=math.ceil(rows / shard_rows))

@@ -4,12 +4,14 @@ Rows with different `block_time` never affect each other. Any set of instants, s
 a date, can therefore be enriched alone and gives the same rows as the whole history does.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.columns import digest
 from swapflow.functions.times import block_date, date_of, moscow_time
-from swapflow.operators.shards import TimeShards
+from swapflow.operators.shards import Layout, time_layouts
 from swapflow.plans.first_trades import FIRST_DATE, FIRST_TIME, traded_coins
 from swapflow.plans.matching import POOL_COLUMNS, match_trades
 from swapflow.plans.metrics import with_metrics
@@ -90,11 +92,11 @@ def enrich(
     Both lookups come before the shuffle by time, so that however they are joined, nothing has to
     move between that shuffle and the files.
     """
-    priced, coins, shards = side_by_side(
+    priced, coins, layouts = side_by_side(
         trades.sparkSession,
         lambda: with_sol_price(trades, prices),
         lambda: traded_coins(first_times, trades),
-        lambda: TimeShards.of(trades, swaps),
+        lambda: time_layouts(trades, swaps),
     )
     first_time = F.col(FIRST_TIME)
     if known_at is not None:
@@ -102,8 +104,11 @@ def enrich(
     described = coins.attach_to(priced).select(
         *TRADE_COLUMNS, "sol_price", first_time.alias(FIRST_TIME)
     )
+    return reduce(DataFrame.union, [_published(described, swaps, layout) for layout in layouts])
+
 
-    flagged = flag_sandwiches(match_trades(described, swaps, shards))
+def _published(trades: DataFrame, swaps: DataFrame, layout: Layout) -> DataFrame:
+    flagged = flag_sandwiches(match_trades(trades, swaps, [layout]))
     labelled = flagged.withColumns(
         {
             "transaction_id": transaction_id(),
@@ -114,4 +119,4 @@ def enrich(
         }
     )
     rows = with_metrics(labelled).select(*ENRICHED.names)
-    return rows if shards.balanced else rows.hint("rebalance", "block_date_utc")
+    return rows if layout.shards else rows.hint("rebalance", "block_date_utc")

@@ -1,11 +1,13 @@
 """Pairing each trade with the pool swap that executed it."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import exact, magnitude
 from swapflow.operators.copies import without_copies
-from swapflow.operators.shards import SHARD, TimeShards
+from swapflow.operators.shards import SHARD, Layout, time_layouts
 from swapflow.plans.records import BALANCES, oriented_swaps
 from swapflow.sources.schemas import TRADE_COLUMNS
 from swapflow.sources.tables import read_swaps, read_trades
@@ -15,7 +17,7 @@ POOL_COLUMNS = ["market_id", *BALANCES]
 
 
 def match_trades(
-    trades: DataFrame, swaps: DataFrame, shards: TimeShards | None = None
+    trades: DataFrame, swaps: DataFrame, layouts: list[Layout] | None = None
 ) -> DataFrame:
     """Every distinct trade with the pool and raw balances of each swap that matches it.
 
@@ -24,16 +26,19 @@ def match_trades(
     with nulls.
 
     Columns that were added to `trades` are carried along, and so is `SHARD`, which lets the search
-    for sandwiches reuse the layout. Without `shards`, the inputs are measured first.
+    for sandwiches reuse the shuffle. Without `layouts`, the inputs are measured first.
     """
-    shards = shards or TimeShards.of(trades, swaps)
+    trades = trades.drop("ingested_at")
     directed_swaps = oriented_swaps(swaps).where(F.col("direction").isNotNull())
-    trade_side = without_copies(shards.arrange(trades.drop("ingested_at")), SHARD)
-    swap_side = without_copies(shards.arrange(directed_swaps), SHARD)
-    # A hash join saves two sorts but cannot spill, so it needs shards of a known size.
-    strategy = "shuffle_hash" if shards.balanced else "merge"
-    matched = trade_side.join(swap_side.hint(strategy), [*MATCH_KEYS, SHARD], "left")
-    return matched.select(*trade_side.columns, *POOL_COLUMNS)
+    layouts = layouts or time_layouts(trades, swaps)
+    return reduce(DataFrame.union, [_match(trades, directed_swaps, layout) for layout in layouts])
+
+
+def _match(trades: DataFrame, swaps: DataFrame, layout: Layout) -> DataFrame:
+    trades, swaps = (without_copies(layout.arrange(side), SHARD) for side in (trades, swaps))
+    # Both sides are in place already, and unlike a hash join this one can spill.
+    matched = trades.join(swaps.hint("merge"), [*MATCH_KEYS, SHARD], "left")
+    return matched.select(*trades.columns, *POOL_COLUMNS)
 
 
 def read_matched(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,9 +67,10 @@ class Table:
         writer = self._writer(rows, grouped).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def compact(self, partitions: Sequence) -> None:
-        """Rewrite partitions that many small appends have filled as a few large, sorted files."""
-        self.replace_partitions(self.read().where(F.col(self.partition).isin(list(partitions))))
+    def compact(self, partition: object) -> None:
+        """Rewrite a partition that many small appends have filled as a few large, sorted files."""
+        if self.exists():
+            self.replace_partitions(self.read().where(F.col(self.partition) == partition))
 
     def _writer(self, rows: DataFrame, grouped: bool) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)

@@ -64,6 +64,11 @@ class Warehouse:
         """One SOL/USDT price per minute, and the bar that it came from."""
         return self._keyed("prices", _QUOTE, key="minute_utc", time="minute_utc")
 
+    @property
+    def loaded_pages(self) -> Table:
+        """The pages that `prices` takes account of, by the month of their fetch."""
+        return self._table("loaded_pages", schema(page_id=BIGINT, month=DATE), "month")
+
     @property
     def price_rejects(self) -> Table:
         """Faulty price pages with their bodies."""
@@ -154,6 +159,10 @@ class Warehouse:
         columns = schema(coin=TEXT, block_date_utc=DATE, sketch=BinaryType())
         return self._table("wallet_sketches", columns, "block_date_utc", "coin")
 
+    def screened(self, source_table: str, columns: StructType) -> Table:
+        """The records of a raw table, with the accepted and the rejected ones apart."""
+        return self._table(f"screened/{source_table}", columns.toNullable(), "verdict")
+
     def _table(self, name: str, columns: StructType, partition: str, *sort_by: str) -> Table:
         return Table(self.spark, self.path(name), columns, partition, sort_by)
 

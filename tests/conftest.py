@@ -82,9 +82,9 @@ def tiny_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     for module, name, limit in [
         (skew, "SMALL_GROUP_ROWS", 3),
         (skew, "LARGE_GROUP_ROWS", 12),
-        (shards, "SMALL_GROUP_ROWS", 0),
-        (shards, "MIN_SHARD_ROWS", 2),
-        (shards, "MAX_SHARD_ROWS", 4),
+        (shards, "SMALL_GROUP_ROWS", 70),
+        (shards, "MIN_SHARD_ROWS", 10),
+        (shards, "MAX_SHARD_ROWS", 100),
         (lookup, "BROADCAST_LIMIT_BYTES", 0),
         (lookup, "ROWS_PER_SALT", 10),
         (pairs, "TILE_ROWS", 2),

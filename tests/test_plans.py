@@ -10,7 +10,7 @@ from swapflow.functions.times import in_period
 from swapflow.jobs.backfill import backfill
 from swapflow.jobs.slices import stored_between
 from swapflow.operators import shards
-from swapflow.operators.shards import TimeShards
+from swapflow.operators.shards import time_layouts
 from swapflow.plans.enriched import enrich
 from swapflow.plans.first_trades import first_swaps, first_trade_times
 from swapflow.plans.prices import minute_prices
@@ -53,23 +53,27 @@ def test_shards_are_even_and_hold_few_dates_although_one_slice_is_crowded(spark,
     time = F.lit(NOON.isoformat()).cast("timestamp_ntz") + F.make_dt_interval(secs=second)
     rows = spark.range(300_000).select(time.alias("block_time"))
 
-    layout = TimeShards.of(rows)
+    (layout,) = time_layouts(rows)
     tasks = (
         layout.arrange(rows)
         .groupBy(F.spark_partition_id())
         .agg(F.count("*").alias("rows"), F.count_distinct(F.day("block_time")).alias("dates"))
         .collect()
     )
-    assert layout.balanced and len(tasks) == layout.count >= 20
-    assert max(task.rows for task in tasks) < 1.5 * 300_000 / layout.count
+    assert len(tasks) == layout.shards >= 20
+    assert max(task.rows for task in tasks) < 1.5 * 300_000 / layout.shards
     assert max(task.dates for task in tasks) <= 2
 
 
-def test_a_flood_of_copies_is_combined_before_it_is_shuffled(spark, source_of):
+def test_a_flood_of_copies_takes_only_its_own_date_out_of_the_shards(spark, source_of):
     front, victim, back = block("bot:B victim:B bot:S")
-    flagged = mev_flags(spark, source_of(**with_swaps([front, *[victim] * 30_000, back])))
-    assert "shufflepartitionidpassthrough" not in executed_plan(flagged)
-    assert values(flagged, "tx_idx", "mev_victim_flg") == [(0, 0), (1, 1), (2, 0)]
+    next_day = block("bot:S victim:S bot:B", block_time=at(days=1))
+    source = source_of(**with_swaps([front, *[victim] * 30_000, back, *next_day]))
+
+    trades = read_trades(spark, source)
+    layouts = [(layout.shards, layout.arrange(trades).count()) for layout in time_layouts(trades)]
+    assert layouts == [(1, 3), (None, 30_002)]
+    assert values(mev_flags(spark, source), "mev_type") == list("BBBSSS")
 
 
 def test_a_period_and_the_needed_columns_reach_the_scan(spark, sample):

@@ -79,7 +79,7 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
     for name in "abc":
         table.append(named(spark, (name, 1), (name, 2)))
     before = values(table.read(), "name", "part")
-    table.compact([1])
+    table.compact(1)
     assert values(table.read(), "name", "part") == before
     files_per_folder = Counter(file.parent.name for file in data_files(table.path))
     assert files_per_folder == {"part=1": 1, "part=2": 3}
