@@ -11,15 +11,14 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from swapflow.catalog import named_queries
 from swapflow.jobs import backfill, corrections, slices
 from swapflow.jobs.prices import load_prices
 from swapflow.jobs.validation import INTEGRITY_CHECKS, check_enriched
 from swapflow.session import build_session
-from swapflow.sources import schemas
 from swapflow.sources.feeds import read_feed
+from swapflow.sources.schemas import RAW_TABLES
 from swapflow.sources.tables import Sources, read_first_trades, read_page_files, read_price_pages
 from swapflow.storage.warehouse import Warehouse
 from swapflow.streaming import enrichment, upserts, volume
@@ -120,34 +119,23 @@ def _stream(
 ) -> None:
     """Run a streaming job on the feeds; the source folder supplies the listed coins."""
 
-    def feed(table: str, schema: StructType) -> DataFrame:
-        return read_feed(spark, f"{feeds}/{table}", schema, files_per_batch)
+    def feed(table: str) -> DataFrame:
+        return read_feed(spark, f"{feeds}/{table}", RAW_TABLES[table], files_per_batch)
 
     def both() -> enrichment.Feeds:
-        trades, swaps = feed("trades", schemas.TRADES), feed("swaps", schemas.SWAPS)
-        return enrichment.Feeds(trades, swaps, disorder)
-
-    into = Warehouse(spark, target)
-    match job:
-        case "enrich":
-            listed = read_first_trades(spark, source)
-            queries = enrichment.start_enrichment(both(), listed, into, every)
-        case "match":
-            queries = enrichment.start_matching(both(), into, every)
-        case "alerts":
-            queries = enrichment.start_sandwich_alerts(both(), into, every)
-        case "volume":
-            trades = feed("trades", schemas.TRADES)
-            queries = volume.start_token_volume(trades, into, every, disorder)
-        case "new-coins":
-            listed = read_first_trades(spark, source)
-            queries = upserts.start_new_coins(feed("swaps", schemas.SWAPS), listed, into, every)
-        case "pool-states":
-            queries = upserts.start_pool_states(feed("swaps", schemas.SWAPS), into, every)
-        case "prices":
-            pages = feed("price_pages", schemas.PRICE_PAGES)
-            queries = upserts.start_live_prices(pages, into, every)
-    await_all(queries)
+        return enrichment.Feeds(feed("trades"), feed("swaps"), disorder)
+
+    into, listed = Warehouse(spark, target), read_first_trades(spark, source)
+    starters = {
+        "enrich": lambda: enrichment.start_enrichment(both(), listed, into, every),
+        "match": lambda: enrichment.start_matching(both(), into, every),
+        "alerts": lambda: enrichment.start_sandwich_alerts(both(), into, every),
+        "volume": lambda: volume.start_token_volume(feed("trades"), into, every, disorder),
+        "new-coins": lambda: upserts.start_new_coins(feed("swaps"), listed, into, every),
+        "pool-states": lambda: upserts.start_pool_states(feed("swaps"), into, every),
+        "prices": lambda: upserts.start_live_prices(feed("price_pages"), into, every),
+    }
+    await_all(starters[job]())
 
 
 def _query(

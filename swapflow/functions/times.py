@@ -114,6 +114,12 @@ def block_date() -> Column:
     return date_of("block_time").alias("block_date_utc")
 
 
+def on_dates_of(start: date | datetime | None, end: date | datetime | None) -> Column:
+    """True if the date `block_date_utc` overlaps a period. Filtering by it prunes partitions."""
+    first_date = start.date() if isinstance(start, datetime) else start
+    return in_period(midnight_of("block_date_utc"), first_date, end)
+
+
 def run_time(block_time: ColumnOrName = "block_time") -> Column:
     """When the run starts that is responsible for the slice holding `block_time`."""
     return floor_time(block_time, SLICE) + F.lit(RUN_DELAY)

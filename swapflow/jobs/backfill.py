@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from swapflow.functions.times import DAY, in_period, midnight_of
+from swapflow.functions.times import DAY, on_dates_of
 from swapflow.jobs.dictionary import stored_first_times
 from swapflow.jobs.lookups import update_lookups
 from swapflow.jobs.validation import require_unique_ids
@@ -30,7 +30,7 @@ def backfill(
     `BrokenTableError` if the written ids are not unique.
     """
     update_lookups(sources, warehouse, first_swaps(sources.swaps))
-    wanted = sources.where(in_period("block_time", start, end))
+    wanted = sources.between(start, end)
     prices, first_times = warehouse.prices.read(), stored_first_times(warehouse)
     _replace_dates(warehouse, enrich(wanted.trades, wanted.swaps, prices, first_times), start, end)
 
@@ -44,7 +44,7 @@ def rebuild_date(sources: Sources, warehouse: Warehouse, day: date) -> None:
     """
     prices = minute_prices(sources.price_pages)
     first_times = first_trade_times(sources.swaps, sources.first_trades)
-    of_day = sources.where(in_period("block_time", day, day + DAY))
+    of_day = sources.between(day, day + DAY)
     rows = enrich(of_day.trades, of_day.swaps, prices, first_times)
     _replace_dates(warehouse, rows, day, day + DAY)
 
@@ -53,6 +53,5 @@ def _replace_dates(
     warehouse: Warehouse, rows: DataFrame, start: date | None, end: date | None
 ) -> None:
     warehouse.enriched.replace_partitions(rows, grouped=True)
-    written = in_period(midnight_of("block_date_utc"), start, end)
-    require_unique_ids(warehouse.enriched.read().where(written))
+    require_unique_ids(warehouse.enriched.read().where(on_dates_of(start, end)))
     log.info("Wrote the dates from %s until %s", start or "the first", end or "after the last")

@@ -52,10 +52,9 @@ def merge_late_rows(
         lambda: correct_coins(warehouse, sources.first_trades, sighted),
     )
 
-    around = sources.where(in_period("block_time", start, end))
     recomputed, kept = side_by_side(
         warehouse.spark,
-        lambda: materialize(_enriched_at(instants, around, warehouse)),
+        lambda: materialize(_enriched_at(instants, sources.between(start, end), warehouse)),
         lambda: _with_first_trades(_stored_outside(instants, warehouse), sighted, warehouse),
     )
     # A stored row is only ever outdated by a new one, so the reverse need not be checked.

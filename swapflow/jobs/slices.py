@@ -17,6 +17,7 @@ from swapflow.functions.times import (
     in_period,
     is_late,
     naive_utc,
+    on_dates_of,
     run_time,
     time_literal,
 )
@@ -39,10 +40,8 @@ def due_slice(clock: datetime) -> tuple[datetime, datetime]:
 
 def stored_between(warehouse: Warehouse, start: datetime | None, end: datetime) -> DataFrame:
     """The enriched rows from `start` up to but excluding `end`; only their dates are read."""
-    dates = F.col("block_date_utc") <= end.date()
-    if start is not None:
-        dates &= F.col("block_date_utc") >= start.date()
-    return warehouse.enriched.read().where(dates & in_period("block_time_utc", start, end))
+    inside = on_dates_of(start, end) & in_period("block_time_utc", start, end)
+    return warehouse.enriched.read().where(inside)
 
 
 def append_missing(
@@ -72,11 +71,11 @@ def run_slice(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
     start, end = due_slice(clock)
     landed = sources.where(F.col("ingested_at") <= time_literal(clock))
 
-    swaps_of_date = landed.swaps.where(in_period("block_time", start.date(), start.date() + DAY))
+    swaps_of_date = landed.between(start.date(), start.date() + DAY).swaps
     new_coins = first_swaps(swaps_of_date).withColumn("registered_at", time_literal(clock))
     update_lookups(sources, warehouse, new_coins)
 
-    due = landed.where(in_period("block_time", start, end))
+    due = landed.between(start, end)
     prices = warehouse.prices.read().where(in_period("minute_utc", start, end))
     rows = enrich(due.trades, due.swaps, prices, stored_first_times(warehouse))
     append_missing(warehouse, rows, start, end)
@@ -99,12 +98,12 @@ def run_due_slices(sources: Sources, warehouse: Warehouse, clock: datetime) -> N
         log.info("No slice is due at %s", clock)
         return
 
-    dates_of_runs = in_period("block_time", start and start.date(), last_start.date() + DAY)
-    new_coins = registrations(sources.swaps.where(dates_of_runs))
+    dates_of_runs = sources.between(start and start.date(), last_start.date() + DAY)
+    new_coins = registrations(dates_of_runs.swaps)
     registered = new_coins.where(F.col("registered_at") <= time_literal(last_run))
     update_lookups(sources, warehouse, registered)
 
-    due = sources.where(in_period("block_time", start, end) & ~is_late())
+    due = sources.between(start, end).where(~is_late())
     prices = warehouse.prices.read().where(in_period("minute_utc", start, end))
     rows = enrich(due.trades, due.swaps, prices, stored_first_times(warehouse), known_at=run_time())
     append_missing(warehouse, rows, start, end)

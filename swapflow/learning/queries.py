@@ -7,14 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swapflow.learning.attackers import attacker_operators
 from swapflow.learning.launch_survival import openings, survival_scores
-from swapflow.learning.operators import attacker_operators
 from swapflow.learning.segments import wallet_segments
 from swapflow.learning.victim_risk import victim_risk
 from swapflow.plans.first_trades import launches
 from swapflow.plans.matching import read_matched
 from swapflow.plans.queries import mev_flags
-from swapflow.plans.sandwiches import sandwiches
 from swapflow.sources.tables import read_first_trades, read_swaps, read_trades
 from swapflow.storage.warehouse import Warehouse
 
@@ -47,5 +46,5 @@ def learn_wallet_segments(spark: SparkSession, source: str) -> DataFrame:
 
 
 def learn_attacker_operators(spark: SparkSession, source: str) -> DataFrame:
-    """Sandwich wallets grouped by operator, from their gas settings, timing, sizing and pools."""
-    return attacker_operators(sandwiches(read_matched(spark, source)))
+    """Sandwich wallets grouped by operator, from shared sandwiches and distinctive habits."""
+    return attacker_operators(read_matched(spark, source))

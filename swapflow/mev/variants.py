@@ -78,20 +78,26 @@ def _places(trades: DataFrame, swaps: DataFrame) -> DataFrame:
     return materialize(per_wallet(events)).withColumn(CHUNK, block_stretch())
 
 
-def split_wallet_pairs(matched: DataFrame) -> DataFrame:
-    """Pairs of wallets that share sandwiches: one opens, the other closes with the same tokens."""
+def is_victim_of_two() -> Column:
+    """On `with_neighbours`: one wallet opens, and another closes with the very same tokens."""
     front, victim, back = (F.col(f"{leg}signing_wallet") for leg in ("front_", "", "back_"))
     three_wallets = (front != victim) & (victim != back) & (front != back)
     tokens = magnitude("front_coin_amount")
     same_tokens = (tokens > 0) & (tokens == magnitude("back_coin_amount"))
+    return is_enclosed() & three_wallets & same_tokens
+
+
+def split_wallet_pairs(matched: DataFrame) -> DataFrame:
+    """Pairs of wallets that share sandwiches between them, with their reach and active period."""
+    pair = [F.col(f"{leg}_signing_wallet").alias(f"{leg}_wallet") for leg in ("front", "back")]
     return (
         with_neighbours(matched)
-        .where(is_enclosed() & three_wallets & same_tokens)
-        .groupBy(front.alias("front_wallet"), back.alias("back_wallet"))
+        .where(is_victim_of_two())
+        .groupBy(*pair)
         .agg(
             F.count("*").alias("sandwiches"),
             F.count_distinct("market_id").alias("markets"),
-            F.count_distinct(victim).alias("victims"),
+            F.count_distinct("signing_wallet").alias("victims"),
             F.min("block_time").alias("first_seen"),
             F.max("block_time").alias("last_seen"),
         )

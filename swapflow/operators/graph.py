@@ -7,6 +7,7 @@ at most. Neighbours are only ever aggregated, never collected.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swapflow.operators.lookup import Dimension
 from swapflow.storage.scratch import materialize
 
 LINKS_PER_SHARD = 100_000
@@ -14,12 +15,23 @@ STEPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The `component` of every `vertex` that an edge (`a`, `b`) joins to another.
+    """Every `vertex` that an edge (`a`, `b`) joins to another, with its `component` and its `size`.
 
-    A component is named after one of its vertices. Each pass merges every vertex into whichever
-    of itself and its neighbours comes first in a fresh hash order. The graph shrinks by a constant
-    share whatever its shape, so even long chains take logarithmically many passes (randomised
-    contraction; Bögeholz, Brand and Todor, 2020).
+    A component is named after its smallest vertex.
+    """
+    members = materialize(_contract(edges))
+    components = members.groupBy("leader").agg(
+        F.min("vertex").alias("component"), F.count("*").alias("size")
+    )
+    return Dimension(components, "leader").attach_to(members).drop("leader")
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """For each `vertex`, a `leader` that is the same throughout its component.
+
+    Each pass merges every vertex into whichever of itself and its neighbours comes first in a fresh
+    hash order. The graph shrinks by a constant share whatever its shape, so even long chains take
+    logarithmically many passes (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     merges: list[DataFrame] = []
     links = materialize(_simple(edges))
@@ -28,14 +40,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(leaders)
         for end in ("a", "b"):
             renamed = links.join(leaders.withColumnRenamed("vertex", end), end)
-            links = renamed.drop(end).withColumnRenamed("component", end)
+            links = renamed.drop(end).withColumnRenamed("leader", end)
         links = materialize(_simple(links))
 
-    components = merges.pop() if merges else links.toDF("vertex", "component")
+    result = merges.pop() if merges else links.toDF("vertex", "leader")
     for leaders in reversed(merges):
-        followed = leaders.join(components.toDF("component", "final"), "component", "left")
-        components = followed.select("vertex", F.coalesce("final", "component").alias("component"))
-    return components
+        followed = leaders.join(result.toDF("leader", "final"), "leader", "left")
+        result = followed.select("vertex", F.coalesce("final", "leader").alias("leader"))
+    return result
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -53,7 +65,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
             F.least(ranked("a"), ranked("b")).alias("best"),
         )
         .groupBy("vertex")
-        .agg(F.min("best")["vertex"].alias("component"))
+        .agg(F.min("best")["vertex"].alias("leader"))
     )
 
 

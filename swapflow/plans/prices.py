@@ -48,26 +48,31 @@ _BAR_FIELDS = {
 }
 
 
-def _with_elements(price_pages: DataFrame) -> DataFrame:
-    """Add the parsed `document` and its `elements`, which are null unless the page is good."""
-    return price_pages.withColumn("document", parse_document("body")).withColumn(
-        "elements", document_value("document", "array<variant>")
-    )
+def _with_elements(price_pages: DataFrame, fields: Collection[str]) -> DataFrame:
+    """Add the parsed `document` and its `elements`, which are null unless the page is good.
+
+    An element of the right length becomes a struct with the text of `fields`, and any other null.
+    """
+
+    def texts(element: Column) -> Column:
+        wanted = [(place, name) for place, name in enumerate(_BAR_FIELDS) if name in fields]
+        named = F.struct(*[item_text(element, place).alias(name) for place, name in wanted])
+        return F.when(has_length(element, BAR_LENGTH), named)
+
+    parsed = price_pages.withColumn("document", parse_document("body"))
+    elements = document_value("document", "array<variant>")
+    return parsed.withColumn("elements", F.transform(elements, texts))
 
 
 def _is_bar(element: Column) -> Column:
-    return has_length(element, BAR_LENGTH) & parse_integer(item_text(element, 0)).isNotNull()
+    return parse_integer(element["open_time"]).isNotNull()
 
 
 def _bars(price_pages: DataFrame, fields: Collection[str]) -> DataFrame:
     element = F.col("element")
-    values = [
-        read(item_text(element, place)).alias(name)
-        for place, (name, read) in enumerate(_BAR_FIELDS.items())
-        if name in fields
-    ]
+    values = [_BAR_FIELDS[name](element[name]).alias(name) for name in fields]
     return (
-        _with_elements(price_pages)
+        _with_elements(price_pages, fields)
         # The plain posexplode would make Spark infer a filter that parses each page again.
         .select("page_id", "fetched_at", F.posexplode_outer("elements").alias("place", "element"))
         .where(_is_bar(element))
@@ -146,7 +151,7 @@ def faulty_pages(price_pages: DataFrame) -> DataFrame:
         "bad_bars",
     )
     return (
-        _with_elements(price_pages)
+        _with_elements(price_pages, ["open_time"])
         .withColumn("bad_bars", F.coalesce(bad_bars, F.lit(0)).cast("bigint"))
         # A filter on plain columns would be pushed down with a copy of the parse for each use.
         .select("page_id", "fetched_at", F.inline(F.array(verdict)), "body")

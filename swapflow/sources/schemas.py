@@ -72,4 +72,12 @@ FIRST_TRADES = schema(coin=TEXT, token_first_trade_time_utc=TIME, token_first_tr
 
 TOKEN_DECIMALS = schema(coin=TEXT, decimals=INT)
 
+RAW_TABLES = {
+    "trades": TRADES,
+    "swaps": SWAPS,
+    "price_pages": PRICE_PAGES,
+    "first_trades": FIRST_TRADES,
+    "token_decimals": TOKEN_DECIMALS,
+}
+
 TRADE_COLUMNS = record_columns(TRADES)

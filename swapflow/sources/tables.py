@@ -1,32 +1,55 @@
-"""Batch readers. A source folder holds one `<table>.parquet` file or directory per raw table."""
+"""Batch readers. A source folder holds one `<table>.parquet` file or directory per raw table.
 
-from dataclasses import dataclass, replace
+Trades and swaps may be partitioned by `block_date_utc`. A job that works on a period then opens
+only the files of its dates; otherwise it relies on the statistics inside the files.
+"""
+
+from dataclasses import dataclass, fields, replace
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from swapflow.functions.times import MICROSECOND, from_epoch
-from swapflow.sources import schemas
+from swapflow.functions.times import MICROSECOND, from_epoch, in_period, on_dates_of
+from swapflow.session import side_by_side
+from swapflow.sources.schemas import PRICE_PAGES, RAW_TABLES
+
+
+class MissingColumnsError(ValueError):
+    """A raw table lacks columns that its schema declares."""
+
+
+def _scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A raw table with its declared columns, and any that it is partitioned by."""
+    return spark.read.schema(RAW_TABLES[table]).parquet(f"{folder}/{table}.parquet")
 
 
-def _read(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/{table}.parquet").to(schema)
+def _checked_scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Spark reads a column that the files lack as nulls, which a job must not go on to publish."""
+    found = spark.read.parquet(f"{folder}/{table}.parquet").columns
+    if missing := [name for name in RAW_TABLES[table].names if name not in found]:
+        raise MissingColumnsError(f"{table} in {folder} lacks {', '.join(missing)}")
+    return _scan(spark, folder, table)
+
+
+def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return _scan(spark, folder, table).to(RAW_TABLES[table])
 
 
 def read_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Raw trades, with their copies and late rows."""
-    return _read(spark, folder, "trades", schemas.TRADES)
+    return _read(spark, folder, "trades")
 
 
 def read_swaps(spark: SparkSession, folder: str) -> DataFrame:
     """Raw pool swaps, with their copies and late rows."""
-    return _read(spark, folder, "swaps", schemas.SWAPS)
+    return _read(spark, folder, "swaps")
 
 
 def read_price_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Landed price pages, failed ones included."""
-    return _read(spark, folder, "price_pages", schemas.PRICE_PAGES)
+    return _read(spark, folder, "price_pages")
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,18 +65,18 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
             from_epoch(written, MICROSECOND).alias("fetched_at"),
             F.col("value").alias("body"),
         )
-        .to(schemas.PRICE_PAGES)
+        .to(PRICE_PAGES)
     )
 
 
 def read_first_trades(spark: SparkSession, folder: str) -> DataFrame:
     """The coins listed before any job ran; a coin may be listed more than once."""
-    return _read(spark, folder, "first_trades", schemas.FIRST_TRADES)
+    return _read(spark, folder, "first_trades")
 
 
 def read_token_decimals(spark: SparkSession, folder: str) -> DataFrame:
     """The decimals that mints declare."""
-    return _read(spark, folder, "token_decimals", schemas.TOKEN_DECIMALS)
+    return _read(spark, folder, "token_decimals")
 
 
 @dataclass(frozen=True)
@@ -67,14 +90,17 @@ class Sources:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
-        """Read all four from a source folder."""
-        return cls(
-            trades=read_trades(spark, folder),
-            swaps=read_swaps(spark, folder),
-            price_pages=read_price_pages(spark, folder),
-            first_trades=read_first_trades(spark, folder),
-        )
+        """Read all four from a source folder. Raises `MissingColumnsError` for a changed table."""
+        scans = [partial(_checked_scan, spark, folder, table.name) for table in fields(cls)]
+        return cls(*side_by_side(spark, *scans))
 
     def where(self, condition: Column) -> "Sources":
         """Keep the trades and swaps that satisfy a condition on the columns they share."""
         return replace(self, trades=self.trades.where(condition), swaps=self.swaps.where(condition))
+
+    def between(self, start: date | datetime | None, end: date | datetime | None) -> "Sources":
+        """Keep the trades and swaps with a `block_time` from `start` up to but excluding `end`."""
+        inside = in_period("block_time", start, end)
+        if all("block_date_utc" in raw.columns for raw in (self.trades, self.swaps)):
+            inside &= on_dates_of(start, end)
+        return self.where(inside)

@@ -1,5 +1,6 @@
 """Starting streaming queries that write into a warehouse."""
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -11,6 +12,8 @@ from swapflow.session import temporary_settings
 from swapflow.storage.scratch import scratch_scope
 from swapflow.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # A query keeps the settings that it is started with.
 STREAM_SETTINGS = {
     # Of two feeds, the one that is behind sets the clock.
@@ -41,7 +44,13 @@ def to_batch_writer(
 
     After a failure Spark repeats the last batch with the same id, so `write` has to be repeatable.
     """
-    return _start(rows.writeStream.foreachBatch(scratch_scope()(write)), warehouse, name, every)
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write(batch, batch_id)
+        log.info("Stream %s finished batch %d", name, batch_id)
+
+    return _start(rows.writeStream.foreachBatch(write_and_tidy), warehouse, name, every)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

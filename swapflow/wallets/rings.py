@@ -26,17 +26,9 @@ _MEETING = ["coin", "slot"]
 def rings(trades: DataFrame, min_coins: int = 3) -> DataFrame:
     """Each linked wallet with its ring's smallest wallet and size, and its own number of links."""
     ties = materialize(_ties(_visits(trades, min_coins), min_coins))
-    components = connected_components(ties).withColumnRenamed("vertex", "a")
-    links = ties.groupBy("a").agg(F.sum("links").alias("links"))
-    wallets = materialize(links.join(components, "a"))
-    per_ring = wallets.groupBy("component").agg(
-        F.min("a").alias("ring_id"), F.count("*").alias("ring_size")
-    )
-    return (
-        Dimension(per_ring, "component")
-        .attach_to(wallets)
-        .select(F.col("a").alias("signing_wallet"), "ring_id", "ring_size", "links")
-    )
+    members = connected_components(ties).toDF("signing_wallet", "ring_id", "ring_size")
+    links = ties.groupBy(F.col("a").alias("signing_wallet")).agg(F.sum("links").alias("links"))
+    return members.join(links, "signing_wallet")
 
 
 def _visits(trades: DataFrame, min_coins: int) -> DataFrame:

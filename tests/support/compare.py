@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-RAW_TABLES = ["trades", "swaps", "price_pages", "first_trades", "token_decimals"]
+from swapflow.sources.schemas import RAW_TABLES
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 

@@ -13,18 +13,10 @@ from pyspark.sql.types import StructType
 
 from swapflow.functions.amounts import NATIVE_MINT
 from swapflow.functions.times import EPOCH, MILLISECOND
-from swapflow.sources import schemas
+from swapflow.sources.schemas import RAW_TABLES
 
 NOON = datetime(2025, 2, 20, 12)
 
-SCHEMAS = {
-    "trades": schemas.TRADES,
-    "swaps": schemas.SWAPS,
-    "price_pages": schemas.PRICE_PAGES,
-    "first_trades": schemas.FIRST_TRADES,
-    "token_decimals": schemas.TOKEN_DECIMALS,
-}
-
 
 def at(**offset: float) -> datetime:
     """A time relative to `NOON`."""
@@ -121,7 +113,7 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
 def write_source(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a source folder; the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
+    for name, schema in RAW_TABLES.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 

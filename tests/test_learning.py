@@ -72,28 +72,38 @@ def test_segments_are_compact_and_each_wallet_is_in_its_nearest(spark, history):
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
 
 
-def test_wallets_with_the_same_habits_get_the_same_operator(spark, source_of):
-    chance = random.Random(5)
-    habits = {
-        "night": (10**4, 120_000, -11),
-        "noon": (10**6, 120_000, 0),
-        "lavish": (10**6, 900_000, 0),
-    }
-    attacks = [(operator, number) for operator in habits for number in range(3)] * 20
-    trades = block("stray:B victim:B stray:S", slot=-1)
-    for slot, (operator, number) in enumerate(attacks):
-        bid, limit, hour = habits[operator]
-        trades += block(
-            f"{operator}{number}:B victim:B {operator}{number}:S",
-            slot=slot,
+def attacks(chance: random.Random, legs: list[tuple[str, str]], bid: int, hour: int) -> list[dict]:
+    """Twenty sandwiches by each pair of front and back wallet, all with the same habits."""
+    return [
+        row
+        for front, back in legs * 20
+        for row in block(
+            f"{front}:B victim:B {back}:S",
+            slot=chance.getrandbits(40),
             coin=f"coin{chance.randrange(20)}",
             block_time=at(hours=hour, seconds=chance.randrange(7200)),
             provided_gas_fee=int(bid * chance.lognormvariate(0, 0.5)),
-            provided_gas_limit=limit,
         )
+    ]
+
+
+def test_operators_are_linked_by_shared_sandwiches_and_by_rare_habits_only(spark, source_of):
+    chance = random.Random(5)
+    stock = [f"stock{number}" for number in range(10)]
+    trades = [
+        *attacks(chance, [*zip(stock, stock), ("opener", "closer")], bid=10**5, hour=0),
+        *attacks(chance, [(f"night{n}", f"night{n}") for n in range(3)], bid=10**5, hour=-11),
+        *attacks(chance, [(f"rich{n}", f"rich{n}") for n in range(2)], bid=10**7, hour=0),
+        *block("stock0:B victim:B stock1:S", slot=-1),
+        *block("stray:B victim:B stray:S", slot=-2),
+    ]
     grouped = queries.learn_attacker_operators(spark, source_of(**with_swaps(trades)))
-    expected = {f"{operator}{number}": f"{operator}0" for operator, number in attacks}
-    assert dict(values(grouped, "attacker", "operator_id")) == expected | {"stray": "stray"}
+    assert values(grouped.where("operator_wallets = 1"), "attacker") == [*stock, "stray"]
+    assert values(grouped.where("operator_wallets > 1"), "operator_id", "attacker") == [
+        *[("closer", wallet) for wallet in ("closer", "opener")],
+        *[("night0", f"night{number}") for number in range(3)],
+        *[("rich0", f"rich{number}") for number in range(2)],
+    ]
 
 
 @pytest.mark.parametrize(

@@ -106,11 +106,9 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = [(vertex, vertex + 1) for vertex in range(200)]
     star = [(vertex, 1000) for vertex in range(1001, 1100)]
     edges = frame(spark, "a int, b int", [*chain, *star, (2000, 2001), (2001, 2000), (3000, 3000)])
-    members = defaultdict(set)
-    for vertex, component in connected_components(edges).select("vertex", "component").collect():
-        members[component].add(vertex)
-    expected = [set(range(201)), set(range(1000, 1100)), {2000, 2001}]
-    assert sorted(members.values(), key=min) == expected
+    components = [range(201), range(1000, 1100), range(2000, 2002)]
+    expected = [(vertex, members[0], len(members)) for members in components for vertex in members]
+    assert_same_rows(connected_components(edges), expected)
 
 
 @pytest.mark.usefixtures("tiny_limits")

@@ -32,13 +32,14 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange\b", plan))
 
 
-def test_enrichment_shuffles_each_input_once_and_sorts_once(spark, data_dir):
+def test_enrichment_shuffles_each_input_once(spark, data_dir):
     sources = Sources.from_folder(spark, str(data_dir / "sf0.1"))
     first_times = first_trade_times(sources.swaps, sources.first_trades)
     rows = enrich(sources.trades, sources.swaps, minute_prices(sources.price_pages), first_times)
     plan = executed_plan(rows.where("mev_transactio_flg = 1"))
     assert shuffles(plan) == 2
-    assert plan.count("Sort [") == 1
+    above_the_join = plan.split("SortMergeJoin")[0]
+    assert (above_the_join.count("Window ["), above_the_join.count("Sort [")) == (2, 1)
     assert "Python" not in plan
 
 

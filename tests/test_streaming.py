@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swapflow.jobs.prices import load_prices
 from swapflow.plans.first_trades import FIRST_TIME
 from swapflow.sources.feeds import heartbeat, read_feed
+from swapflow.sources.schemas import RAW_TABLES
 from swapflow.sources.tables import read_first_trades, read_price_pages
 from swapflow.storage.warehouse import Warehouse
 from swapflow.streaming import enrichment, upserts
@@ -20,7 +21,6 @@ from swapflow.streaming.volume import start_token_volume
 from tests.support.compare import values
 from tests.support.rows import (
     NOON,
-    SCHEMAS,
     arrow_table,
     at,
     bar,
@@ -41,21 +41,21 @@ class Loader:
 
     def __init__(self, spark: SparkSession, folder: Path) -> None:
         self.spark, self.folder, self.numbers = spark, folder, count()
-        for table in SCHEMAS:
+        for table in RAW_TABLES:
             (folder / table).mkdir(parents=True)
 
     def deliver(self, **tables: list[dict]) -> None:
         for table, rows in tables.items():
             file = self.folder / table / f"{next(self.numbers)}.parquet"
-            pq.write_table(arrow_table(rows, SCHEMAS[table]), file)
+            pq.write_table(arrow_table(rows, RAW_TABLES[table]), file)
 
     def beat(self, clock: datetime, *tables: str) -> None:
         for table in tables or ("trades", "swaps"):
-            row = heartbeat(self.spark, SCHEMAS[table], clock).first().asDict()
+            row = heartbeat(self.spark, RAW_TABLES[table], clock).first().asDict()
             self.deliver(**{table: [row]})
 
     def feed(self, table: str) -> DataFrame:
-        return read_feed(self.spark, str(self.folder / table), SCHEMAS[table])
+        return read_feed(self.spark, str(self.folder / table), RAW_TABLES[table])
 
     def feeds(self, disorder: timedelta = timedelta(0)) -> enrichment.Feeds:
         return enrichment.Feeds(self.feed("trades"), self.feed("swaps"), disorder)
