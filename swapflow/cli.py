@@ -64,10 +64,12 @@ def _run_slice(spark: SparkSession, source: str, target: str, clock: datetime |
     slices.run_slice(Sources.from_folder(spark, source), Warehouse(spark, target), clock)
 
 
-def _run_due(spark: SparkSession, source: str, target: str, clock: datetime | None) -> None:
-    """Do all five-minute runs that have fallen due since the recorded progress."""
-    clock = clock or datetime.now(timezone.utc)
-    slices.run_due_slices(Sources.from_folder(spark, source), Warehouse(spark, target), clock)
+def _run_due(
+    spark: SparkSession, source: str, target: str, clock: datetime | None, start: date | None
+) -> None:
+    """Do all five-minute runs that have fallen due since the recorded progress, or else --start."""
+    sources, clock = Sources.from_folder(spark, source), clock or datetime.now(timezone.utc)
+    slices.run_due_slices(sources, Warehouse(spark, target), clock, first_date=start)
 
 
 def _merge_late(

@@ -54,4 +54,4 @@ def _replace_dates(
 ) -> None:
     warehouse.enriched.replace_partitions(rows, grouped=True)
     require_unique_ids(warehouse.enriched.read().where(on_dates_of(start, end)))
-    log.info("Wrote the dates from %s until %s", start or "the first", end or "after the last")
+    log.info("Wrote the enriched table from %s until %s", start or "its start", end or "its end")

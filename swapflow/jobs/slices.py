@@ -4,7 +4,7 @@ Neither waits for the clock. An outside scheduler calls them, as often or as lat
 """
 
 import logging
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from swapflow.functions.times import (
 )
 from swapflow.jobs.dictionary import stored_first_times
 from swapflow.jobs.lookups import update_lookups
-from swapflow.plans.enriched import enrich, unmatched_id
+from swapflow.plans.enriched import enrich, trade_id
 from swapflow.plans.first_trades import first_swaps, registrations
 from swapflow.sources.tables import Sources
 from swapflow.storage.scratch import scratch_scope
@@ -49,16 +49,18 @@ def append_missing(
 ) -> None:
     """Append those enriched `rows` of a period that are not stored yet.
 
-    Ids are repeatable, so this completes a half-finished append. A trade that is stored without
-    a swap is not appended again with one: replacing rows is the work of the late merge.
+    Ids are repeatable, so this completes a half-finished append. A trade is never stored both
+    with and without a swap: whichever came first stays, until a late merge replaces it.
     """
-    stored = stored_between(warehouse, start, end).select("transaction_id").toDF("stored_id")
+    stored = stored_between(warehouse, start, end).select("transaction_id", trade_id())
     if stored.isEmpty():
         warehouse.enriched.append(rows, grouped=True)
         return
-    for own_id in (F.col("transaction_id"), unmatched_id()):
-        rows = rows.join(stored, own_id == F.col("stored_id"), "left_anti")
-    warehouse.enriched.append(rows)
+    stored_id, stored_trade = F.col("stored_id"), F.col("stored_trade")
+    either_unmatched = F.col("market_id").isNull() | (stored_id == stored_trade)
+    covers = (stored_trade == trade_id()) & ((stored_id == rows.transaction_id) | either_unmatched)
+    missing = rows.join(stored.toDF("stored_id", "stored_trade"), covers, "left_anti")
+    warehouse.enriched.append(missing)
 
 
 @scratch_scope()
@@ -83,17 +85,21 @@ def run_slice(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
 
 
 @scratch_scope()
-def run_due_slices(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
+def run_due_slices(
+    sources: Sources, warehouse: Warehouse, clock: datetime, first_date: date | None = None
+) -> None:
     """Do every run that was due by `clock` and is not on record as done.
 
     However many runs are due, they are caught up in one pass that gives each what it would have
     seen at its own start. Progress is recorded last, and the writes before it leave out what is
-    stored, so a stop at any point neither skips nor repeats a row.
+    stored, so a stop at any point neither skips nor repeats a row. While there is no progress
+    yet, the runs begin with `first_date`, such as the last date of a backfill, or else with the
+    oldest rows.
     """
     clock = naive_utc(clock)
     last_run = clock - (clock - EPOCH) % SLICE
     last_start, end = due_slice(last_run)
-    start = done_until(warehouse)
+    start = done_until(warehouse) or (first_date and datetime.combine(first_date, time.min))
     if start is not None and start >= end:
         log.info("No slice is due at %s", clock)
         return

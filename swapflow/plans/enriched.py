@@ -71,8 +71,8 @@ def transaction_id() -> Column:
     return F.concat_ws(_SWAP_SEPARATOR, trade, swap)
 
 
-def unmatched_id() -> Column:
-    """The id that an enriched row's trade has while it is stored without a swap."""
+def trade_id() -> Column:
+    """The part of an enriched row's id that stands for its trade; all of it if there is no swap."""
     return F.substring_index("transaction_id", _SWAP_SEPARATOR, 1)
 
 

@@ -76,6 +76,23 @@ def test_a_retry_that_finds_a_swap_does_not_store_its_trade_twice(sources_of, wa
     assert values(warehouse.enriched.read(), "signature", "market_id") == [("sig", None)]
 
 
+def test_runs_take_over_from_a_backfill_that_saw_more_than_they_do(sources_of, warehouse):
+    others = [trade("yesterday", block_time=at(days=-1)), trade("tomorrow", block_time=at(days=1))]
+    late_swap = swap_of(trade(), ingested_at=at(hours=1))
+    sources = sources_of(trades=[trade(), *others], swaps=[late_swap])
+    backfill(sources, warehouse, TODAY, TOMORROW)
+    run_due_slices(sources, warehouse, at(days=2), first_date=TODAY)
+    stored = values(warehouse.enriched.read(), "signature", "market_id")
+    assert stored == [("sig", "pool of coin"), ("tomorrow", None)]
+
+
+def test_a_half_stored_fan_out_is_completed(sources_of, warehouse):
+    swaps = [swap_of(trade(), market_id=pool) for pool in ("one", "two")]
+    for stored_swaps in (swaps[:1], swaps):
+        run_slice(sources_of(trades=[trade()], swaps=stored_swaps), warehouse, at(minutes=10))
+    assert values(warehouse.enriched.read(), "market_id") == ["one", "two"]
+
+
 def test_scheduled_runs_resume_after_a_stop_before_any_of_their_writes(spark, awkward, warehouse):
     sources = Sources.from_folder(spark, awkward)
     run_due_slices(sources, warehouse, at(hours=3, minutes=12))
