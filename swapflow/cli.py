@@ -13,7 +13,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from swapflow.catalog import named_queries
-from swapflow.jobs import backfill, corrections, slices
+from swapflow.jobs import appending, backfill, corrections, slices
 from swapflow.jobs.prices import load_prices
 from swapflow.jobs.validation import INTEGRITY_CHECKS, check_enriched
 from swapflow.session import build_session
@@ -92,7 +92,7 @@ def _reprice(spark: SparkSession, source: str, target: str) -> None:
 
 def _compact(spark: SparkSession, target: str, day: date) -> None:
     """Rewrite the many small files that a date's runs have appended as a few large ones."""
-    slices.compact_date(Warehouse(spark, target), day)
+    appending.compact_date(Warehouse(spark, target), day)
 
 
 def _load_page_files(spark: SparkSession, pages: str, target: str) -> None:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.columns import digest
 from swapflow.functions.times import MICROSECOND, date_of, in_period, is_late, naive_utc
+from swapflow.jobs.appending import stored_between
 from swapflow.jobs.dictionary import correct_coins, stored_first_times
 from swapflow.jobs.prices import load_prices
-from swapflow.jobs.slices import stored_between
 from swapflow.jobs.validation import require_unique_ids
 from swapflow.operators.lookup import Dimension
 from swapflow.plans.enriched import enrich
@@ -121,8 +121,7 @@ def _rewrite(warehouse: Warehouse, rows: DataFrame, changed: DataFrame) -> list[
     """Store those of `rows` whose date occurs in `changed`, and return these dates."""
     dates = warehouse.enriched.partitions_of(changed)
     if dates:
-        on_those_dates = F.col("block_date_utc").isin(dates)
-        warehouse.enriched.replace_partitions(rows.where(on_those_dates))
-        require_unique_ids(warehouse.enriched.read().where(on_those_dates))
+        warehouse.enriched.replace_partitions(rows.where(F.col("block_date_utc").isin(dates)))
+        require_unique_ids(warehouse.enriched.read(dates))
     log.info("Rewrote %d dates of the enriched table", len(dates))
     return dates

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapflow.functions.times import run_time
+from swapflow.jobs.appending import stored_between
 from swapflow.jobs.backfill import backfill
 from swapflow.jobs.dictionary import append_coins, merge_coins
 from swapflow.jobs.prices import load_prices, report_faulty_pages
 from swapflow.jobs.quarantine import quarantine
-from swapflow.jobs.slices import due_slice, run_due_slices, run_slice, stored_between
+from swapflow.jobs.slices import due_slice, run_due_slices, run_slice
 from swapflow.jobs.validation import check_enriched
 from swapflow.plans.first_trades import first_swaps, launches
 from swapflow.sources.schemas import FIRST_TRADES
@@ -48,20 +49,20 @@ def enrich_slice_run(
 
 
 def enrich_scheduled_runs(
-    spark: SparkSession, source: str, target: str | None = None, sittings: int = 2
+    spark: SparkSession, source: str, target: str | None = None, parts: int = 2
 ) -> DataFrame:
     """The enriched table as runs every five minutes leave it, late rows missed.
 
-    The history is caught up in `sittings` equal parts. Each part starts from the progress that the
-    one before recorded, so a failure costs one part at most.
+    The history is caught up in equal `parts`. The job stops after each and resumes from the
+    recorded progress, so a failure costs one part at most.
     """
     sources, warehouse = Sources.from_folder(spark, source), Warehouse.at(spark, target)
     first_run, last_run = sources.trades.agg(
         run_time(F.min("block_time")), run_time(F.max("block_time"))
     ).first()
     if first_run is not None:
-        for done in range(1, sittings + 1):
-            run_due_slices(sources, warehouse, first_run + (last_run - first_run) * done / sittings)
+        for done in range(1, parts + 1):
+            run_due_slices(sources, warehouse, first_run + (last_run - first_run) * done / parts)
     return warehouse.enriched.read()
 
 

@@ -6,7 +6,6 @@ Neither waits for the clock. An outside scheduler calls them, as often or as lat
 import logging
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.times import (
@@ -17,13 +16,13 @@ from swapflow.functions.times import (
     in_period,
     is_late,
     naive_utc,
-    on_dates_of,
     run_time,
     time_literal,
 )
+from swapflow.jobs.appending import append_missing
 from swapflow.jobs.dictionary import stored_first_times
 from swapflow.jobs.lookups import update_lookups
-from swapflow.plans.enriched import enrich, trade_id
+from swapflow.plans.enriched import enrich
 from swapflow.plans.first_trades import first_swaps, registrations
 from swapflow.sources.tables import Sources
 from swapflow.storage.scratch import scratch_scope
@@ -38,31 +37,6 @@ def due_slice(clock: datetime) -> tuple[datetime, datetime]:
     return start, start + SLICE
 
 
-def stored_between(warehouse: Warehouse, start: datetime | None, end: datetime) -> DataFrame:
-    """The enriched rows from `start` up to but excluding `end`; only their dates are read."""
-    inside = on_dates_of(start, end) & in_period("block_time_utc", start, end)
-    return warehouse.enriched.read().where(inside)
-
-
-def append_missing(
-    warehouse: Warehouse, rows: DataFrame, start: datetime | None, end: datetime
-) -> None:
-    """Append those enriched `rows` of a period that are not stored yet.
-
-    Ids are repeatable, so this completes a half-finished append. A trade is never stored both
-    with and without a swap: whichever came first stays, until a late merge replaces it.
-    """
-    stored = stored_between(warehouse, start, end).select("transaction_id", trade_id())
-    if stored.isEmpty():
-        warehouse.enriched.append(rows, grouped=True)
-        return
-    stored_id, stored_trade = F.col("stored_id"), F.col("stored_trade")
-    either_unmatched = F.col("market_id").isNull() | (stored_id == stored_trade)
-    covers = (stored_trade == trade_id()) & ((stored_id == rows.transaction_id) | either_unmatched)
-    missing = rows.join(stored.toDF("stored_id", "stored_trade"), covers, "left_anti")
-    warehouse.enriched.append(missing)
-
-
 @scratch_scope()
 def run_slice(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
     """Do the run at `clock`: register the date's new coins, then enrich and append its slice.
@@ -124,13 +98,6 @@ def done_until(warehouse: Warehouse) -> datetime | None:
     return latest
 
 
-def compact_date(warehouse: Warehouse, day: date) -> None:
-    """Rewrite the small files that the runs of a date have appended as a few large ones."""
-    warehouse.enriched.compact(day)
-    warehouse.dictionary.compact(day - day.weekday() * DAY)
-    warehouse.loaded_pages.compact(day.replace(day=1))
-
-
 def _record_progress(warehouse: Warehouse, end: datetime) -> None:
     columns = time_literal(end).alias("done_until"), F.lit(end.date()).alias("done_date")
     warehouse.progress.replace_partitions(warehouse.spark.range(1).select(*columns))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import magnitude
 from swapflow.functions.times import HOUR, floor_time
+from swapflow.operators.copies import without_copies
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 RANK_ERROR = 0.001
@@ -18,10 +19,9 @@ def hourly_bids(trades: DataFrame) -> DataFrame:
     estimates = F.percentile_approx(
         F.col("bid").cast("double"), list(QUANTILES.values()), round(1 / RANK_ERROR)
     )
+    bids = trades.select("signature", "block_time", magnitude("provided_gas_fee").alias("bid"))
     return (
-        trades.where(F.col("provided_gas_fee").isNotNull())
-        .select("signature", "block_time", magnitude("provided_gas_fee").alias("bid"))
-        .distinct()
+        without_copies(bids.where(F.col("bid").isNotNull()))
         .groupBy(floor_time("block_time", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("bids"),

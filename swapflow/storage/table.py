@@ -5,7 +5,7 @@ A table takes one writer at a time.
 """
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -42,11 +42,19 @@ class Table:
         """True if an `append` is known to have finished."""
         return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
-    def read(self) -> DataFrame:
-        """The rows stored at this moment; none if the table has never been written."""
-        if not self.exists():
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The rows stored at this moment; none if the table has never been written.
+
+        Naming the `partitions` to read, unlike a filter, also saves listing the others' files.
+        """
+        folders = [self.path]
+        if partitions is not None:
+            folders = [f"{self.path}/{self.partition}={value}" for value in partitions]
+        existing = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not existing:
             return self.spark.range(0).limit(0).to(self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*existing).to(self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that `rows` fall into."""
@@ -70,7 +78,7 @@ class Table:
     def compact(self, partition: object) -> None:
         """Rewrite a partition that many small appends have filled as a few large, sorted files."""
         if self.exists():
-            self.replace_partitions(self.read().where(F.col(self.partition) == partition))
+            self.replace_partitions(self.read([partition]))
 
     def _writer(self, rows: DataFrame, grouped: bool) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
@@ -128,5 +136,5 @@ class KeyedTable(Table):
         """
         rows = self.placed(rows)
         if touched := self.partitions_of(rows):
-            neighbours = self.read().where(F.col(self.partition).isin(touched))
-            self.replace_partitions(neighbours.join(rows, self.key, "left_anti").unionByName(rows))
+            unchanged = self.read(touched).join(rows, self.key, "left_anti")
+            self.replace_partitions(unchanged.unionByName(rows))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swapflow.functions.times import MICROSECOND, MINUTE, in_period
+from swapflow.jobs.appending import append_missing
 from swapflow.jobs.dictionary import append_coins, stored_first_times
-from swapflow.jobs.slices import append_missing
 from swapflow.plans.enriched import enrich
 from swapflow.plans.first_trades import FIRST_TIME, first_swaps
 from swapflow.plans.matching import match_trades

@@ -47,23 +47,21 @@ def heavy_wallets(trades: DataFrame, share: float = 0.005) -> DataFrame:
     tracked = F.lit(math.ceil(_FREQUENCY_ERROR / (share / 4)))
     most_results = F.lit(math.ceil(2 / share))
     group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("group")
-    # Spark cannot merge an empty list of sketches. A null wallet gives it one, and is not counted.
-    no_wallet = trades.sparkSession.range(1).select(F.lit(None).cast("string"), F.lit(0))
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_results)
     return (
         trades.select("signing_wallet", group)
-        .union(no_wallet)
         .groupBy("group")
         .agg(
             F.call_function("approx_top_k_accumulate", "signing_wallet", tracked).alias("sketch"),
-            F.count("signing_wallet").alias("rows"),
+            F.count("*").alias("rows"),
         )
+        # Unlike a global aggregate, this has no group for an empty table, and so nothing to merge.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
             F.sum("rows").alias("total_rows"),
         )
         .select(F.inline(frequent).alias("signing_wallet", "estimated_rows"), "total_rows")
-        .where(F.col("signing_wallet").isNotNull())
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )
 

@@ -1,11 +1,12 @@
 """Rings of wallets that repeatedly buy the same coins in the same blocks.
 
 The buyers of one coin in one slot are a meeting. Two wallets are linked if they meet in enough
-different coins. The answer is exact, yet the wallets of a large meeting are never paired up:
+different coins. The answer is exact, without listing all pairs of a crowded meeting:
 
 * A small meeting gives each wallet fewer than `SMALL_MEETING` partners, which are listed.
 * Wallets that attend the very same large meetings are folded into one *crowd profile*. Links made
-  by large meetings alone are found between profiles and counted by their sizes.
+  by large meetings alone are found between profiles, and counted by their numbers of wallets.
+* Profiles are compared only if they meet outside their busiest coins, which no link can avoid.
 * Two wallets of a small meeting are credited with the coins that their profiles share.
 """
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from swapflow.functions.times import in_period
+from swapflow.jobs.appending import stored_between
 from swapflow.jobs.backfill import backfill
-from swapflow.jobs.slices import stored_between
 from swapflow.operators import shards
 from swapflow.operators.shards import time_layouts
 from swapflow.plans.enriched import enrich
@@ -90,5 +90,5 @@ def test_a_period_and_the_needed_columns_reach_the_scan(spark, sample):
 def test_the_enriched_table_has_few_files_and_is_read_by_date(spark, sample, warehouse):
     backfill(Sources.from_folder(spark, sample), warehouse)
     assert max(Counter(file.parent for file in data_files(warehouse.enriched.path)).values()) <= 2
-    plan = executed_plan(stored_between(warehouse, NOON, at(minutes=5)))
-    assert re.search(r"PartitionFilters: \[[^\]]*block_date_utc#\d+ >= 2025-02-20", plan)
+    listed = stored_between(warehouse, NOON, at(minutes=5)).inputFiles()
+    assert listed and all("block_date_utc=2025-02-20" in file for file in listed)
