@@ -6,7 +6,7 @@ fold members with equal sets into one, then derive selective buckets, and only p
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.storage.scratch import materialize
@@ -35,30 +35,31 @@ def fold_equal_sets(items: DataFrame, item: Sequence[str], min_size: int = 1) ->
 
 
 def bucket_pairs(entries: DataFrame, bucket: Sequence[str]) -> DataFrame:
-    """Structs `a` and `b` for any two entries of a bucket, with `a.member < b.member`.
+    """Any two entries of a bucket as structs of their other columns, `a` being less than `b`.
 
-    A large bucket is cut into tiles of about `TILE_ROWS` by `TILE_ROWS` entries, which go to
-    different tasks.
+    If the entries have a column `leads`, only those for which it is true appear as `a`. A large
+    bucket is cut into tiles of about `TILE_ROWS` by `TILE_ROWS` entries, for different tasks.
     """
-    tiles = F.ceil(F.count("*") / TILE_ROWS).alias("tiles")
-    shared = entries.groupBy(*bucket).agg(tiles, F.count("*").alias("entries")).where("entries > 1")
-    tiled = entries.join(materialize(shared.drop("entries")), list(bucket)).select(
-        *bucket,
-        F.struct(*[name for name in entries.columns if name not in bucket]).alias("entry"),
-        F.pmod(F.xxhash64("member"), "tiles").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"),
+    leads = F.col("leads") if "leads" in entries.columns else F.lit(True)
+    entry = F.struct(*entries.drop(*bucket, "leads").columns)
+    grids = (
+        entries.groupBy(*bucket)
+        .agg(F.count_if(leads).alias("leading"), F.count("*").alias("entries"))
+        .where("leading > 0 AND entries > 1")
     )
+    gridded = entries.join(materialize(grids), list(bucket))
 
-    def side(name: str, row: str, column: str) -> DataFrame:
-        tile = F.struct(*bucket, F.col(row).alias("row"), F.col(column).alias("column"))
-        return tiled.select(tile.alias("tile"), F.col("entry").alias(name))
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64(entry), F.ceil(F.col(count) / TILE_ROWS))
 
-    return (
-        side("a", "own", "other")
-        .join(side("b", "other", "own").hint("merge"), "tile")
-        .where(F.col("a.member") < F.col("b.member"))
-        .drop("tile")
-    )
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / TILE_ROWS) - 1))
+
+    a = gridded.where(leads).select(*bucket, own("leading"), every("entries"), entry)
+    b = gridded.select(*bucket, every("leading"), own("entries"), entry)
+    tile = [*bucket, "row", "column"]
+    pairs = a.toDF(*tile, "a").join(b.toDF(*tile, "b").hint("merge"), tile)
+    return pairs.select("a", "b").where("a < b")
 
 
 def shared_items(pairs: DataFrame, items: DataFrame, item: Sequence[str]) -> DataFrame:

@@ -88,4 +88,5 @@ def _sharded(covers: Column, dates: list[Row], cores: int) -> Layout:
 
     shard_rows = _shard_rows(dates, cores)
     number = F.coalesce((position / shard_rows).cast("int"), F.lit(0))
-    return Layout(covers, number, shards=math.ceil(rows / shard_rows))
+    # Spark does not keep a single partition for a join or window, but shuffles it again.
+    return Layout(covers, number, shards=max(2, math.ceil(rows / shard_rows)))

@@ -1,16 +1,49 @@
-"""Pairs of similar sets, found by min-hashing and then verified exactly."""
+"""Pairs of similar sets: candidates come from min-hashing, and are then verified exactly."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swapflow.operators.lookup import Dimension
 from swapflow.operators.pairs import bucket_pairs, fold_equal_sets, shared_items
+from swapflow.operators.ranking import with_cumulative_counts
 from swapflow.storage.scratch import materialize
 
 BINS = 3
 # The chance of missing the hardest qualifying pair; more similar or larger sets fare far better.
 MISS_CHANCE = 0.005
+# Only the members of a bucket up to this size are paired with each other.
+SMALL_BUCKET = 32
+_BANDS_PER_ROW = 12
+
+
+def similar_pairs(items: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """Pairs of `member`s whose sets of `item`s have a Jaccard similarity of `threshold` or more.
+
+    Sets with fewer than `min_size` items are ignored. The result has `member_a`, `member_b`,
+    `shared` and `similarity`, all exact. A pair may be missed, but never one with equal sets.
+    """
+    bands = bands_needed(threshold, min_size)
+    items = materialize(items.select("member", "item").distinct())
+    sets = materialize(fold_equal_sets(items, ["item"], min_size))
+    unique_sets = sets.where(F.col("member") == F.col("representative")).select("member", "size")
+
+    sizes_allow = F.col("a.size") >= threshold * F.col("b.size")
+    candidates = _candidates(items.join(unique_sets.hint("merge"), "member"), threshold, bands)
+    similarity = F.col("shared") / (F.col("a.size") + F.col("b.size") - F.col("shared"))
+    verified = (
+        shared_items(candidates.where(sizes_allow).distinct(), items, ["item"])
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("shared"))
+        .where(similarity >= threshold)
+    )
+    return _unfolded(verified, sets).select(
+        F.least("a.member", "b.member").alias("member_a"),
+        F.greatest("a.member", "b.member").alias("member_b"),
+        "shared",
+        similarity.alias("similarity"),
+    )
 
 
 def bands_needed(threshold: float, min_size: int) -> int:
@@ -24,6 +57,24 @@ def bands_needed(threshold: float, min_size: int) -> int:
     return math.ceil(math.log(MISS_CHANCE) / math.log1p(-all_bins_filled * minima_shared))
 
 
+def _candidates(items: DataFrame, threshold: float, bands: int) -> DataFrame:
+    """Pairs `a` and `b`, each a `size` and a `member`, that may be similar; `a` is not larger.
+
+    A few popular items that many members hold together fill a bucket with sets that have nothing
+    else in common. Its members are therefore compared by their rare items instead.
+    """
+    buckets = materialize(_band_buckets(items, bands))
+    shared_buckets = materialize(buckets.groupBy("bucket").count().where("count > 1"))
+    entries = materialize(buckets.join(shared_buckets, "bucket"))
+    is_small = F.col("count") <= SMALL_BUCKET
+
+    candidates = bucket_pairs(entries.where(is_small).drop("count"), ["bucket"])
+    if entries.where(~is_small).isEmpty():
+        return candidates
+    of_crowd = items.join(entries.where(~is_small).select("member").distinct(), "member")
+    return candidates.union(_sharing_a_rare_item(materialize(of_crowd), threshold))
+
+
 def _band_buckets(items: DataFrame, bands: int) -> DataFrame:
     """Per member and band, a `bucket` that stands for `BINS` different items of its set.
 
@@ -31,48 +82,50 @@ def _band_buckets(items: DataFrame, bands: int) -> DataFrame:
     Owen and Zhang, 2012). Unlike with independent min-hashes, one item cannot fill a band alone,
     so an item that nearly everyone holds does not put nearly everyone into one bucket.
     """
-    rank = F.xxhash64(F.xxhash64("item"), "band")
-    minima = [F.min(F.when(F.pmod(rank, F.lit(BINS)) == index, rank)) for index in range(BINS)]
+
+    def least_per_bin(rank: str) -> Column:
+        in_bin = [f"if(pmod({rank}, {BINS}) = {number}, {rank}, NULL)" for number in range(BINS)]
+        return F.array(*[F.min(F.expr(value)) for value in in_bin])
+
+    first_bands = F.sequence(F.lit(1), F.lit(bands), F.lit(_BANDS_PER_ROW))
+    ranks = {f"rank{band}": F.xxhash64("seed", F.lit(band)) for band in range(_BANDS_PER_ROW)}
     return (
-        items.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("member", "size", "band")
-        .agg(F.array(*minima).alias("minima"))
+        items.withColumn("first_band", F.explode(first_bands))
+        .withColumn("seed", F.xxhash64("item", "first_band"))
+        .withColumns(ranks)
+        .groupBy("member", "size", "first_band")
+        .agg(F.explode(F.array(*map(least_per_bin, ranks))).alias("minima"))
         .where(F.forall("minima", F.isnotnull))
-        .select(F.xxhash64("minima").alias("bucket"), "member", "size")
+        .select(F.xxhash64("minima").alias("bucket"), "size", "member")
     )
 
 
-def similar_pairs(items: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """Pairs of `member`s whose sets of `item`s have a Jaccard similarity of `threshold` or more.
+def _sharing_a_rare_item(items: DataFrame, threshold: float) -> DataFrame:
+    """Candidates that include every similar pair (prefix filtering; Bayardo, Ma and Srikant, 2007).
 
-    Sets with fewer than `min_size` items are ignored. The result has `member_a`, `member_b`,
-    `shared` and `similarity`, all exact. A pair may be missed, but never one with equal sets.
+    Similar sets share a known least number of items, so the rarest of those has all the others
+    behind it when either set is ordered from rare to popular.
     """
-    bands = bands_needed(threshold, min_size)
-    items = materialize(items.select("member", "item").distinct())
-    sets = materialize(fold_equal_sets(items, ["item"], min_size))
-    unique_sets = sets.where(F.col("member") == F.col("representative")).select("member", "size")
+    popularity = Dimension(items.groupBy("item").agg(F.count("*").alias("holders")), "item")
+    counted = popularity.attach_to(items).withColumn("rows", F.lit(1))
+    ranked = with_cumulative_counts(counted, ["member"], ["holders", "item"])
 
-    buckets = materialize(_band_buckets(items.join(unique_sets.hint("merge"), "member"), bands))
-    sizes_allow = F.least("a.size", "b.size") >= threshold * F.greatest("a.size", "b.size")
-    candidates = bucket_pairs(buckets, ["bucket"]).where(sizes_allow).distinct()
-    similarity = F.col("shared") / (F.col("a.size") + F.col("b.size") - F.col("shared"))
-    verified = (
-        shared_items(candidates, items, ["item"])
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
-        .where(similarity >= threshold)
+    from_here_on, size = F.col("size") - F.col("rows_through") + 1, F.col("size")
+    enough_for_larger = from_here_on / size >= threshold
+    enough_for_smaller = from_here_on / (2 * size - from_here_on) >= threshold
+    entries = ranked.where(enough_for_larger).select(
+        "item", "size", "member", enough_for_smaller.alias("leads")
     )
+    return bucket_pairs(materialize(entries), ["item"])
 
+
+def _unfolded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of members that pairs of representatives stand for, and those with equal sets."""
+    entry = F.struct("size", "member")
     for side in ("a", "b"):
-        members = sets.select("representative", F.struct("member", "size").alias(side))
-        keyed = verified.withColumn("representative", F.col(f"{side}.member")).drop(side)
-        verified = keyed.join(members, "representative").drop("representative")
-    twins = sets.where(F.col("twins") > 1).select("representative", "member", "size")
+        members = sets.select("representative", entry.alias(side))
+        keyed = pairs.withColumn("representative", F.col(f"{side}.member")).drop(side)
+        pairs = keyed.join(members, "representative").drop("representative")
+    twins = sets.where(F.col("twins") > 1).select("representative", "size", "member")
     equal = bucket_pairs(twins, ["representative"]).withColumn("shared", F.col("a.size"))
-    return verified.unionByName(equal).select(
-        F.least("a.member", "b.member").alias("member_a"),
-        F.greatest("a.member", "b.member").alias("member_b"),
-        "shared",
-        similarity.alias("similarity"),
-    )
+    return pairs.unionByName(equal)

@@ -59,9 +59,13 @@ def _with_elements(price_pages: DataFrame, fields: Collection[str]) -> DataFrame
         named = F.struct(*[item_text(element, place).alias(name) for place, name in wanted])
         return F.when(has_length(element, BAR_LENGTH), named)
 
-    parsed = price_pages.withColumn("document", parse_document("body"))
-    elements = document_value("document", "array<variant>")
-    return parsed.withColumn("elements", F.transform(elements, texts))
+    # Pages compress so well that a scan would leave the parsing of very many to one task.
+    cores = price_pages.sparkSession.sparkContext.defaultParallelism
+    return (
+        price_pages.repartition(cores, "page_id")
+        .withColumn("document", parse_document("body"))
+        .withColumn("elements", F.transform(document_value("document", "array<variant>"), texts))
+    )
 
 
 def _is_bar(element: Column) -> Column:

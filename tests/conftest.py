@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from swapflow.operators import graph, lookup, pairs, shards, skew
+from swapflow.operators import graph, lookup, pairs, shards, similarity, skew
 from swapflow.session import build_session
 from swapflow.storage.scratch import scratch_scope
 from swapflow.storage.warehouse import Warehouse
@@ -88,6 +88,7 @@ def tiny_limits(monkeypatch: pytest.MonkeyPatch) -> None:
         (lookup, "BROADCAST_LIMIT_BYTES", 0),
         (lookup, "ROWS_PER_SALT", 10),
         (pairs, "TILE_ROWS", 2),
+        (similarity, "SMALL_BUCKET", 1),
         (graph, "LINKS_PER_SHARD", 2),
         (rings, "SMALL_MEETING", 3),
     ]:

@@ -141,7 +141,10 @@ def test_tiles_give_every_pair_of_a_bucket_once(spark):
     assert_same_rows(pairs.select("a.member", "b.member"), expected)
 
 
-def test_similar_pairs_are_true_and_nearly_complete_despite_a_universal_item(spark):
+@pytest.mark.parametrize("all_buckets_are_large", [False, True])
+def test_similar_pairs_are_true_and_nearly_complete(spark, request, all_buckets_are_large):
+    if all_buckets_are_large:
+        request.getfixturevalue("tiny_limits")
     chance = random.Random(3)
     families = [chance.sample(range(1, 500), size) for size in (5, 6, 8, 12, 40, 100)]
     sets = [
@@ -158,3 +161,11 @@ def test_similar_pairs_are_true_and_nearly_complete_despite_a_universal_item(spa
     found = similar_pairs(frame(spark, "member int, item int", items * 2), 0.5, 5).collect()
     assert len(set(found)) == len(found) >= 0.95 * len(similar)
     assert {pair for pair in similar if pair[-1] == 1} <= set(found) <= similar
+
+
+def test_popular_items_held_together_do_not_pair_up_their_holders(spark):
+    popular, own = F.lit([-1, -2, -3, -4]), F.sequence(4 * F.col("id"), 4 * F.col("id") + 3)
+    holders = spark.range(30_000).select("id", F.explode(F.concat(popular, own)))
+    copier = frame(spark, "member int, item int", [(-1, item) for item in range(-4, 3)])
+    found = similar_pairs(copier.union(holders), threshold=0.5, min_size=5)
+    assert found.collect() == [(-1, 0, 7, 7 / 8)]

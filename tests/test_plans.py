@@ -73,7 +73,7 @@ def test_a_flood_of_copies_takes_only_its_own_date_out_of_the_shards(spark, sour
 
     trades = read_trades(spark, source)
     layouts = [(layout.shards, layout.arrange(trades).count()) for layout in time_layouts(trades)]
-    assert layouts == [(1, 3), (None, 30_002)]
+    assert layouts == [(2, 3), (None, 30_002)]
     assert values(mev_flags(spark, source), "mev_type") == list("BBBSSS")
 
 
