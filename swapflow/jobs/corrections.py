@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.columns import digest
-from swapflow.functions.times import MICROSECOND, date_of, in_period, is_late, naive_utc
+from swapflow.functions.times import (
+    MICROSECOND,
+    MINUTE,
+    date_of,
+    floor_time,
+    in_period,
+    is_late,
+    naive_utc,
+)
 from swapflow.jobs.appending import stored_between
 from swapflow.jobs.dictionary import correct_coins, stored_first_times
 from swapflow.jobs.prices import load_prices
@@ -16,7 +24,7 @@ from swapflow.operators.lookup import Dimension
 from swapflow.plans.enriched import enrich
 from swapflow.plans.first_trades import FIRST_DATE, FIRST_TIME, launches
 from swapflow.plans.metrics import usdt_columns
-from swapflow.plans.prices import with_sol_price
+from swapflow.plans.prices import price_lookup
 from swapflow.session import side_by_side
 from swapflow.sources.tables import Sources
 from swapflow.storage.scratch import materialize, scratch_scope
@@ -52,15 +60,18 @@ def merge_late_rows(
         lambda: correct_coins(warehouse, sources.first_trades, sighted),
     )
 
-    recomputed, kept = side_by_side(
+    recomputed, first_trades = side_by_side(
         warehouse.spark,
         lambda: materialize(_enriched_at(instants, sources.between(start, end), warehouse)),
-        lambda: _with_first_trades(_stored_outside(instants, warehouse), sighted, warehouse),
+        lambda: _first_trades_of(sighted, warehouse),
     )
+    kept = _with_first_trades(_stored_outside(instants, warehouse), first_trades)
+
     # A stored row is only ever outdated by a new one, so the reverse need not be checked.
     differing = _not_among(recomputed, stored_between(warehouse, start, end))
     changed = differing.unionByName(kept.where("moved").select("block_date_utc"))
-    return _rewrite(warehouse, kept.select(*recomputed.columns).union(recomputed), changed)
+    merged = kept.select(*recomputed.columns).union(recomputed)
+    return _rewrite(warehouse, merged, changed, lookups=[instants, first_trades])
 
 
 @scratch_scope()
@@ -71,14 +82,15 @@ def reprice(price_pages: DataFrame, warehouse: Warehouse) -> list[date]:
     changed.
     """
     load_prices(price_pages, warehouse)
+    prices = price_lookup(warehouse.prices.read())
     stored = warehouse.enriched.read().withColumnRenamed("sol_price", "stored_price")
     repriced = (
-        with_sol_price(stored, warehouse.prices.read(), "block_time_utc")
+        prices.attach_to(stored.withColumn("minute_utc", floor_time("block_time_utc", MINUTE)))
         .withColumn("sol_price", F.coalesce("sol_price", "stored_price"))
         .withColumns(usdt_columns())
     )
     changed = repriced.where(~F.col("sol_price").eqNullSafe(F.col("stored_price")))
-    return _rewrite(warehouse, repriced, changed)
+    return _rewrite(warehouse, repriced, changed, lookups=[prices])
 
 
 def _enriched_at(instants: Dimension, sources: Sources, warehouse: Warehouse) -> DataFrame:
@@ -92,12 +104,15 @@ def _stored_outside(instants: Dimension, warehouse: Warehouse) -> DataFrame:
     return instants.attach_to(stored, "left_anti")
 
 
-def _with_first_trades(rows: DataFrame, coins: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Enriched rows with the dictionary's time if their coin is in `coins`; changes are `moved`."""
+def _first_trades_of(coins: DataFrame, warehouse: Warehouse) -> Dimension:
     current = stored_first_times(warehouse).join(coins, "coin", "left_semi")
-    lookup = Dimension(current.select("coin", F.col(FIRST_TIME).alias("current")), "coin")
+    return Dimension(current.select("coin", F.col(FIRST_TIME).alias("current")), "coin")
+
+
+def _with_first_trades(rows: DataFrame, first_trades: Dimension) -> DataFrame:
+    """Enriched rows with the `current` time of their coin, if it has one; changes are `moved`."""
     first_time = F.coalesce("current", FIRST_TIME)
-    return lookup.attach_to(rows).withColumns(
+    return first_trades.attach_to(rows).withColumns(
         {
             "moved": ~first_time.eqNullSafe(F.col(FIRST_TIME)),
             FIRST_TIME: first_time,
@@ -117,11 +132,18 @@ def _not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return new.join(old, new.columns, "left_anti").select("block_date_utc")
 
 
-def _rewrite(warehouse: Warehouse, rows: DataFrame, changed: DataFrame) -> list[date]:
-    """Store those of `rows` whose date occurs in `changed`, and return these dates."""
+def _rewrite(
+    warehouse: Warehouse, rows: DataFrame, changed: DataFrame, lookups: list[Dimension]
+) -> list[date]:
+    """Store those of `rows` whose date occurs in `changed`, and return these dates.
+
+    Stored rows are read date by date, and stay so if all `lookups` on them were broadcast.
+    """
     dates = warehouse.enriched.partitions_of(changed)
     if dates:
-        warehouse.enriched.replace_partitions(rows.where(F.col("block_date_utc").isin(dates)))
+        grouped = all(lookup.is_small for lookup in lookups)
+        of_dates = rows.where(F.col("block_date_utc").isin(dates))
+        warehouse.enriched.replace_partitions(of_dates, grouped)
         require_unique_ids(warehouse.enriched.read(dates))
     log.info("Rewrote %d dates of the enriched table", len(dates))
     return dates

@@ -19,11 +19,10 @@ _SWAP_BALANCES = [
 
 
 def _first_fault(amounts: list[str]) -> Column:
-    values = F.array(*amounts)
     return (
         F.when(~has_direction(), "bad_direction")
-        .when(F.exists(values, F.isnull), "missing_value")
-        .when(F.array_contains(values, 0), "zero_value")
+        .when(F.greatest(*map(F.isnull, amounts)), "missing_value")
+        .when(F.array_contains(F.array(*amounts), 0), "zero_value")
     )
 
 
@@ -46,7 +45,7 @@ def _screen(raw: DataFrame, name: str, fault: Column, warehouse: Warehouse) -> D
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     records = records_with_copies(raw).withColumn("reason", fault).withColumn("verdict", verdict)
     table = warehouse.screened(name, records.schema)
-    table.replace_partitions(records)
+    table.replace_partitions(records, grouped=True)
 
     stored = table.read()
     (accounted_for,) = stored.agg(total("copies")).first()

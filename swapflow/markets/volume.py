@@ -19,7 +19,7 @@ from swapflow.functions.amounts import (
 )
 from swapflow.functions.times import HOUR, SLICE, block_date, floor_time
 from swapflow.operators.lookup import Dimension
-from swapflow.operators.ranking import with_cumulative_counts
+from swapflow.operators.ordered import SUM, KeyOrder
 from swapflow.plans.first_trades import FIRST_DATE
 from swapflow.plans.prices import with_sol_price
 from swapflow.plans.records import distinct_trades
@@ -27,6 +27,8 @@ from swapflow.storage.scratch import materialize
 
 MOST_DECIMALS = 18
 
+_DAY = "block_date_utc"
+
 
 def candles(trades: DataFrame, length: timedelta = SLICE) -> DataFrame:
     """Open, high, low, close and volume per coin and period, priced in SOL per token."""
@@ -90,40 +92,41 @@ def top_tokens(trades: DataFrame, prices: DataFrame, count: int = 10) -> DataFra
 
     That earlier rank may be any, so all coins are ranked, by ranges rather than one date per task.
     """
-    day = "block_date_utc"
-    sized = distinct_trades(
-        trades.dropna(subset=["lamports"]), "coin", "block_time", "signing_wallet", "lamports"
-    )
-    volumes = materialize(
-        with_sol_price(sized, prices)
+    sized = trades.dropna(subset=["lamports"])
+    volumes = (
+        with_sol_price(distinct_trades(sized, "coin", "block_time", "lamports"), prices)
         .groupBy(block_date(), "coin")
         .agg(
             total(magnitude("lamports")).alias("lamports"),
-            F.count_distinct("signing_wallet").alias("wallets"),
             total(usdt_value()).alias("usdt_volume"),
+            F.lit(1).alias("coins"),
         )
     )
-    ranked = with_cumulative_counts(
-        volumes.withColumn("rows", F.lit(1)), [day], [F.desc("lamports"), "coin"]
-    ).withColumn("volume_rank", F.col("rows_through").cast("int"))
-    day_before = ranked.select(
-        F.date_add(day, 1).alias(day), "coin", F.col("volume_rank").alias("previous_rank")
+    by_volume = KeyOrder([_DAY], [F.desc("lamports"), "coin"])
+    ranked = by_volume.with_running(by_volume.in_ranges(volumes), SUM, "coins", "lamports")
+    rank = F.col("coins_through").cast("int")
+    day_before = ranked.select(F.date_add(_DAY, 1).alias(_DAY), "coin", rank.alias("previous_rank"))
+
+    top = materialize(ranked.where(rank <= count).join(day_before, [_DAY, "coin"], "left"))
+    return top.join(_wallets_of_top(sized, top), [_DAY, "coin"]).select(
+        _DAY,
+        rank.alias("volume_rank"),
+        "coin",
+        "lamports",
+        "wallets",
+        "usdt_volume",
+        ratio("lamports", "lamports_total").alias("volume_share"),
+        "previous_rank",
     )
+
+
+def _wallets_of_top(trades: DataFrame, top: DataFrame) -> DataFrame:
+    """Counts wallets for the top coins only; `top` has a fixed number of rows per date."""
     return (
-        ranked.where(F.col("volume_rank") <= count)
-        .join(day_before, [day, "coin"], "left")
-        .join(volumes.groupBy(day).agg(F.sum("lamports").alias("all_lamports")), day)
-        .withColumn("volume_share", ratio("lamports", "all_lamports"))
-        .select(
-            day,
-            "volume_rank",
-            "coin",
-            "lamports",
-            "wallets",
-            "usdt_volume",
-            "volume_share",
-            "previous_rank",
-        )
+        trades.select(block_date(), "coin", "signing_wallet")
+        .join(F.broadcast(top), [_DAY, "coin"], "left_semi")
+        .groupBy(_DAY, "coin")
+        .agg(F.count_distinct("signing_wallet").alias("wallets"))
     )
 
 

@@ -22,11 +22,11 @@ class Dimension:
         staged = stage(rows)
         self.rows = staged.rows
         self.key = key
-        self.size_in_bytes = files.size_in_bytes(rows.sparkSession, staged.path)
+        self.is_small = files.size_in_bytes(rows.sparkSession, staged.path) <= BROADCAST_LIMIT_BYTES
 
     def attach_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join `facts` to this table; `how` is left, inner, left_semi or left_anti."""
-        if self.size_in_bytes <= BROADCAST_LIMIT_BYTES:
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), self.key, how)
 
         hot_keys = F.broadcast(self._salts_of_hot_keys(facts))

@@ -123,14 +123,18 @@ def minute_prices(price_pages: DataFrame) -> DataFrame:
     return latest_quotes(price_pages).select("minute_utc", "sol_price").dropna()
 
 
-def with_sol_price(rows: DataFrame, prices: DataFrame, time: str = "block_time") -> DataFrame:
-    """Add the `sol_price` of the minute that holds `time`, or null.
+def price_lookup(prices: DataFrame) -> Dimension:
+    """The `sol_price` of each `minute_utc`, ready to be joined."""
+    return Dimension(prices.select("minute_utc", "sol_price"), "minute_utc")
+
+
+def with_sol_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the `sol_price` of the minute that holds `block_time`, or null.
 
     The price is that minute's close, so it lies up to a minute after the row.
     """
-    by_minute = Dimension(prices.select("minute_utc", "sol_price"), "minute_utc")
-    keyed = rows.withColumn("minute_utc", floor_time(time, MINUTE))
-    return by_minute.attach_to(keyed).drop("minute_utc")
+    keyed = rows.withColumn("minute_utc", floor_time("block_time", MINUTE))
+    return price_lookup(prices).attach_to(keyed).drop("minute_utc")
 
 
 def faulty_pages(price_pages: DataFrame) -> DataFrame:
