@@ -1,4 +1,4 @@
-"""Whether a new token will still be traded hours after its launch, judged by its first minutes."""
+"""Whether a new token will still be traded hours after its launch, going by its first minutes."""
 
 from datetime import date
 

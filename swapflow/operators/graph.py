@@ -19,14 +19,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its smallest vertex.
     """
-    members = materialize(_contract(edges))
+    members = materialize(_final_leaders(edges))
     components = members.groupBy("leader").agg(
         F.min("vertex").alias("component"), F.count("*").alias("size")
     )
     return Dimension(components, "leader").attach_to(members).drop("leader")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _final_leaders(edges: DataFrame) -> DataFrame:
     """For each `vertex`, a `leader` that is the same throughout its component.
 
     Each pass merges every vertex into whichever of itself and its neighbours comes first in a fresh

@@ -44,8 +44,8 @@ def bucket_pairs(entries: DataFrame, bucket: Sequence[str]) -> DataFrame:
     entry = F.struct(*entries.drop(*bucket, "leads").columns)
     grids = (
         entries.groupBy(*bucket)
-        .agg(F.count_if(leads).alias("leading"), F.count("*").alias("entries"))
-        .where("leading > 0 AND entries > 1")
+        .agg(F.count_if(leads).alias("leaders"), F.count("*").alias("entries"))
+        .where("leaders > 0 AND entries > 1")
     )
     gridded = entries.join(materialize(grids), list(bucket))
 
@@ -55,8 +55,8 @@ def bucket_pairs(entries: DataFrame, bucket: Sequence[str]) -> DataFrame:
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / TILE_ROWS) - 1))
 
-    a = gridded.where(leads).select(*bucket, own("leading"), every("entries"), entry)
-    b = gridded.select(*bucket, every("leading"), own("entries"), entry)
+    a = gridded.where(leads).select(*bucket, own("leaders"), every("entries"), entry)
+    b = gridded.select(*bucket, every("leaders"), own("entries"), entry)
     tile = [*bucket, "row", "column"]
     pairs = a.toDF(*tile, "a").join(b.toDF(*tile, "b").hint("merge"), tile)
     return pairs.select("a", "b").where("a < b")

@@ -154,24 +154,27 @@ def _in_stretches(matched: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows with their neighbours' `columns`, as `front_*` and `back_*`.
 
     Windows cover one stretch of a block, so even a huge block is shared out. Rows close to a
-    border are lent to the stretch next door; `_at_home` drops those loans again.
+    border are lent to the stretch next door; `_at_home` drops those loans again. Rows without a
+    pool cannot be part of a sandwich, and are scattered instead.
     """
     length = 2**_STRETCH_BITS
-    home, place = block_stretch(), F.pmod("tx_idx", F.lit(length))
+    home, place = F.col("_home"), F.pmod("tx_idx", F.lit(length))
     stretches = (
         F.when(place < _REACH, F.array(home, home - 1))
         .when(place >= length - _REACH, F.array(home, home + 1))
         .otherwise(F.array(home))
     )
+    scattered = F.when(F.col("market_id").isNull(), F.hash(*TRADE_COLUMNS))
+    housed = matched.withColumn("_home", F.coalesce(scattered, block_stretch()))
     order = _block_order()
-    return matched.withColumn("_stretch", F.explode(stretches)).withColumns(
+    return housed.withColumn("_stretch", F.explode(stretches)).withColumns(
         {f"front_{name}": F.lag(name).over(order) for name in columns}
         | {f"back_{name}": F.lead(name).over(order) for name in columns}
     )
 
 
 def _at_home(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("_stretch") == block_stretch()).drop("_stretch")
+    return rows.where(F.col("_stretch") == F.col("_home")).drop("_stretch", "_home")
 
 
 def _block_order() -> WindowSpec:

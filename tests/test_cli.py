@@ -1,7 +1,9 @@
 """The command line, run inside the tests' own session."""
 
 import json
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +26,11 @@ def test_help_describes_every_query(capsys):
     assert set(named_queries()) <= set(described)
 
 
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(named_queries())
+
+
 def test_a_day_of_operating_the_table(source, warehouse, capsys):
     target = ["--target", warehouse.folder]
     both = ["--source", source, *target]

@@ -1,4 +1,4 @@
-"""The models, judged on cases that they did not learn from."""
+"""The models, scored on cases that they did not learn from."""
 
 import random
 from pathlib import Path
