@@ -22,6 +22,7 @@ from swapflow.sources.schemas import RAW_TABLES
 from swapflow.sources.tables import Sources, read_first_trades, read_page_files, read_price_pages
 from swapflow.storage.warehouse import Warehouse
 from swapflow.streaming import enrichment, upserts, volume
+from swapflow.streaming.progress import logged_progress
 from swapflow.streaming.sinks import await_all
 
 STREAMS = ["enrich", "match", "alerts", "volume", "new-coins", "pool-states", "prices"]
@@ -137,7 +138,8 @@ def _stream(
         "pool-states": lambda: upserts.start_pool_states(feed("swaps"), into, every),
         "prices": lambda: upserts.start_live_prices(feed("price_pages"), into, every),
     }
-    await_all(starters[job]())
+    with logged_progress(spark):
+        await_all(starters[job]())
 
 
 def _query(

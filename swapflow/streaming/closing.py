@@ -40,7 +40,7 @@ def closed_slices(feeds: Mapping[str, DataFrame], disorder: timedelta = timedelt
     cannot close a slice early.
 
     `disorder` is how far a feed may stray from landing order. A row that strays further, and whose
-    slice has closed meanwhile, is dropped and shows in Spark's `numRowsDroppedByWatermark`.
+    slice has closed meanwhile, is dropped; `logged_progress` warns of that.
     """
     margin = F.lit(CLOSING_MARGIN)
     closes_at = _instant(F.greatest(run_time() + margin, "ingested_at")).alias(CLOSES_AT)

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from swapflow.catalog import named_queries
-from swapflow.cli import main
+from swapflow.cli import STREAMS, main
 from tests.support.compare import values
 from tests.support.rows import NOON, at, bar, page, trade, with_swaps
 
@@ -73,3 +73,12 @@ def test_a_stream_works_off_its_feed_and_stops(source, warehouse, tmp_path):
     folders = ["--feeds", str(tmp_path / "feeds"), "--source", source, "--target", warehouse.folder]
     main(["stream", "pool-states", *folders])
     assert values(warehouse.pool_states.read(), "market_id") == ["pool of coin"]
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_every_stream_starts_on_empty_feeds(job, source, warehouse, tmp_path):
+    for table in ("trades", "swaps", "price_pages"):
+        (tmp_path / "feeds" / table).mkdir(parents=True)
+    folders = ["--feeds", str(tmp_path / "feeds"), "--source", source, "--target", warehouse.folder]
+    main(["stream", job, *folders, "--disorder", "30", "--files-per-batch", "10"])
+    assert Path(warehouse.path("checkpoints")).is_dir()

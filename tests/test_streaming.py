@@ -1,5 +1,6 @@
 """The streaming jobs, stopped after every delivery and resumed from their checkpoints."""
 
+import time
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -16,6 +17,7 @@ from swapflow.sources.schemas import RAW_TABLES
 from swapflow.sources.tables import read_first_trades, read_price_pages
 from swapflow.storage.warehouse import Warehouse
 from swapflow.streaming import enrichment, upserts
+from swapflow.streaming.progress import logged_progress
 from swapflow.streaming.sinks import await_all, to_batch_writer
 from swapflow.streaming.volume import start_token_volume
 from tests.support.compare import values
@@ -152,6 +154,20 @@ def test_a_volume_window_is_published_when_its_last_slice_closes(loader, warehou
     assert run() == [(at(minutes=minutes), 2, 7) for minutes in (5, 10, 15)]
 
 
+def test_a_record_that_strays_into_a_closed_slice_is_reported(spark, loader, warehouse, caplog):
+    loader.beat(at(hours=1))
+    await_all(start_token_volume(loader.feed("trades"), warehouse))
+
+    loader.deliver(trades=[trade()])
+    with logged_progress(spark):
+        await_all(start_token_volume(loader.feed("trades"), warehouse))
+        deadline = time.monotonic() + 30
+        while "dropped" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.1)
+    assert "dropped 1 records" in caplog.text
+    assert warehouse.token_volume.read().collect() == []
+
+
 def test_a_late_swap_corrects_a_new_coin(spark, source_of, loader, warehouse):
     listed = read_first_trades(spark, source_of(first_trades=[listing("old", NOON)]))
     earlier = swap_of(trade(block_time=at(days=-30), ingested_at=at(days=9)), market_id="first")
