@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event
+from uuid import UUID
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming.listener import (
@@ -14,11 +16,17 @@ from pyspark.sql.streaming.listener import (
 
 log = logging.getLogger(__name__)
 
+_LAST_EVENT_WAIT_SECONDS = 30
+
 
 class ProgressLog(StreamingQueryListener):
     """Logs every micro-batch, and warns of records that came after their slice had closed."""
 
+    def __init__(self) -> None:
+        self.ended: dict[UUID, Event] = {}
+
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        self.ended.setdefault(event.runId, Event())
         log.info("Stream %s started", event.id)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
@@ -34,14 +42,18 @@ class ProgressLog(StreamingQueryListener):
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         log.info("Stream %s stopped", event.id)
+        self.ended.setdefault(event.runId, Event()).set()
 
 
 @contextmanager
 def logged_progress(spark: SparkSession) -> Iterator[None]:
-    """Keep a `ProgressLog` of the streams that run inside this block."""
+    """Keep a `ProgressLog` of the streams that start and end inside this block."""
     listener = ProgressLog()
     spark.streams.addListener(listener)
     try:
         yield
     finally:
+        # Events arrive on another thread, a stream's last ones only after it has ended.
+        for ended in list(listener.ended.values()):
+            ended.wait(_LAST_EVENT_WAIT_SECONDS)
         spark.streams.removeListener(listener)

@@ -1,6 +1,5 @@
 """The streaming jobs, stopped after every delivery and resumed from their checkpoints."""
 
-import time
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -161,9 +160,6 @@ def test_a_record_that_strays_into_a_closed_slice_is_reported(spark, loader, war
     loader.deliver(trades=[trade()])
     with logged_progress(spark):
         await_all(start_token_volume(loader.feed("trades"), warehouse))
-        deadline = time.monotonic() + 30
-        while "dropped" not in caplog.text and time.monotonic() < deadline:
-            time.sleep(0.1)
     assert "dropped 1 records" in caplog.text
     assert warehouse.token_volume.read().collect() == []
 
