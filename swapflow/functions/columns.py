@@ -1,5 +1,7 @@
 """Small helpers for working with columns in general."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,3 +23,13 @@ def greatest_row(*order: str) -> list[Column]:
     """Aggregates: the columns of the row that is the greatest when ordered by them in turn."""
     row = F.max(F.struct(*order))
     return [row[name].alias(name) for name in order]
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever dots or backticks it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def unused_name() -> str:
+    """A name for a working column that cannot clash with a caller's columns."""
+    return f"_{uuid4().hex}"

@@ -29,9 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _final_leaders(edges: DataFrame) -> DataFrame:
     """For each `vertex`, a `leader` that is the same throughout its component.
 
-    Each pass merges every vertex into whichever of itself and its neighbours comes first in a fresh
-    hash order. The graph shrinks by a constant share whatever its shape, so even long chains take
-    logarithmically many passes (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    Each pass merges every vertex into whichever vertex within two steps comes first in a fresh hash
+    order. A star is done in one pass, and any graph shrinks by a constant share, so even long chains
+    take logarithmically many (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     merges: list[DataFrame] = []
     links = materialize(_simple(edges))
@@ -56,17 +56,14 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("vertex"))
-
-    return (
-        links.select(
-            F.explode(F.array("a", "b")).alias("vertex"),
-            F.least(ranked("a"), ranked("b")).alias("best"),
-        )
-        .groupBy("vertex")
-        .agg(F.min("best")["vertex"].alias("leader"))
-    )
+    def first(candidate: str) -> Column:
+        return F.min_by(candidate, F.xxhash64(F.lit(seed), candidate)).alias("leader")
+
+    ends = F.explode(F.array("a", "b"))
+    nearby = links.withColumn("via", ends).withColumn("candidate", ends)
+    one_step = nearby.groupBy("via").agg(first("candidate"))
+    neighbours = links.toDF("vertex", "via").unionByName(links.toDF("via", "vertex"))
+    return Dimension(one_step, "via").attach_to(neighbours).groupBy("vertex").agg(first("leader"))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:

@@ -1,48 +1,74 @@
 """Joining a very large table to a much smaller one whose size is not known in advance."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from swapflow.operators.skew import MOST_HOT_KEYS
+from swapflow.functions.columns import named, unused_name
 from swapflow.storage import files
-from swapflow.storage.scratch import materialize, stage
+from swapflow.storage.scratch import Staged, stage
 
-BROADCAST_LIMIT_BYTES = 32 * 2**20
+BROADCAST_LIMIT_BYTES = 64 * 2**20
+# Files this many times smaller than the limit are not worth a job that measures their rows.
+UNMEASURED_MARGIN = 64
 ROWS_PER_SALT = 500_000
 
+_HASH_TABLE_BYTES_PER_ROW = 48
+
 
 class Dimension:
-    """A table with one row per `key`, written once so that its real size can be measured.
+    """A table with one row, or a few, per `key`, written once so that its size can be measured.
 
-    Up to `BROADCAST_LIMIT_BYTES` it is broadcast, and the facts are not shuffled at all. Beyond
-    that both are shuffled, and each hot key is spread over as many tasks as its facts need.
+    Up to `BROADCAST_LIMIT_BYTES` in memory it is broadcast, and the facts are not shuffled at all.
+    Beyond that both are shuffled, and each hot key is spread over as many tasks as its facts need.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         staged = stage(rows)
         self.rows = staged.rows
         self.key = key
-        self.is_small = files.size_in_bytes(rows.sparkSession, staged.path) <= BROADCAST_LIMIT_BYTES
+        self.is_small = _fits_in_memory(staged)
 
     def attach_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Join `facts` to this table; `how` is left, inner, left_semi or left_anti."""
+        """Join `facts` to this table; `how` is left, inner, left_semi or left_anti.
+
+        If the table is large, this costs one more pass over the key of `facts`, so attach early.
+        """
         if self.is_small:
-            return facts.join(F.broadcast(self.rows), self.key, how)
-
-        hot_keys = F.broadcast(self._salts_of_hot_keys(facts))
-        salts = F.coalesce("_salts", F.lit(1))
-        one_salt = F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-        spread = facts.join(hot_keys, self.key, "left").select(*facts.columns, one_salt)
-        copied = self.rows.join(hot_keys, self.key, "left").select(*self.rows.columns, every_salt)
-        return spread.join(copied, [self.key, "_salt"], how).drop("_salt")
-
-    def _salts_of_hot_keys(self, facts: DataFrame) -> DataFrame:
-        """Costs one more pass over the key of `facts`, so attach early in a plan."""
-        return materialize(
-            facts.groupBy(self.key)
-            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"))
-            .limit(MOST_HOT_KEYS)
-        )
+            return self._join(facts, how)
+
+        salt, salts = unused_name(), unused_name()
+        needed = facts.groupBy(self.key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(salts))
+        hot_keys = Dimension(needed.where(F.col(salts) > 1), self.key)
+        count = F.coalesce(salts, F.lit(1))
+        hashable = [named(name) for name, kind in facts.dtypes if "map<" not in kind]
+        spread = hot_keys._join(facts).withColumn(salt, F.pmod(F.xxhash64(*hashable), count))
+        every_salt = F.explode(F.sequence(F.lit(0), count - 1))
+        copied = hot_keys._join(self.rows).withColumn(salt, every_salt)
+        return spread.drop(salts).join(copied.drop(salts), [self.key, salt], how).drop(salt)
+
+    def _join(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        return facts.join(F.broadcast(self.rows) if self.is_small else self.rows, self.key, how)
+
+
+def _fits_in_memory(staged: Staged) -> bool:
+    stored = files.size_in_bytes(staged.rows.sparkSession, staged.path)
+    if stored > BROADCAST_LIMIT_BYTES:
+        return False
+    if stored * UNMEASURED_MARGIN <= BROADCAST_LIMIT_BYTES:
+        return True
+    row_bytes = _unpacked_bytes(F.struct("*"), staged.rows.schema) + _HASH_TABLE_BYTES_PER_ROW
+    (unpacked,) = staged.rows.agg(F.sum(row_bytes)).first()
+    return (unpacked or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def _unpacked_bytes(value: Column, kind: DataType) -> Column:
+    """About what `value` takes in a row in memory: a slot of eight bytes, and its content."""
+    slot = F.lit(8)
+    if isinstance(kind, StructType):
+        return sum((_unpacked_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, (ArrayType, MapType)):
+        return slot + F.zeroifnull(slot * F.size(value) + F.octet_length(value.cast("string")))
+    return slot
