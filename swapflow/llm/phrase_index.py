@@ -15,7 +15,7 @@ from swapflow.operators.lookup import Dimension
 from swapflow.storage.scratch import materialize
 
 # A word is a run of anything but ASCII controls, spaces and punctuation.
-INDEXED_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+INDEXED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _POSTINGS = "term bigint, doc_id bigint, text_hash bigint, position int"
 _CANDIDATE = ["phrase", "length", "doc", "start"]
