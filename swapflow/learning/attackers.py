@@ -4,7 +4,7 @@ Two kinds of evidence link wallets, and an operator is all that they connect:
 
 * Wallets that *share sandwiches*, one opening and the other closing with the very same tokens.
 * Wallets with the same *distinctive habits*, which an operator's software leaves in all of them.
-  Habits that most attackers have are those of stock software, and link nobody.
+  The habits of the typical attacker are those of stock software, and link nobody.
 """
 
 import math
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import is_buy, ratio
 from swapflow.learning.classifier import log_scale
-from swapflow.learning.lookalikes import distinctive_groups
+from swapflow.learning.lookalikes import lookalike_groups, with_typicality
 from swapflow.mev.variants import is_victim_of_two
 from swapflow.operators.graph import connected_components
-from swapflow.plans.sandwiches import is_victim, with_neighbours
+from swapflow.plans.sandwiches import is_victim
 from swapflow.storage.scratch import materialize
 
 # Shared sandwiches count if they are at least this part of what the less busy wallet does.
@@ -52,24 +52,27 @@ def habits() -> dict[str, Column]:
     } | pools
 
 
-def attacker_operators(matched: DataFrame, min_sandwiches: int = 5) -> DataFrame:
+def attacker_operators(neighbours: DataFrame, min_sandwiches: int = 5) -> DataFrame:
     """Every attacking wallet with its operator, named after the operator's smallest wallet.
 
-    `shared_sandwiches` and `habit_group` show the evidence. A wallet with fewer than
-    `min_sandwiches` shows too little of its habits to get a group. The typical bid, gas limit and
-    size relative to the victim are geometric means.
+    Takes the rows of `with_neighbours`. `shared_sandwiches`, `habit_group` and `stock_habits` show
+    the evidence; the last two are null for a wallet with fewer than `min_sandwiches`, which shows
+    too little. The typical bid, gas limit and size relative to the victim are geometric means.
     """
-    attacks = materialize(_attacks(matched))
+    attacks = materialize(_attacks(neighbours))
     names = attacks.drop("a", "b").columns
     wallets = materialize(_per_wallet(attacks, names))
     well_known = wallets.where(F.col("sandwiches") >= min_sandwiches)
-    groups = distinctive_groups(_profiles(well_known, names))
+    profiles = with_typicality(_profiles(well_known, names), len(names))
+    groups = lookalike_groups(profiles.where(~F.col("is_typical")), len(names))
+    stock = profiles.select("member", "is_typical").toDF("attacker", "stock_habits")
 
     links = _partners(attacks, wallets).union(groups)
     operators = connected_components(links).toDF("attacker", "operator_id", "operator_wallets")
     return (
         wallets.join(operators, "attacker", "left")
         .join(groups.toDF("attacker", "habit_group"), "attacker", "left")
+        .join(stock, "attacker", "left")
         .select(
             "attacker",
             F.coalesce("operator_id", "attacker").alias("operator_id"),
@@ -77,6 +80,7 @@ def attacker_operators(matched: DataFrame, min_sandwiches: int = 5) -> DataFrame
             "sandwiches",
             "shared_sandwiches",
             "habit_group",
+            "stock_habits",
             F.expm1("front_bid").alias("typical_gas_bid"),
             F.expm1("gas_limit").alias("typical_gas_limit"),
             F.exp("sizing").alias("typical_size_ratio"),
@@ -84,12 +88,11 @@ def attacker_operators(matched: DataFrame, min_sandwiches: int = 5) -> DataFrame
     )
 
 
-def _attacks(matched: DataFrame) -> DataFrame:
+def _attacks(neighbours: DataFrame) -> DataFrame:
     """Each sandwich with its `habits` and the wallets `a` and `b` of its legs, often the same."""
     legs = "front_signing_wallet", "back_signing_wallet"
     return (
-        with_neighbours(matched)
-        .where(is_victim() | is_victim_of_two())
+        neighbours.where(is_victim() | is_victim_of_two())
         .select(
             F.least(*legs).alias("a"),
             F.greatest(*legs).alias("b"),

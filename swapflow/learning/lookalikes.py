@@ -1,85 +1,90 @@
-"""Groups of noisy profiles that resemble each other and stand out from all the rest.
+"""Groups of noisy profiles that resemble each other, however many groups there are.
 
-The number of groups is not known. So k-means is given more centres than it needs, and centres that
-are not clearly apart are joined again.
+A row has a `member`, its `profile`, an array of numbers, and `noise`, the variance with which each
+of these is measured. Random projections put close profiles into a common bucket (Datar, Immorlica,
+Indyk and Mirrokni, 2004), a chi-squared test verifies the pairs, and a group is all that they link.
 """
 
+import json
 import math
 import operator
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swapflow.functions.columns import ColumnOrName
+from swapflow.operators.graph import connected_components
+from swapflow.operators.lookup import Dimension
+from swapflow.operators.pairs import bucket_pairs
 from swapflow.storage.scratch import materialize
 
-# Centres that are closer than this belong to one group.
-SEPARATION = 2.0
-MOST_CENTRES = 1000
+# Two measurements of one profile, at their usual distance, share a bucket 99 times in 100.
+TABLES = 24
+PROJECTIONS = 8
+CELL_WIDTH_IN_DISTANCES = 4
 
+# In standard deviations of the chi-squared distribution.
+LINK_TOLERANCE = 3
+TYPICAL_TOLERANCE = 6
 
-class Centre(NamedTuple):
-    """A centre of the k-means model, and the label of its group."""
 
-    number: int
-    position: list[float]
-    label: int
+def with_typicality(profiles: DataFrame, dimensions: int) -> DataFrame:
+    """Add `is_typical`: whether noise can explain the profile's distance from the median profile."""
+    medians = [F.percentile_approx(F.col("profile")[place], 0.5) for place in range(dimensions)]
+    typical = F.lit([median or 0.0 for median in profiles.agg(*medians).first()])
+    is_typical = _within_noise("profile", typical, F.col("noise"), TYPICAL_TOLERANCE)
+    return profiles.withColumn("is_typical", is_typical)
 
 
-def distinctive_groups(profiles: DataFrame, seed: int = 1) -> DataFrame:
+def lookalike_groups(profiles: DataFrame, dimensions: int, seed: int = 1) -> DataFrame:
     """Each `member` that has lookalikes, with its `group`, named after the smallest member.
 
-    `profile` is an array of numbers, and `noise` the variance with which each is measured. A
-    member that is further from its centre than noise explains is in no group, and a group of more
-    than half of all members is not distinctive.
+    Members are first tested against the best measured one of their bucket. Those that pass are
+    linked through it and need not meet each other, so a very large group costs linear work.
     """
-    nobody = profiles.select("member", F.col("member").alias("group")).limit(0)
-    points = materialize(profiles).withColumns(
-        {"features": array_to_vector(F.col("profile")), "weight": 1 / F.col("noise")}
+    points = materialize(profiles.select("noise", "member", "profile"))
+    (noisiest,) = points.agg(F.max("noise")).first()
+    width = CELL_WIDTH_IN_DISTANCES * math.sqrt(2 * dimensions * (noisiest or 1))
+    buckets = F.explode(_buckets(dimensions, width, seed)).alias("bucket")
+    entries = materialize(points.select(buckets, F.struct("*").alias("point")))
+
+    pivots = Dimension(entries.groupBy("bucket").agg(F.min("point").alias("pivot")), "bucket")
+    tested = pivots.attach_to(entries).withColumn("settled", _alike("point", "pivot"))
+    # Unsettled members sort first, so each of them leads all its pairs with settled ones.
+    open_pairs = bucket_pairs(
+        tested.select("bucket", "settled", "point", (~F.col("settled")).alias("leads")), ["bucket"]
     )
-    count = min(math.ceil(points.count() / 2), MOST_CENTRES)
-    if count < 2:
-        return nobody
-    model = KMeans(k=count, seed=seed, weightCol="weight").fit(points)
-    if not (centres := _distinctive_centres(model)):
-        return nobody
-
-    members = materialize(_near_centres(model.transform(points), centres))
-    groups = members.groupBy("label").agg(
-        F.min("member").alias("group"), F.count("*").alias("size")
+    links = tested.where("settled").select("point.member", "pivot.member").union(
+        open_pairs.where(_alike("a.point", "b.point")).select("a.point.member", "b.point.member")
     )
-    # Like the centres, the groups number at most `MOST_CENTRES`.
-    return members.join(F.broadcast(groups.where("size > 1")), "label").select("member", "group")
+    return connected_components(links.toDF("a", "b")).drop("size").toDF("member", "group")
 
 
-def _near_centres(points: DataFrame, centres: list[Centre]) -> DataFrame:
-    """The members that pass a chi-squared test against their centre, with the centre's `label`."""
-    known = points.sparkSession.createDataFrame(
-        centres, "prediction int, position array<double>, label int"
-    )
-    squares = F.zip_with("profile", "position", lambda own, central: (own - central) ** 2)
-    chi_squared = F.aggregate(squares, F.lit(0.0), operator.add) / F.col("noise")
-    freedom = F.array_size("profile")
-    return (
-        points.join(F.broadcast(known), "prediction")
-        .where(chi_squared <= freedom + 3 * F.sqrt(2 * freedom))
-        .select("member", "label")
-    )
+def _buckets(dimensions: int, width: float, seed: int) -> Column:
+    """Per table, a hash of the cells that a profile falls into along some random directions."""
+    random = np.random.default_rng(seed)
+
+    def grid() -> dict:
+        direction = random.normal(size=dimensions) / width
+        return {"direction": direction.tolist(), "offset": random.random()}
+
+    def cell(along: Column) -> Column:
+        products = F.zip_with("profile", along["direction"], operator.mul)
+        return F.floor(F.aggregate(products, along["offset"], operator.add))
+
+    grids = json.dumps([[grid() for _ in range(PROJECTIONS)] for _ in range(TABLES)])
+    tables = F.from_json(F.lit(grids), "array<array<struct<direction array<double>, offset double>>>")
+    return F.transform(tables, lambda table, number: F.xxhash64(number, F.transform(table, cell)))
+
+
+def _alike(a: str, b: str) -> Column:
+    noise = F.col(f"{a}.noise") + F.col(f"{b}.noise")
+    return _within_noise(f"{a}.profile", f"{b}.profile", noise, LINK_TOLERANCE)
 
 
-def _distinctive_centres(model: KMeansModel) -> list[Centre]:
-    """The centres outside the majority's group; close ones, and chains of them, share a label."""
-    centres, sizes = np.array(model.clusterCenters()), model.summary.clusterSizes
-    close = np.array([np.linalg.norm(centres - centre, axis=1) < SEPARATION for centre in centres])
-    labels = np.arange(len(centres))
-    for neighbours in close:
-        labels[np.isin(labels, labels[neighbours])] = labels[neighbours].min()
-    members = np.bincount(labels, sizes[: len(centres)])
-    return [
-        Centre(number, centre.tolist(), int(label))
-        for number, (centre, label) in enumerate(zip(centres, labels))
-        if members[label] <= sum(sizes) / 2
-    ]
+def _within_noise(a: ColumnOrName, b: ColumnOrName, noise: Column, tolerance: float) -> Column:
+    squares = F.zip_with(a, b, lambda left, right: (left - right) * (left - right))
+    freedom = F.array_size(a)
+    limit = freedom + tolerance * F.sqrt(2 * freedom)
+    return F.aggregate(squares, F.lit(0.0), operator.add) <= noise * limit

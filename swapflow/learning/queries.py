@@ -14,6 +14,7 @@ from swapflow.learning.victim_risk import victim_risk
 from swapflow.plans.first_trades import launches
 from swapflow.plans.matching import read_matched
 from swapflow.plans.queries import mev_flags
+from swapflow.plans.sandwiches import with_neighbours
 from swapflow.sources.tables import read_first_trades, read_swaps, read_trades
 from swapflow.storage.warehouse import Warehouse
 
@@ -47,4 +48,4 @@ def learn_wallet_segments(spark: SparkSession, source: str) -> DataFrame:
 
 def learn_attacker_operators(spark: SparkSession, source: str) -> DataFrame:
     """Sandwich wallets grouped by operator, from shared sandwiches and distinctive habits."""
-    return attacker_operators(read_matched(spark, source))
+    return attacker_operators(read_matched(spark, source, then=with_neighbours))

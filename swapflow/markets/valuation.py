@@ -50,7 +50,8 @@ def route_prices(swaps: DataFrame) -> DataFrame:
     """The value of every coin's raw unit in lamports, along its shortest chain of pools.
 
     This is a breadth-first search from the native coin that joins only the newest level to the
-    links. A coin without a route keeps nulls.
+    links. Those of the native coin, nearly all, are dropped after the first hop. A coin without a
+    route keeps nulls.
     """
     links = materialize(_exchange_rates(swaps))
     coins = links.select("coin").distinct()
@@ -60,10 +61,12 @@ def route_prices(swaps: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("via"),
         F.lit(1.0).alias("lamports_per_unit"),
     )
-    levels = [level]
-    while not (level := materialize(_next_level(levels, links))).isEmpty():
-        levels.append(level)
-    return coins.join(reduce(DataFrame.union, levels), "coin", "left")
+    levels = [Dimension(level, "coin")]
+    levels.append(_next_level(levels, links.where(F.col("via") == NATIVE_MINT)))
+    between_tokens = materialize(links.where(~F.lit(NATIVE_MINT).isin(links.coin, links.via)))
+    while not levels[-1].rows.isEmpty():
+        levels.append(_next_level(levels, between_tokens))
+    return coins.join(reduce(DataFrame.union, [level.rows for level in levels]), "coin", "left")
 
 
 def _exchange_rates(swaps: DataFrame) -> DataFrame:
@@ -84,16 +87,17 @@ def _exchange_rates(swaps: DataFrame) -> DataFrame:
     )
 
 
-def _next_level(levels: list[DataFrame], links: DataFrame) -> DataFrame:
+def _next_level(levels: list[Dimension], links: DataFrame) -> Dimension:
     """The coins one hop beyond the last level, each through its smallest neighbour there."""
-    frontier = levels[-1].select(F.col("coin").alias("via"), "lamports_per_unit")
+    outgoing = links.select(F.col("via").alias("coin"), F.col("coin").alias("reached"), "rate")
     # Links go both ways, so a neighbour that is already priced lies in the last two levels.
-    priced = reduce(DataFrame.union, levels[-2:])
+    priced = reduce(DataFrame.union, [level.rows for level in levels[-2:]])
     value = (F.col("lamports_per_unit") * F.col("rate")).alias("lamports_per_unit")
-    return (
-        links.join(frontier, "via")
-        .groupBy("coin")
-        .agg(F.min(F.struct("via", value)).alias("route"))
-        .join(priced, "coin", "left_anti")
-        .select("coin", F.lit(len(levels)).alias("hops"), "route.*")
+    routes = (
+        levels[-1]
+        .attach_to(outgoing, "inner")
+        .groupBy("reached")
+        .agg(F.min(F.struct(F.col("coin").alias("via"), value)).alias("route"))
+        .select(F.col("reached").alias("coin"), F.lit(len(levels)).alias("hops"), "route.*")
     )
+    return Dimension(routes.join(priced, "coin", "left_anti"), "coin")

@@ -1,6 +1,6 @@
 """Where sandwiches strike: by pool, by wallet, by token age and by trade size.
 
-`matched` holds the rows of `match_trades` and `flagged` those of `flag_sandwiches`. Each report
+`attributed` holds the rows of `with_attacker` and `flagged` those of `flag_sandwiches`. Each report
 reads them once, counting victims and all other trades in the same aggregation.
 """
 
@@ -12,18 +12,16 @@ from swapflow.functions.times import DAY, HOUR, MINUTE
 from swapflow.operators.shards import time_layouts
 from swapflow.plans.first_trades import FIRST_TIME, traded_coins
 from swapflow.plans.matching import match_trades
-from swapflow.plans.sandwiches import flag_sandwiches, with_attacker
+from swapflow.plans.sandwiches import flag_sandwiches
 
 # Each band holds the ages below its limit that no earlier band holds.
 AGE_BANDS = {"minute": MINUTE, "hour": HOUR, "day": DAY, "week": 7 * DAY}
 
 
-def _per_attacker(matched: DataFrame, key: str, *measures: Column) -> DataFrame:
+def _per_attacker(attributed: DataFrame, key: str, *measures: Column) -> DataFrame:
     """Rows per `key` and attacker, the unharmed ones under a null attacker with no `hits`."""
-    return (
-        with_attacker(matched)
-        .groupBy(key, "attacker")
-        .agg(F.count("*").alias("rows"), F.count("attacker").alias("hits"), *measures)
+    return attributed.groupBy(key, "attacker").agg(
+        F.count("*").alias("rows"), F.count("attacker").alias("hits"), *measures
     )
 
 
@@ -38,11 +36,11 @@ def _victim_counts() -> list[Column]:
     return [victims.alias("victims"), ratio(victims, F.count("*")).alias("victim_rate")]
 
 
-def by_market(matched: DataFrame) -> DataFrame:
+def by_market(attributed: DataFrame) -> DataFrame:
     """How often each pool is sandwiched. A `concentration` of 1 means a single attacker."""
     buy_hits = F.count_if(F.col("attacker").isNotNull() & is_buy()).alias("buy_hits")
     return (
-        _per_attacker(matched.where(F.col("market_id").isNotNull()), "market_id", buy_hits)
+        _per_attacker(attributed.where(F.col("market_id").isNotNull()), "market_id", buy_hits)
         .groupBy("market_id")
         .agg(
             F.sum("rows").alias("row_count"),
@@ -56,13 +54,13 @@ def by_market(matched: DataFrame) -> DataFrame:
     )
 
 
-def by_victim(matched: DataFrame) -> DataFrame:
+def by_victim(attributed: DataFrame) -> DataFrame:
     """Each sandwiched wallet: how often it is hit, for how much, and by whom most."""
     lamports = F.sum(magnitude("lamports")).alias("lamports")
     latest = F.max("block_time").alias("latest")
     was_hit = F.col("attacker").isNotNull()
     return (
-        _per_attacker(matched, "signing_wallet", lamports, latest)
+        _per_attacker(attributed, "signing_wallet", lamports, latest)
         .groupBy(F.col("signing_wallet").alias("victim"))
         .agg(
             F.sum("hits").alias("hits"),
@@ -80,7 +78,7 @@ def by_victim(matched: DataFrame) -> DataFrame:
 def by_token_age(trades: DataFrame, swaps: DataFrame, first_times: DataFrame) -> DataFrame:
     """Sandwich rate and volume by the time since the coin's first trade."""
     dated = traded_coins(first_times, trades).attach_to(trades)
-    flagged = flag_sandwiches(match_trades(dated, swaps, time_layouts(trades, swaps)))
+    flagged = match_trades(dated, swaps, time_layouts(trades, swaps), then=flag_sandwiches)
 
     first_time = F.col(FIRST_TIME)
     band = F.when(first_time.isNull() | (F.col("block_time") < first_time), "unknown")

@@ -7,34 +7,34 @@ from swapflow.plans.first_trades import first_trade_times
 from swapflow.plans.matching import read_matched
 from swapflow.plans.prices import minute_prices
 from swapflow.plans.queries import mev_flags
-from swapflow.plans.sandwiches import sandwiches
+from swapflow.plans.sandwiches import sandwiches, with_attacker, with_neighbours
 from swapflow.sources.tables import read_first_trades, read_price_pages, read_swaps, read_trades
 
 
 def sandwich_profit(spark: SparkSession, source: str) -> DataFrame:
     """What each sandwich earned, before and after fees, in lamports and USDT."""
     prices = minute_prices(read_price_pages(spark, source))
-    return economics.profits(sandwiches(read_matched(spark, source)), prices)
+    return economics.profits(read_matched(spark, source, then=sandwiches), prices)
 
 
 def sandwich_victim_loss(spark: SparkSession, source: str) -> DataFrame:
     """What each victim lost against the trade they would have got without the attacker."""
-    return economics.victim_losses(sandwiches(read_matched(spark, source)))
+    return economics.victim_losses(read_matched(spark, source, then=sandwiches))
 
 
 def attacker_leaderboard(spark: SparkSession, source: str) -> DataFrame:
     """All sandwich attackers ranked by net profit."""
-    return economics.leaderboard(sandwiches(read_matched(spark, source)))
+    return economics.leaderboard(read_matched(spark, source, then=sandwiches))
 
 
 def victim_wallet_exposure(spark: SparkSession, source: str) -> DataFrame:
     """How often each sandwiched wallet is hit, for how much, and by whom most."""
-    return exposure.by_victim(read_matched(spark, source))
+    return exposure.by_victim(read_matched(spark, source, then=with_attacker))
 
 
 def mev_by_market(spark: SparkSession, source: str) -> DataFrame:
     """How often each pool is sandwiched, and whether one attacker dominates it."""
-    return exposure.by_market(read_matched(spark, source))
+    return exposure.by_market(read_matched(spark, source, then=with_attacker))
 
 
 def mev_by_token_age(spark: SparkSession, source: str) -> DataFrame:
@@ -67,7 +67,7 @@ def sandwich_wide(spark: SparkSession, source: str) -> DataFrame:
 
 def sandwich_split_wallets(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of wallets that share sandwiches, one opening and the other closing."""
-    return variants.split_wallet_pairs(read_matched(spark, source))
+    return variants.split_wallet_pairs(read_matched(spark, source, then=with_neighbours))
 
 
 def atomic_arbitrage(spark: SparkSession, source: str) -> DataFrame:

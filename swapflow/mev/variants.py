@@ -13,10 +13,10 @@ from swapflow.functions.amounts import (
     within_one_percent,
 )
 from swapflow.operators.ordered import CHUNK, SUM, KeyOrder
-from swapflow.operators.skew import hot_key_test
+from swapflow.operators.skew import hot_keys
 from swapflow.plans.matching import match_trades
 from swapflow.plans.records import distinct_trades, is_complete_trade
-from swapflow.plans.sandwiches import block_stretch, is_enclosed, with_neighbours
+from swapflow.plans.sandwiches import block_stretch, is_enclosed
 from swapflow.storage.scratch import materialize
 
 _BLOCK = ["market_id", "slot"]
@@ -73,7 +73,7 @@ def _places(trades: DataFrame, swaps: DataFrame) -> DataFrame:
         own = rows.groupBy(*_BLOCK, "tx_idx", "signing_wallet").agg(*sides)
         return own.withColumns({f"{side}_here": F.sum(side).over(same_place) for side in _SIDES})
 
-    if hot_key_test(trades, ["slot"]) is None:
+    if hot_keys(trades, ["slot"]) is None:
         return per_wallet(events.repartition(*_BLOCK))
     return materialize(per_wallet(events)).withColumn(CHUNK, block_stretch())
 
@@ -87,12 +87,11 @@ def is_victim_of_two() -> Column:
     return is_enclosed() & three_wallets & same_tokens
 
 
-def split_wallet_pairs(matched: DataFrame) -> DataFrame:
-    """Pairs of wallets that share sandwiches between them, with their reach and active period."""
+def split_wallet_pairs(neighbours: DataFrame) -> DataFrame:
+    """From `with_neighbours`: pairs of wallets that share sandwiches, with reach and period."""
     pair = [F.col(f"{leg}_signing_wallet").alias(f"{leg}_wallet") for leg in ("front", "back")]
     return (
-        with_neighbours(matched)
-        .where(is_victim_of_two())
+        neighbours.where(is_victim_of_two())
         .groupBy(*pair)
         .agg(
             F.count("*").alias("sandwiches"),

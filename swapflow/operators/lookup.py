@@ -37,7 +37,7 @@ class Dimension:
         if self.is_small:
             return self._join(facts, how)
 
-        salt, salts = unused_name(), unused_name()
+        salt, salts = f"{unused_name()}_salt", unused_name()
         needed = facts.groupBy(self.key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(salts))
         hot_keys = Dimension(needed.where(F.col(salts) > 1), self.key)
         count = F.coalesce(salts, F.lit(1))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.columns import ColumnOrName
 from swapflow.operators.copies import without_copies
-from swapflow.operators.skew import hot_key_test
+from swapflow.operators.skew import hot_keys
 from swapflow.storage.scratch import materialize
 
 CHUNK = "chunk"
@@ -44,13 +44,13 @@ class KeyOrder:
         A count of the keys comes first. Ordinary keys are then shuffled once, which serves the
         removal of copies and all windows and aggregations after it. Hot keys are worked in ranges.
         """
-        is_hot = hot_key_test(rows, self.keys)
-        ordinary = rows if is_hot is None else rows.where(~is_hot)
+        hot = hot_keys(rows, self.keys)
+        ordinary = rows if hot is None else hot.other_rows(rows)
         result = work(without_copies(ordinary.repartition(*self.keys), *self.keys))
-        if is_hot is None:
+        if hot is None:
             return result
-        hot = self.in_ranges(without_copies(rows.where(is_hot)))
-        return result.unionByName(work(hot).drop(CHUNK))
+        ranges = self.in_ranges(without_copies(hot.rows_of(rows)))
+        return result.unionByName(work(ranges).drop(CHUNK))
 
     def in_ranges(self, rows: DataFrame) -> DataFrame:
         """Add a `CHUNK` that cuts the rows into ranges of similar size, however they are spread.

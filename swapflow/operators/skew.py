@@ -1,35 +1,49 @@
-"""Finding the few keys that have too many rows to be left to one task."""
+"""Finding the keys that have too many rows to be left to one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swapflow.operators.lookup import Dimension
+
 # A group of the first size is never worth splitting, and one beyond the second always is.
 SMALL_GROUP_ROWS = 20_000
 LARGE_GROUP_ROWS = 1_000_000
-# Bounds the list of hot keys. Any further key holds at most 0.005% of all rows.
-MOST_HOT_KEYS = 20_000
+
+_KEY_HASH = "_key_hash"
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The `hashes` of the hot values of `keys`. A key that shares such a hash counts as hot too."""
+
+    keys: Sequence[str]
+    hashes: Dimension
+
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a hot key."""
+        return self._joined(rows, "left_semi")
+
+    def other_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows that have an ordinary key."""
+        return self._joined(rows, "left_anti")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
+        return self.hashes.attach_to(hashed, how).drop(_KEY_HASH)
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the rows of hot keys, or None if no key is hot.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys that would take more than half of one core's fair share, or None if none would.
 
-    A key is hot if it would take more than half of one core's fair share. Only the key columns
-    are read, and only their hashes shuffled; a key that shares a hot key's hash counts as hot too.
+    Only the key columns are read, and only their hashes shuffled.
     """
-    key_hash = F.xxhash64(*keys)
-    largest = (
-        rows.select(key_hash.alias("key_hash"))
-        .rollup("key_hash")
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") > SMALL_GROUP_ROWS)
-        .orderBy(F.desc("rows"), "key_hash")
-        .take(1 + MOST_HOT_KEYS)
-    )
-    if not largest:
+    counts = rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count()
+    largest, total = counts.agg(F.max("count"), F.sum("count")).first()
+    fair_share = (total or 0) / rows.sparkSession.sparkContext.defaultParallelism
+    limit = max(SMALL_GROUP_ROWS, min(fair_share / 2, LARGE_GROUP_ROWS))
+    if (largest or 0) <= limit:
         return None
-    grand_total, *groups = largest
-    fair_share = grand_total.rows / rows.sparkSession.sparkContext.defaultParallelism
-    hot = [group.key_hash for group in groups if group.rows > min(fair_share / 2, LARGE_GROUP_ROWS)]
-    return key_hash.isin(hot) if hot else None
+    return HotKeys(keys, Dimension(counts.where(F.col("count") > limit).drop("count"), _KEY_HASH))

@@ -1,5 +1,6 @@
 """Pairing each trade with the pool swap that executed it."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,11 @@ from swapflow.sources.tables import read_swaps, read_trades
 MATCH_KEYS = ["block_time", "signature", "coin", "direction"]
 POOL_COLUMNS = ["market_id", *BALANCES]
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def match_trades(
-    trades: DataFrame, swaps: DataFrame, layouts: list[Layout] | None = None
+    trades: DataFrame, swaps: DataFrame, layouts: list[Layout] | None = None, then: Step | None = None
 ) -> DataFrame:
     """Every distinct trade with the pool and raw balances of each swap that matches it.
 
@@ -27,11 +30,15 @@ def match_trades(
 
     Columns that were added to `trades` are carried along, and so is `SHARD`, which lets the search
     for sandwiches reuse the shuffle. Without `layouts`, the inputs are measured first.
+
+    Pass that search as `then`. It is applied to each layout by itself, since Spark forgets how rows
+    are spread once two layouts are united, and would shuffle all of them again.
     """
     trades = trades.drop("ingested_at")
     directed_swaps = oriented_swaps(swaps).where(F.col("direction").isNotNull())
     layouts = layouts or time_layouts(trades, swaps)
-    return reduce(DataFrame.union, [_match(trades, directed_swaps, layout) for layout in layouts])
+    parts = [_match(trades, directed_swaps, layout) for layout in layouts]
+    return reduce(DataFrame.union, map(then, parts) if then else parts)
 
 
 def _match(trades: DataFrame, swaps: DataFrame, layout: Layout) -> DataFrame:
@@ -41,9 +48,9 @@ def _match(trades: DataFrame, swaps: DataFrame, layout: Layout) -> DataFrame:
     return matched.select(*trades.columns, *POOL_COLUMNS)
 
 
-def read_matched(spark: SparkSession, folder: str) -> DataFrame:
+def read_matched(spark: SparkSession, folder: str, then: Step | None = None) -> DataFrame:
     """The trades of a source folder matched with its swaps."""
-    return match_trades(read_trades(spark, folder), read_swaps(spark, folder))
+    return match_trades(read_trades(spark, folder), read_swaps(spark, folder), then=then)
 
 
 def best_matches(matched: DataFrame) -> DataFrame:

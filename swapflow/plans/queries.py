@@ -42,22 +42,22 @@ def trade_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 def sandwich_detect(spark: SparkSession, source: str) -> DataFrame:
     """Every sandwich attack, with its attacker, victim and three transactions."""
-    return sandwiches.sandwich_alerts(read_matched(spark, source))
+    return read_matched(spark, source, then=sandwiches.sandwich_alerts)
 
 
 def sandwich_legs(spark: SparkSession, source: str) -> DataFrame:
     """The attackers' own trades: the opening and the closing leg of every sandwich."""
-    return sandwiches.attacker_legs(read_matched(spark, source))
+    return read_matched(spark, source, then=sandwiches.attacker_legs)
 
 
 def mev_flags(spark: SparkSession, source: str) -> DataFrame:
     """Every matched trade marked as a sandwich leg, a victim or neither."""
-    return sandwiches.flag_sandwiches(read_matched(spark, source))
+    return read_matched(spark, source, then=sandwiches.flag_sandwiches)
 
 
 def mev_flags_per_type(spark: SparkSession, source: str) -> DataFrame:
     """The flagged trades with a leg of two sandwiches listed under the type of each."""
-    return sandwiches.flag_per_type(read_matched(spark, source))
+    return read_matched(spark, source, then=sandwiches.flag_per_type)
 
 
 def price_bars_parse(spark: SparkSession, source: str) -> DataFrame:

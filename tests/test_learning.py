@@ -1,20 +1,27 @@
 """The models, scored on cases that they did not learn from."""
 
 import random
+from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from swapflow.definitions import definition
 from swapflow.learning import queries
 from swapflow.learning.launch_survival import features, openings
+from swapflow.learning.lookalikes import lookalike_groups
 from swapflow.learning.segments import FEATURES
+from swapflow.learning.victim_risk import victim_risk
 from swapflow.plans.first_trades import first_swaps
+from swapflow.plans.queries import mev_flags
 from swapflow.session import side_by_side
 from swapflow.sources.tables import read_swaps, read_trades
-from tests.support.compare import values
-from tests.support.rows import at, block, trade, with_swaps
+from swapflow.storage.scratch import materialize
+from tests.support.compare import assert_matches_sql, assert_same_rows, values
+from tests.support.rows import at, block, frame, trade, with_swaps
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -35,6 +42,19 @@ def test_victim_risk_ranks_later_victims_high_and_is_calibrated(spark, history,
     assert len(list(Path(warehouse.path("models", "victim_risk")).iterdir())) == 1
 
 
+def test_victim_risk_scores_every_later_case_without_its_after_balances(spark, sample, warehouse):
+    flagged, start = materialize(mev_flags(spark, sample)), date(2025, 2, 24)
+    scored = victim_risk(flagged, warehouse, start)
+    cases = f"""
+        SELECT signature, market_id, max(mev_victim_flg) AS label FROM ({definition("mev_flags")})
+        WHERE market_id IS NOT NULL GROUP BY ALL HAVING min(block_time) >= '{start}'
+    """
+    assert_matches_sql(scored.drop("risk"), cases, sample)
+
+    telling = dict.fromkeys(["native_after", "token_after"], 1 + 10**12 * flagged.mev_victim_flg)
+    assert_same_rows(victim_risk(flagged.withColumns(telling), warehouse, start), scored)
+
+
 def test_launch_survival_ranks_later_survivors_high(spark, history):
     scored = queries.learn_launch_survival(spark, history)
     assert area_under_roc(*np.array(values(scored, "label", "score")).T) >= 0.7
@@ -106,6 +126,21 @@ def test_operators_are_linked_by_shared_sandwiches_and_by_rare_habits_only(spark
     ]
 
 
+@pytest.mark.parametrize(("pairs", "crowd"), [(3000, 3000), (1, 0)])
+def test_any_number_of_planted_operators_is_found_and_no_strangers_are_merged(spark, pairs, crowd):
+    chance, noise, habits = np.random.default_rng(6), 0.09, 14
+    operators = np.append(np.repeat(np.arange(pairs), 2), np.full(crowd, pairs))
+    centres = chance.normal(0, 3, (pairs + 1, habits))
+    measured = centres[operators] + chance.normal(0, noise**0.5, (len(operators), habits))
+    rows = [(wallet, profile, noise) for wallet, profile in enumerate(measured.tolist())]
+    profiles = frame(spark, "member int, profile array<double>, noise double", rows)
+
+    wallets, groups = np.array(values(lookalike_groups(profiles, habits), "member", "group")).T
+    assert (operators[wallets] == operators[groups]).all()
+    sizes = Counter(Counter(groups).values())
+    assert sizes[2] >= 0.9 * pairs and max(sizes) >= 0.99 * crowd
+
+
 @pytest.mark.parametrize(
     ("query", "is_valid"),
     [

@@ -15,7 +15,7 @@ from swapflow.operators.ordered import CHUNK, MAX, SUM, KeyOrder
 from swapflow.operators.pairs import bucket_pairs
 from swapflow.operators.ranking import distribution, percentile
 from swapflow.operators.similarity import similar_pairs
-from swapflow.operators.skew import hot_key_test
+from swapflow.operators.skew import hot_keys
 from tests.support.compare import assert_same_rows, executed_plan, values
 from tests.support.rows import frame
 
@@ -35,10 +35,10 @@ def skewed() -> list[tuple]:
 @pytest.mark.usefixtures("tiny_limits")
 def test_only_keys_with_many_rows_are_hot(spark, skewed):
     rows = frame(spark, SKEWED, skewed)
-    assert set(values(rows.where(hot_key_test(rows, ["key"])), "key")) == {"hot"}
-    assert hot_key_test(rows, ["key", "place"]) is None
+    assert set(values(hot_keys(rows, ["key"]).rows_of(rows), "key")) == {"hot"}
+    assert hot_keys(rows, ["key", "place"]) is None
     only_hot = rows.where("key = 'hot'")
-    assert only_hot.where(~hot_key_test(only_hot, ["key"])).isEmpty()
+    assert hot_keys(only_hot, ["key"]).other_rows(only_hot).isEmpty()
 
 
 @pytest.mark.usefixtures("tiny_limits")
