@@ -1,4 +1,9 @@
-"""Strict readers for JSON documents and numbers; bad input gives null, never an error."""
+"""Strict readers for JSON documents and numbers; bad input gives null, never an error.
+
+Spark hands the items of an array over as text, in which a string looks just like the value that it
+spells. So every string of a document first gets a leading mark. A *value* here is such text: JSON
+for an array, object or number, the mark and the content for a string, and null for null.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +14,10 @@ from swapflow.functions.columns import ColumnOrName
 _INTEGER = r"^\s*[+-]?\d+\s*$"
 _DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_MARK = "~"
 _END_MARK = "end of document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_integer(text: Column) -> Column:
@@ -24,32 +32,33 @@ def parse_finite(text: Column) -> Column:
 
 
 def parse_document(text: ColumnOrName) -> Column:
-    """Parse JSON text once, for any number of `document_value` calls.
+    """The value that `text` is, or null unless it is exactly one complete JSON value.
 
     Spark's parser stops after the first value and ignores whatever follows it. The text is
-    therefore parsed as the first element of an array, whose second element is only reached if
-    the text is exactly one complete value.
+    therefore parsed as the first item of an array, whose second and last must be an end mark.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    marked = F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1"')
+    wrapped = items(F.concat(F.lit("["), marked, F.lit(f',"{_END_MARK}"]')))
+    return F.transform(F.array(wrapped), lambda both: F.when(F.get(both, 1) == _END_MARK, both[0]))[0]
 
 
-def is_complete(document: ColumnOrName) -> Column:
-    """True if the parsed text was exactly one complete JSON value."""
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
+def items(value: Column) -> Column:
+    """The values in an array; null for any other value."""
+    return F.when(value.startswith("["), F.from_json(value, "array<string>", _STRICT))
 
 
-def document_value(document: ColumnOrName, data_type: str, field: str | None = None) -> Column:
-    """A complete document, or one field of it, as `data_type`; parts that do not fit are null."""
-    path = "$[0]" if field is None else f"$[0].{field}"
-    return F.when(is_complete(document), F.try_variant_get(document, path, data_type))
+def is_object(value: Column) -> Column:
+    """True if a value is an object."""
+    return value.startswith("{")
 
 
-def has_length(value: Column, length: int) -> Column:
-    """True if a parsed JSON value is an array of exactly `length` items, nulls included."""
-    last, beyond = (F.try_variant_get(value, f"$[{at}]", "variant") for at in (length - 1, length))
-    return last.isNotNull() & beyond.isNull()
+def field(value: Column, name: str) -> Column:
+    """The value that an object has under `name`, the last one if there are several."""
+    key = _STRING_MARK + name
+    return F.when(is_object(value), F.from_json(value, f"`{key}` string", _STRICT)[key])
 
 
-def item_text(array: Column, place: int) -> Column:
-    """The text of an item of a parsed JSON array, the same for a bare and a quoted number."""
-    return F.try_variant_get(array, f"$[{place}]", "string")
+def scalar_text(value: Column) -> Column:
+    """The content of a string or the spelling of a bare number; null for an array or object."""
+    is_nested = value.startswith("[") | is_object(value)
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2))).when(~is_nested, value)

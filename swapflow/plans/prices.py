@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.columns import greatest_row
 from swapflow.functions.parsing import (
-    document_value,
-    has_length,
-    is_complete,
-    item_text,
+    field,
+    is_object,
+    items,
     parse_document,
     parse_finite,
     parse_integer,
+    scalar_text,
 )
 from swapflow.functions.times import EPOCH, MILLISECOND, MINUTE, floor_time, from_epoch
 from swapflow.operators.lookup import Dimension
@@ -48,38 +48,35 @@ _BAR_FIELDS = {
 }
 
 
-def _with_elements(price_pages: DataFrame, fields: Collection[str]) -> DataFrame:
-    """Add the parsed `document` and its `elements`, which are null unless the page is good.
+def _with_elements(price_pages: DataFrame) -> DataFrame:
+    """Add the `document` and its `elements`, which are null unless the page is good.
 
-    An element of the right length becomes a struct with the text of `fields`, and any other null.
+    An element that is an array is given as its values, and any other as null.
     """
-
-    def texts(element: Column) -> Column:
-        wanted = [(place, name) for place, name in enumerate(_BAR_FIELDS) if name in fields]
-        named = F.struct(*[item_text(element, place).alias(name) for place, name in wanted])
-        return F.when(has_length(element, BAR_LENGTH), named)
-
     # Pages compress so well that a scan would leave the parsing of very many to one task.
     cores = price_pages.sparkSession.sparkContext.defaultParallelism
     return (
         price_pages.repartition(cores, "page_id")
         .withColumn("document", parse_document("body"))
-        .withColumn("elements", F.transform(document_value("document", "array<variant>"), texts))
+        .withColumn("elements", F.transform(items(F.col("document")), items))
     )
 
 
 def _is_bar(element: Column) -> Column:
-    return parse_integer(element["open_time"]).isNotNull()
+    open_time = parse_integer(scalar_text(F.get(element, 0)))
+    return F.array_size(element).eqNullSafe(BAR_LENGTH) & open_time.isNotNull()
 
 
 def _bars(price_pages: DataFrame, fields: Collection[str]) -> DataFrame:
     element = F.col("element")
-    values = [_BAR_FIELDS[name](element[name]).alias(name) for name in fields]
+    texts = {name: scalar_text(F.get(element, place)) for place, name in enumerate(_BAR_FIELDS)}
+    values = [_BAR_FIELDS[name](F.col(name)).alias(name) for name in fields]
     return (
-        _with_elements(price_pages, fields)
+        _with_elements(price_pages)
         # The plain posexplode would make Spark infer a filter that parses each page again.
         .select("page_id", "fetched_at", F.posexplode_outer("elements").alias("place", "element"))
         .where(_is_bar(element))
+        .withColumns({name: texts[name] for name in fields})
         .select("page_id", "fetched_at", (F.col("place") + 1).alias("bar_index"), *values)
     )
 
@@ -144,22 +141,22 @@ def faulty_pages(price_pages: DataFrame) -> DataFrame:
     `bad_bars`. The other bars of a `bad_bars` page are still used.
     """
     body = F.coalesce("body", F.lit(""))
-    is_error = is_complete("document") & body.rlike(r"^\s*\{")
+    document = F.col("document")
     bad_bars = F.array_size(F.filter("elements", lambda element: ~_is_bar(element)))
     reason = (
         F.when(~body.rlike(r"\S"), "empty")
-        .when(is_error, "error")
+        .when(is_object(document), "error")
         .when(F.col("elements").isNull(), "malformed")
         .when(F.col("bad_bars") > 0, "bad_bars")
     )
     verdict = F.struct(
         reason.alias("reason"),
-        parse_integer(document_value("document", "string", "code")).alias("error_code"),
-        document_value("document", "string", "msg").alias("error_message"),
+        parse_integer(scalar_text(field(document, "code"))).alias("error_code"),
+        scalar_text(field(document, "msg")).alias("error_message"),
         "bad_bars",
     )
     return (
-        _with_elements(price_pages, ["open_time"])
+        _with_elements(price_pages)
         .withColumn("bad_bars", F.coalesce(bad_bars, F.lit(0)).cast("bigint"))
         # A filter on plain columns would be pushed down with a copy of the parse for each use.
         .select("page_id", "fetched_at", F.inline(F.array(verdict)), "body")

@@ -34,6 +34,9 @@ def test_each_kind_of_faulty_page_gets_its_reason(spark, source_of):
         whole[:-1]: "malformed",
         f"{whole} and more": "malformed",
         f"{whole}, {whole}": "malformed",
+        f'{whole},"end of document"': "malformed",
+        f'{whole},"end of document"]': "malformed",
+        whole.replace('"', "'"): "malformed",
         "[[1], 2]": "bad_bars",
     }
     pages = [page(number, body) for number, body in enumerate([*faults, "[]", whole])]
@@ -46,6 +49,25 @@ def test_each_kind_of_faulty_page_gets_its_reason(spark, source_of):
     }
 
 
+def test_a_repeated_key_spoils_neither_a_page_nor_an_error(spark, source_of):
+    twice = '{"code": 5, "msg": {"why": "nested"}, "key": 1, "key": 2}'
+    bodies = [f"[{json.dumps(bar(NOON))}, {twice}]", twice]
+    pages = read_price_pages(spark, source_of(price_pages=list(map(page, range(2), bodies))))
+    assert minute_prices(pages).collect() == [(NOON, 100)]
+    faults = values(faulty_pages(pages), "reason", "error_code", "error_message")
+    assert faults == [("bad_bars", None, None), ("error", 5, None)]
+
+
+def test_a_number_with_a_fraction_is_no_integer_whether_bare_or_quoted(spark, source_of):
+    good = bar(NOON)
+    body = [
+        *[[time, *good[1:]] for time in (float(good[0]), f"{good[0]}.0")],
+        *[[*good[:8], count, *good[9:]] for count in (7.0, "7.0", 7, "7")],
+    ]
+    bars = price_bars_parse(spark, source_of(price_pages=[page(1, body)]))
+    assert values(bars, "bar_index", "trade_count") == [(3, None), (4, None), (5, 7), (6, 7)]
+
+
 def test_the_latest_fetch_wins_in_any_order_of_loading(spark, source_of, warehouse):
     newer = [page(1, [bar(NOON, "101"), bar(at(minutes=1), None)], at(hours=1)), page(3, "")]
     older = [page(2, [bar(at(minutes=minute), "99") for minute in range(3)])]
