@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapflow.markets import gas, pools, rotation, valuation, volume
+from swapflow.markets import gas, holders, markouts, pools, providers, rotation, valuation, volume
 from swapflow.plans.first_trades import launches
-from swapflow.plans.matching import read_matched
+from swapflow.plans.matching import best_matches, read_matched
 from swapflow.plans.prices import minute_prices
 from swapflow.sources.tables import (
     read_first_trades,
@@ -88,3 +88,18 @@ def token_rotation_rank(spark: SparkSession, source: str) -> DataFrame:
 def approx_fee_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """The estimated hourly distribution of gas bids."""
     return gas.hourly_bids(read_trades(spark, source))
+
+
+def pool_provider_returns(spark: SparkSession, source: str) -> DataFrame:
+    """What each pool's liquidity providers earned in fees and lost to price moves per day."""
+    return providers.provider_returns(read_matched(spark, source))
+
+
+def token_holders_daily(spark: SparkSession, source: str) -> DataFrame:
+    """Each token's holders at each day's end, who came and left, and the ten largest's share."""
+    return holders.daily_holders(read_trades(spark, source))
+
+
+def trade_markouts(spark: SparkSession, source: str) -> DataFrame:
+    """Each trade's price against its pool's price a minute, five minutes and an hour later."""
+    return markouts.markouts(best_matches(read_matched(spark, source)), read_trades(spark, source))

@@ -28,6 +28,8 @@ ADAPTING = [
     "pool_liquidity_daily",
     "price_gap_impact",
     "sandwich_wide",
+    "token_route_prices",
+    "trade_markouts",
     "wallet_fifo_profit",
     "wallet_rings",
     "wallet_sessions",
