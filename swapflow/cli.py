@@ -13,19 +13,26 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from swapflow.catalog import named_queries
-from swapflow.jobs import appending, backfill, corrections, slices
+from swapflow.jobs import backfill, compaction, corrections, reconciliation, slices
 from swapflow.jobs.prices import load_prices
 from swapflow.jobs.validation import INTEGRITY_CHECKS, check_enriched
 from swapflow.session import build_session
 from swapflow.sources.feeds import read_feed
 from swapflow.sources.schemas import RAW_TABLES
 from swapflow.sources.tables import Sources, read_first_trades, read_page_files, read_price_pages
-from swapflow.storage.warehouse import Warehouse
+from swapflow.storage.warehouse import ENRICHMENT_STREAM, Warehouse
 from swapflow.streaming import enrichment, upserts, volume
+from swapflow.streaming.closing import close_due_slices
 from swapflow.streaming.progress import logged_progress
 from swapflow.streaming.sinks import await_all
 
-STREAMS = ["enrich", "match", "alerts", "volume", "new-coins", "pool-states", "prices"]
+SLICE_STREAMS = {
+    "enrich": ENRICHMENT_STREAM,
+    "match": enrichment.MATCHING_STREAM,
+    "alerts": enrichment.ALERT_STREAM,
+    "volume": volume.VOLUME_STREAM,
+}
+STREAMS = [*SLICE_STREAMS, "new-coins", "pool-states", "prices"]
 
 
 def _seconds(text: str) -> timedelta:
@@ -35,6 +42,7 @@ def _seconds(text: str) -> timedelta:
 OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see the list below"},
     "job": {"choices": STREAMS},
+    "stream": {"choices": list(SLICE_STREAMS)},
     "--source": {"required": True, "help": "folder with one <table>.parquet per raw table"},
     "--target": {"required": True, "help": "folder of the warehouse"},
     "--feeds": {"required": True, "help": "folder with the feeds trades, swaps and price_pages"},
@@ -62,21 +70,24 @@ def _backfill(
 def _run_slice(spark: SparkSession, source: str, target: str, clock: datetime | None) -> None:
     """Do one five-minute run: register new coins, enrich the slice that is due and append it."""
     clock = clock or datetime.now(timezone.utc)
-    slices.run_slice(Sources.from_folder(spark, source), Warehouse(spark, target), clock)
+    sources = Sources.from_folder(spark, source, since=slices.due_slice(clock)[0].date())
+    slices.run_slice(sources, Warehouse(spark, target), clock)
 
 
 def _run_due(
     spark: SparkSession, source: str, target: str, clock: datetime | None, start: date | None
 ) -> None:
     """Do all five-minute runs that have fallen due since the recorded progress, or else --start."""
-    sources, clock = Sources.from_folder(spark, source), clock or datetime.now(timezone.utc)
-    slices.run_due_slices(sources, Warehouse(spark, target), clock, first_date=start)
+    warehouse, clock = Warehouse(spark, target), clock or datetime.now(timezone.utc)
+    done = slices.done_until(warehouse)
+    sources = Sources.from_folder(spark, source, since=done.date() if done else start)
+    slices.run_due_slices(sources, warehouse, clock, first_date=start)
 
 
 def _merge_late(
     spark: SparkSession, source: str, target: str, landed_since: datetime | None
 ) -> None:
-    """Bring trades and swaps that missed their run into the enriched table."""
+    """Bring trades and swaps that missed their run, or their streamed slice, into the enriched table."""
     sources = Sources.from_folder(spark, source)
     corrections.merge_late_rows(sources, Warehouse(spark, target), landed_since)
 
@@ -93,7 +104,23 @@ def _reprice(spark: SparkSession, source: str, target: str) -> None:
 
 def _compact(spark: SparkSession, target: str, day: date) -> None:
     """Rewrite the many small files that a date's runs have appended as a few large ones."""
-    appending.compact_date(Warehouse(spark, target), day)
+    compaction.compact_date(Warehouse(spark, target), day)
+    compaction.compact_other_tables(Warehouse(spark, target), day)
+
+
+def _reconcile(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    start: date | None,
+    end: date | None,
+    output: str | None,
+) -> None:
+    """List the transactions that differ from what the sources give, and the dates to rebuild."""
+    sources = Sources.from_folder(spark, source)
+    found = reconciliation.reconcile(sources, Warehouse(spark, target), start, end)
+    _deliver(found, output)
+    print("Dates to rebuild:", *reconciliation.dates_to_rebuild(found) or ["none"])
 
 
 def _load_page_files(spark: SparkSession, pages: str, target: str) -> None:
@@ -140,6 +167,14 @@ def _stream(
     }
     with logged_progress(spark):
         await_all(starters[job]())
+    if live_table := {"new-coins": into.new_coins, "pool-states": into.pool_states}.get(job):
+        live_table.settle()
+
+
+def _close_slices(spark: SparkSession, stream: str, target: str, clock: datetime | None) -> None:
+    """Tell a stream to close the slices that are due by the clock, even if its feeds are quiet."""
+    clock = clock or datetime.now(timezone.utc)
+    close_due_slices(Warehouse(spark, target), SLICE_STREAMS[stream], clock)
 
 
 def _query(
@@ -149,7 +184,10 @@ def _query(
     query = named_queries()[name]
     if store_in and "target" not in inspect.signature(query).parameters:
         raise SystemExit(f"{name} stores nothing; use --output to keep its result.")
-    result = query(spark, source, target=store_in) if store_in else query(spark, source)
+    _deliver(query(spark, source, target=store_in) if store_in else query(spark, source), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
@@ -166,7 +204,9 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "compact": _compact,
     "load-page-files": _load_page_files,
     "check": _check,
+    "reconcile": _reconcile,
     "stream": _stream,
+    "close-slices": _close_slices,
     "query": _query,
 }
 

@@ -52,6 +52,11 @@ def in_period(
     return inside
 
 
+def dates_between(start: datetime, end: datetime) -> list[date]:
+    """The dates from that of `start` to that of `end`."""
+    return [start.date() + days * DAY for days in range((end.date() - start.date()).days + 1)]
+
+
 def elapsed(start: ColumnOrName, end: ColumnOrName, unit: timedelta) -> Column:
     """The number of whole `unit`s from `start` to `end`."""
     return F.call_function("div", as_column(end) - as_column(start), F.lit(unit))

@@ -1,20 +1,18 @@
 """Growing the enriched table a few minutes at a time, for the five-minute job and the stream."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapflow.functions.times import DAY, in_period
+from swapflow.functions.times import dates_between, in_period
 from swapflow.plans.enriched import trade_id
 from swapflow.storage.warehouse import Warehouse
 
 
 def stored_between(warehouse: Warehouse, start: datetime | None, end: datetime) -> DataFrame:
     """The enriched rows from `start` up to but excluding `end`; only their dates are read."""
-    dates = None
-    if start is not None:
-        dates = [start.date() + days * DAY for days in range((end.date() - start.date()).days + 1)]
+    dates = start and dates_between(start, end)
     return warehouse.enriched.read(dates).where(in_period("block_time_utc", start, end))
 
 
@@ -35,10 +33,3 @@ def append_missing(
     covers = (stored_trade == trade_id()) & ((stored_id == rows.transaction_id) | either_unmatched)
     missing = rows.join(stored.toDF("stored_id", "stored_trade"), covers, "left_anti")
     warehouse.enriched.append(missing)
-
-
-def compact_date(warehouse: Warehouse, day: date) -> None:
-    """Rewrite the small files that the runs of a date have appended as a few large ones."""
-    warehouse.enriched.compact(day)
-    warehouse.dictionary.compact(day - day.weekday() * DAY)
-    warehouse.loaded_pages.compact(day.replace(day=1))

@@ -4,16 +4,18 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swapflow.functions.times import DAY, on_dates_of
-from swapflow.jobs.dictionary import stored_first_times
-from swapflow.jobs.lookups import update_lookups
+from swapflow.jobs.dictionary import correct_coins
+from swapflow.jobs.prices import load_prices
 from swapflow.jobs.validation import require_unique_ids
 from swapflow.plans.enriched import enrich
-from swapflow.plans.first_trades import first_swaps, first_trade_times
+from swapflow.plans.first_trades import FIRST_TIME, first_trade_times, launches
 from swapflow.plans.prices import minute_prices
+from swapflow.session import side_by_side
 from swapflow.sources.tables import Sources
-from swapflow.storage.scratch import scratch_scope
+from swapflow.storage.scratch import materialize, scratch_scope
 from swapflow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,10 +31,20 @@ def backfill(
     order. Faulty price pages go to the rejects table and do not stop the job. Raises
     `BrokenTableError` if the written ids are not unique.
     """
-    update_lookups(sources, warehouse, first_swaps(sources.swaps))
+    listed = sources.first_trades
+
+    def registered() -> DataFrame:
+        new_coins = materialize(launches(sources.swaps, listed))
+        correct_coins(warehouse, listed, new_coins)
+        known = listed.unionByName(new_coins, allowMissingColumns=True)
+        return known.groupBy("coin").agg(F.min(FIRST_TIME).alias(FIRST_TIME))
+
+    first_times, _ = side_by_side(
+        warehouse.spark, registered, lambda: load_prices(sources.price_pages, warehouse)
+    )
     wanted = sources.between(start, end)
-    prices, first_times = warehouse.prices.read(), stored_first_times(warehouse)
-    _replace_dates(warehouse, enrich(wanted.trades, wanted.swaps, prices, first_times), start, end)
+    rows = enrich(wanted.trades, wanted.swaps, warehouse.prices.read(), first_times)
+    _replace_dates(warehouse, rows, start, end)
 
 
 @scratch_scope()
@@ -40,18 +52,23 @@ def rebuild_date(sources: Sources, warehouse: Warehouse, day: date) -> None:
     """Recompute one UTC date from the sources and replace that partition and no other.
 
     First-trade times are worked out from all swaps again, because a late swap of any earlier date
-    can change them. If the sources hold no trade for the date, nothing is written.
+    can change them. If the sources hold no trade for the date, it is left empty.
     """
-    prices = minute_prices(sources.price_pages)
+    _replace_dates(warehouse, enriched_from_sources(sources, day, day + DAY), day, day + DAY)
+
+
+def enriched_from_sources(sources: Sources, start: date | None, end: date | None) -> DataFrame:
+    """The rows that a backfill writes for a period, worked out without any stored table."""
     first_times = first_trade_times(sources.swaps, sources.first_trades)
-    of_day = sources.between(day, day + DAY)
-    rows = enrich(of_day.trades, of_day.swaps, prices, first_times)
-    _replace_dates(warehouse, rows, day, day + DAY)
+    wanted = sources.between(start, end)
+    return enrich(wanted.trades, wanted.swaps, minute_prices(sources.price_pages), first_times)
 
 
 def _replace_dates(
     warehouse: Warehouse, rows: DataFrame, start: date | None, end: date | None
 ) -> None:
-    warehouse.enriched.replace_partitions(rows, grouped=True)
+    stored = map(date.fromisoformat, warehouse.enriched.stored_partitions())
+    in_range = [day for day in stored if (start or date.min) <= day < (end or date.max)]
+    warehouse.enriched.replace_partitions(rows, grouped=True, including=in_range)
     require_unique_ids(warehouse.enriched.read().where(on_dates_of(start, end)))
     log.info("Wrote the enriched table from %s until %s", start or "its start", end or "its end")

@@ -1,6 +1,7 @@
 """Correcting the stored enriched table for rows and prices that landed after their run."""
 
 import logging
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -8,15 +9,15 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.columns import digest
 from swapflow.functions.times import (
-    MICROSECOND,
+    DAY,
     MINUTE,
+    block_date,
     date_of,
     floor_time,
     in_period,
     is_late,
     naive_utc,
 )
-from swapflow.jobs.appending import stored_between
 from swapflow.jobs.dictionary import correct_coins, stored_first_times
 from swapflow.jobs.prices import load_prices
 from swapflow.jobs.validation import require_unique_ids
@@ -28,7 +29,7 @@ from swapflow.plans.prices import price_lookup
 from swapflow.session import side_by_side
 from swapflow.sources.tables import Sources
 from swapflow.storage.scratch import materialize, scratch_scope
-from swapflow.storage.warehouse import Warehouse
+from swapflow.storage.warehouse import ENRICHMENT_STREAM, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -37,60 +38,97 @@ log = logging.getLogger(__name__)
 def merge_late_rows(
     sources: Sources, warehouse: Warehouse, landed_since: datetime | None = None
 ) -> list[date]:
-    """Bring late trades and swaps into the stored table; returns the dates that changed.
+    """Bring in the late rows and those that the stream has set aside; returns the changed dates.
 
-    A late row can add a trade, give one its swap, or make or break a sandwich, but only at its own
-    `block_time`. Those instants are enriched again and take the place of their stored rows. A late
-    swap can also move a new coin's first trade, which is corrected on all dates. Pass the time of
-    the previous merge as `landed_since` to look only at what has landed since then.
+    Such a row can add a trade, give one its swap, or make or break a sandwich, but only at its own
+    `block_time`. Those instants are enriched again and take the place of their stored rows. Other
+    dates are read only if a swap has moved a new coin's first trade. Pass the time of the previous
+    merge as `landed_since` to look only at what has landed or been set aside since then.
     """
-    since = landed_since and naive_utc(landed_since)
+    since, table = landed_since and naive_utc(landed_since), warehouse.enriched
+    aside = warehouse.set_aside(ENRICHMENT_STREAM).read()
     late = sources.where(is_late() & in_period("ingested_at", since, None))
-    times = late.trades.select("block_time").union(late.swaps.select("block_time"))
+    missed = _with_rows(late, aside.where(in_period("set_aside_at", since, None)))
+    times = missed.trades.select("block_time").union(missed.swaps.select("block_time"))
     instants = Dimension(times.distinct(), "block_time")
-    start, latest = instants.rows.agg(F.min("block_time"), F.max("block_time")).first()
-    if start is None:
+    dates = table.partitions_of(instants.rows.select(block_date()))
+    if dates:
+        side_by_side(
+            warehouse.spark,
+            lambda: load_prices(sources.price_pages, warehouse),
+            lambda: _correct_dictionary(missed, warehouse),
+        )
+    coins_moved = not warehouse.moved_coins.is_empty()
+    if not dates and not coins_moved:
         return []
-    end = latest + MICROSECOND
-
-    sighted = launches(late.swaps, sources.first_trades)
-    side_by_side(
-        warehouse.spark,
-        lambda: load_prices(sources.price_pages, warehouse),
-        lambda: correct_coins(warehouse, sources.first_trades, sighted),
-    )
 
-    recomputed, first_trades = side_by_side(
-        warehouse.spark,
-        lambda: materialize(_enriched_at(instants, sources.between(start, end), warehouse)),
-        lambda: _first_trades_of(sighted, warehouse),
-    )
-    kept = _with_first_trades(_stored_outside(instants, warehouse), first_trades)
+    stored = table.read(None if coins_moved else dates)
+    kept = instants.attach_to(stored.withColumn("block_time", stored.block_time_utc), "left_anti")
+    lookups, changed = [instants], stored.select("block_date_utc").limit(0)
+    if coins_moved:
+        lookups.append(_first_trades_of(warehouse.moved_coins.read(), warehouse))
+        kept = _with_first_trades(kept, lookups[-1])
+        changed = kept.where("moved").select("block_date_utc")
+    merged = kept.select(*stored.columns)
+    if dates:
+        of_dates = _with_rows(sources, aside).between(dates[0], dates[-1] + DAY)
+        recomputed = materialize(_enriched_at(instants, of_dates, warehouse))
+        # A stored row is only ever outdated by a new one, so the reverse need not be checked.
+        changed = changed.union(_not_among(recomputed, table.read(dates)))
+        merged = merged.union(recomputed)
 
-    # A stored row is only ever outdated by a new one, so the reverse need not be checked.
-    differing = _not_among(recomputed, stored_between(warehouse, start, end))
-    changed = differing.unionByName(kept.where("moved").select("block_date_utc"))
-    merged = kept.select(*recomputed.columns).union(recomputed)
-    return _rewrite(warehouse, merged, changed, lookups=[instants, first_trades])
+    rewritten = _rewrite(warehouse, merged, changed, lookups)
+    warehouse.moved_coins.clear()
+    return rewritten
 
 
 @scratch_scope()
 def reprice(price_pages: DataFrame, warehouse: Warehouse) -> list[date]:
-    """Load the pages, and value stored trades again where their price has arrived or changed.
+    """Load the pages, and give stored trades the price that their minute has now, if only null.
 
-    Works from the published columns alone and never takes a price away. Returns the dates that
-    changed.
+    Only the dates on which any load has changed a price since the last call are read. Works from
+    the published columns alone, and returns the dates that changed.
     """
     load_prices(price_pages, warehouse)
-    prices = price_lookup(warehouse.prices.read())
-    stored = warehouse.enriched.read().withColumnRenamed("sol_price", "stored_price")
-    repriced = (
-        prices.attach_to(stored.withColumn("minute_utc", floor_time("block_time_utc", MINUTE)))
-        .withColumn("sol_price", F.coalesce("sol_price", "stored_price"))
-        .withColumns(usdt_columns())
-    )
+    if not (dates := warehouse.enriched.partitions_of(warehouse.repriced_dates.read())):
+        return []
+    prices = price_lookup(warehouse.prices.read().where(date_of("minute_utc").isin(dates)))
+    stored = warehouse.enriched.read(dates).withColumnRenamed("sol_price", "stored_price")
+    by_minute = stored.withColumn("minute_utc", floor_time("block_time_utc", MINUTE))
+    repriced = prices.attach_to(by_minute).withColumns(usdt_columns())
     changed = repriced.where(~F.col("sol_price").eqNullSafe(F.col("stored_price")))
-    return _rewrite(warehouse, repriced, changed, lookups=[prices])
+    rewritten = _rewrite(warehouse, repriced, changed, lookups=[prices])
+    warehouse.repriced_dates.clear()
+    return rewritten
+
+
+def _with_rows(sources: Sources, aside: DataFrame) -> Sources:
+    """`sources` with the set-aside rows. Those that they hold already just become copies."""
+
+    def extended(raw: DataFrame, name: str) -> DataFrame:
+        own = aside.where(F.col("source_table") == name).select("*", block_date())
+        return raw.union(own.to(raw.schema))
+
+    trades, swaps = extended(sources.trades, "trades"), extended(sources.swaps, "swaps")
+    return replace(sources, trades=trades, swaps=swaps)
+
+
+def _correct_dictionary(missed: Sources, warehouse: Warehouse) -> None:
+    """The coins whose stored trades may be outdated are noted first, so that a retry finds them.
+
+    These include a coin that a later run has registered from its late swap, since the rows that
+    were written before that run lack its first trade.
+    """
+    sighted = materialize(launches(missed.swaps, missed.first_trades))
+    entries = warehouse.dictionary.read().select(
+        "coin", F.col(FIRST_TIME).alias("stored"), "registered_at"
+    )
+    stands = (F.col("stored") < F.col(FIRST_TIME)) | (
+        (F.col("stored") == F.col(FIRST_TIME)) & F.col("registered_at").isNull()
+    )
+    compared = sighted.join(entries, "coin", "left")
+    warehouse.moved_coins.add(compared.where(~stands.eqNullSafe(True)))
+    correct_coins(warehouse, missed.first_trades, sighted)
 
 
 def _enriched_at(instants: Dimension, sources: Sources, warehouse: Warehouse) -> DataFrame:
@@ -99,11 +137,6 @@ def _enriched_at(instants: Dimension, sources: Sources, warehouse: Warehouse) ->
     return enrich(trades, swaps, warehouse.prices.read(), stored_first_times(warehouse))
 
 
-def _stored_outside(instants: Dimension, warehouse: Warehouse) -> DataFrame:
-    stored = warehouse.enriched.read().withColumn("block_time", F.col("block_time_utc"))
-    return instants.attach_to(stored, "left_anti")
-
-
 def _first_trades_of(coins: DataFrame, warehouse: Warehouse) -> Dimension:
     current = stored_first_times(warehouse).join(coins, "coin", "left_semi")
     return Dimension(current.select("coin", F.col(FIRST_TIME).alias("current")), "coin")

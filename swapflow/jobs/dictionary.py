@@ -6,8 +6,15 @@ The dictionary starts as a copy of the `listed` coins, made by whichever job wri
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapflow.functions.times import EPOCH
-from swapflow.plans.first_trades import FIRST_TIME, first_trade_columns, merge_outcomes, unlisted
+from swapflow.functions.times import EPOCH, date_of
+from swapflow.operators.lookup import Dimension
+from swapflow.plans.first_trades import (
+    FIRST_DATE,
+    FIRST_TIME,
+    first_trade_columns,
+    merge_outcomes,
+    unlisted,
+)
 from swapflow.storage.scratch import materialize
 from swapflow.storage.warehouse import Warehouse
 
@@ -23,8 +30,43 @@ def append_coins(warehouse: Warehouse, listed: DataFrame, seen: DataFrame) -> No
     table.append(table.placed(unlisted(seen, stored).to(table.schema)))
 
 
+def register_coins(
+    warehouse: Warehouse, listed: DataFrame, seen: DataFrame, trades: DataFrame
+) -> Dimension:
+    """Like `append_coins`, and return the entries of the coins in `seen` and in `trades`.
+
+    The dictionary is read once, and cut down to those few coins before anything is shuffled.
+    """
+    _seed(warehouse, listed)
+    table, entry = warehouse.dictionary, [FIRST_TIME, "registered_at"]
+    wanted = Dimension(
+        seen.select("coin", *entry)
+        .unionByName(trades.select("coin"), allowMissingColumns=True)
+        .groupBy("coin")
+        .agg(*[F.min(name).alias(f"seen_{name}") for name in entry]),
+        "coin",
+    )
+    is_stored = F.count(FIRST_TIME) > 0
+    known = Dimension(
+        wanted.attach_to(table.read().select("coin", *entry), "left_semi")
+        .unionByName(wanted.rows, allowMissingColumns=True)
+        .groupBy("coin")
+        .agg(
+            (~is_stored & (F.count(f"seen_{FIRST_TIME}") > 0)).alias("is_new"),
+            *[F.when(is_stored, F.min(c)).otherwise(F.min(f"seen_{c}")).alias(c) for c in entry],
+        ),
+        "coin",
+    )
+    new = known.rows.where("is_new").withColumn(FIRST_DATE, date_of(FIRST_TIME))
+    table.append(table.placed(new), grouped=known.is_small)
+    return known
+
+
 def correct_coins(warehouse: Warehouse, listed: DataFrame, seen: DataFrame) -> None:
-    """Add the coins of `seen`, or move their stored time back. Other coins are not looked at."""
+    """Add the unlisted coins in `seen`, or move their stored time back. Others are not looked at."""
+    if not warehouse.dictionary.exists():
+        append_coins(warehouse, listed, seen)
+        return
     _seed(warehouse, listed)
     earliest = first_trade_columns(F.min(FIRST_TIME))
     updates = seen.to(warehouse.dictionary.schema)

@@ -1,18 +1,23 @@
-"""The first step of every enriching job: bringing prices and known coins up to date."""
+"""The first step of every five-minute run: bringing prices and known coins up to date."""
 
 from pyspark.sql import DataFrame
 
-from swapflow.jobs.dictionary import append_coins
+from swapflow.jobs.dictionary import register_coins
 from swapflow.jobs.prices import load_prices
+from swapflow.operators.lookup import Dimension
 from swapflow.session import side_by_side
 from swapflow.sources.tables import Sources
 from swapflow.storage.warehouse import Warehouse
 
 
-def update_lookups(sources: Sources, warehouse: Warehouse, seen_coins: DataFrame) -> None:
-    """Load the new price pages, and register those of `seen_coins` that the dictionary lacks."""
-    side_by_side(
+def update_lookups(due: Sources, warehouse: Warehouse, seen_coins: DataFrame) -> Dimension:
+    """Load the new price pages, and register those of `seen_coins` that the dictionary lacks.
+
+    Returns the dictionary's entries that the trades of `due` need.
+    """
+    _, coins = side_by_side(
         warehouse.spark,
-        lambda: load_prices(sources.price_pages, warehouse),
-        lambda: append_coins(warehouse, sources.first_trades, seen_coins),
+        lambda: load_prices(due.price_pages, warehouse),
+        lambda: register_coins(warehouse, due.first_trades, seen_coins, due.trades),
     )
+    return coins

@@ -20,21 +20,27 @@ def load_prices(price_pages: DataFrame, warehouse: Warehouse) -> None:
     """Merge the bars of the pages not yet loaded into the price table, and report faulty pages.
 
     The latest fetch of a minute wins whether it is stored or new, so pages can come in any order.
-    They are noted as loaded last, so a failed load is simply done again.
+    They are noted as loaded last, so a failed load is simply done again. Dates on which a price
+    changes are noted for `reprice`.
     """
     new_pages = price_pages
     if warehouse.loaded_pages.exists():
         new_pages = price_pages.join(warehouse.loaded_pages.read(), "page_id", "left_anti")
-        (lowest_id,) = new_pages.agg(F.min("page_id")).first()
-        if lowest_id is None:
+        lowest = new_pages.select("page_id").orderBy("page_id").first()
+        if lowest is None:
             return
         # This bound reaches the scan, which then skips the bodies of old pages.
-        new_pages = new_pages.where(F.col("page_id") >= lowest_id)
+        new_pages = new_pages.where(F.col("page_id") >= lowest.page_id)
+
+    def note_dates(changed: DataFrame) -> None:
+        if warehouse.enriched.exists():
+            dates = changed.select(date_of("minute_utc").alias("block_date_utc")).distinct()
+            warehouse.repriced_dates.add(dates)
 
     side_by_side(
         warehouse.spark,
         lambda: report_faulty_pages(new_pages, warehouse),
-        lambda: warehouse.prices.upsert(latest_quotes(new_pages), winning_quote()),
+        lambda: warehouse.prices.upsert(latest_quotes(new_pages), winning_quote(), note_dates),
     )
     month = F.trunc(date_of("fetched_at"), "month").alias("month")
     warehouse.loaded_pages.append(new_pages.select("page_id", month))

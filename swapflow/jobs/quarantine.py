@@ -45,7 +45,7 @@ def _screen(raw: DataFrame, name: str, fault: Column, warehouse: Warehouse) -> D
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     records = records_with_copies(raw).withColumn("reason", fault).withColumn("verdict", verdict)
     table = warehouse.screened(name, records.schema)
-    table.replace_partitions(records, grouped=True)
+    table.replace_partitions(records, grouped=True, including=table.stored_partitions())
 
     stored = table.read()
     (accounted_for,) = stored.agg(total("copies")).first()

@@ -67,9 +67,10 @@ def enrich_scheduled_runs(
 
 
 def enriched_table_checks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Backfill the enriched table, then count the stored rows that break each promise."""
+    """Count the stored enriched rows that break each promise, backfilling if there is no table."""
     warehouse = Warehouse.at(spark, target)
-    backfill(Sources.from_folder(spark, source), warehouse)
+    if not warehouse.enriched.exists():
+        backfill(Sources.from_folder(spark, source), warehouse)
     return check_enriched(warehouse.enriched)
 
 

@@ -6,6 +6,7 @@ Neither waits for the clock. An outside scheduler calls them, as often or as lat
 import logging
 from datetime import date, datetime, time
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions.times import (
@@ -20,7 +21,6 @@ from swapflow.functions.times import (
     time_literal,
 )
 from swapflow.jobs.appending import append_missing
-from swapflow.jobs.dictionary import stored_first_times
 from swapflow.jobs.lookups import update_lookups
 from swapflow.plans.enriched import enrich
 from swapflow.plans.first_trades import first_swaps, registrations
@@ -49,11 +49,11 @@ def run_slice(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
 
     swaps_of_date = landed.between(start.date(), start.date() + DAY).swaps
     new_coins = first_swaps(swaps_of_date).withColumn("registered_at", time_literal(clock))
-    update_lookups(sources, warehouse, new_coins)
-
     due = landed.between(start, end)
+    coins = update_lookups(due, warehouse, new_coins)
+
     prices = warehouse.prices.read().where(in_period("minute_utc", start, end))
-    rows = enrich(due.trades, due.swaps, prices, stored_first_times(warehouse))
+    rows = enrich(due.trades, due.swaps, prices, coins)
     append_missing(warehouse, rows, start, end)
     log.info("Enriched the slice from %s to %s", start, end)
 
@@ -72,32 +72,51 @@ def run_due_slices(
     """
     clock = naive_utc(clock)
     last_run = clock - (clock - EPOCH) % SLICE
-    last_start, end = due_slice(last_run)
-    start = done_until(warehouse) or (first_date and datetime.combine(first_date, time.min))
+    _, end = due_slice(last_run)
+    done = done_until(warehouse)
+    start = done or (first_date and datetime.combine(first_date, time.min))
     if start is not None and start >= end:
         log.info("No slice is due at %s", clock)
         return
 
-    dates_of_runs = sources.between(start and start.date(), last_start.date() + DAY)
-    new_coins = registrations(dates_of_runs.swaps)
-    registered = new_coins.where(F.col("registered_at") <= time_literal(last_run))
-    update_lookups(sources, warehouse, registered)
-
+    swaps = unseen_swaps(sources, start, last_run, resumes=done is not None)
     due = sources.between(start, end).where(~is_late())
+    coins = update_lookups(due, warehouse, registrations(swaps))
+
     prices = warehouse.prices.read().where(in_period("minute_utc", start, end))
-    rows = enrich(due.trades, due.swaps, prices, stored_first_times(warehouse), known_at=run_time())
+    rows = enrich(due.trades, due.swaps, prices, coins, known_at=run_time())
     append_missing(warehouse, rows, start, end)
 
     _record_progress(warehouse, end)
     log.info("Enriched all slices up to %s", end)
 
 
+def unseen_swaps(
+    sources: Sources, start: datetime | None, last_run: datetime, resumes: bool
+) -> DataFrame:
+    """The swaps in which the runs for the slices from `start` on may find coins to register.
+
+    A run looks at all swaps of its date that have landed. But if it `resumes` after another run of
+    the same date, that one has dealt with whatever had landed by its own start.
+    """
+    last_start, _ = due_slice(last_run)
+    landed = F.col("ingested_at") <= time_literal(last_run)
+    if resumes and start.time() != time.min:
+        unseen = F.col("ingested_at") > time_literal(start - SLICE + RUN_DELAY)
+        if last_start.date() > start.date():
+            unseen |= in_period("block_time", start.date() + DAY, None)
+        landed &= unseen
+    return sources.between(start and start.date(), last_start.date() + DAY).swaps.where(landed)
+
+
 def done_until(warehouse: Warehouse) -> datetime | None:
     """The end of the last slice that the scheduled runs have finished; None before the first."""
-    (latest,) = warehouse.progress.read().agg(F.max("done_until")).first()
-    return latest
+    table = warehouse.progress
+    latest_dates = table.read(table.stored_partitions()[-2:])
+    return max((row.done_until for row in latest_dates.collect()), default=None)
 
 
 def _record_progress(warehouse: Warehouse, end: datetime) -> None:
     columns = time_literal(end).alias("done_until"), F.lit(end.date()).alias("done_date")
-    warehouse.progress.replace_partitions(warehouse.spark.range(1).select(*columns))
+    row = warehouse.spark.range(1, numPartitions=1).select(*columns)
+    warehouse.progress.replace_partitions(row, grouped=True)

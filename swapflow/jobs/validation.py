@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from swapflow.functions.amounts import has_direction, total
 from swapflow.functions.times import date_of
+from swapflow.storage.footers import schema_faults
 from swapflow.storage.table import Table
 
 FIRST_PUBLISHED_DATE = date(2025, 2, 14)
@@ -32,16 +34,13 @@ def require_unique_ids(enriched: DataFrame) -> None:
 
 
 def require_declared_layout(table: Table) -> None:
-    """Raise `BrokenTableError` unless the files have the declared columns and partitioning."""
-    sample = table.read().select(F.input_file_name()).first()
-    if sample is None:
-        return
-    found = {(field.name, field.dataType) for field in table.spark.read.parquet(table.path).schema}
-    declared = {(field.name, field.dataType) for field in table.schema}
-    if differing := sorted({name for name, _ in found ^ declared}):
-        raise BrokenTableError(f"{table.path} differs from its schema in {', '.join(differing)}")
-    if f"/{table.partition}=" not in sample[0]:
+    """Raise `BrokenTableError` unless every file has the declared columns and partitioning."""
+    stored = table.read().inputFiles()
+    if not all(f"/{table.partition}=" in file for file in stored):
         raise BrokenTableError(f"{table.path} is not partitioned by {table.partition}")
+    declared = StructType([field for field in table.schema if field.name != table.partition])
+    if faults := schema_faults(table.spark, stored, declared):
+        raise BrokenTableError(f"A file of {table.path} {', '.join(faults)}")
 
 
 def _row_rules(first_date: date) -> dict[str, Column]:

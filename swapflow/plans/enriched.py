@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.columns import digest
 from swapflow.functions.times import block_date, date_of, moscow_time
+from swapflow.operators.lookup import Dimension
 from swapflow.operators.shards import Layout, time_layouts
 from swapflow.plans.first_trades import FIRST_DATE, FIRST_TIME, traded_coins
 from swapflow.plans.matching import POOL_COLUMNS, match_trades
@@ -80,7 +81,7 @@ def enrich(
     trades: DataFrame,
     swaps: DataFrame,
     prices: DataFrame,
-    first_times: DataFrame,
+    first_times: DataFrame | Dimension,
     known_at: Column | None = None,
 ) -> DataFrame:
     """Raw trades and swaps as rows of `ENRICHED`, grouped by date and ready to be written.
@@ -92,10 +93,11 @@ def enrich(
     Both lookups come before the shuffle by time, so that however they are joined, nothing has to
     move between that shuffle and the files.
     """
+    is_ready = isinstance(first_times, Dimension)
     priced, coins, layouts = side_by_side(
         trades.sparkSession,
         lambda: with_sol_price(trades, prices),
-        lambda: traded_coins(first_times, trades),
+        lambda: first_times if is_ready else traded_coins(first_times, trades),
         lambda: time_layouts(trades, swaps),
     )
     first_time = F.col(FIRST_TIME)

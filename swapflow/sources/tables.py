@@ -4,6 +4,7 @@ Trades and swaps may be partitioned by `block_date_utc`. A job that works on a p
 only the files of its dates; otherwise it relies on the statistics inside the files.
 """
 
+import re
 from dataclasses import dataclass, fields, replace
 from datetime import date, datetime
 from functools import partial
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from swapflow.functions.times import MICROSECOND, from_epoch, in_period, on_dates_of
 from swapflow.session import side_by_side
 from swapflow.sources.schemas import PRICE_PAGES, RAW_TABLES
+from swapflow.storage.footers import schema_faults
 
 
 class MissingColumnsError(ValueError):
-    """A raw table lacks columns that its schema declares."""
+    """A file of a raw table lacks a column that its schema declares, or has it with another type."""
 
 
 def _scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -25,12 +27,18 @@ def _scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[table]).parquet(f"{folder}/{table}.parquet")
 
 
-def _checked_scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Spark reads a column that the files lack as nulls, which a job must not go on to publish."""
-    found = spark.read.parquet(f"{folder}/{table}.parquet").columns
-    if missing := [name for name in RAW_TABLES[table].names if name not in found]:
-        raise MissingColumnsError(f"{table} in {folder} lacks {', '.join(missing)}")
-    return _scan(spark, folder, table)
+def _checked_scan(spark: SparkSession, folder: str, table: str, since: date | None) -> DataFrame:
+    """Spark reads a column that a file lacks as nulls, which a job must not go on to publish."""
+
+    def is_read(file: str) -> bool:
+        dated = re.search(r"/block_date_utc=([\d-]+)/", file)
+        return not (since and dated) or dated[1] >= since.isoformat()
+
+    rows = _scan(spark, folder, table)
+    files = list(filter(is_read, rows.inputFiles()))
+    if faults := schema_faults(spark, files, RAW_TABLES[table], allow_others=True):
+        raise MissingColumnsError(f"A file of {table} in {folder} {', '.join(faults)}")
+    return rows
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -89,9 +97,12 @@ class Sources:
     first_trades: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
-        """Read all four from a source folder. Raises `MissingColumnsError` for a changed table."""
-        scans = [partial(_checked_scan, spark, folder, table.name) for table in fields(cls)]
+    def from_folder(cls, spark: SparkSession, folder: str, since: date | None = None) -> "Sources":
+        """Read all four from a source folder. Raises `MissingColumnsError` for a changed table.
+
+        Every file is checked. A job that reads no date before `since` can spare those partitions.
+        """
+        scans = [partial(_checked_scan, spark, folder, table.name, since) for table in fields(cls)]
         return cls(*side_by_side(spark, *scans))
 
     def where(self, condition: Column) -> "Sources":

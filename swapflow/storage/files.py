@@ -1,5 +1,8 @@
 """Access to whichever file system Spark resolves a path to."""
 
+from contextlib import closing
+from fnmatch import fnmatchcase
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,3 +23,24 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under `path`."""
     file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The names in `folder` that match a shell `pattern`, with their sizes; none if it is absent."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
+    return {name: size for name, size in sizes.items() if fnmatchcase(name, pattern)}
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder `path` and its parents, unless it is there."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -5,7 +5,7 @@ A table takes one writer at a time.
 """
 
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +17,22 @@ from swapflow.storage import files
 from swapflow.storage.scratch import materialize, scratch_scope
 
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+_DATA_FILES = "[!._]*"
+
+
+def _append(writer: DataFrameWriter, path: str) -> None:
+    # Under the default attempt number, the commit would also publish the files that a killed
+    # write has left pending, and so store their rows twice.
+    writer.option(_ATTEMPT_SETTING, 1 + secrets.randbits(30)).mode("append").parquet(path)
+
+
+def _file_summary(spark: SparkSession, folder: str) -> tuple[int, int]:
+    sizes = files.matching(spark, folder, _DATA_FILES).values()
+    return len(sizes), sum(sizes)
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).limit(0).to(schema)
 
 
 @dataclass(frozen=True)
@@ -49,10 +65,10 @@ class Table:
         """
         folders = [self.path]
         if partitions is not None:
-            folders = [f"{self.path}/{self.partition}={value}" for value in partitions]
+            folders = [self._folder(value) for value in partitions]
         existing = [folder for folder in folders if files.exists(self.spark, folder)]
         if not existing:
-            return self.spark.range(0).limit(0).to(self.schema)
+            return _no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*existing).to(self.schema)
 
@@ -60,26 +76,62 @@ class Table:
         """The partition values that `rows` fall into."""
         return sorted(value for (value,) in rows.select(self.partition).distinct().collect())
 
+    def stored_partitions(self) -> list[str]:
+        """The values that have a folder, as they are spelled in its name."""
+        folders = files.matching(self.spark, self.path, f"{self.partition}=*")
+        return sorted(name.partition("=")[2] for name in folders)
+
+    def file_summary(self, partition: object) -> tuple[int, int]:
+        """The number of a partition's data files, and their size in bytes."""
+        return _file_summary(self.spark, self._folder(partition))
+
     def append(self, rows: DataFrame, grouped: bool = False) -> None:
         """Add rows. To be repeatable, the caller leaves out those that are already stored."""
-        # Under the default attempt number, the commit would also publish the files that a killed
-        # write has left pending, and so store their rows twice.
-        writer = self._writer(rows, grouped).option(_ATTEMPT_SETTING, 1 + secrets.randbits(30))
-        writer.mode("append").parquet(self.path)
+        _append(self._writer(rows, grouped), self.path)
+
+    def append_batch(
+        self, rows: DataFrame, batch_id: int, partitions: Iterable, grouped: bool = False
+    ) -> None:
+        """Add the `rows` of a micro-batch, which lie in `partitions`, with their `batch_id`.
+
+        If the batch is repeated, only what its earlier attempts have not stored is added.
+        """
+        rows = rows.withColumn("batch_id", F.lit(batch_id)).to(self.schema)
+        stored = self.read(partitions).where(F.col("batch_id") == batch_id)
+        if stored.isEmpty():
+            self.append(rows, grouped)
+        else:
+            self.append(rows.exceptAll(stored))
 
-    def replace_partitions(self, rows: DataFrame, grouped: bool = False) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, grouped: bool = False, including: Iterable = ()
+    ) -> None:
         """Make `rows` the whole content of the partitions they fall into; others are not touched.
 
         The old files give way only when the new ones are complete, so `rows` may read this table.
+        The partitions named in `including` are replaced even if no row falls into them.
         """
+
+        def data_files(value: object) -> dict[str, int]:
+            return files.matching(self.spark, self._folder(value), _DATA_FILES)
+
+        before = {value: data_files(value) for value in including}
         writer = self._writer(rows, grouped).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
+        # Every write names its files anew, so the old names are left only where no row went.
+        for value, old_files in before.items():
+            if old_files and data_files(value) == old_files:
+                nothing = _no_rows(self.spark, self.schema).drop(self.partition)
+                nothing.write.mode("overwrite").parquet(self._folder(value))
 
     def compact(self, partition: object) -> None:
         """Rewrite a partition that many small appends have filled as a few large, sorted files."""
         if self.exists():
             self.replace_partitions(self.read([partition]))
 
+    def _folder(self, value: object) -> str:
+        return f"{self.path}/{self.partition}={value}"
+
     def _writer(self, rows: DataFrame, grouped: bool) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
         if not grouped:
@@ -108,14 +160,21 @@ class KeyedTable(Table):
         return rows.withColumn(self.partition, week).select(*self.schema.names)
 
     @scratch_scope()
-    def upsert(self, updates: DataFrame, combined: Sequence[Column]) -> None:
+    def upsert(
+        self,
+        updates: DataFrame,
+        combined: Sequence[Column],
+        announce: Callable[[DataFrame], None] = lambda changed: None,
+    ) -> None:
         """Merge in `updates`, which have one row per key.
 
         The aggregates `combined` reduce a key's update and its stored row, if any, to its new row.
         Only the stored rows of those keys are shuffled, and only rows that differ are written.
+        `announce` is called with these before they are, so that a stop cannot hide a change.
         """
         if not self.exists():
-            self.replace_partitions(self.placed(updates.groupBy(self.key).agg(*combined)))
+            announce(changed := updates.groupBy(self.key).agg(*combined))
+            self.replace_partitions(self.placed(changed))
             return
         updates = materialize(updates)
         values = F.struct(*[name for name in self.schema.names if name != self.partition])
@@ -127,7 +186,8 @@ class KeyedTable(Table):
             .groupBy(self.key)
             .agg(*combined, *[F.max(name).alias(name) for name in (self.partition, "stored")])
         )
-        self.replace_rows(materialize(merged.where(~values.eqNullSafe(F.col("stored")))))
+        announce(changed := materialize(merged.where(~values.eqNullSafe(F.col("stored")))))
+        self.replace_rows(changed)
 
     def replace_rows(self, rows: DataFrame) -> None:
         """Store `rows` in place of those with the same keys, rewriting only their partitions.
@@ -138,3 +198,77 @@ class KeyedTable(Table):
         if touched := self.partitions_of(rows):
             unchanged = self.read(touched).join(rows, self.key, "left_anti")
             self.replace_partitions(unchanged.unionByName(rows))
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """An unpartitioned table of rows that wait for a later step, and outlast a stop before it."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """The rows that are waiting at this moment."""
+        if not files.exists(self.spark, self.path):
+            return _no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def stream(self) -> DataFrame:
+        """The rows as they are added."""
+        files.make_folder(self.spark, self.path)
+        return self.spark.readStream.schema(self.schema).parquet(self.path)
+
+    def is_complete(self) -> bool:
+        """True if the last `replace` is known to have finished."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+
+    def is_empty(self) -> bool:
+        """True if no row is waiting."""
+        return self.read().isEmpty()
+
+    def file_summary(self) -> tuple[int, int]:
+        """The number of data files, and their size in bytes."""
+        return _file_summary(self.spark, self.path)
+
+    def add(self, rows: DataFrame) -> None:
+        """Add rows, in as few files as their size allows."""
+        _append(rows.to(self.schema).hint("rebalance").write, self.path)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows`, which must not read this table, its whole content."""
+        rows.to(self.schema).write.mode("overwrite").parquet(self.path)
+
+    def clear(self) -> None:
+        """Leave no row waiting."""
+        if files.exists(self.spark, self.path):
+            self.replace(_no_rows(self.spark, self.schema))
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """One row per key, for updates that come too often to rewrite partitions each time.
+
+    Updates are appended to `changes`, and merged into the `settled` table now and then. The
+    aggregates `combined` must not depend on the order of a key's rows or on repeats among them.
+    """
+
+    settled: KeyedTable
+    changes: Backlog
+    combined: Sequence[Column]
+
+    def read(self) -> DataFrame:
+        """The current row of every key. Only keys with unsettled changes are aggregated."""
+        key, changes = self.settled.key, self.changes.read()
+        stored = self.settled.read().select(*changes.columns)
+        merged = self.reduced(stored.join(changes, key, "left_semi").unionByName(changes))
+        return stored.join(changes, key, "left_anti").unionByName(merged).select(*changes.columns)
+
+    def reduced(self, rows: DataFrame) -> DataFrame:
+        """One row per key of `rows`."""
+        return rows.groupBy(self.settled.key).agg(*self.combined)
+
+    def settle(self) -> None:
+        """Merge the changes into the settled table."""
+        self.settled.upsert(self.reduced(self.changes.read()), self.combined)
+        self.changes.clear()

@@ -1,13 +1,16 @@
 """The tables that the jobs maintain under one target folder."""
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from swapflow.functions.amounts import EXACT
+from swapflow.functions.columns import greatest_row
 from swapflow.plans.enriched import ENRICHED
-from swapflow.plans.first_trades import FIRST_TIME
+from swapflow.plans.first_trades import FIRST_TIME, first_trade_columns
 from swapflow.plans.records import BALANCES
 from swapflow.sources.schemas import (
     BIGINT,
@@ -15,6 +18,7 @@ from swapflow.sources.schemas import (
     DOUBLE,
     FIRST_TRADES,
     INT,
+    SWAPS,
     TEXT,
     TIME,
     TRADE_COLUMNS,
@@ -22,7 +26,9 @@ from swapflow.sources.schemas import (
     schema,
 )
 from swapflow.storage.scratch import new_folder
-from swapflow.storage.table import KeyedTable, Table
+from swapflow.storage.table import Backlog, KeyedTable, LiveTable, Table
+
+ENRICHMENT_STREAM = "enrichment"
 
 _QUOTE = schema(minute_utc=TIME, sol_price=DOUBLE, page_id=BIGINT, fetched_at=TIME, bar_index=INT)
 
@@ -54,6 +60,37 @@ class Warehouse:
         columns = schema(FIRST_TRADES, registered_at=TIME)
         return self._keyed("first_trades", columns, key="coin", time=FIRST_TIME)
 
+    @property
+    def moved_coins(self) -> Backlog:
+        """The coins whose first trade may have changed since their enriched rows were written."""
+        return Backlog(self.spark, self.path("pending", "moved_coins"), schema(coin=TEXT))
+
+    @property
+    def repriced_dates(self) -> Backlog:
+        """The dates on which a price may have changed since their enriched rows were written."""
+        columns = schema(block_date_utc=DATE)
+        return Backlog(self.spark, self.path("pending", "repriced_dates"), columns)
+
+    def compaction_copy(self, day: date) -> Backlog:
+        """A date's enriched rows, while its files are being replaced."""
+        return Backlog(self.spark, self.path("pending", f"compaction-{day}"), ENRICHED)
+
+    def clock_ticks(self, stream: str) -> Backlog:
+        """The clock times up to which a stream has been told to close its slices."""
+        return Backlog(self.spark, self.path("clocks", stream), schema(ingested_at=TIME))
+
+    def set_aside(self, stream: str) -> Table:
+        """The raw rows that missed their slice in a stream, whole, by the date when that happened."""
+        columns = schema(
+            StructType([*TRADES, *[field for field in SWAPS if field.name not in TRADES.names]]),
+            source_table=TEXT,
+            reason=TEXT,
+            set_aside_at=TIME,
+            batch_id=BIGINT,
+            set_aside_on=DATE,
+        )
+        return self._table(f"set_aside/{stream}", columns, "set_aside_on")
+
     @property
     def progress(self) -> Table:
         """Per date, how far the scheduled runs got: all slices before `done_until` are stored."""
@@ -90,13 +127,19 @@ class Warehouse:
         return self._keyed("live_prices", columns, key="minute_utc", time="minute_utc")
 
     @property
-    def new_coins(self) -> KeyedTable:
+    def new_coins(self) -> LiveTable:
         """Unlisted coins as the live swaps reveal them."""
         columns = schema(FIRST_TRADES, first_market_id=TEXT, first_ingested_at=TIME)
-        return self._keyed("new_coins", columns, key="coin", time="first_ingested_at")
+        first_swap = F.min(F.struct(FIRST_TIME, "first_market_id"))
+        earliest = [
+            *first_trade_columns(F.min(FIRST_TIME)),
+            first_swap["first_market_id"].alias("first_market_id"),
+            F.min("first_ingested_at").alias("first_ingested_at"),
+        ]
+        return self._live("new_coins", columns, "coin", "first_ingested_at", earliest)
 
     @property
-    def pool_states(self) -> KeyedTable:
+    def pool_states(self) -> LiveTable:
         """The latest balances and price of every pool that has a native side."""
         columns = schema(
             market_id=TEXT,
@@ -107,22 +150,27 @@ class Warehouse:
             token_after=BIGINT,
             price_sol=DOUBLE,
         )
-        return self._keyed("pool_states", columns, key="market_id", time="block_time")
+        # Swaps carry no order within a second, so the other columns only make the choice repeatable.
+        latest = greatest_row(
+            "block_time", "signature", "native_after", "token_after", "coin", "price_sol"
+        )
+        return self._live("pool_states", columns, "market_id", "block_time", latest)
 
     @property
     def matched_trades(self) -> Table:
-        """Streamed trades with their swaps, one partition per micro-batch."""
+        """Streamed trades with their swaps, and the micro-batch that wrote them."""
         columns = schema(
             StructType([TRADES[name] for name in TRADE_COLUMNS]),
             market_id=TEXT,
             **dict.fromkeys(BALANCES, BIGINT),
             batch_id=BIGINT,
+            block_date_utc=DATE,
         )
-        return self._table("matched_trades", columns, "batch_id")
+        return self._table("matched_trades", columns, "block_date_utc", "block_time")
 
     @property
     def sandwich_alerts(self) -> Table:
-        """Sandwiches found in the streams, one partition per micro-batch."""
+        """Sandwiches found in the streams, and the micro-batch that wrote them."""
         columns = schema(
             market_id=TEXT,
             slot=BIGINT,
@@ -136,8 +184,9 @@ class Warehouse:
             victim_signature=TEXT,
             back_signature=TEXT,
             batch_id=BIGINT,
+            block_date_utc=DATE,
         )
-        return self._table("sandwich_alerts", columns, "batch_id")
+        return self._table("sandwich_alerts", columns, "block_date_utc", "block_time")
 
     @property
     def token_volume(self) -> Table:
@@ -149,6 +198,7 @@ class Warehouse:
             trades=BIGINT,
             buy_lamports=EXACT,
             sell_lamports=EXACT,
+            batch_id=BIGINT,
             window_date=DATE,
         )
         return self._table("token_volume", columns, "window_date")
@@ -169,3 +219,9 @@ class Warehouse:
     def _keyed(self, name: str, columns: StructType, key: str, time: str) -> KeyedTable:
         stored = schema(columns, week=DATE)
         return KeyedTable(self.spark, self.path(name), stored, "week", (key,), key=key, time=time)
+
+    def _live(
+        self, name: str, columns: StructType, key: str, time: str, combined: list[Column]
+    ) -> LiveTable:
+        changes = Backlog(self.spark, self.path("pending", name), columns)
+        return LiveTable(self._keyed(name, columns, key, time), changes, combined)

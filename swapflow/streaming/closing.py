@@ -3,45 +3,149 @@
 A trade, its swap, its neighbours in the block and all their copies may land in any order. But
 whatever lands after the slice's run time is late, so at that time the slice is final. Releasing
 whole slices lets the streams use the batch plans unchanged, and no result is ever withdrawn.
+
+No row is lost. One that misses its slice goes to the job's table of set-aside rows, as `late`, or as
+`closed` if it had landed in time but was delivered only after the slice had closed.
 """
 
-from collections.abc import Iterable, Mapping
-from datetime import timedelta
+import logging
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from swapflow.functions.columns import ColumnOrName
 from swapflow.functions.times import (
     MICROSECOND,
     MILLISECOND,
+    date_of,
     duration_text,
-    is_late,
+    from_epoch,
     run_time,
     since_epoch,
+    time_literal,
 )
+from swapflow.session import side_by_side
+from swapflow.sources.feeds import heartbeat
 from swapflow.sources.schemas import record_columns
+from swapflow.storage.scratch import stage
+from swapflow.storage.warehouse import Warehouse
+from swapflow.streaming.sinks import to_batch_writer, watermark_of
 
 CLOSES_AT = "closes_at"
 # A row landing exactly at the run time still counts, and watermarks move in milliseconds.
 CLOSING_MARGIN = MILLISECOND
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Release:
+    """The `rows` that micro-batch `batch_id` has finished. Their times lie from `start` to `end`."""
+
+    rows: DataFrame
+    start: datetime
+    end: datetime
+    batch_id: int
 
-def closed_slices(feeds: Mapping[str, DataFrame], disorder: timedelta = timedelta(0)) -> DataFrame:
-    """The distinct records that landed in time; those of one slice all come in one micro-batch.
 
-    Each row has the event time `CLOSES_AT` and one record, in a struct named like its feed; the
-    other feeds' structs are null. A streaming aggregation by record combines the copies and holds
-    them until the watermark reaches that time, so its state is about ten minutes of records.
+def close_due_slices(warehouse: Warehouse, job: str, clock: datetime) -> None:
+    """Have `job` close the slices that ended five minutes or more before `clock`.
+
+    This needs no new trade or swap. The job does it with its next micro-batch, or when it is next
+    started. The same or an earlier clock changes nothing.
+    """
+    ticks = warehouse.clock_ticks(job)
+    ticks.add(heartbeat(warehouse.spark, ticks.schema, clock))
+
 
-    The watermark is the least of several, one for the records and a `_clock` for each feed. It
-    therefore follows the landing time of the slowest feed, and a row with a wrong block time
-    cannot close a slice early.
+@dataclass(frozen=True)
+class SliceStream:
+    """The streaming `job` on named `feeds` of raw trades or swaps.
 
-    `disorder` is how far a feed may stray from landing order. A row that strays further, and whose
-    slice has closed meanwhile, is dropped; `logged_progress` warns of that.
+    A streaming aggregation by record combines the copies and holds them until the watermark reaches
+    their slice's run time, so its state is about ten minutes of records. The watermark is the least
+    of several, and so follows the landing time of the slowest feed, less the `disorder` by which a
+    feed may stray from landing order. A row with a wrong block time cannot close a slice early.
     """
+
+    job: str
+    feeds: Mapping[str, DataFrame]
+    warehouse: Warehouse
+    disorder: timedelta = timedelta(0)
+
+    def start(
+        self,
+        write: Callable[[Release], None],
+        time: Column,
+        every: timedelta | None,
+        summarise: Callable[[DataFrame], DataFrame] = lambda records: records.drop(CLOSES_AT),
+    ) -> StreamingQuery:
+        """Call `write` with what each micro-batch finishes, if anything; `time` dates those rows.
+
+        They are the distinct records of whole slices, each in a struct named like its feed, or what
+        `summarise` makes of that stream, whose event time is `CLOSES_AT`.
+        """
+        ticks = self.warehouse.clock_ticks(self.job).stream()
+        due = ticks.withColumn("ingested_at", ticks.ingested_at + F.lit(self.disorder + CLOSING_MARGIN))
+        feeds = {name: _union([feed, due]) for name, feed in self.feeds.items()}
+        finished = summarise(_closed_records(feeds))
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            rows = self._staged(batch, batch_id)
+            start, last, day, strays = rows.agg(
+                F.min(time),
+                F.max(time),
+                F.max(date_of("arrival.set_aside_at")),
+                F.count_if(F.col("reason") == "closed"),
+            ).first()
+
+            def release() -> None:
+                if start is not None:
+                    released = rows.where(F.col("reason").isNull()).select(*finished.columns)
+                    write(Release(released, start, last + MICROSECOND, batch_id))
+
+            def set_aside() -> None:
+                if day is not None:
+                    missed = rows.where(F.col("reason").isNotNull()).select("arrival.*", "reason")
+                    dated = missed.withColumn("set_aside_on", F.lit(day))
+                    self.warehouse.set_aside(self.job).append_batch(dated, batch_id, [day])
+
+            side_by_side(self.warehouse.spark, release, set_aside)
+            if strays:
+                log.warning("%s set aside %d rows whose slice had closed", self.job, strays)
+
+        arrivals = [self._arrivals(name, feed) for name, feed in feeds.items()]
+        output = _union([finished, *arrivals])
+        return to_batch_writer(output, write_batch, self.warehouse, self.job, every)
+
+    def _arrivals(self, name: str, feed: DataFrame) -> DataFrame:
+        """Each row as it comes, past the aggregation, with its landing time as a watermark."""
+        now = from_epoch(F.unix_micros(F.current_timestamp()), MICROSECOND).alias("set_aside_at")
+        arrival = F.struct("*", F.lit(name).alias("source_table"), now).alias("arrival")
+        timed = feed.select(arrival, _instant("ingested_at").alias("landed"))
+        return timed.withWatermark("landed", duration_text(self.disorder)).drop("landed")
+
+    def _staged(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The finished rows and, with a `reason`, the arrivals that the aggregation has refused.
+
+        Staged, they can be read again without going through the state store, and with adaptive
+        execution, which Spark turns off in the session of a stateful stream.
+        """
+        closed_until = time_literal(watermark_of(self.warehouse, self.job, batch_id - 1))
+        run = run_time("arrival.block_time")
+        reason = F.when(F.col("arrival.ingested_at") > run, "late").when(
+            run + F.lit(CLOSING_MARGIN) <= closed_until, "closed"
+        )
+        kept = batch.withColumn("reason", reason).where("arrival IS NULL OR reason IS NOT NULL")
+        return self.warehouse.spark.read.schema(kept.schema).parquet(stage(kept).path)
+
+
+def _closed_records(feeds: Mapping[str, DataFrame]) -> DataFrame:
     margin = F.lit(CLOSING_MARGIN)
     closes_at = _instant(F.greatest(run_time() + margin, "ingested_at")).alias(CLOSES_AT)
     records = _union(
@@ -54,23 +158,7 @@ def closed_slices(feeds: Mapping[str, DataFrame], disorder: timedelta = timedelt
         .where(_instant(F.col("ingested_at") + margin) <= F.col(CLOSES_AT))
         .drop("ingested_at")
     )
-    clocked = _union([on_time, *[_clock(feed, disorder) for feed in feeds.values()]])
-    return clocked.groupBy(*clocked.columns).count().drop("count")
-
-
-def late_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows that `closed_slices` leaves out for landing late, whole and with all copies."""
-    named = (feed.withColumn("source_table", F.lit(name)) for name, feed in feeds.items())
-    return _union(named).where(is_late())
-
-
-def _clock(feed: DataFrame, disorder: timedelta) -> DataFrame:
-    """A stream that has no rows, only a watermark: the feed's latest landing time."""
-    return (
-        feed.select(_instant("ingested_at").alias(CLOSES_AT))
-        .withWatermark(CLOSES_AT, duration_text(disorder))
-        .where(F.col(CLOSES_AT).isNull())
-    )
+    return on_time.groupBy(*on_time.columns).count().drop("count")
 
 
 def _instant(time: ColumnOrName) -> Column:

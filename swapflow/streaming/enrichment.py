@@ -1,7 +1,4 @@
-"""Matching, sandwich alerts and full enrichment on the live feeds of trades and swaps.
-
-Each job starts two queries: its own, and one that sets the late rows aside in `<job>_late`.
-"""
+"""Matching, sandwich alerts and full enrichment on the live feeds of trades and swaps."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swapflow.functions.times import MICROSECOND, MINUTE, in_period
+from swapflow.functions.times import MINUTE, block_date, dates_between, in_period
 from swapflow.jobs.appending import append_missing
-from swapflow.jobs.dictionary import append_coins, stored_first_times
+from swapflow.jobs.dictionary import register_coins
 from swapflow.plans.enriched import enrich
 from swapflow.plans.first_trades import FIRST_TIME, first_swaps
 from swapflow.plans.matching import match_trades
 from swapflow.plans.sandwiches import sandwich_alerts
-from swapflow.storage.scratch import stage
 from swapflow.storage.table import Table
-from swapflow.storage.warehouse import Warehouse
-from swapflow.streaming.closing import closed_slices, late_rows
-from swapflow.streaming.sinks import to_batch_writer, to_files
+from swapflow.storage.warehouse import ENRICHMENT_STREAM, Warehouse
+from swapflow.streaming.closing import Release, SliceStream
+
+MATCHING_STREAM = "matching"
+ALERT_STREAM = "alerts"
 
 
 @dataclass(frozen=True)
@@ -39,10 +37,10 @@ def start_matching(
 ) -> list[StreamingQuery]:
     """Append each trade to `warehouse.matched_trades`, with its swaps or finally without one."""
 
-    def write(trades: DataFrame, swaps: DataFrame, batch_id: int) -> None:
-        _store_batch(warehouse.matched_trades, match_trades(trades, swaps), batch_id)
+    def write(trades: DataFrame, swaps: DataFrame, release: Release) -> None:
+        _append(warehouse.matched_trades, match_trades(trades, swaps), release)
 
-    return _start("matching", feeds, write, warehouse, every)
+    return _start(MATCHING_STREAM, feeds, write, warehouse, every)
 
 
 def start_sandwich_alerts(
@@ -50,11 +48,10 @@ def start_sandwich_alerts(
 ) -> list[StreamingQuery]:
     """Append one alert per sandwich to `warehouse.sandwich_alerts` once its slice is complete."""
 
-    def write(trades: DataFrame, swaps: DataFrame, batch_id: int) -> None:
-        alerts = sandwich_alerts(match_trades(trades, swaps))
-        _store_batch(warehouse.sandwich_alerts, alerts, batch_id)
+    def write(trades: DataFrame, swaps: DataFrame, release: Release) -> None:
+        _append(warehouse.sandwich_alerts, match_trades(trades, swaps, then=sandwich_alerts), release)
 
-    return _start("alerts", feeds, write, warehouse, every)
+    return _start(ALERT_STREAM, feeds, write, warehouse, every)
 
 
 def start_enrichment(
@@ -67,46 +64,35 @@ def start_enrichment(
     only on trades that are not earlier, which makes the rows independent of batch borders.
     """
 
-    def write(trades: DataFrame, swaps: DataFrame, _batch_id: int) -> None:
+    def write(trades: DataFrame, swaps: DataFrame, release: Release) -> None:
+        start, end = release.start, release.end
         seen = first_swaps(swaps).withColumn("registered_at", F.col(FIRST_TIME))
-        append_coins(warehouse, first_trades, seen)
-        start, last = trades.agg(F.min("block_time"), F.max("block_time")).first()
-        if start is None:
-            return
-        end = last + MICROSECOND
+        coins = register_coins(warehouse, first_trades, seen, trades)
         prices = warehouse.prices.read().where(in_period("minute_utc", start - MINUTE, end))
-        first_times = stored_first_times(warehouse)
-        rows = enrich(trades, swaps, prices, first_times, known_at=F.col("block_time"))
+        rows = enrich(trades, swaps, prices, coins, known_at=F.col("block_time"))
         append_missing(warehouse, rows, start, end)
 
-    return _start("enrichment", feeds, write, warehouse, every)
+    return _start(ENRICHMENT_STREAM, feeds, write, warehouse, every)
 
 
 def _start(
-    name: str,
+    job: str,
     feeds: Feeds,
-    write: Callable[[DataFrame, DataFrame, int], None],
+    write: Callable[[DataFrame, DataFrame, Release], None],
     warehouse: Warehouse,
     every: timedelta | None,
 ) -> list[StreamingQuery]:
     """Call `write` with the trades and the swaps of the slices that each micro-batch closes."""
     named = {"trades": feeds.trades, "swaps": feeds.swaps}
 
-    def split_and_write(batch: DataFrame, batch_id: int) -> None:
-        # Staged, the batch can be read again without going through the state store, and with
-        # adaptive execution, which Spark turns off in the session of a stateful stream.
-        closed = warehouse.spark.read.schema(batch.schema).parquet(stage(batch).path)
-        if not closed.isEmpty():
-            trades, swaps = (closed.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in named)
-            write(trades, swaps, batch_id)
+    def split_and_write(release: Release) -> None:
+        trades, swaps = (release.rows.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in named)
+        write(trades, swaps, release)
 
-    records = closed_slices(named, feeds.disorder)
-    return [
-        to_batch_writer(records, split_and_write, warehouse, name, every),
-        to_files(late_rows(named), warehouse, f"{name}_late", "source_table", every),
-    ]
+    time = F.coalesce("trades.block_time", "swaps.block_time")
+    return [SliceStream(job, named, warehouse, feeds.disorder).start(split_and_write, time, every)]
 
 
-def _store_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """A repeated micro-batch replaces its own partition, so no row is stored twice."""
-    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), grouped=True)
+def _append(table: Table, rows: DataFrame, release: Release) -> None:
+    dates = dates_between(release.start, release.end)
+    table.append_batch(rows.select("*", block_date()), release.batch_id, dates, grouped=True)

@@ -20,7 +20,7 @@ _LAST_EVENT_WAIT_SECONDS = 30
 
 
 class ProgressLog(StreamingQueryListener):
-    """Logs every micro-batch, and warns of records that came after their slice had closed."""
+    """Logs the start, the micro-batches and the end of every stream."""
 
     def __init__(self) -> None:
         self.ended: dict[UUID, Event] = {}
@@ -32,13 +32,6 @@ class ProgressLog(StreamingQueryListener):
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         batch = event.progress
         log.info("Stream %s ran batch %d in %d ms", batch.id, batch.batchId, batch.batchDuration)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-            log.warning(
-                "Stream %s dropped %d records that were further out of order than it allows. "
-                "Raise its disorder, and rebuild their dates.",
-                batch.id,
-                dropped,
-            )
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         log.info("Stream %s stopped", event.id)

@@ -1,13 +1,15 @@
 """Starting streaming queries that write into a warehouse."""
 
+import json
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from swapflow.functions.times import duration_text
+from swapflow.functions.times import EPOCH, MILLISECOND, duration_text
 from swapflow.session import temporary_settings
+from swapflow.storage import files
 from swapflow.storage.scratch import scratch_scope
 from swapflow.storage.warehouse import Warehouse
 
@@ -26,14 +28,6 @@ STREAM_SETTINGS = {
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def to_files(
-    rows: DataFrame, warehouse: Warehouse, name: str, partition: str, every: timedelta | None
-) -> StreamingQuery:
-    """Append each row exactly once to the Parquet folder `name`."""
-    writer = rows.writeStream.format("parquet").option("path", warehouse.path(name))
-    return _start(writer.partitionBy(partition), warehouse, name, every)
-
-
 def to_batch_writer(
     rows: DataFrame, write: BatchWriter, warehouse: Warehouse, name: str, every: timedelta | None
 ) -> StreamingQuery:
@@ -41,7 +35,26 @@ def to_batch_writer(
 
     After a failure Spark repeats the last batch with the same id, so `write` has to be repeatable.
     """
-    return _start(rows.writeStream.foreachBatch(scratch_scope()(write)), warehouse, name, every)
+    writer = rows.writeStream.foreachBatch(scratch_scope()(write))
+    if every is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=duration_text(every))
+    with temporary_settings(warehouse.spark, STREAM_SETTINGS):
+        return writer.option("checkpointLocation", warehouse.path("checkpoints", name)).start()
+
+
+def watermark_of(warehouse: Warehouse, name: str, batch_id: int) -> datetime:
+    """The watermark under which a micro-batch ran. The next batch refuses whatever is not later.
+
+    It is read from the second line of the batch's entry in the checkpoint's offset log, since
+    progress reports, which give it too, do not outlast a restart.
+    """
+    if batch_id < 0:
+        return EPOCH
+    entry = warehouse.path("checkpoints", name, "offsets", str(batch_id))
+    metadata = json.loads(files.read_text(warehouse.spark, entry).splitlines()[1])
+    return EPOCH + metadata["batchWatermarkMs"] * MILLISECOND
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -53,14 +66,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def _start(
-    writer: DataStreamWriter, warehouse: Warehouse, name: str, every: timedelta | None
-) -> StreamingQuery:
-    if every is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=duration_text(every))
-    with temporary_settings(warehouse.spark, STREAM_SETTINGS):
-        return writer.option("checkpointLocation", warehouse.path("checkpoints", name)).start()

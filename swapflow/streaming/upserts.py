@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swapflow.functions.amounts import all_positive, pool_price
-from swapflow.functions.columns import greatest_row
 from swapflow.jobs.prices import report_faulty_pages
-from swapflow.plans.first_trades import FIRST_TIME, first_trade_columns, unlisted
+from swapflow.plans.first_trades import FIRST_TIME, unlisted
 from swapflow.plans.prices import latest_quotes, winning_quote
 from swapflow.plans.records import oriented_swaps
 from swapflow.session import side_by_side
+from swapflow.storage.table import LiveTable
 from swapflow.storage.warehouse import Warehouse
 from swapflow.streaming.sinks import to_batch_writer
 
+BATCHES_PER_SETTLEMENT = 60
+
 
 def start_new_coins(
     swaps: DataFrame, first_trades: DataFrame, warehouse: Warehouse, every: timedelta | None = None
@@ -32,15 +34,10 @@ def start_new_coins(
         F.col("market_id").alias("first_market_id"),
         F.col("ingested_at").alias("first_ingested_at"),
     )
-    earliest = [
-        *first_trade_columns(F.min(FIRST_TIME)),
-        F.min(F.struct(FIRST_TIME, "first_market_id"))["first_market_id"].alias("first_market_id"),
-        F.min("first_ingested_at").alias("first_ingested_at"),
-    ]
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        new_coins = unlisted(batch.groupBy("coin").agg(*earliest), first_trades)
-        warehouse.new_coins.upsert(new_coins, earliest)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table = warehouse.new_coins
+        _update(table, unlisted(table.reduced(batch), first_trades), batch_id)
 
     return [to_batch_writer(sightings, write, warehouse, "new_coins", every)]
 
@@ -51,17 +48,21 @@ def start_pool_states(
     """Keep `warehouse.pool_states`: the balances and price after each pool's latest swap."""
     usable = F.col("direction").isNotNull() & all_positive("native_after", "token_after")
     states = oriented_swaps(swaps).where(usable).select("*", pool_price())
-    # Swaps carry no order within a second, so the other columns only make the choice repeatable.
-    latest = greatest_row(
-        "block_time", "signature", "native_after", "token_after", "coin", "price_sol"
-    )
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.pool_states.upsert(batch.groupBy("market_id").agg(*latest), latest)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table = warehouse.pool_states
+        _update(table, table.reduced(batch), batch_id)
 
     return [to_batch_writer(states, write, warehouse, "pool_states", every)]
 
 
+def _update(table: LiveTable, updates: DataFrame, batch_id: int) -> None:
+    """Most batches only append, and so neither read nor rewrite what is stored."""
+    table.changes.add(updates)
+    if (batch_id + 1) % BATCHES_PER_SETTLEMENT == 0:
+        table.settle()
+
+
 def start_live_prices(
     price_pages: DataFrame, warehouse: Warehouse, every: timedelta | None = None
 ) -> list[StreamingQuery]:

@@ -12,18 +12,17 @@ from swapflow.functions.times import (
     RUN_DELAY,
     SLICE,
     date_of,
+    dates_between,
     duration_text,
     from_epoch,
 )
-from swapflow.plans.records import narrow_trades
 from swapflow.storage.warehouse import Warehouse
-from swapflow.streaming.closing import CLOSES_AT, CLOSING_MARGIN, closed_slices
-from swapflow.streaming.sinks import to_files
+from swapflow.streaming.closing import CLOSES_AT, CLOSING_MARGIN, Release, SliceStream
 
+VOLUME_STREAM = "token_volume"
 
-def sliding_volume(
-    trades: DataFrame, slices: int = 3, disorder: timedelta = timedelta(0)
-) -> DataFrame:
+
+def sliding_volume(records: DataFrame, slices: int = 3) -> DataFrame:
     """One final row per coin and window of `slices` slices, as soon as its last slice closes.
 
     The windows are laid over the times at which slices close, since that is what the watermark
@@ -38,10 +37,8 @@ def sliding_volume(
     # Filtering would be pushed below the watermark, where it would also remove the heartbeats.
     usable = has_direction() & F.col("lamports").isNotNull()
     lamports = magnitude("lamports")
-    needed = narrow_trades(trades, "coin", "direction", "lamports", "block_time", "ingested_at")
     return (
-        closed_slices({"trades": needed}, disorder)
-        .select("trades.*", CLOSES_AT)
+        records.select("trades.*", CLOSES_AT)
         .groupBy("coin", window)
         .agg(
             F.count_if(usable).alias("trades"),
@@ -67,6 +64,11 @@ def start_token_volume(
     disorder: timedelta = timedelta(0),
 ) -> list[StreamingQuery]:
     """Append each finished 15-minute window to `warehouse.token_volume`."""
-    windows = sliding_volume(trades, disorder=disorder)
-    dated = windows.withColumn("window_date", date_of("window_start"))
-    return [to_files(dated, warehouse, "token_volume", "window_date", every)]
+
+    def write(release: Release) -> None:
+        dated = release.rows.withColumn("window_date", date_of("window_start"))
+        dates = dates_between(release.start, release.end)
+        warehouse.token_volume.append_batch(dated, release.batch_id, dates)
+
+    stream = SliceStream(VOLUME_STREAM, {"trades": trades}, warehouse, disorder)
+    return [stream.start(write, F.col("window_start"), every, sliding_volume)]

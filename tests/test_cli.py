@@ -43,6 +43,8 @@ def test_a_day_of_operating_the_table(source, warehouse, capsys):
     main(["compact", *target, "--day", "2025-02-20"])
     main(["check", *target])
     assert capsys.readouterr().out.count(" 0 of 2 rows fail") == 9
+    main(["reconcile", *both])
+    assert "Dates to rebuild: none" in capsys.readouterr().out
 
     warehouse.enriched.append(warehouse.enriched.read())
     with pytest.raises(SystemExit, match="id_unique"):
@@ -75,6 +77,15 @@ def test_a_stream_works_off_its_feed_and_stops(source, warehouse, tmp_path):
     assert values(warehouse.pool_states.read(), "market_id") == ["pool of coin"]
 
 
+def test_a_quiet_stream_is_finished_by_the_clock(source_of, warehouse, tmp_path):
+    source, target = source_of(trades=[trade()]), ["--target", warehouse.folder]
+    (tmp_path / "feeds" / "trades").mkdir(parents=True)
+    shutil.copy(f"{source}/trades.parquet", tmp_path / "feeds" / "trades")
+    main(["close-slices", "volume", *target, "--clock", "2025-02-20T12:10"])
+    main(["stream", "volume", "--feeds", str(tmp_path / "feeds"), "--source", source, *target])
+    assert values(warehouse.token_volume.read(), "window_end") == [at(minutes=5)]
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_every_stream_starts_on_empty_feeds(job, source, warehouse, tmp_path):
     for table in ("trades", "swaps", "price_pages"):

@@ -1,5 +1,6 @@
 """What the jobs store, and that each can be repeated or resumed after a failure."""
 
+import shutil
 from dataclasses import replace
 from datetime import date, timedelta, timezone
 from pathlib import Path
@@ -10,14 +11,18 @@ from pyspark.sql import functions as F
 
 from swapflow.definitions import definition
 from swapflow.functions.times import is_late
-from swapflow.jobs import slices
+from swapflow.jobs import compaction, corrections, slices
 from swapflow.jobs.backfill import backfill, rebuild_date
+from swapflow.jobs.compaction import compact_date
 from swapflow.jobs.corrections import merge_late_rows, reprice
-from swapflow.jobs.queries import source_quarantine
+from swapflow.jobs.queries import enriched_table_checks, source_quarantine
+from swapflow.jobs.reconciliation import dates_to_rebuild, reconcile
 from swapflow.jobs.slices import done_until, due_slice, run_due_slices, run_slice
 from swapflow.jobs.validation import BrokenTableError, check_enriched, require_unique_ids
 from swapflow.plans.first_trades import FIRST_TIME
 from swapflow.sources.tables import Sources, read_price_pages
+from swapflow.storage.table import Table
+from swapflow.storage.warehouse import Warehouse
 from tests.support.compare import assert_matches_sql, assert_same_rows, data_files, values
 from tests.support.rows import NOON, at, bar, block, page, swap_of, trade, with_swaps
 
@@ -40,6 +45,18 @@ def dates_written_since(files: set[Path], warehouse) -> set[date]:
     return {date.fromisoformat(folder.removeprefix("block_date_utc=")) for folder in folders}
 
 
+def assert_as_if_fresh(warehouse, sources: Sources) -> None:
+    fresh = Warehouse.at(warehouse.spark)
+    backfill(sources, fresh)
+    assert_same_rows(warehouse.enriched.read(), fresh.enriched.read())
+
+
+def make_unreadable(warehouse, day: date) -> None:
+    """Overwrite a date's files with made-up rubbish, so that any job which reads them fails."""
+    for file in Path(warehouse.enriched.path).glob(f"*={day}/*.parquet"):
+        file.write_text("not Parquet")
+
+
 def test_backfill_in_parts_and_again_from_doubled_input_changes_nothing(spark, awkward, warehouse):
     sources = Sources.from_folder(spark, awkward)
     backfill(sources, warehouse, start=TOMORROW)
@@ -155,9 +172,7 @@ def test_rebuild_replaces_one_date_and_no_other(sources_of, warehouse):
     assert values(warehouse.enriched.read(), "signature") == ["late", "today", "tomorrow"]
 
 
-def test_reprice_fills_and_revises_prices_but_never_removes_one(
-    spark, source_of, sources_of, warehouse
-):
+def test_reprice_fills_and_revises_prices(spark, source_of, sources_of, warehouse):
     times = [NOON, at(minutes=1), at(days=1)]
     tables = with_swaps([trade(block_time=time) for time in times])
     backfill(sources_of(**tables, price_pages=[page(1, [bar(NOON), bar(times[2])])]), warehouse)
@@ -210,3 +225,145 @@ def test_quarantine_stores_every_record_with_its_first_fault(spark, source_of, w
     ]
     accepted = spark.read.parquet(warehouse.path("screened", "trades", "verdict=accepted"))
     assert values(accepted, "signature", "lamports") == [("good", -(10**9))]
+
+
+def test_quarantine_forgets_a_record_that_has_been_repaired(spark, source_of, warehouse):
+    for lamports, rejected in ((0, ["sig"]), (5, [])):
+        source = source_of(trades=[trade("good"), trade(lamports=lamports)])
+        assert values(source_quarantine(spark, source, warehouse.folder), "signature") == rejected
+
+
+@pytest.mark.parametrize("job", ["rebuild", "ranged backfill"])
+def test_a_date_that_has_lost_its_trades_is_left_empty(sources_of, warehouse, job):
+    tomorrow = trade("tomorrow", block_time=at(days=1), coin="other")
+    backfill(sources_of(**with_swaps([trade("today"), tomorrow])), warehouse)
+    repaired = sources_of(**with_swaps([tomorrow]))
+    if job == "rebuild":
+        rebuild_date(repaired, warehouse, TODAY)
+    else:
+        backfill(repaired, warehouse, TODAY, TOMORROW)
+    assert_as_if_fresh(warehouse, repaired)
+    assert values(check_enriched(warehouse.enriched), "checked") == [1] * 9
+
+
+def test_a_second_backfill_takes_an_earlier_swap_that_has_landed_since(sources_of, warehouse):
+    tables = with_swaps([trade()])
+    backfill(sources_of(**tables), warehouse)
+    tables["swaps"].append(swap_of(trade("earlier", block_time=at(hours=-1)), ingested_at=at(days=1)))
+    backfill(sources := sources_of(**tables), warehouse)
+    assert_as_if_fresh(warehouse, sources)
+    assert values(warehouse.dictionary.read(), FIRST_TIME) == [at(hours=-1)]
+
+
+def test_reprice_survives_a_stop_and_drops_a_price_that_was_withdrawn(sources_of, warehouse):
+    tables, pages = with_swaps([trade()]), [page(1, [bar(NOON)]), page(2, [bar(NOON, None)])]
+    backfill(sources_of(**tables, price_pages=pages[:1]), warehouse)
+    sources = sources_of(**tables, price_pages=pages)
+    with patch.object(corrections, "_rewrite", side_effect=OSError), pytest.raises(OSError):
+        reprice(sources.price_pages, warehouse)
+    assert reprice(sources.price_pages, warehouse) == [TODAY]
+    assert_as_if_fresh(warehouse, sources)
+
+
+def test_a_stop_after_the_dictionary_is_corrected_loses_no_correction(sources_of, warehouse):
+    tables = with_swaps([trade("tomorrow", block_time=at(days=1))])
+    tables["swaps"].append(swap_of(trade("earlier", ingested_at=at(days=5))))
+    sources = sources_of(**tables)
+    backfill(sources.where(~is_late()), warehouse)
+    with patch.object(corrections, "_rewrite", side_effect=OSError), pytest.raises(OSError):
+        merge_late_rows(sources, warehouse)
+    assert merge_late_rows(sources, warehouse, landed_since=at(days=6)) == [TOMORROW]
+    assert_as_if_fresh(warehouse, sources)
+
+
+def test_corrections_do_not_read_the_dates_that_they_cannot_affect(sources_of, warehouse):
+    late = trade("late", block_time=at(hours=1), ingested_at=at(days=5))
+    tables = with_swaps([trade(), late, trade("tomorrow", block_time=at(days=1))])
+    pages = [page(1, [bar(at(days=1))]), page(2, [bar(NOON), bar(at(hours=1))])]
+    backfill(sources_of(**tables, price_pages=pages[:1]).where(~is_late()), warehouse)
+    sources = sources_of(**tables, price_pages=pages)
+
+    make_unreadable(warehouse, TOMORROW)
+    assert merge_late_rows(sources, warehouse) == [TODAY]
+    assert reprice(sources.price_pages, warehouse) == [TODAY]
+    make_unreadable(warehouse, TODAY)
+    assert reprice(sources.price_pages, warehouse) == []
+
+
+def test_checks_find_a_column_missing_on_the_last_date_and_rewrite_nothing(
+    spark, source_of, warehouse
+):
+    source = source_of(**with_swaps([trade()]))
+    assert values(enriched_table_checks(spark, source, warehouse.folder), "checked") == [1] * 9
+    narrower = warehouse.enriched.read().drop("usdt_amount", "block_date_utc")
+    narrower.write.parquet(f"{warehouse.enriched.path}/block_date_utc={TOMORROW}")
+
+    files = data_files(warehouse.enriched.path)
+    with pytest.raises(BrokenTableError, match="lacks usdt_amount"):
+        enriched_table_checks(spark, source, warehouse.folder)
+    assert data_files(warehouse.enriched.path) == files
+
+
+@pytest.fixture
+def fragmented(sources_of, warehouse) -> list:
+    """Fills the warehouse with three files on each of two dates, and gives their rows."""
+    backfill(sources_of(**with_swaps([trade(), trade(block_time=at(days=1))])), warehouse)
+    rows = warehouse.enriched.read()
+    for copy in "ab":
+        warehouse.enriched.append(rows.withColumn("transaction_id", F.lit(copy)))
+    return warehouse.enriched.read().collect()
+
+
+def test_compaction_leaves_the_same_rows_in_one_file_and_then_rests(warehouse, fragmented):
+    files = data_files(warehouse.enriched.path)
+    compact_date(warehouse, TODAY)
+    assert dates_written_since(files, warehouse) == {TODAY}
+    assert [warehouse.enriched.file_summary(day)[0] for day in (TODAY, TOMORROW)] == [1, 3]
+    assert_same_rows(warehouse.enriched.read(), fragmented)
+
+    files = data_files(warehouse.enriched.path)
+    for day in (TODAY, date(2025, 1, 1)):
+        compact_date(warehouse, day)
+    assert data_files(warehouse.enriched.path) == files
+
+
+@pytest.mark.parametrize("moment", ["old files gone", "new files in place"])
+def test_a_stopped_compaction_loses_and_repeats_no_row(warehouse, fragmented, moment):
+    replace_partitions = Table.replace_partitions
+
+    def stopped(table: Table, *arguments, **options) -> None:
+        if moment == "old files gone":
+            shutil.rmtree(f"{table.path}/block_date_utc={TODAY}")
+        else:
+            replace_partitions(table, *arguments, **options)
+        raise OSError("made-up failure")
+
+    with patch.object(Table, "replace_partitions", stopped), pytest.raises(OSError):
+        compact_date(warehouse, TODAY)
+    compact_date(warehouse, TODAY)
+    assert_same_rows(warehouse.enriched.read(), fragmented)
+    assert warehouse.compaction_copy(TODAY).is_empty()
+
+
+def test_a_compaction_whose_copy_differs_leaves_the_table_alone(warehouse, fragmented):
+    files = data_files(warehouse.enriched.path)
+    with patch.object(compaction, "_fingerprint", side_effect=[1, 2]):
+        with pytest.raises(BrokenTableError, match="left as it was"):
+            compact_date(warehouse, TODAY)
+    assert data_files(warehouse.enriched.path) == files
+
+
+def test_reconciling_names_each_kind_of_difference_until_the_dates_are_rebuilt(sources_of, warehouse):
+    steady, tomorrow = trade("steady", block_time=at(days=-1)), {"block_time": at(days=1)}
+    backfill(sources_of(trades=[steady, trade("gone"), trade("changed")]), warehouse)
+    sources = sources_of(trades=[steady, trade("new", **tomorrow), trade("changed", slot=2, fee=None)])
+
+    found = reconcile(sources, warehouse)
+    assert values(found, "signature", "kind", "stored_rows", "expected_rows", "differing_columns") == [
+        ("changed", "different", 1, 1, "fee,slot"),
+        ("gone", "surplus", 1, 0, None),
+        ("new", "missing", 0, 1, None),
+    ]
+    assert dates_to_rebuild(found) == [TODAY, TOMORROW]
+    backfill(sources, warehouse, start=TODAY)
+    assert reconcile(sources, warehouse).collect() == []

@@ -2,13 +2,15 @@
 
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from swapflow.functions.times import in_period
+from swapflow.functions.times import RUN_DELAY, in_period
 from swapflow.jobs.appending import stored_between
 from swapflow.jobs.backfill import backfill
+from swapflow.jobs.slices import run_due_slices, unseen_swaps
 from swapflow.operators import shards
 from swapflow.operators.shards import time_layouts
 from swapflow.plans.enriched import enrich
@@ -17,6 +19,7 @@ from swapflow.plans.prices import minute_prices
 from swapflow.plans.queries import mev_flags
 from swapflow.session import temporary_settings
 from swapflow.sources.tables import Sources, read_swaps, read_trades
+from swapflow.storage.table import Table
 from swapflow.wallets.queries import wallet_fifo_profit, wallet_sessions
 from tests.support.compare import data_files, executed_plan, values
 from tests.support.rows import NOON, at, block, with_swaps
@@ -75,6 +78,8 @@ def test_a_flood_of_copies_takes_only_its_own_date_out_of_the_shards(spark, sour
     layouts = [(layout.shards, layout.arrange(trades).count()) for layout in time_layouts(trades)]
     assert layouts == [(2, 3), (None, 30_002)]
     assert values(mev_flags(spark, source), "mev_type") == list("BBBSSS")
+    above_the_union, _ = executed_plan(mev_flags(spark, source)).split("Union")
+    assert shuffles(above_the_union) == 0
 
 
 def test_a_period_and_the_needed_columns_reach_the_scan(spark, sample):
@@ -92,3 +97,20 @@ def test_the_enriched_table_has_few_files_and_is_read_by_date(spark, sample, war
     assert max(Counter(file.parent for file in data_files(warehouse.enriched.path)).values()) <= 2
     listed = stored_between(warehouse, NOON, at(minutes=5)).inputFiles()
     assert listed and all("block_date_utc=2025-02-20" in file for file in listed)
+
+
+def test_a_resumed_run_scans_only_the_swaps_that_landed_since_the_last_one(spark, sample):
+    def bounds(start, resumes: bool) -> list[str]:
+        swaps = unseen_swaps(Sources.from_folder(spark, sample), start, start + RUN_DELAY, resumes)
+        return re.findall(r"GreaterThan\(ingested_at,(.*?)\)", executed_plan(swaps))
+
+    assert bounds(NOON, resumes=True) == ["2025-02-20T12:05"]
+    assert bounds(NOON, resumes=False) == bounds(at(hours=12), resumes=True) == []
+
+
+def test_a_run_reads_the_dictionary_once(spark, sample, warehouse):
+    sources = Sources.from_folder(spark, sample)
+    run_due_slices(sources, warehouse, at(hours=3, minutes=5))
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        run_due_slices(sources, warehouse, at(hours=3, minutes=10))
+    assert [call.args[0].path for call in read.call_args_list].count(warehouse.dictionary.path) == 1

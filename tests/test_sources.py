@@ -5,6 +5,7 @@ import shutil
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swapflow.functions.times import block_date
 from swapflow.sources.schemas import TRADES
@@ -44,3 +45,24 @@ def test_jobs_refuse_a_table_that_has_lost_a_column(spark, rewritten):
     source = rewritten(lambda rows, path: rows.drop("lamports").write.parquet(path))
     with pytest.raises(MissingColumnsError, match="trades .* lacks lamports"):
         Sources.from_folder(spark, source)
+
+
+@pytest.mark.parametrize(
+    ("drift", "message"),
+    [
+        (lambda rows: rows.drop("signature"), "lacks signature"),
+        (lambda rows: rows.withColumn("direction", F.lit(1)), r"in direction \(int\)"),
+    ],
+)
+def test_drift_in_the_last_of_several_files_is_found_where_a_job_reads(
+    spark, rewritten, drift, message
+):
+    def drifting(rows: DataFrame, path: str) -> None:
+        dated = rows.select("*", block_date())
+        for part in (dated, drift(dated.where("signature = 'day 1'"))):
+            part.write.mode("append").partitionBy("block_date_utc").parquet(path)
+
+    source = rewritten(drifting)
+    with pytest.raises(MissingColumnsError, match=message):
+        Sources.from_folder(spark, source, since=at(days=1).date())
+    Sources.from_folder(spark, source, since=at(days=2).date())

@@ -9,17 +9,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from swapflow.definitions import definition
+from swapflow.jobs.corrections import merge_late_rows
 from swapflow.jobs.prices import load_prices
 from swapflow.plans.first_trades import FIRST_TIME
 from swapflow.sources.feeds import heartbeat, read_feed
 from swapflow.sources.schemas import RAW_TABLES
-from swapflow.sources.tables import read_first_trades, read_price_pages
-from swapflow.storage.warehouse import Warehouse
+from swapflow.sources.tables import Sources, read_first_trades, read_price_pages
+from swapflow.storage.warehouse import ENRICHMENT_STREAM, Warehouse
 from swapflow.streaming import enrichment, upserts
+from swapflow.streaming.closing import close_due_slices
 from swapflow.streaming.progress import logged_progress
 from swapflow.streaming.sinks import await_all, to_batch_writer
-from swapflow.streaming.volume import start_token_volume
-from tests.support.compare import values
+from swapflow.streaming.volume import VOLUME_STREAM, start_token_volume
+from tests.support.compare import assert_matches_sql, data_files, values
 from tests.support.rows import (
     NOON,
     arrow_table,
@@ -75,7 +78,7 @@ def lose_last_commit(warehouse: Warehouse, query: str) -> None:
         (commits / name).unlink()
 
 
-def test_matching_waits_for_the_slower_feed_and_sets_late_rows_aside(spark, loader, warehouse):
+def test_matching_waits_for_the_slower_feed_and_sets_late_rows_aside(loader, warehouse):
     def run() -> list[tuple]:
         await_all(enrichment.start_matching(loader.feeds(), warehouse))
         return values(warehouse.matched_trades.read(), "signature", "market_id")
@@ -93,8 +96,8 @@ def test_matching_waits_for_the_slower_feed_and_sets_late_rows_aside(spark, load
     loader.deliver(swaps=[swap_of(jilted, ingested_at=JUST_AFTER_RUN)])
     loader.beat(at(hours=2), "trades")
     assert run() == [("jilted", None), ("patient", "pool of coin")]
-    late = spark.read.parquet(warehouse.path("matching_late"))
-    assert values(late, "source_table", "signature") == [("swaps", "jilted")]
+    late = warehouse.set_aside(enrichment.MATCHING_STREAM).read()
+    assert values(late, "source_table", "signature", "reason") == [("swaps", "jilted", "late")]
 
 
 def test_an_alert_is_raised_once_from_rows_out_of_order(loader, warehouse):
@@ -153,16 +156,97 @@ def test_a_volume_window_is_published_when_its_last_slice_closes(loader, warehou
     assert run() == [(at(minutes=minutes), 2, 7) for minutes in (5, 10, 15)]
 
 
-def test_a_record_that_strays_into_a_closed_slice_is_reported(spark, loader, warehouse, caplog):
+def test_a_record_that_strays_into_a_closed_slice_is_kept_aside(spark, loader, warehouse, caplog):
+    def run() -> list[tuple]:
+        with logged_progress(spark):
+            await_all(start_token_volume(loader.feed("trades"), warehouse))
+        return values(warehouse.set_aside(VOLUME_STREAM).read(), "reason", *trade())
+
     loader.beat(at(hours=1))
-    await_all(start_token_volume(loader.feed("trades"), warehouse))
+    assert run() == []
 
-    loader.deliver(trades=[trade()])
-    with logged_progress(spark):
-        await_all(start_token_volume(loader.feed("trades"), warehouse))
-    assert "dropped 1 records" in caplog.text
+    loader.deliver(trades=[trade()] * 2)
+    assert run() == [("closed", *trade().values())] * 2
+    assert "set aside 2 rows" in caplog.text
     assert warehouse.token_volume.read().collect() == []
 
+    lose_last_commit(warehouse, VOLUME_STREAM)
+    assert len(run()) == 2
+
+
+def test_the_clock_closes_exactly_the_due_slices_of_quiet_feeds_for_good(loader, warehouse):
+    def close_at(clock: datetime) -> list[str]:
+        close_due_slices(warehouse, enrichment.MATCHING_STREAM, clock)
+        await_all(enrichment.start_matching(loader.feeds(timedelta(minutes=1)), warehouse))
+        return values(warehouse.matched_trades.read(), "signature")
+
+    loader.deliver(trades=[trade("due"), trade("next", block_time=at(minutes=5))])
+    assert close_at(at(minutes=10, microseconds=-1)) == []
+    assert close_at(RUN) == ["due"]
+
+    files = data_files(warehouse.matched_trades.path)
+    loader.deliver(trades=[trade("delayed", ingested_at=RUN)])
+    assert close_at(NOON) == ["due"]
+    assert data_files(warehouse.matched_trades.path) == files
+    aside = warehouse.set_aside(enrichment.MATCHING_STREAM).read()
+    assert values(aside, "signature", "reason") == [("delayed", "closed")]
+
+
+def raw_rows(source: str, table: str) -> list[dict]:
+    return pq.read_table(f"{source}/{table}.parquet").to_pylist()
+
+
+def test_a_shuffled_feed_and_a_merge_give_all_that_a_backfill_does(spark, awkward, loader, warehouse):
+    sources = Sources.from_folder(spark, awkward)
+    load_prices(sources.price_pages, warehouse)
+    for part in range(2):
+        loader.deliver(**{name: raw_rows(awkward, name)[part::2] for name in ("trades", "swaps")})
+        close_due_slices(warehouse, ENRICHMENT_STREAM, at(days=900 * part))
+        await_all(enrichment.start_enrichment(loader.feeds(), sources.first_trades, warehouse))
+    assert set(values(warehouse.set_aside(ENRICHMENT_STREAM).read(), "reason")) == {"closed", "late"}
+
+    merge_late_rows(sources, warehouse)
+    stored = warehouse.enriched.read().drop("transaction_id")
+    assert_matches_sql(stored, definition("enriched_rows"), awkward)
+
+
+@pytest.mark.parametrize("cuts", [[], [at(minutes=5), at(hours=12, minutes=5)]])
+def test_every_stream_ends_at_its_definition_wherever_batches_are_cut(
+    spark, awkward, loader, warehouse, cuts
+):
+    load_prices(read_price_pages(spark, awkward), warehouse)
+    listed = read_first_trades(spark, awkward)
+    slice_streams = [ENRICHMENT_STREAM, enrichment.MATCHING_STREAM, enrichment.ALERT_STREAM]
+    for part, (since, until) in enumerate(zip([datetime.min, *cuts], [*cuts, datetime.max])):
+        for name in ("trades", "swaps"):
+            rows = [row for row in raw_rows(awkward, name) if since <= row["ingested_at"] < until]
+            loader.deliver(**{name: rows})
+        loader.deliver(price_pages=raw_rows(awkward, "price_pages")[part :: len(cuts) + 1])
+        for job in [*slice_streams, VOLUME_STREAM] if part == len(cuts) else []:
+            close_due_slices(warehouse, job, at(days=900))
+        await_all(
+            enrichment.start_enrichment(loader.feeds(), listed, warehouse)
+            + enrichment.start_matching(loader.feeds(), warehouse)
+            + enrichment.start_sandwich_alerts(loader.feeds(), warehouse)
+            + start_token_volume(loader.feed("trades"), warehouse)
+            + upserts.start_new_coins(loader.feed("swaps"), listed, warehouse)
+            + upserts.start_pool_states(loader.feed("swaps"), warehouse)
+            + upserts.start_live_prices(loader.feed("price_pages"), warehouse)
+        )
+
+    bookkeeping = ["batch_id", "block_date_utc", "window_date", "week", "fetched_at", "bar_index"]
+    results = {
+        "streamed_rows": warehouse.enriched.read().drop("transaction_id"),
+        "on_time_matches": warehouse.matched_trades.read().drop(*bookkeeping),
+        "on_time_sandwiches": warehouse.sandwich_alerts.read().drop(*bookkeeping),
+        "sliding_volume": warehouse.token_volume.read().drop(*bookkeeping),
+        "new_coins": warehouse.new_coins.read(),
+        "pool_states": warehouse.pool_states.read(),
+        "live_prices": warehouse.live_prices.read().drop(*bookkeeping),
+    }
+    for name, rows in results.items():
+        assert_matches_sql(rows, definition(name), awkward)
+
 
 def test_a_late_swap_corrects_a_new_coin(spark, source_of, loader, warehouse):
     listed = read_first_trades(spark, source_of(first_trades=[listing("old", NOON)]))
@@ -175,7 +259,8 @@ def test_a_late_swap_corrects_a_new_coin(spark, source_of, loader, warehouse):
     ]
 
 
-def test_an_older_swap_never_overwrites_a_pool_state(loader, warehouse):
+def test_an_older_swap_never_overwrites_a_pool_state(loader, warehouse, monkeypatch):
+    monkeypatch.setattr(upserts, "BATCHES_PER_SETTLEMENT", 2)
     (query,) = upserts.start_pool_states(loader.feed("swaps"), warehouse, every=timedelta(0))
     try:
         for second, balance in ((1, 10), (2, 20), (0, 30), (3, 0)):
@@ -185,6 +270,8 @@ def test_an_older_swap_never_overwrites_a_pool_state(loader, warehouse):
     finally:
         query.stop()
     assert values(warehouse.pool_states.read(), "native_after") == [20]
+    assert values(warehouse.pool_states.settled.read(), "native_after") == [20]
+    assert warehouse.pool_states.changes.is_empty()
 
 
 def test_live_prices_count_each_page_once_when_a_batch_is_repeated(loader, warehouse):
