@@ -7,12 +7,13 @@ prices AS (
     GROUP BY 1, 2
 ),
 questions AS (
-    SELECT *, block_time + to_seconds(horizon_seconds) AS moment
+    SELECT *, block_time + to_seconds(horizon_seconds) AS moment,
+           (SELECT max(block_time) FROM trades) AS last_trade
     FROM (SELECT *, unnest([60, 300, 3600]) AS horizon_seconds FROM states)
     WHERE coin_amount <> 0 AND lamports <> 0
 )
 SELECT signature, block_time, signing_wallet, market_id, direction, horizon_seconds,
        abs(lamports / 1e3 / coin_amount) AS trade_price,
-       if(moment <= (SELECT max(block_time) FROM trades), price, NULL) AS later_price,
+       if(moment <= last_trade, price, NULL) AS later_price,
        if(direction = 'B', later_price / trade_price, trade_price / later_price) AS markout_ratio
 FROM questions ASOF LEFT JOIN prices USING (market_id, moment)
