@@ -1,5 +1,7 @@
 """Filtering documents by readable rules that are learned from labelled examples."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,24 +59,41 @@ def _counts(words: Column, lines: Column) -> Column:
 
 
 def _words_in_repeated_runs(words: Column) -> Column:
-    """Sorting puts equal runs side by side, so a text of n words takes n log n steps."""
+    """Sorting puts equal runs side by side, so a text of n words takes n log n steps.
+
+    Numbers made of a run's hash and start are sorted first, and only runs that share a hash by words.
+    """
 
-    def run_at(word: Column, start: Column) -> Column:
-        run = F.concat_ws(" ", word, F.get(words, start + 1), F.get(words, start + 2))
-        return F.struct(run.alias("run"), start.alias("start"))
+    def run_at(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(3)]
 
-    def repeated(runs: Column) -> Column:
-        def like_a_neighbour(this: Column, place: Column) -> Column:
-            return this["run"].isin(F.get(runs, place - 1)["run"], F.get(runs, place + 1)["run"])
+    def hashed(_word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*run_at(start)), 32) + start
 
-        return F.filter(runs, like_a_neighbour)["start"]
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *run_at(start)).alias("run"), start.alias("start"))
 
     openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    starts = let(F.sort_array(F.transform(openers, run_at)), repeated)
+    suspects = _not_alone(F.transform(openers, hashed), lambda number: F.shiftright(number, 32))
+    starts = _not_alone(F.transform(suspects, spelled), lambda entry: entry["run"])["start"]
     places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
     return F.size(F.array_distinct(places))
 
 
+def _not_alone(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their `key`, by which they have to sort, with another."""
+
+    def beside_their_like(ordered: Column) -> Column:
+        def like_a_neighbour(entry: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(ordered, like_a_neighbour)
+
+    return let(F.sort_array(entries), beside_their_like)
+
+
 def learn_quality_rules(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
 ) -> DecisionList:
