@@ -87,7 +87,7 @@ def _run_due(
 def _merge_late(
     spark: SparkSession, source: str, target: str, landed_since: datetime | None
 ) -> None:
-    """Bring trades and swaps that missed their run, or their streamed slice, into the enriched table."""
+    """Bring trades and swaps that missed their run or streamed slice into the enriched table."""
     sources = Sources.from_folder(spark, source)
     corrections.merge_late_rows(sources, Warehouse(spark, target), landed_since)
 

@@ -39,7 +39,8 @@ def parse_document(text: ColumnOrName) -> Column:
     """
     marked = F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1"')
     wrapped = items(F.concat(F.lit("["), marked, F.lit(f',"{_END_MARK}"]')))
-    return F.transform(F.array(wrapped), lambda both: F.when(F.get(both, 1) == _END_MARK, both[0]))[0]
+    complete = F.filter(F.array(wrapped), lambda both: F.get(both, 1) == _END_MARK)
+    return F.get(complete, 0)[0]
 
 
 def items(value: Column) -> Column:

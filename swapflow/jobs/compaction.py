@@ -1,4 +1,4 @@
-"""Rewriting the many small files that a date's five-minute runs have appended as a few large ones."""
+"""Rewriting the many small files that a date's runs have appended as a few large ones."""
 
 import logging
 import math
@@ -11,6 +11,7 @@ from swapflow.functions.amounts import exact
 from swapflow.functions.columns import digest
 from swapflow.functions.times import DAY
 from swapflow.jobs.validation import BrokenTableError
+from swapflow.storage.table import Backlog, Table
 from swapflow.storage.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -27,27 +28,33 @@ def compact_date(warehouse: Warehouse, day: date) -> None:
     """
     table, copy = warehouse.enriched, warehouse.compaction_copy(day)
     stored = table.read([day])
-    resumes = copy.is_complete() and not copy.is_empty() and stored.exceptAll(copy.read()).isEmpty()
-    count, size = copy.file_summary() if resumes else table.file_summary(day)
-    needed = math.ceil(size / TARGET_FILE_BYTES)
-    if not resumes:
-        if count <= needed:
-            return
-        copy.replace(stored.repartitionByRange(needed, "block_time_utc", "transaction_id"))
-    expected = _fingerprint(copy.read())
-    if not resumes and _fingerprint(stored) != expected:
-        copy.clear()
+    if copy.is_complete() and stored.exceptAll(copy.read()).isEmpty():
+        _put_back(copy, table, day, _fingerprint(copy.read()))
+        return
+
+    copy.clear()
+    count, size = table.file_summary(day)
+    if count <= (needed := math.ceil(size / TARGET_FILE_BYTES)):
+        return
+    remove_copy = copy.begin(stored.repartitionByRange(needed, "block_time_utc", "transaction_id"))
+    if (expected := _fingerprint(stored)) != _fingerprint(copy.read()):
+        remove_copy()
         raise BrokenTableError(f"The copy of {day} differs from the table, which is left as it was")
+    _put_back(copy, table, day, expected)
+    remove_copy()
+    log.info("Compacted the %d files of %s", count, day)
+
 
-    table.replace_partitions(copy.read().coalesce(needed), grouped=True)
+def _put_back(copy: Backlog, table: Table, day: date, expected: Row) -> None:
+    count, _ = copy.file_summary()
+    table.replace_partitions(copy.read().coalesce(count), grouped=True)
     if _fingerprint(table.read([day])) != expected:
         raise BrokenTableError(f"The new files of {day} differ from its rows, kept in {copy.path}")
     copy.clear()
-    log.info("Compacted %s into %d files", day, needed)
 
 
 def compact_other_tables(warehouse: Warehouse, day: date) -> None:
-    """Rewrite the partitions of the other tables that a date's runs and streams have appended to."""
+    """Rewrite the other tables' partitions that a date's runs and streams have appended to."""
     for table in (warehouse.matched_trades, warehouse.sandwich_alerts, warehouse.token_volume):
         table.compact(day)
     warehouse.dictionary.compact(day - day.weekday() * DAY)

@@ -63,7 +63,7 @@ def register_coins(
 
 
 def correct_coins(warehouse: Warehouse, listed: DataFrame, seen: DataFrame) -> None:
-    """Add the unlisted coins in `seen`, or move their stored time back. Others are not looked at."""
+    """Add the unlisted coins in `seen`, or move their stored time back. Others are left alone."""
     if not warehouse.dictionary.exists():
         append_coins(warehouse, listed, seen)
         return

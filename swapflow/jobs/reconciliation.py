@@ -21,7 +21,7 @@ _COMPARED = [name for name in ENRICHED.names if name != "transaction_id"]
 def reconcile(
     sources: Sources, warehouse: Warehouse, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """The `differences` of the stored table from a backfill, on all dates or from `start` to `end`."""
+    """The `differences` of the stored table from a backfill, from `start` up to `end` if given."""
     stored = warehouse.enriched.read().where(on_dates_of(start, end))
     return materialize(differences(stored, materialize(enriched_from_sources(sources, start, end))))
 
@@ -66,7 +66,8 @@ def _disagreeing(both: DataFrame) -> DataFrame:
         both.groupBy("transaction")
         .agg(*side("stored", F.col("is_stored")), *side("expected", ~F.col("is_stored")))
         .where("stored_rows != expected_rows OR stored_content != expected_content")
-        .select("transaction", kind.otherwise("different").alias("kind"), "stored_rows", "expected_rows")
+        .select("transaction", "stored_rows", "expected_rows")
+        .withColumn("kind", kind.otherwise("different"))
     )
 
 

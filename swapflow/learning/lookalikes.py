@@ -30,7 +30,7 @@ TYPICAL_TOLERANCE = 6
 
 
 def with_typicality(profiles: DataFrame, dimensions: int) -> DataFrame:
-    """Add `is_typical`: whether noise can explain the profile's distance from the median profile."""
+    """Add `is_typical`: whether noise can explain the profile's distance from the median."""
     medians = [F.percentile_approx(F.col("profile")[place], 0.5) for place in range(dimensions)]
     typical = F.lit([median or 0.0 for median in profiles.agg(*medians).first()])
     is_typical = _within_noise("profile", typical, F.col("noise"), TYPICAL_TOLERANCE)
@@ -74,7 +74,8 @@ def _buckets(dimensions: int, width: float, seed: int) -> Column:
         return F.floor(F.aggregate(products, along["offset"], operator.add))
 
     grids = json.dumps([[grid() for _ in range(PROJECTIONS)] for _ in range(TABLES)])
-    tables = F.from_json(F.lit(grids), "array<array<struct<direction array<double>, offset double>>>")
+    layout = "array<array<struct<direction array<double>, offset double>>>"
+    tables = F.from_json(F.lit(grids), layout)
     return F.transform(tables, lambda table, number: F.xxhash64(number, F.transform(table, cell)))
 
 

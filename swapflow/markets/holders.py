@@ -44,7 +44,9 @@ def daily_holders(trades: DataFrame) -> DataFrame:
 def _balance_changes(trades: DataFrame) -> DataFrame:
     """A wallet's `balance` in a coin from each `day` that it trades it `until` the next, if any."""
     usable = trades.where(has_direction() & F.col("coin_amount").isNotNull())
-    deals = distinct_trades(usable, "coin", "signing_wallet", "block_time", "direction", "coin_amount")
+    deals = distinct_trades(
+        usable, "coin", "signing_wallet", "block_time", "direction", "coin_amount"
+    )
     tokens = magnitude("coin_amount")
     history = Window.partitionBy("coin", "signing_wallet").orderBy("day")
     balance = F.sum("change").over(history)
@@ -90,6 +92,6 @@ def _held_by_largest(changes: DataFrame) -> DataFrame:
 
 
 def _largest(balances: DataFrame, within: str) -> DataFrame:
-    """Spark applies this limit in every task before the shuffle, so a popular coin is no hot key."""
+    """Spark also applies this limit before the shuffle, so a popular coin is no hot key."""
     rank = F.row_number().over(Window.partitionBy("coin", within).orderBy(F.desc("balance")))
     return balances.withColumn("rank", rank).where(F.col("rank") <= TOP_HOLDERS).drop("rank")

@@ -25,7 +25,9 @@ def markouts(
     price = F.abs(ratio(in_sol(F.nullifzero("lamports")), in_tokens("coin_amount")))
     state = F.struct("block_time", "slot", "tx_idx", "native_after", "token_after", pool_price())
     described = ["signature", "block_time", "signing_wallet", "market_id", "direction"]
-    states = materialize(usable.select(*described, price.alias("trade_price"), state.alias("state")))
+    states = materialize(
+        usable.select(*described, price.alias("trade_price"), state.alias("state"))
+    )
 
     questions = (
         states.drop("state")
@@ -54,7 +56,8 @@ def _prices_at(questions: DataFrame, states: DataFrame) -> DataFrame:
 
     def carried(moments: DataFrame) -> DataFrame:
         answered = _TIMELINE.with_running(moments, MAX, "state").where("asked")
-        return answered.select("market_id", "moment", F.col("state_through.price_sol").alias("later_price"))
+        price = F.col("state_through.price_sol").alias("later_price")
+        return answered.select("market_id", "moment", price)
 
     changes = states.select("market_id", F.col("block_time").alias("moment"), "state")
     asked = questions.select("market_id", "moment", F.lit(True).alias("asked"))

@@ -8,7 +8,8 @@ SELECT market_id, block_time::DATE AS block_date_utc, count(*) AS steps,
 FROM (
     SELECT DISTINCT market_id, block_time, native_before, native_after, token_before, token_after,
            0.0025 * abs(native_after - native_before)::DOUBLE AS fee,
-           (block_time, slot, tx_idx, native_before, native_after, token_before, token_after) AS place
+           (block_time, slot, tx_idx, native_before, native_after, token_before, token_after)
+               AS place
     FROM trade_swap_join
     WHERE native_before > 0 AND native_after > 0 AND token_before > 0 AND token_after > 0
 )

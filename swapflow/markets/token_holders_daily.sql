@@ -18,6 +18,7 @@ SELECT coin, block_date_utc, count(*) FILTER (balance > 0) AS holders,
        count(*) FILTER (balance > 0 AND earlier <= 0) AS entered,
        count(*) FILTER (balance <= 0 AND earlier > 0) AS exited,
        sum(greatest(balance, 0))::DECIMAL(38, 0) AS held_tokens,
-       (sum(balance) FILTER (balance > 0 AND place <= 10))::DOUBLE / held_tokens::DOUBLE AS top10_share
+       (sum(balance) FILTER (balance > 0 AND place <= 10))::DOUBLE / held_tokens::DOUBLE
+           AS top10_share
 FROM balances
 GROUP BY 1, 2

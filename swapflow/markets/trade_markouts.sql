@@ -2,7 +2,8 @@
 WITH states AS (FROM trade_best_match WHERE native_after > 0 AND token_after > 0),
 prices AS (
     SELECT market_id, block_time AS moment,
-           last(native_after / 1e3 / token_after ORDER BY slot, tx_idx, native_after, token_after) AS price
+           last(native_after / 1e3 / token_after ORDER BY slot, tx_idx, native_after, token_after)
+               AS price
     FROM states
     GROUP BY 1, 2
 ),

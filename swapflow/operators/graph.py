@@ -30,8 +30,8 @@ def _final_leaders(edges: DataFrame) -> DataFrame:
     """For each `vertex`, a `leader` that is the same throughout its component.
 
     Each pass merges every vertex into whichever vertex within two steps comes first in a fresh hash
-    order. A star is done in one pass, and any graph shrinks by a constant share, so even long chains
-    take logarithmically many (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    order. A star is done in one pass, and any graph shrinks by a constant share, so even long
+    chains take logarithmically many (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     merges: list[DataFrame] = []
     links = materialize(_simple(edges))

@@ -20,7 +20,10 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def match_trades(
-    trades: DataFrame, swaps: DataFrame, layouts: list[Layout] | None = None, then: Step | None = None
+    trades: DataFrame,
+    swaps: DataFrame,
+    layouts: list[Layout] | None = None,
+    then: Step | None = None,
 ) -> DataFrame:
     """Every distinct trade with the pool and raw balances of each swap that matches it.
 

@@ -19,7 +19,7 @@ from swapflow.storage.footers import schema_faults
 
 
 class MissingColumnsError(ValueError):
-    """A file of a raw table lacks a column that its schema declares, or has it with another type."""
+    """A file of a raw table lacks a declared column, or has it with another type."""
 
 
 def _scan(spark: SparkSession, folder: str, table: str) -> DataFrame:

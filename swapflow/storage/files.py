@@ -26,7 +26,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
-    """The names in `folder` that match a shell `pattern`, with their sizes; none if it is absent."""
+    """The names in `folder` that match a shell `pattern`, if any, with their sizes."""
     file_system, location = locate(spark, folder)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
     sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}

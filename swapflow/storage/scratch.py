@@ -36,7 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="swapflow-"))
+    context.setCheckpointDir(own_folder := tempfile.mkdtemp(prefix="swapflow-"))
+    file_system, location = files.locate(spark, own_folder)
+    file_system.deleteOnExit(location)
     return context.getCheckpointDir()
 
 

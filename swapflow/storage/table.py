@@ -7,6 +7,7 @@ A table takes one writer at a time.
 import secrets
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -202,7 +203,11 @@ class KeyedTable(Table):
 
 @dataclass(frozen=True)
 class Backlog:
-    """An unpartitioned table of rows that wait for a later step, and outlast a stop before it."""
+    """Rows that wait for a later step, and outlast a stop before it.
+
+    They lie in the highest of numbered folders. Clearing only begins the next, which is atomic. The
+    lower ones are never read again, and are left to whatever expires old files.
+    """
 
     spark: SparkSession
     path: str
@@ -210,18 +215,18 @@ class Backlog:
 
     def read(self) -> DataFrame:
         """The rows that are waiting at this moment."""
-        if not files.exists(self.spark, self.path):
+        if not self.file_summary()[0]:
             return _no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self._folder())
 
     def stream(self) -> DataFrame:
-        """The rows as they are added."""
-        files.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        """The rows as they are added, until the backlog is cleared."""
+        files.make_folder(self.spark, self._folder())
+        return self.spark.readStream.schema(self.schema).parquet(self._folder())
 
     def is_complete(self) -> bool:
-        """True if the last `replace` is known to have finished."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+        """True if a write has finished since the backlog was last cleared."""
+        return files.exists(self.spark, f"{self._folder()}/_SUCCESS")
 
     def is_empty(self) -> bool:
         """True if no row is waiting."""
@@ -229,20 +234,27 @@ class Backlog:
 
     def file_summary(self) -> tuple[int, int]:
         """The number of data files, and their size in bytes."""
-        return _file_summary(self.spark, self.path)
+        return _file_summary(self.spark, self._folder())
 
     def add(self, rows: DataFrame) -> None:
         """Add rows, in as few files as their size allows."""
-        _append(rows.to(self.schema).hint("rebalance").write, self.path)
+        _append(rows.to(self.schema).hint("rebalance").write, self._folder())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which must not read this table, its whole content."""
-        rows.to(self.schema).write.mode("overwrite").parquet(self.path)
+    def begin(self, rows: DataFrame) -> Callable[[], object]:
+        """Make `rows` the whole content. Returns a function that removes their new folder again."""
+        folder = self._folder(ahead=1)
+        rows.to(self.schema).write.parquet(folder)
+        file_system, own_folder = files.locate(self.spark, folder)
+        return partial(file_system.delete, own_folder, True)
 
     def clear(self) -> None:
         """Leave no row waiting."""
-        if files.exists(self.spark, self.path):
-            self.replace(_no_rows(self.spark, self.schema))
+        if self.file_summary()[0]:
+            files.make_folder(self.spark, self._folder(ahead=1))
+
+    def _folder(self, ahead: int = 0) -> str:
+        numbers = map(int, files.matching(self.spark, self.path, "[0-9]*"))
+        return f"{self.path}/{max(numbers, default=0) + ahead}"
 
 
 @dataclass(frozen=True)

@@ -80,7 +80,7 @@ class Warehouse:
         return Backlog(self.spark, self.path("clocks", stream), schema(ingested_at=TIME))
 
     def set_aside(self, stream: str) -> Table:
-        """The raw rows that missed their slice in a stream, whole, by the date when that happened."""
+        """The raw rows that missed their slice in a stream, whole, by the date of that."""
         columns = schema(
             StructType([*TRADES, *[field for field in SWAPS if field.name not in TRADES.names]]),
             source_table=TEXT,
@@ -150,7 +150,7 @@ class Warehouse:
             token_after=BIGINT,
             price_sol=DOUBLE,
         )
-        # Swaps carry no order within a second, so the other columns only make the choice repeatable.
+        # Swaps carry no order within a second, so the rest only makes the choice repeatable.
         latest = greatest_row(
             "block_time", "signature", "native_after", "token_after", "coin", "price_sol"
         )

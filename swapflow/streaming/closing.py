@@ -4,8 +4,8 @@ A trade, its swap, its neighbours in the block and all their copies may land in
 whatever lands after the slice's run time is late, so at that time the slice is final. Releasing
 whole slices lets the streams use the batch plans unchanged, and no result is ever withdrawn.
 
-No row is lost. One that misses its slice goes to the job's table of set-aside rows, as `late`, or as
-`closed` if it had landed in time but was delivered only after the slice had closed.
+No row is lost. One that misses its slice goes to the job's table of set-aside rows, as `late`, or
+as `closed` if it had landed in time but was delivered only after the slice had closed.
 """
 
 import logging
@@ -45,7 +45,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Release:
-    """The `rows` that micro-batch `batch_id` has finished. Their times lie from `start` to `end`."""
+    """The `rows` that micro-batch `batch_id` has finished, with times from `start` to `end`."""
 
     rows: DataFrame
     start: datetime
@@ -91,7 +91,8 @@ class SliceStream:
         `summarise` makes of that stream, whose event time is `CLOSES_AT`.
         """
         ticks = self.warehouse.clock_ticks(self.job).stream()
-        due = ticks.withColumn("ingested_at", ticks.ingested_at + F.lit(self.disorder + CLOSING_MARGIN))
+        lead = F.lit(self.disorder + CLOSING_MARGIN)
+        due = ticks.withColumn("ingested_at", F.col("ingested_at") + lead)
         feeds = {name: _union([feed, due]) for name, feed in self.feeds.items()}
         finished = summarise(_closed_records(feeds))
 

@@ -49,7 +49,8 @@ def start_sandwich_alerts(
     """Append one alert per sandwich to `warehouse.sandwich_alerts` once its slice is complete."""
 
     def write(trades: DataFrame, swaps: DataFrame, release: Release) -> None:
-        _append(warehouse.sandwich_alerts, match_trades(trades, swaps, then=sandwich_alerts), release)
+        alerts = match_trades(trades, swaps, then=sandwich_alerts)
+        _append(warehouse.sandwich_alerts, alerts, release)
 
     return _start(ALERT_STREAM, feeds, write, warehouse, every)
 
@@ -86,8 +87,8 @@ def _start(
     named = {"trades": feeds.trades, "swaps": feeds.swaps}
 
     def split_and_write(release: Release) -> None:
-        trades, swaps = (release.rows.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in named)
-        write(trades, swaps, release)
+        records = [release.rows.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in named]
+        write(*records, release)
 
     time = F.coalesce("trades.block_time", "swaps.block_time")
     return [SliceStream(job, named, warehouse, feeds.disorder).start(split_and_write, time, every)]

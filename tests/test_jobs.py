@@ -249,7 +249,7 @@ def test_a_date_that_has_lost_its_trades_is_left_empty(sources_of, warehouse, jo
 def test_a_second_backfill_takes_an_earlier_swap_that_has_landed_since(sources_of, warehouse):
     tables = with_swaps([trade()])
     backfill(sources_of(**tables), warehouse)
-    tables["swaps"].append(swap_of(trade("earlier", block_time=at(hours=-1)), ingested_at=at(days=1)))
+    tables["swaps"].append(swap_of(trade(block_time=at(hours=-1)), ingested_at=at(days=1)))
     backfill(sources := sources_of(**tables), warehouse)
     assert_as_if_fresh(warehouse, sources)
     assert values(warehouse.dictionary.read(), FIRST_TIME) == [at(hours=-1)]
@@ -353,13 +353,15 @@ def test_a_compaction_whose_copy_differs_leaves_the_table_alone(warehouse, fragm
     assert data_files(warehouse.enriched.path) == files
 
 
-def test_reconciling_names_each_kind_of_difference_until_the_dates_are_rebuilt(sources_of, warehouse):
+def test_reconciling_names_each_kind_of_difference_until_it_is_mended(sources_of, warehouse):
     steady, tomorrow = trade("steady", block_time=at(days=-1)), {"block_time": at(days=1)}
     backfill(sources_of(trades=[steady, trade("gone"), trade("changed")]), warehouse)
-    sources = sources_of(trades=[steady, trade("new", **tomorrow), trade("changed", slot=2, fee=None)])
+    changed = trade("changed", slot=2, fee=None)
+    sources = sources_of(trades=[steady, trade("new", **tomorrow), changed])
 
     found = reconcile(sources, warehouse)
-    assert values(found, "signature", "kind", "stored_rows", "expected_rows", "differing_columns") == [
+    reported = ["signature", "kind", "stored_rows", "expected_rows", "differing_columns"]
+    assert values(found, *reported) == [
         ("changed", "different", 1, 1, "fee,slot"),
         ("gone", "surplus", 1, 0, None),
         ("new", "missing", 0, 1, None),

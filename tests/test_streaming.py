@@ -196,14 +196,15 @@ def raw_rows(source: str, table: str) -> list[dict]:
     return pq.read_table(f"{source}/{table}.parquet").to_pylist()
 
 
-def test_a_shuffled_feed_and_a_merge_give_all_that_a_backfill_does(spark, awkward, loader, warehouse):
+def test_a_shuffled_feed_and_a_merge_give_what_a_backfill_does(spark, awkward, loader, warehouse):
     sources = Sources.from_folder(spark, awkward)
     load_prices(sources.price_pages, warehouse)
     for part in range(2):
         loader.deliver(**{name: raw_rows(awkward, name)[part::2] for name in ("trades", "swaps")})
         close_due_slices(warehouse, ENRICHMENT_STREAM, at(days=900 * part))
         await_all(enrichment.start_enrichment(loader.feeds(), sources.first_trades, warehouse))
-    assert set(values(warehouse.set_aside(ENRICHMENT_STREAM).read(), "reason")) == {"closed", "late"}
+    aside = warehouse.set_aside(ENRICHMENT_STREAM).read()
+    assert set(values(aside, "reason")) == {"closed", "late"}
 
     merge_late_rows(sources, warehouse)
     stored = warehouse.enriched.read().drop("transaction_id")
