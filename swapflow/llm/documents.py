@@ -14,6 +14,12 @@ from swapflow.storage.scratch import scratch_scope
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_WORK_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, outside the heap and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+}
+
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """The file or folder `<table>.parquet` of a source folder."""
@@ -63,6 +69,5 @@ def workspace(spark: SparkSession) -> Iterator[Callable]:
     It yields `lasting`. What `lasting(function, *arguments)` writes outlives the block.
     """
     outside = copy_context()
-    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with temporary_settings(spark, settings), scratch_scope():
+    with temporary_settings(spark, _WORK_SETTINGS), scratch_scope():
         yield outside.run

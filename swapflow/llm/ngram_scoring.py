@@ -25,6 +25,12 @@ from swapflow.storage.scratch import materialize
 
 TOKENS_PER_RANGE = 1_000_000
 
+_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A batch is divided by role before it is cut into blocks, which should still be full.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+
 # What a block's documents are for. Tuning documents are training documents as well.
 _SCORED, _TRAINING, _TUNING = range(3)
 # In place of a word's hash: what lies before a document, and its end.
@@ -62,8 +68,7 @@ def score_documents(
     tuning = F.xxhash64(document_key()) % tune_every == 0
     role = F.when(in_training & tuning, _TUNING).when(in_training, _TRAINING).otherwise(_SCORED)
     rows = docs.select(F.col("doc_id").cast("bigint"), role.alias("role"), text().alias("text"))
-    compact = {"spark.sql.parquet.compression.codec": "zstd"}
-    with workspace(spark) as lasting, temporary_settings(spark, compact):
+    with workspace(spark) as lasting, temporary_settings(spark, _SETTINGS):
         packed = materialize(rows.mapInArrow(_packed, _BLOCK))
         documents, tokens, all_tokens = _sizes(packed)
         ranges = max(spark.sparkContext.defaultParallelism, math.ceil(all_tokens / TOKENS_PER_RANGE))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swapflow.llm.arrays import as_binary, blocks
-from swapflow.llm.documents import document_key, text
+from swapflow.llm.documents import document_key, text, workspace
 from swapflow.llm.tokenizing import Encoder
 from swapflow.storage import files
 
@@ -70,7 +70,8 @@ def write_token_files(docs: DataFrame, path: str, encoding: Encoding) -> None:
         .sortWithinPartitions(*order)
     )
     write = partial(_write_part, _uri(spark, path), definition, encoding)
-    in_order.mapInArrow(write, _MANIFEST).write.parquet(f"{path}/manifest")
+    with workspace(spark):
+        in_order.mapInArrow(write, _MANIFEST).write.parquet(f"{path}/manifest")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:

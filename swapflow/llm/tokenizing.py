@@ -1,5 +1,6 @@
 """Turning blocks of texts into token ids with a ready-made tokenizer."""
 
+import os
 from itertools import chain
 
 import numpy as np
@@ -21,6 +22,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str, word_by_word: bool) -> None:
+        # A task has one core, and each further thread would keep a heap of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -48,6 +51,7 @@ class Encoder:
         word_ids = pa.concat_arrays([self.word_ids, self._encoded(new)])
         self.words = pa.concat_arrays([self.words, new])[:REMEMBERED_WORDS]
         self.word_ids = word_ids[:REMEMBERED_WORDS]
+        pa.default_memory_pool().release_unused()
         return word_ids.take(places)
 
     def _encoded(self, texts: pa.Array) -> pa.Array:
