@@ -10,13 +10,15 @@ SELECT block_time, signature, signing_wallet, coin, market_id, slot, tx_idx, dir
        token_after / 1e6 AS quote_pool_balance_after,
        native_before / 1e9 AS base_pool_balance_before,
        native_after / 1e9 AS base_pool_balance_after,
-       native_before / 1e3 / nullif(token_before, 0) AS price_before_deal,
-       native_after / 1e3 / nullif(token_after, 0) AS price_after_deal,
+       base_pool_balance_before / nullif(quote_pool_balance_before, 0) AS price_before_deal,
+       base_pool_balance_after / nullif(quote_pool_balance_after, 0) AS price_after_deal,
        price_after_deal / nullif(price_before_deal, 0) - 1 AS slippage_perc,
        sol_price,
        sol_amount * sol_price AS usdt_amount,
-       if(token_before <> 0, native_before / 1e9 * 2 * sol_price, NULL) AS liquidity_before,
-       if(token_after <> 0, native_after / 1e9 * 2 * sol_price, NULL) AS liquidity_after,
+       base_pool_balance_before * sol_price
+           + quote_pool_balance_before * price_before_deal * sol_price AS liquidity_before,
+       base_pool_balance_after * sol_price
+           + quote_pool_balance_after * price_after_deal * sol_price AS liquidity_after,
        mev_transactio_flg, mev_victim_flg, mev_type
 FROM mev_flags
 LEFT JOIN price_load ON minute_utc = date_trunc('minute', block_time)
