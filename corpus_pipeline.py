@@ -21,12 +21,12 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from `lang`, and drop the texts that are clearly in none of them.
+    """Learn the languages from `lang`, and drop the texts that are not clearly in one of them.
 
-    Texts without a letter go too. A missing `lang` is filled in with the prediction.
+    Texts without a letter go too. A row without a `lang` is judged like any other.
     """
-    accepted = with_language(docs, train_language_model(docs)).where(~F.col("rejected"))
-    return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    judged = with_language(docs, train_language_model(docs))
+    return judged.where(~F.col("rejected")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
