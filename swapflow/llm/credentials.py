@@ -81,7 +81,7 @@ def with_secrets(
 
 
 def _matches(rank: int, kind: Kind) -> Column:
-    """Every match of one kind. `advance` is the distance from the end of the one before to its own."""
+    """Every match of one kind. `advance` leads from the end of the one before to its own."""
 
     def described(match: Column, index: Column) -> Column:
         value = match["value"]

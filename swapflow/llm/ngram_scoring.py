@@ -71,7 +71,8 @@ def score_documents(
     with workspace(spark) as lasting, temporary_settings(spark, _SETTINGS):
         packed = materialize(rows.mapInArrow(_packed, _BLOCK))
         documents, tokens, all_tokens = _sizes(packed)
-        ranges = max(spark.sparkContext.defaultParallelism, math.ceil(all_tokens / TOKENS_PER_RANGE))
+        cores = spark.sparkContext.defaultParallelism
+        ranges = max(cores, math.ceil(all_tokens / TOKENS_PER_RANGE))
 
         replies = _replies(packed, 1, ranges)
         known = replies.select("range", "known").distinct().agg(F.zeroifnull(F.sum("known")))
@@ -155,7 +156,7 @@ class _Block:
         return keys
 
     def counts(self, replies: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Order by order, the number of each token's n-gram in this block and its training count."""
+        """Order by order, the block's number for each token's n-gram, and its training count."""
         for order in sorted(replies["order"].unique().to_pylist()):
             answers = replies.filter(pc.equal(replies["order"], order)).sort_by("range")
             _, grams = np.unique(self.keys(order), return_inverse=True)
@@ -192,7 +193,7 @@ def _requests(
 
 
 def _answered(requests: pa.Table) -> pa.Table:
-    """Sum one hash range's counts, and hand each block those it asked for, in the order it asked."""
+    """Sum one hash range's counts, and hand each block those it asked for, in its order."""
     keys = np.frombuffer(b"".join(requests["keys"].to_pylist()), np.uint64)
     _, grams = np.unique(keys, return_inverse=True)
     sums = np.bincount(grams, _unpacked_counts(requests))
@@ -210,7 +211,8 @@ def _held_out_events(totals: Totals, block: _Block, replies: pa.Table) -> pa.Tab
         in_document = documents * len(grams) + grams
         _, places, own = np.unique(in_document, return_inverse=True, return_counts=True)
         remaining.append(counts - own[places])
-    others = Totals(totals.documents - 1, totals.tokens - block.lengths[documents], totals.vocabulary)
+    other_tokens = totals.tokens - block.lengths[documents]
+    others = Totals(totals.documents - 1, other_tokens, totals.vocabulary)
     buckets, table = estimates(remaining, block.lengths, others)
 
     classes, first, members, events = np.unique(

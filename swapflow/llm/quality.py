@@ -61,7 +61,8 @@ def _counts(words: Column, lines: Column) -> Column:
 def _words_in_repeated_runs(words: Column) -> Column:
     """Sorting puts equal runs side by side, so a text of n words takes n log n steps.
 
-    Numbers made of a run's hash and start are sorted first, and only runs that share a hash by words.
+    Numbers made of a run's hash and start are sorted first. Only runs that share a hash are then
+    spelled out and sorted again.
     """
 
     def run_at(start: Column) -> list[Column]:

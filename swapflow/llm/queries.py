@@ -32,11 +32,12 @@ def quality_rules(spark: SparkSession, source: str) -> DataFrame:
     docs = read_table(spark, source, "documents")
     rules = learn_quality_rules(docs, read_table(spark, source, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return with_quality_verdict(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
+    judged = with_quality_verdict(docs, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
 def secret_scan(spark: SparkSession, source: str) -> DataFrame:
-    """The secrets in each text. A document stands for a repository, and its source for the owner."""
+    """The secrets in each text. A document stands for a repository, its source for the owner."""
 
     def secrets(field: str, value: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field] == value)
@@ -71,7 +72,7 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, source: str) -> DataFrame:
-    """Each text's language, by a model that has not seen the fifth of documents that is held out."""
+    """Each text's language, by a model that has not seen the fifth that is held out."""
     docs, held_out = read_table(spark, source, "documents"), _fold(5).eqNullSafe(0)
     predicted = with_language(docs, train_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")

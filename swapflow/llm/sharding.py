@@ -1,7 +1,7 @@
 """Cutting a corpus into shards of bounded size by extendible hashing (Fagin and others, 1979).
 
-A bucket holds the documents whose hashes begin with the same bits. It splits on the next bit only if
-it is too large. So when a corpus grows, a document stays where it is unless its own shard splits.
+A bucket holds the documents whose hashes begin with the same bits. It splits on the next bit only
+if it is too large. So when a corpus grows, a document stays where it is unless its shard splits.
 
 A hash or bucket is written as a number whose highest set bit only marks where its bits begin.
 """
@@ -32,8 +32,8 @@ def with_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     """Add `shard`, the name of a shard that holds at most `max_bytes`: `h` and its bits.
 
     Repeated rows have the same hash, so no bit can part them. If they are too much for one shard,
-    they fill several, numbered after a hyphen. A single row above the limit gets a shard of its own.
-    Texts are not shuffled, except for those rows.
+    they fill several, numbered after a hyphen. A single row above the limit gets a shard of its
+    own. Texts are not shuffled, except for those rows.
     """
     hashed = F.shiftrightunsigned(F.xxhash64(document_key()), 64 - HASH_BITS) + 2**HASH_BITS
     entries = docs.drop("shard").select(
@@ -87,7 +87,8 @@ def _directory(entries: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
 
 def _slots(entries: DataFrame, top: int, depth: int, max_bytes: int) -> DataFrame:
     """For each slot, the first bucket from `top` bits on that fits or that has a single hash."""
-    content = [F.sum("bytes").alias("bytes"), F.min("low").alias("low"), F.max("high").alias("high")]
+    folds = {"bytes": F.sum, "low": F.min, "high": F.max}
+    content = [fold(name).alias(name) for name, fold in folds.items()]
     ends = {"low": F.col("hash"), "high": F.col("hash")}
     beginnings = F.array(*[F.shiftright("slot", dropped) for dropped in range(depth - top + 1)])
     ancestors = (

@@ -1,4 +1,4 @@
-"""A text classifier over averaged embeddings of hashed character n-grams (Joulin and others, 2017)."""
+"""A classifier over averaged embeddings of hashed character n-grams (Joulin and others, 2017)."""
 
 from dataclasses import dataclass
 from itertools import product

@@ -1,12 +1,12 @@
 """A tokenised corpus as Arrow files of equal-length sequences.
 
 The documents' ids lie end to end in the order of `doc_id`, each followed by an end id, and are cut
-into sequences. A file is an Arrow stream with the footer of the IPC file format, which locates every
-batch, so a trainer can map it into memory and take any sequence without copying. A row has:
+into sequences. A file is an Arrow stream with the footer of the IPC file format, which locates
+every batch, so a trainer can map it into memory and take any sequence without copying. A row has:
 
 - `input_ids`, a fixed-size list of 16-bit ids, or 32-bit ones if the vocabulary needs them;
 - `mask`, a fixed-size list that is false only for the padding of a file's last sequence;
-- `doc_ids` and `doc_ends`, the documents that end in this sequence and the offsets after their ends.
+- `doc_ids` and `doc_ends`, the documents that end in this sequence and the offsets after them.
 
 The Parquet table `manifest` lists the files in order. Every attempt of a task writes a file of its
 own, and only the attempt that succeeds gets listed, so a lost executor leaves no trace in the data.
@@ -75,7 +75,7 @@ def write_token_files(docs: DataFrame, path: str, encoding: Encoding) -> None:
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """One row per `file`, with the numbers of its `first_sequence` and `first_token` in the corpus."""
+    """One row per `file`, with the numbers of its `first_sequence` and `first_token` overall."""
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = {
         f"first_{unit}": F.zeroifnull(F.sum(f"n_{unit}s").over(earlier))
@@ -165,7 +165,8 @@ def _sequences(
     for block in blocks(batches):
         encoded, lengths = encoder.encode(block["text"])
         ends = np.append(ends, len(ids) + np.cumsum(lengths + 1))
-        ids = np.append(ids, np.insert(encoded.astype(ids.dtype), np.cumsum(lengths), encoding.end_id))
+        closed = np.insert(encoded.astype(ids.dtype), np.cumsum(lengths), encoding.end_id)
+        ids = np.append(ids, closed)
         doc_ids = pa.concat_arrays([doc_ids, block["doc_id"]])
         while len(ids) >= full:
             ended = np.searchsorted(ends, full, side="right")

@@ -60,4 +60,4 @@ class Encoder:
         encodings = chain.from_iterable(
             self.tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls
         )
-        return pa.array((encoding.ids for encoding in encodings), self.word_ids.type, size=len(plain))
+        return pa.array([encoding.ids for encoding in encodings], self.word_ids.type)

@@ -59,7 +59,7 @@ def test_hits_and_items_match_a_sliding_search(spark):
 
 
 def test_a_stored_index_finds_exact_and_nearby_phrases(spark, tmp_path):
-    texts = ["x rare red fox", "rare big red fox", "fox rare red", "rare x x x x red fox", "red fox"]
+    texts = ["x rare red fox", "rare big red fox", "fox rare red", "rare x x x x red fox", "red"]
     PhraseIndex.build(documents(spark, map(Doc, range(5), texts)), str(tmp_path / "index"))
     wanted = frame(spark, "phrase string", [("rare red fox",), ("rare absent",), ("",)])
     phrases = wanted.withColumn("terms", terms(F.col("phrase")))
@@ -69,7 +69,8 @@ def test_a_stored_index_finds_exact_and_nearby_phrases(spark, tmp_path):
 
 def test_a_padded_passage_is_near_but_no_hit(spark):
     benchmark = frame(spark, BENCHMARK, [(1, "what is six times seven")])
-    checked = with_contamination(documents(spark, [Doc(1, "what is, um, six times seven")]), benchmark)
+    padded = documents(spark, [Doc(1, "what is, um, six times seven")])
+    checked = with_contamination(padded, benchmark)
     assert values(checked, "n_hit", "items", "near_items") == [(0, [], ["1"])]
 
 

@@ -32,7 +32,8 @@ def test_long_texts_are_recognised_and_accepted(spark, model):
 
 def test_scores_of_short_texts_are_calibrated_and_rejection_removes_errors(spark, model):
     judged = with_language(documents(spark, written(11, 3000, 6)), model).collect()
-    right, scores, rejected = np.array([(r.lang == r.lang_pred, r.score, r.rejected) for r in judged]).T
+    outcomes = [(row.lang == row.lang_pred, row.score, row.rejected) for row in judged]
+    right, scores, rejected = np.array(outcomes).T
     assert abs(scores.mean() - right.mean()) < 0.06
     assert right[rejected == 0].mean() > right[rejected == 1].mean() + 0.15
 

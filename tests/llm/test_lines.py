@@ -17,7 +17,7 @@ def deduplicated(docs: list[Doc], threshold: Fraction) -> list[tuple]:
         for number, line in enumerate((doc.text or "").split("\n")):
             words = set(words_of(line))
             if words and any(
-                len(words & other) * threshold.denominator >= len(words | other) * threshold.numerator
+                Fraction(len(words & other), len(words | other)) >= threshold
                 for other in earlier
                 if not words.isdisjoint(other)
             ):
@@ -34,7 +34,7 @@ def docs() -> list[Doc]:
     chance = random.Random(15)
     originals = [random_words(chance, count) for count in (6, 9, 10, 20, 40, 400, 3000)]
     lines = [
-        *[edited(chance, words, chance.randint(0, 1 + len(words) // 5)) for words in originals * 25],
+        *[edited(chance, line, chance.randint(0, 1 + len(line) // 5)) for line in originals * 25],
         *[chance.choices("abcdefghijkl", k=chance.randrange(12)) for _ in range(300)],
     ]
     texts = [chance.choice([" ", "\t", " \r"]).join(words) for words in lines]
@@ -44,8 +44,9 @@ def docs() -> list[Doc]:
 
 @pytest.mark.usefixtures("any_limits")
 def test_exactly_the_lines_with_an_earlier_match_go(spark, docs):
-    cleaned = without_similar_lines(documents(spark, docs)).select("doc_id", "text", "removed_lines")
-    assert_same_rows(cleaned, deduplicated(docs, Fraction(4, 5)))
+    cleaned = without_similar_lines(documents(spark, docs))
+    expected = deduplicated(docs, Fraction(4, 5))
+    assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), expected)
 
 
 def test_another_threshold_is_as_exact(spark, docs):

@@ -18,7 +18,8 @@ ITEM = prose(random.Random(19), 30)
 def source(spark, tmp_path_factory) -> str:
     """A source folder with a benchmark of one item and no documents."""
     folder = tmp_path_factory.mktemp("corpus")
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = frame(spark, "item_id long, text string", [(1, ITEM)])
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     return str(folder)
 

@@ -31,7 +31,7 @@ def test_statistics_and_the_base_test_match_plain_python(spark):
     chance, unique = random.Random(1), [f"w{number}" for number in range(50)]
     texts = [
         *[prose(chance, chance.randrange(120), "a#|") for _ in range(30)],
-        *[" ".join(words) for words in (unique[1:], unique, unique + ["x"] * 50, unique + ["x"] * 51)],
+        *map(" ".join, (unique[1:], unique, unique + ["x"] * 50, unique + ["x"] * 51)),
         "same\nsame\r\nsame\n \n \nsame",
     ]
     docs = [*ODD_DOCS, *map(Doc, range(len(texts)), texts)]
@@ -72,7 +72,8 @@ def test_rules_from_half_of_the_labels_judge_the_other_half(spark, data_dir):
 
 
 def test_odd_labels_and_empty_tables_give_no_rules(spark):
-    labels = frame(spark, LABELS, [(None, 0), (9004, None), (9005, 0), (9005, 0), (1, 0), (-9008, 1)])
+    odd = [(None, 0), (9004, None), (9005, 0), (9005, 0), (1, 0), (-9008, 1)]
+    labels = frame(spark, LABELS, odd)
     assert learn_quality_rules(documents(spark, ODD_DOCS), labels).rules == ()
     rules = learn_quality_rules(documents(spark, []), frame(spark, LABELS, []))
     assert with_quality_verdict(documents(spark, []), rules).collect() == []

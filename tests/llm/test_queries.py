@@ -51,7 +51,7 @@ def test_contamination_digests_the_items(spark, sample, docs):
     assert_same_rows(queries.contamination(spark, sample).drop("n_near_items"), expected)
 
 
-def test_texts_with_nearly_the_same_shingles_share_a_class_and_unlike_ones_stay(spark, sample, docs):
+def test_near_copies_share_a_class_and_unlike_texts_stay_alone(spark, sample, docs):
     classes = values(queries.near_duplicates(spark, sample), "doc_id", "class_id", "class_size")
     sets = [set(shingles_of(doc.text)) for doc in docs]
     for (doc_id, class_id, size), own in zip(classes, sets):

@@ -35,9 +35,10 @@ def docs() -> list[Doc]:
 @pytest.mark.usefixtures("any_limits")
 def test_only_oversized_buckets_split_and_repeated_rows_overflow(spark, docs):
     rows = documents(spark, [*docs, *ODD_DOCS, *[Doc(7, "é" * 200)] * 60])
+    keys = rows.select("doc_id", "text", F.xxhash64(document_key())).collect()
     hashed = [
         (doc_id, f"{value % 2**64:064b}", len((text or "").encode()) + 8)
-        for doc_id, text, value in rows.select("doc_id", "text", F.xxhash64(document_key())).collect()
+        for doc_id, text, value in keys
     ]
     assert_same_rows(with_shards(rows, LIMIT).select("doc_id", "shard"), split(hashed))
 

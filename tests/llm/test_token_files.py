@@ -84,5 +84,6 @@ def test_any_sequence_is_a_view_and_unlisted_files_are_ignored(spark, docs, tmp_
 
 
 def test_no_documents_give_no_files(spark, tmp_path):
-    write_token_files(documents(spark, []), str(tmp_path), Encoding(tokenizer_file("word_bpe_49k"), 1))
+    encoding = Encoding(tokenizer_file("word_bpe_49k"), end_id=1)
+    write_token_files(documents(spark, []), str(tmp_path), encoding)
     assert read_documents(spark, str(tmp_path)).collect() == []
