@@ -103,7 +103,9 @@ def _position(recipe: Recipe) -> list[Column]:
 
 def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row with its source's whole `epochs`, and the `extra` words that it gives after them."""
-    sizes = materialize(docs.select(*_position(recipe), word_count(text()).alias("size")))
+    # Repeated rows are interchangeable, so it does not matter which of them `tag` puts first.
+    tag = F.monotonically_increasing_id().alias("tag")
+    sizes = materialize(docs.select(*_position(recipe), tag, word_count(text()).alias("size")))
     sources = sizes.groupBy("group").agg(F.sum("size").alias("source_size"))
     targets = Dimension(_targets(_weighted(sources, recipe.weights), recipe), "group")
 
@@ -112,7 +114,7 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     epochs = F.zeroifnull(F.round(F.try_divide(budget - left_over, "source_size"))).cast("bigint")
     still_open = left_over - (F.col("size_through") - F.col("size"))
     extra = F.least("size", F.greatest(still_open, F.lit(0)))
-    summed = _with_running_sums(sizes, ["group"], ["place"], "size")
+    summed = _with_running_sums(sizes, ["group"], ["place", "tag"], "size")
     return targets.attach_to(summed).withColumns({"epochs": epochs, "extra": extra})
 
 
