@@ -17,7 +17,7 @@ from swapflow.storage.scratch import materialize
 
 
 class Kind(NamedTuple):
-    """The secret is `group` of a match of `pattern`, if it has at least `min_length` characters."""
+    """A match of `pattern` counts if its value, in `group`, is at least `min_length` long."""
 
     name: str
     pattern: str
@@ -51,8 +51,9 @@ def with_secrets(
 ) -> DataFrame:
     """Add `secrets`, the findings in each text by `start` and then in the order of `KINDS`.
 
-    A finding has its `kind`, the `start` and exclusive `end` of the value in code points, the
-    `n_repositories` and `n_owners` that hold the value anywhere in `docs`, and a `verdict`:
+    A finding has its `kind`, the `start` and exclusive `end` of the match in code points, and the
+    `value_start` from which on it is the secret itself. It also has the `n_repositories` and
+    `n_owners` that hold this value anywhere in `docs`, and a `verdict`:
 
     - `copied` if `many_owners` hold it, or several do in `many_repositories`;
     - else `placeholder` if it does not look random;
@@ -89,7 +90,8 @@ def _matches(rank: int, kind: Kind) -> Column:
             F.lit(rank).alias("rank"),
             index.alias("index"),
             (F.length(match["gap"]) + F.length(match["whole"])).alias("advance"),
-            F.length(value).alias("length"),
+            F.length(match["whole"]).alias("length"),
+            F.length(value).alias("value_length"),
             (F.length(value) >= kind.min_length).alias("long_enough"),
             F.unhex(F.sha2(value, 256)).alias("digest"),
             _looks_random(value, kind).alias("looks_random"),
@@ -124,9 +126,10 @@ def _ownership(found: DataFrame) -> DataFrame:
 
 
 def _located(found: DataFrame) -> DataFrame:
-    """Every pattern ends with its value, so a running sum of the advances gives the offsets."""
+    """A running sum of the advances gives the offsets. Every pattern ends with its value."""
     end = F.sum("advance").over(Window.partitionBy("doc", "rank").orderBy("index"))
-    return found.withColumns({"end": end, "start": end - F.col("length")}).where("long_enough")
+    starts = {"start": end - F.col("length"), "value_start": end - F.col("value_length")}
+    return found.withColumns({"end": end, **starts}).where("long_enough")
 
 
 def _findings(spans: DataFrame) -> DataFrame:
@@ -136,7 +139,8 @@ def _findings(spans: DataFrame) -> DataFrame:
     base_from = F.min(F.when(is_base, F.col("start"))).over(in_text.orderBy(F.desc("start")))
     touched = F.coalesce((base_until > F.col("start")) | (base_from < F.col("end")), F.lit(False))
     kind = F.lit([kind.name for kind in KINDS])[F.col("rank")].alias("kind")
-    finding = F.struct(kind, "start", "end", "n_repositories", "n_owners", "verdict")
+    offsets = ["start", "end", "value_start"]
+    finding = F.struct(kind, *offsets, "n_repositories", "n_owners", "verdict")
     ordered = F.sort_array(F.collect_list(F.struct("start", "rank", finding.alias("finding"))))
     return (
         spans.withColumn("touched", touched)

@@ -15,7 +15,7 @@ BASE = [("assign", ASSIGNED, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0
 
 def base_spans(text: str | None) -> list[tuple]:
     found = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -57,11 +57,11 @@ def test_ownership_tells_examples_from_live_credentials(spark):
         *[Doc(number, "passwd=x7Kq2mVz", source=f"fork{number % 2}") for number in range(10, 20)],
     ]
     found = {row.doc_id: list(map(tuple, row.secrets)) for row in scanned(spark, docs)}
-    assert found[1] == [("opaque", 4, 27, 2, 1, "live")]
-    assert found[2] == [("assign", 8, 31, 2, 1, "live")]
-    assert found[3] == [("assign", 8, 31, 3, 3, "copied")]
-    assert found[4] == [("assign", 33, 42, 1, 1, "placeholder")]
-    assert found[10] == [("assign", 7, 15, 10, 2, "copied")]
+    assert found[1] == [("opaque", 4, 27, 4, 2, 1, "live")]
+    assert found[2] == [("assign", 0, 31, 8, 2, 1, "live")]
+    assert found[3] == [("assign", 0, 31, 8, 3, 3, "copied")]
+    assert found[4] == [("assign", 24, 42, 33, 1, 1, "placeholder")]
+    assert found[10] == [("assign", 0, 15, 7, 10, 2, "copied")]
 
 
 def test_no_documents_give_no_rows(spark):
