@@ -147,7 +147,7 @@ class SliceStream:
 
 
 def _closed_records(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    margin = F.lit(CLOSING_MARGIN)
+    margin = F.lit(MICROSECOND)
     closes_at = _instant(F.greatest(run_time() + margin, "ingested_at")).alias(CLOSES_AT)
     records = _union(
         feed.select(F.struct(*record_columns(feed.schema)).alias(name), closes_at, "ingested_at")

@@ -29,8 +29,8 @@ def sliding_volume(records: DataFrame, slices: int = 3) -> DataFrame:
     measures, and are then labelled with the block times that they cover.
     """
     length = slices * SLICE
-    # With this offset, a window ends just after the closing of its last slice.
-    offset = 2 * CLOSING_MARGIN
+    # With this offset, the watermark that closes a window's last slice also ends the window.
+    offset = CLOSING_MARGIN
     window = F.window(CLOSES_AT, duration_text(length), duration_text(SLICE), duration_text(offset))
     last_run = from_epoch(F.unix_micros("window.end"), MICROSECOND) - F.lit(offset)
     window_end = last_run - F.lit(RUN_DELAY - SLICE)
