@@ -62,7 +62,8 @@ def with_secrets(
     Within a kind, matches are leftmost and do not overlap; base kinds may overlap each other. An
     opaque run is added if it is live and no base finding touches it. A text without findings, null
     included, gets an empty array. A null owner or repository counts as one, and a repository is
-    told apart by its owner as well. Repeated rows add nothing to the counts.
+    told apart by its owner as well. Repeated rows each get the findings, but add nothing to the
+    counts. Other columns stay, except one named `secrets`, and no rows give no rows.
     """
     holder = [F.xxhash64(owner).alias("owner"), F.xxhash64(owner, repository).alias("repository")]
     matches = F.concat(*[_matches(rank, kind) for rank, kind in enumerate(KINDS)])

@@ -24,7 +24,8 @@ def with_contamination(
     `near_items` the others that occur with each word at most `slop` places off.
 
     Null and wordless texts match nothing on either side. Repeated items count once. An item without
-    an id hits words but is not listed.
+    an id hits words but is not listed. Each repeated document gets the result, also with a null id.
+    Other columns stay unless they are named like an added one, and no documents give no rows.
     """
     spark = docs.sparkSession
     with workspace(spark) as lasting:

@@ -60,7 +60,9 @@ def with_language(docs: DataFrame, model: SubwordModel, min_score: float = 0.6)
 
     The score estimates the chance of being right, and a prediction below `min_score` is rejected.
     A text that is null or has no letter gets `UNDETERMINED` and the score 0, as does every text if
-    the model knows no language. Of two equally likely languages the first by name wins.
+    the model knows no language. Of two equally likely languages the first by name wins. Repeated
+    rows are judged alike, other columns stay unless they are named like an added one, and no rows
+    give no rows.
     """
     names = [*model.labels, UNDETERMINED]
 

@@ -39,7 +39,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     `size` and `source_size` count the words of the document and of its source, `target` is the
     source's share, and `taken` counts the document's words in the mix, repeats included. A source's
     `taken` add up to its rounded `target`. A null text has no words, a null source is a source, and
-    each repeated row counts by itself. Other columns are ignored.
+    each repeated row counts by itself. Other columns are ignored, and no rows give no rows.
     """
     with workspace(docs.sparkSession) as lasting:
         plan = _plan(docs, recipe).select(

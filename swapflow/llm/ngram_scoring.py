@@ -62,7 +62,8 @@ def score_documents(
     counts that remain when it is deleted. N-grams are told apart by a 64-bit hash.
 
     A null text is just an end mark, a null `in_training` is false, and each repeated row counts. If
-    nothing is in training, every token has the probability 1. Other columns are ignored.
+    nothing is in training, every token has the probability 1. Other columns are ignored, a null
+    `doc_id` is passed on, and no rows give no rows.
     """
     spark = docs.sparkSession
     tuning = F.xxhash64(document_key()) % tune_every == 0

@@ -127,8 +127,9 @@ def learn_quality_rules(
 def with_quality_verdict(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """Add the statistics, the first `rule` that rejects the text if any does, and `kept`.
 
-    A document is kept if it passes the base test and no rule rejects it. Every row is judged by
-    itself, without a shuffle, and keeps its other columns.
+    A document is kept if it passes the base test and no rule rejects it. Every row, repeated or
+    not, is judged by its whole text alone, without a shuffle. It keeps its other columns, except
+    those named like an added one. No rows give no rows.
     """
     judged = with_text_statistics(docs).withColumn("rule", rules.first_match())
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())

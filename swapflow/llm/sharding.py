@@ -33,7 +33,8 @@ def with_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
 
     Repeated rows have the same hash, so no bit can part them. If they are too much for one shard,
     they fill several, numbered after a hyphen. A single row above the limit gets a shard of its
-    own. Texts are not shuffled, except for those rows.
+    own. Texts are not shuffled, except for those rows. A null text counts as empty and a null id
+    hashes like any other. Other columns stay, except one named `shard`; no rows give no shards.
     """
     hashed = F.shiftrightunsigned(F.xxhash64(document_key()), 64 - HASH_BITS) + 2**HASH_BITS
     entries = docs.drop("shard").select(

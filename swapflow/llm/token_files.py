@@ -55,8 +55,9 @@ class Encoding:
 def write_token_files(docs: DataFrame, path: str, encoding: Encoding) -> None:
     """Encode every row of `docs` into the new folder `path`, which all executors must reach.
 
-    A null or empty text gives just the end id. Each repeated row is written. Other columns are
-    ignored, and no rows give an empty manifest.
+    A null or empty text gives just the end id. Each repeated row is written, a null `doc_id` comes
+    first, and a hash of the text orders rows that share one. Other columns are ignored, and no rows
+    give an empty manifest.
     """
     spark = docs.sparkSession
     definition = Path(encoding.tokenizer_file).read_text(encoding="utf-8")
