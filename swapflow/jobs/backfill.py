@@ -31,20 +31,20 @@ def backfill(
     order. Faulty price pages go to the rejects table and do not stop the job. Raises
     `BrokenTableError` if the written ids are not unique.
     """
-    listed = sources.first_trades
+    listed, wanted = sources.first_trades, sources.between(start, end)
+    new_coins, _ = side_by_side(
+        warehouse.spark,
+        lambda: materialize(launches(sources.swaps, listed)),
+        lambda: load_prices(sources.price_pages, warehouse),
+    )
 
-    def registered() -> DataFrame:
-        new_coins = materialize(launches(sources.swaps, listed))
-        correct_coins(warehouse, listed, new_coins)
+    def write_dates() -> None:
         known = listed.unionByName(new_coins, allowMissingColumns=True)
-        return known.groupBy("coin").agg(F.min(FIRST_TIME).alias(FIRST_TIME))
+        first_times = known.groupBy("coin").agg(F.min(FIRST_TIME).alias(FIRST_TIME))
+        rows = enrich(wanted.trades, wanted.swaps, warehouse.prices.read(), first_times)
+        _replace_dates(warehouse, rows, start, end)
 
-    first_times, _ = side_by_side(
-        warehouse.spark, registered, lambda: load_prices(sources.price_pages, warehouse)
-    )
-    wanted = sources.between(start, end)
-    rows = enrich(wanted.trades, wanted.swaps, warehouse.prices.read(), first_times)
-    _replace_dates(warehouse, rows, start, end)
+    side_by_side(warehouse.spark, write_dates, lambda: correct_coins(warehouse, listed, new_coins))
 
 
 @scratch_scope()

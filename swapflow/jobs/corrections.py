@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from swapflow.functions.columns import digest
 from swapflow.functions.times import (
     DAY,
+    EPOCH,
     MINUTE,
     block_date,
     date_of,
@@ -62,22 +63,22 @@ def merge_late_rows(
     if not dates and not coins_moved:
         return []
 
+    period = (dates[0], dates[-1] + DAY) if dates else (EPOCH, EPOCH)
+    of_dates = _with_rows(sources, aside).between(*period)
+    recomputed, first_trades = side_by_side(
+        warehouse.spark,
+        lambda: materialize(_enriched_at(instants, of_dates, warehouse)),
+        lambda: _first_trades_of(warehouse.moved_coins.read(), warehouse),
+    )
     stored = table.read(None if coins_moved else dates)
-    kept = instants.attach_to(stored.withColumn("block_time", stored.block_time_utc), "left_anti")
-    lookups, changed = [instants], stored.select("block_date_utc").limit(0)
-    if coins_moved:
-        lookups.append(_first_trades_of(warehouse.moved_coins.read(), warehouse))
-        kept = _with_first_trades(kept, lookups[-1])
-        changed = kept.where("moved").select("block_date_utc")
-    merged = kept.select(*stored.columns)
-    if dates:
-        of_dates = _with_rows(sources, aside).between(dates[0], dates[-1] + DAY)
-        recomputed = materialize(_enriched_at(instants, of_dates, warehouse))
-        # A stored row is only ever outdated by a new one, so the reverse need not be checked.
-        changed = changed.union(_not_among(recomputed, table.read(dates)))
-        merged = merged.union(recomputed)
-
-    rewritten = _rewrite(warehouse, merged, changed, lookups)
+    timed = stored.withColumn("block_time", F.col("block_time_utc"))
+    kept = _with_first_trades(instants.attach_to(timed, "left_anti"), first_trades)
+
+    # A stored row is only ever outdated by a new one, so the reverse need not be checked.
+    differing = _not_among(recomputed, table.read(dates))
+    changed = differing.unionByName(kept.where("moved").select("block_date_utc"))
+    merged = kept.select(*recomputed.columns).union(recomputed)
+    rewritten = _rewrite(warehouse, merged, changed, lookups=[instants, first_trades])
     warehouse.moved_coins.clear()
     return rewritten
 

@@ -53,7 +53,7 @@ def run_slice(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
     coins = update_lookups(due, warehouse, new_coins)
 
     prices = warehouse.prices.read().where(in_period("minute_utc", start, end))
-    rows = enrich(due.trades, due.swaps, prices, coins)
+    rows = enrich(due.trades, due.swaps, prices, lambda: coins)
     append_missing(warehouse, rows, start, end)
     log.info("Enriched the slice from %s to %s", start, end)
 
@@ -84,7 +84,7 @@ def run_due_slices(
     coins = update_lookups(due, warehouse, registrations(swaps))
 
     prices = warehouse.prices.read().where(in_period("minute_utc", start, end))
-    rows = enrich(due.trades, due.swaps, prices, coins, known_at=run_time())
+    rows = enrich(due.trades, due.swaps, prices, lambda: coins, known_at=run_time())
     append_missing(warehouse, rows, start, end)
 
     _record_progress(warehouse, end)

@@ -4,6 +4,7 @@ Rows with different `block_time` never affect each other. Any set of instants, s
 a date, can therefore be enriched alone and gives the same rows as the whole history does.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -81,23 +82,23 @@ def enrich(
     trades: DataFrame,
     swaps: DataFrame,
     prices: DataFrame,
-    first_times: DataFrame | Dimension,
+    first_times: DataFrame | Callable[[], Dimension],
     known_at: Column | None = None,
 ) -> DataFrame:
     """Raw trades and swaps as rows of `ENRICHED`, grouped by date and ready to be written.
 
     `prices` has one `sol_price` per `minute_utc`, and `first_times` one first-trade time per
-    `coin`. With `known_at`, an expression over a trade's columns, a first-trade time is withheld
-    from the trades for which its `registered_at` lies later than that.
+    `coin`; it may also be a step that returns their lookup, to be run beside the others. With
+    `known_at`, an expression over a trade's columns, a first-trade time is withheld from the trades
+    for which its `registered_at` lies later than that.
 
     Both lookups come before the shuffle by time, so that however they are joined, nothing has to
     move between that shuffle and the files.
     """
-    is_ready = isinstance(first_times, Dimension)
     priced, coins, layouts = side_by_side(
         trades.sparkSession,
         lambda: with_sol_price(trades, prices),
-        lambda: first_times if is_ready else traded_coins(first_times, trades),
+        lambda: first_times() if callable(first_times) else traded_coins(first_times, trades),
         lambda: time_layouts(trades, swaps),
     )
     first_time = F.col(FIRST_TIME)

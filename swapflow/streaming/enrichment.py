@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def start_enrichment(
     def write(trades: DataFrame, swaps: DataFrame, release: Release) -> None:
         start, end = release.start, release.end
         seen = first_swaps(swaps).withColumn("registered_at", F.col(FIRST_TIME))
-        coins = register_coins(warehouse, first_trades, seen, trades)
+        coins = partial(register_coins, warehouse, first_trades, seen, trades)
         prices = warehouse.prices.read().where(in_period("minute_utc", start - MINUTE, end))
         rows = enrich(trades, swaps, prices, coins, known_at=F.col("block_time"))
         append_missing(warehouse, rows, start, end)
