@@ -1,5 +1,7 @@
 """Texts as flat arrays, for the operators that use numpy inside their tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -39,6 +41,14 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in block_slices(batch["text"]):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back, since a Python process lives on while later stages need the room."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def split_words(texts: pa.Array) -> Words:

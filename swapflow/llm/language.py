@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapflow.llm.arrays import block_slices
+from swapflow.llm.arrays import block_slices, release_memory
 from swapflow.llm.documents import document_key, text, with_fields
 from swapflow.llm.subword_model import SubwordModel, train_subword_model
 from swapflow.operators.lookup import Dimension
@@ -47,7 +47,9 @@ def train_language_model(docs: DataFrame, max_passages: int = 12_000) -> Subword
         .orderBy(F.xxhash64("passage"), "lang")
         .take(max_passages)
     )
-    return train_subword_model([row.passage for row in passages], [row.lang for row in passages])
+    model = train_subword_model([row.passage for row in passages], [row.lang for row in passages])
+    release_memory()
+    return model
 
 
 def _uniform(purpose: str, *columns: str) -> Column:
@@ -73,6 +75,7 @@ def with_language(docs: DataFrame, model: SubwordModel, min_score: float = 0.6)
                 chosen, scores = model.classify(texts[rows])
                 fields = [pa.array([names[index] for index in chosen]), pa.array(scores)]
                 yield pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
+            release_memory()
 
     # Spark would otherwise run the model a second time for a filter on its result.
     judged = with_fields(docs, predicted.asNondeterministic()(text()))
