@@ -6,6 +6,8 @@ room for enough overlap, are compared in full (Xiao, Wang, Lin and Yu, 2008). A
 rules out most chance meetings without its words (Sandes, Teodoro and Melo, 2020).
 """
 
+import json
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from swapflow.operators.lookup import Dimension
 from swapflow.storage.scratch import materialize
 
 # Words are counted in this many hashed cells. Any fixed order is exact; a good one is faster.
-RARITY_CELLS = 2**20
+RARITY_CELLS = 2**19
 # A word in the prefixes of more lines than this skips the one join that does not split hot keys.
 CROWDED_LINES = 20_000
 CROWD_SAMPLE_EVERY = 100
@@ -26,7 +28,10 @@ LEADERS_PER_WORD = 2
 
 _PAGE_CELLS = 2**10
 _HASH_BITS = 57
-_SIGNATURE = ["digest", "size", "odd_bits", "even_bits"]
+_SIGNATURE = ["digest", "size", "bits", "odd_bits"]
+# A bitmap of 64 bits says little about longer lines, so theirs is split in two.
+_WORDS_PER_BITMAP = 80
+_OTHER_SPACES = "\t\v\f\r"
 
 
 def without_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -71,7 +76,10 @@ def _later_matches(keyed: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _spaced_text() -> Column:
-    return F.regexp_replace("text", r"[\x09\x0B-\x0D]", " ")
+    """The text with blanks for all spaces but line feeds, since splitting at one byte is fastest."""
+    has_others = F.greatest(*map(F.col("text").contains, _OTHER_SPACES))
+    spaced = F.regexp_replace("text", f"[{_OTHER_SPACES}]", " ")
+    return F.when(has_others, spaced).otherwise(F.col("text"))
 
 
 def _words(wording: Column) -> Column:
@@ -88,10 +96,10 @@ def _lines(keyed: DataFrame) -> DataFrame:
 
 
 def _cell(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(RARITY_CELLS - 1).cast("int")
+    return word_hash.bitwiseAND(RARITY_CELLS - 1)
 
 
-def _rarity_levels(keyed: DataFrame) -> bytearray:
+def _rarity_levels(keyed: DataFrame) -> list[int]:
     """Per cell, the count of its words in the whole corpus, on a logarithmic scale up to 63."""
     words = F.explode(F.split(F.replace(_spaced_text(), F.lit("\n"), F.lit(" ")), " "))
     level = F.least(F.floor(1.5 * F.log2("count")), F.lit(63))
@@ -102,29 +110,29 @@ def _rarity_levels(keyed: DataFrame) -> bytearray:
         .groupBy(F.floor(F.col("cell") / _PAGE_CELLS))
         .agg(F.collect_list(F.col("cell") * 64 + level))
     )
-    levels = bytearray(RARITY_CELLS)
+    levels = [0] * RARITY_CELLS
     for _, page in pages.collect():
         for entry in page:
             levels[entry // 64] = entry % 64
     return levels
 
 
-def _signed_lines(lines: DataFrame, levels: bytearray, least: Fraction) -> DataFrame:
+def _signed_lines(lines: DataFrame, levels: list[int], least: Fraction) -> DataFrame:
     """Each line's `_SIGNATURE` and `prefix`. A token is a word's hash, led by its level of rarity."""
+    table = F.from_json(F.lit(json.dumps(levels, separators=",:")), "array<bigint>")
 
     def token(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(levels), _cell(word_hash) + 1, 1).cast("string"))
-        lead = F.shiftleft(level.cast("bigint"), _HASH_BITS)
+        lead = F.shiftleft(table[_cell(word_hash)], _HASH_BITS)
         return lead.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
 
-    def bitmap(parity: int) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            place = F.shiftright(token, 1).bitwiseAND(63).cast("int")
-            flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-            return F.when(token.bitwiseAND(1) == parity, flipped).otherwise(bits)
+    def bitmap(flips: Callable[[Column], Column]) -> Column:
+        def flipped(bits: Column, token: Column) -> Column:
+            place = token.bitwiseAND(63).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", flips(token), place))
 
-        return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
+        return F.aggregate("tokens", F.lit(0).cast("bigint"), flipped)
 
+    odd_bits = bitmap(lambda token: F.shiftright(token, 6).bitwiseAND(1))
     hashes = F.array_distinct(F.transform(_words(F.col("wording")), lambda word: F.xxhash64(word)))
     size = F.size("tokens").cast("bigint")
     may_differ = F.floor(size * (least.denominator - least.numerator) / least.denominator)
@@ -132,8 +140,8 @@ def _signed_lines(lines: DataFrame, levels: bytearray, least: Fraction) -> DataF
         "line",
         F.xxhash64("tokens").alias("digest"),
         size.alias("size"),
-        bitmap(1).alias("odd_bits"),
-        bitmap(0).alias("even_bits"),
+        bitmap(lambda token: F.lit(1).cast("bigint")).alias("bits"),
+        F.when(size > _WORDS_PER_BITMAP, odd_bits).otherwise(0).alias("odd_bits"),
         F.slice("tokens", 1, may_differ.cast("int") + 1).alias("prefix"),
     )
 
@@ -145,10 +153,10 @@ def _plausible(least: Fraction) -> Column:
     def is_enough(overlap: Column) -> Column:
         return overlap * (least.numerator + least.denominator) >= sizes * least.numerator
 
-    differences = sum(
-        F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}")))
-        for bits in ("odd_bits", "even_bits")
-    )
+    flipped, odd = F.expr("a.bits ^ b.bits"), F.expr("a.odd_bits ^ b.odd_bits")
+    by_halves = F.bit_count(odd) + F.bit_count(flipped.bitwiseXOR(odd))
+    both_long = F.least("a.size", "b.size") > _WORDS_PER_BITMAP
+    differences = F.when(both_long, by_halves).otherwise(F.bit_count(flipped))
     return (
         is_enough(F.least("a.size", "b.size"))
         & is_enough(F.least("a.rest", "b.rest"))
