@@ -67,8 +67,8 @@ def enriched_from_sources(sources: Sources, start: date | None, end: date | None
 def _replace_dates(
     warehouse: Warehouse, rows: DataFrame, start: date | None, end: date | None
 ) -> None:
-    stored = map(date.fromisoformat, warehouse.enriched.stored_partitions())
-    in_range = [day for day in stored if (start or date.min) <= day < (end or date.max)]
+    stored = warehouse.enriched.stored_partitions()
+    in_range = [day for day in stored if str(start or date.min) <= day < str(end or date.max)]
     warehouse.enriched.replace_partitions(rows, grouped=True, including=in_range)
     require_unique_ids(warehouse.enriched.read().where(on_dates_of(start, end)))
     log.info("Wrote the enriched table from %s until %s", start or "its start", end or "its end")
