@@ -1,9 +1,9 @@
 """Removing lines that nearly repeat an earlier line of the corpus, by an exact similarity join.
 
 A line is the set of its words. With all words ordered by rarity, two similar lines must share a
-word among their first few, their prefixes. Only lines that do, and whose lengths and positions leave
-room for enough overlap, are compared in full (Xiao, Wang, Lin and Yu, 2008). A bitmap of each set
-rules out most chance meetings without its words (Sandes, Teodoro and Melo, 2020).
+word among their first few, their prefixes. Only lines that do, and whose lengths and positions
+leave room for enough overlap, are compared in full (Xiao, Wang, Lin and Yu, 2008). A bitmap of each
+set rules out most chance meetings without its words (Sandes, Teodoro and Melo, 2020).
 """
 
 import json
@@ -41,6 +41,9 @@ def without_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     sets of words, case included, is at least `threshold`. Earlier means in an earlier document or
     further up in the same one, whether or not that line is removed too. Lines without a word always
     stay, and a null text stays null.
+
+    A null `doc_id` comes first, and a hash of the text orders rows that share one. Repeated rows
+    are one document and each gets its result. Other columns stay, and no rows give no rows.
     """
     least, name = Fraction(str(threshold)), unused_name()
     if not 0 < least <= 1:
@@ -69,14 +72,15 @@ def _later_matches(keyed: DataFrame, least: Fraction) -> DataFrame:
         )
     )
     identity = F.struct(*_SIGNATURE).alias("set")
-    firsts = Dimension(sets.where("copies > 1").select(identity, F.col("line").alias("first")), "set")
+    repeated = sets.where("copies > 1")
+    firsts = Dimension(repeated.select(identity, F.col("line").alias("first")), "set")
     copies = firsts.attach_to(signed.select(identity, "line"), "inner").where("line != first")
     suspects = materialize(_suspects(sets, least))
     return copies.select("line").union(_matched(suspects, _wordings(keyed, suspects), least))
 
 
 def _spaced_text() -> Column:
-    """The text with blanks for all spaces but line feeds, since splitting at one byte is fastest."""
+    """The text with blanks for all spaces but line feeds, as splitting at one byte is fastest."""
     has_others = F.greatest(*map(F.col("text").contains, _OTHER_SPACES))
     spaced = F.regexp_replace("text", f"[{_OTHER_SPACES}]", " ")
     return F.when(has_others, spaced).otherwise(F.col("text"))
@@ -118,7 +122,7 @@ def _rarity_levels(keyed: DataFrame) -> list[int]:
 
 
 def _signed_lines(lines: DataFrame, levels: list[int], least: Fraction) -> DataFrame:
-    """Each line's `_SIGNATURE` and `prefix`. A token is a word's hash, led by its level of rarity."""
+    """Each line's `_SIGNATURE` and `prefix`. A token is a word's hash, led by its rarity."""
     table = F.from_json(F.lit(json.dumps(levels, separators=",:")), "array<bigint>")
 
     def token(word_hash: Column) -> Column:
@@ -190,10 +194,11 @@ def _wordings(keyed: DataFrame, suspects: DataFrame) -> Dimension:
     def picked(lines: Column) -> Column:
         return F.transform("numbers", lambda number: F.struct(number, lines[number]))
 
+    numbered = F.inline(let(F.split(_spaced_text(), "\n"), picked))
     wordings = (
         Dimension(wanted, "doc")
         .attach_to(keyed, "inner")
-        .select("doc", F.inline(let(F.split(_spaced_text(), "\n"), picked)).alias("number", "wording"))
+        .select("doc", numbered.alias("number", "wording"))
         .select(F.struct("doc", "number").alias("line"), "wording")
     )
     return Dimension(wordings.distinct(), "line")

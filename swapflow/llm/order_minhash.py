@@ -118,7 +118,7 @@ def within_edit_distance(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
 def _past_matches(
     a: np.ndarray, b: np.ndarray, rows: np.ndarray, diagonals: np.ndarray
 ) -> np.ndarray:
-    """Move down each diagonal to its next mismatch. The last values of `a` and `b` match nothing."""
+    """Move down each diagonal to its next mismatch. The ends of `a` and `b` match nothing."""
     moving, stride = np.flatnonzero(a[rows] == b[rows + diagonals]), 16
     while moving.size:
         stride = min(4 * stride, max(1, _CELLS // moving.size))
