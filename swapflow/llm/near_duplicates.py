@@ -19,6 +19,7 @@ from swapflow.functions.columns import unused_name
 from swapflow.llm.arrays import blocks
 from swapflow.llm.documents import document_key, text, with_results, workspace
 from swapflow.llm.order_minhash import OrderMinHash, labelled
+from swapflow.llm.shared_keys import rows_with_shared_key
 from swapflow.llm.tiles import tiled_join
 from swapflow.operators.graph import connected_components
 from swapflow.operators.lookup import Dimension
@@ -88,12 +89,12 @@ def _classified(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, str]:
 
 def _linked_classes(distinct: DataFrame, keyed: DataFrame, method: OrderMinHash) -> DataFrame:
     """The `class` of every `id` of a distinct text that shares a signature with another."""
-    entries = distinct.select("id", "doc", "size", F.explode("buckets").alias("bucket"))
-    shared = Dimension(entries.groupBy("bucket").count().where("count > 1"), "bucket")
+    entries = distinct.select("id", F.explode("buckets").alias("bucket"))
     candidates = materialize(
-        shared.attach_to(entries, "inner")
-        .groupBy("id", "doc", "size")
+        rows_with_shared_key(entries, "bucket")
+        .groupBy("id")
         .agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
+        .join(distinct.select("id", "doc", "size"), "id")
     )
     wanted = Dimension(candidates.select("doc", "id"), "doc")
     texts = Dimension(wanted.attach_to(keyed, "inner").select("id", "text").distinct(), "id")
@@ -207,10 +208,9 @@ def _rarest_shingles(sets: DataFrame, method: OrderMinHash) -> DataFrame:
     `rest` counts the text's shingles from that one on, in the order of rarity.
     """
     held = sets.select("id", F.size("labels").alias("size"), F.explode("labels").alias("bucket"))
-    shared = Dimension(held.groupBy("bucket").count().where("count > 1"), "bucket")
     commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "bucket")
     return (
-        shared.attach_to(held, "inner")
+        rows_with_shared_key(held, "bucket")
         .select("bucket", "id", "size", F.row_number().over(commonest_first).alias("rest"))
         .where(F.col("rest") >= method.threshold * F.col("size") - _SLACK)
     )

@@ -2,7 +2,16 @@
 
 import pytest
 
-from swapflow.llm import arrays, lines, near_duplicates, ngram_scoring, tiles, token_files, tokenizing
+from swapflow.llm import (
+    arrays,
+    lines,
+    near_duplicates,
+    ngram_scoring,
+    shared_keys,
+    tiles,
+    token_files,
+    tokenizing,
+)
 from swapflow.operators import lookup
 
 
@@ -14,6 +23,8 @@ def any_limits(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch)
         (lookup, "BROADCAST_LIMIT_BYTES", 0),
         (lookup, "ROWS_PER_SALT", 50),
         (arrays, "BLOCK_BYTES", 2000),
+        (shared_keys, "HOT_KEY_ROWS", 10),
+        (shared_keys, "SAMPLE_EVERY", 2),
         (tiles, "TILE_ROWS", 8),
         (near_duplicates, "WAVE_GROWTH", 4),
         (lines, "RARITY_CELLS", 64),
