@@ -3,7 +3,7 @@
 Equal texts are folded into one. Texts that share an Order MinHash signature form a bucket, and each
 is aligned with the bucket's most typical member, which settles a group of any size in linear work.
 A bucket whose members are then still in different classes, as when they only share a passage, may
-hide further links. Those are found exactly: two near copies must share one of their rarest shingles.
+hide further links. Those are found exactly: near copies must share one of their rarest shingles.
 """
 
 from collections.abc import Iterator
@@ -37,7 +37,8 @@ def with_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     A class holds the documents that a chain of near copies connects. It is named by the `doc_id` of
     its first document, the one with the least id, and its size counts rows, repeated ones included.
     Texts of fewer words than a shingle match only if their words are equal; those without any, null
-    included, form one class.
+    included, form one class. A null id comes first, and a hash of the text orders rows that share
+    one. Other columns stay unless they are named like an added one, and no rows give no rows.
     """
     classified, name = _classified(docs, method)
     found = F.col(name)
@@ -113,7 +114,8 @@ def _pivot_pairs(entries: DataFrame, method: OrderMinHash) -> DataFrame:
     """Each member of a bucket with the one that has the most company in all of its buckets."""
     member = F.struct("id", "size")
     typical = F.struct("company", F.xxhash64("bucket", "id"))
-    pivots = Dimension(entries.groupBy("bucket").agg(F.max_by(member, typical).alias("b")), "bucket")
+    pivot = F.max_by(member, typical).alias("b")
+    pivots = Dimension(entries.groupBy("bucket").agg(pivot), "bucket")
     pairs = pivots.attach_to(entries.select("bucket", member.alias("a")), "inner")
     return pairs.where((F.col("a.id") != F.col("b.id")) & _can_match("size", method))
 
@@ -238,7 +240,7 @@ def _confirmed(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Itera
 def _shingle_sets(
     method: OrderMinHash, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each labelled shingle flips one bit of `bitmap`, so two bitmaps differ less than their sets."""
+    """Each labelled shingle flips one bit of `bitmap`, so bitmaps differ no more than sets."""
     bits = 64 * _BITMAP_WORDS
     for block in blocks(batches):
         sets = [labelled(shingles).view(np.int64) for shingles in method.shingles(block["text"])]
