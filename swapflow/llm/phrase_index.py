@@ -14,8 +14,10 @@ from swapflow.llm.documents import document_key, text
 from swapflow.operators.lookup import Dimension
 from swapflow.storage.scratch import materialize
 
-# A word is a run of anything but ASCII controls, spaces and punctuation.
-INDEXED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of anything but ASCII controls, spaces and punctuation. They are listed one by one
+# because Java then tests them in a table, several times faster than it tests ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+INDEXED_WORD = f"[^{_SEPARATORS}]+"
 
 _POSTINGS = "term bigint, doc_id bigint, text_hash bigint, position int"
 _CANDIDATE = ["phrase", "length", "doc", "start"]
@@ -74,8 +76,9 @@ class PhraseIndex:
             "phrase", "length", "doc", start, F.lit(0).alias("distance")
         )
         pairs = self._intersected(materialize(candidates), ranked.where("rank = 2"), slop)
-        remaining = Dimension(pairs.select("doc").distinct(), "doc")
-        narrowed = PhraseIndex(remaining.attach_to(self.postings, "left_semi"))
+        remaining = Dimension(pairs.select("doc.text_hash").distinct(), "text_hash")
+        by_text = self.postings.select("*", "doc.text_hash")
+        narrowed = PhraseIndex(remaining.attach_to(by_text, "left_semi").drop("text_hash"))
         return narrowed._intersected(pairs, ranked.where("rank > 2"), slop)
 
     def _postings_of(self, wanted: DataFrame) -> DataFrame:
