@@ -7,16 +7,16 @@ set rules out most chance meetings without its words (Sandes, Teodoro and Melo,
 """
 
 import json
-from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapflow.functions.columns import unused_name
 from swapflow.llm.documents import document_key, let, text, with_results, workspace
 from swapflow.llm.tiles import tiled_join
 from swapflow.operators.lookup import Dimension
+from swapflow.session import temporary_settings
 from swapflow.storage.scratch import materialize
 
 # Words are counted in this many hashed cells. Any fixed order is exact; a good one is faster.
@@ -27,8 +27,10 @@ CROWD_SAMPLE_EVERY = 100
 LEADERS_PER_WORD = 2
 
 _PAGE_CELLS = 2**10
-_HASH_BITS = 57
-_SIGNATURE = ["digest", "size", "bits", "odd_bits"]
+_HASH_BITS = 25
+_SKETCH = ["size", "bits", "odd_bits"]
+_SIGNATURE = ["digest", *_SKETCH]
+_PLACE = ["doc_id", "text_hash", "number"]
 # A bitmap of 64 bits says little about longer lines, so theirs is split in two.
 _WORDS_PER_BITMAP = 80
 _OTHER_SPACES = "\t\v\f\r"
@@ -64,7 +66,7 @@ def without_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _later_matches(keyed: DataFrame, least: Fraction) -> DataFrame:
-    """Every `line` that has an earlier match. Of equal sets, only the first enters the join."""
+    """Every `line` that has an earlier match. Of equal lines, only the first enters the join."""
     signed = materialize(_signed_lines(_lines(keyed), _rarity_levels(keyed), least))
     sets = materialize(
         signed.groupBy(*_SIGNATURE, "prefix").agg(
@@ -87,7 +89,8 @@ def _spaced_text() -> Column:
 
 
 def _words(wording: Column) -> Column:
-    return F.array_remove(F.split(wording, " "), "")
+    """The distinct words of a line."""
+    return F.array_except(F.split(wording, " "), F.array(F.lit("")))
 
 
 def _lines(keyed: DataFrame) -> DataFrame:
@@ -109,80 +112,100 @@ def _rarity_levels(keyed: DataFrame) -> list[int]:
     level = F.least(F.floor(1.5 * F.log2("count")), F.lit(63))
     pages = (
         keyed.select(words.alias("word"))
-        .groupBy(_cell(F.xxhash64("word")).alias("cell"))
+        .groupBy(_cell(F.hash("word")).alias("cell"))
         .count()
         .groupBy(F.floor(F.col("cell") / _PAGE_CELLS))
         .agg(F.collect_list(F.col("cell") * 64 + level))
     )
+    # With room for all cells in the aggregation's first hash map, a word costs one probe.
+    room = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+    with temporary_settings(keyed.sparkSession, room):
+        collected = pages.collect()
     levels = [0] * RARITY_CELLS
-    for _, page in pages.collect():
+    for _, page in collected:
         for entry in page:
             levels[entry // 64] = entry % 64
     return levels
 
 
 def _signed_lines(lines: DataFrame, levels: list[int], least: Fraction) -> DataFrame:
-    """Each line's `_SIGNATURE` and `prefix`. A token is a word's hash, led by its rarity."""
-    table = F.from_json(F.lit(json.dumps(levels, separators=",:")), "array<bigint>")
+    """Each line's `_SIGNATURE` and `prefix`. A token is a word's hash, led by its rarity.
 
-    def token(word_hash: Column) -> Column:
-        lead = F.shiftleft(table[_cell(word_hash)], _HASH_BITS)
-        return lead.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
+    Words that share a token each keep their place, so a collision only adds candidates.
+    """
+    table = F.from_json(F.lit(json.dumps(levels, separators=",:")), "array<int>")
+    no_bits, one_bit = (F.lit(bit).cast("bigint") for bit in (0, 1))
+
+    def token(word: Column) -> Column:
+        # Spark sorts an array without boxing only if it knows that no element is null.
+        lead = F.shiftleft(F.coalesce(table[_cell(F.hash(word))], F.lit(0)), _HASH_BITS)
+        return lead.bitwiseOR(F.shiftrightunsigned(F.hash(word), 32 - _HASH_BITS))
 
-    def bitmap(flips: Callable[[Column], Column]) -> Column:
-        def flipped(bits: Column, token: Column) -> Column:
-            place = token.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", flips(token), place))
+    def flip(bits: Column, token: Column) -> Column:
+        # A shift heeds only the last six bits of its distance.
+        return bits.bitwiseXOR(F.call_function("shiftleft", one_bit, token))
 
-        return F.aggregate("tokens", F.lit(0).cast("bigint"), flipped)
+    def flip_if_odd(bits: Column, token: Column) -> Column:
+        return F.when(token.bitwiseAND(64) == 0, bits).otherwise(flip(bits, token))
 
-    odd_bits = bitmap(lambda token: F.shiftright(token, 6).bitwiseAND(1))
-    hashes = F.array_distinct(F.transform(_words(F.col("wording")), lambda word: F.xxhash64(word)))
+    tokens = F.sort_array(F.transform(_words(F.col("wording")), token)).alias("tokens")
     size = F.size("tokens").cast("bigint")
+    odd_bits = F.when(size > _WORDS_PER_BITMAP, F.aggregate("tokens", no_bits, flip_if_odd))
     may_differ = F.floor(size * (least.denominator - least.numerator) / least.denominator)
-    return lines.select("line", F.sort_array(F.transform(hashes, token)).alias("tokens")).select(
+    return lines.select("line", F.xxhash64("wording").alias("digest"), tokens).select(
         "line",
-        F.xxhash64("tokens").alias("digest"),
+        "digest",
         size.alias("size"),
-        bitmap(lambda token: F.lit(1).cast("bigint")).alias("bits"),
-        F.when(size > _WORDS_PER_BITMAP, odd_bits).otherwise(0).alias("odd_bits"),
+        F.aggregate("tokens", no_bits, flip).alias("bits"),
+        odd_bits.otherwise(no_bits).alias("odd_bits"),
         F.slice("tokens", 1, may_differ.cast("int") + 1).alias("prefix"),
     )
 
 
+def _is_enough(overlap: Column, sizes: Column, least: Fraction) -> Column:
+    """Whether two sets whose sizes add up to `sizes` are similar if they share `overlap` words."""
+    return overlap * (least.numerator + least.denominator) >= sizes * least.numerator
+
+
 def _plausible(least: Fraction) -> Column:
-    """The length, positional and bitmap filters on the entries `a` and `b` of one token."""
+    """The bitmap, length and positional filters on the entries `a` and `b` of one token."""
     sizes = F.col("a.size") + F.col("b.size")
 
-    def is_enough(overlap: Column) -> Column:
-        return overlap * (least.numerator + least.denominator) >= sizes * least.numerator
+    def allows(differences: Column) -> Column:
+        return _is_enough(F.shiftright(sizes - differences, 1), sizes, least)
 
     flipped, odd = F.expr("a.bits ^ b.bits"), F.expr("a.odd_bits ^ b.odd_bits")
     by_halves = F.bit_count(odd) + F.bit_count(flipped.bitwiseXOR(odd))
-    both_long = F.least("a.size", "b.size") > _WORDS_PER_BITMAP
-    differences = F.when(both_long, by_halves).otherwise(F.bit_count(flipped))
+    shorter = F.least("a.size", "b.size")
     return (
-        is_enough(F.least("a.size", "b.size"))
-        & is_enough(F.least("a.rest", "b.rest"))
-        & is_enough(F.shiftright(sizes - differences, 1))
+        allows(F.bit_count(flipped))
+        & _is_enough(shorter, sizes, least)
+        & _is_enough(F.least("a.rest", "b.rest"), sizes, least)
+        & ((shorter <= _WORDS_PER_BITMAP) | allows(by_halves))
     )
 
 
 def _suspects(sets: DataFrame, least: Fraction) -> DataFrame:
-    """The prefix entries that pass the filters with any other. No pair is listed to find them."""
-    entries = sets.select(*_SIGNATURE, F.posexplode("prefix").alias("place", "token")).select(
-        "token", *_SIGNATURE, (F.col("size") - F.col("place")).alias("rest")
-    )
-    sampled = entries.where(F.col("digest") % CROWD_SAMPLE_EVERY == 0).groupBy("token").count()
-    is_crowded = F.col("count") * CROWD_SAMPLE_EVERY > CROWDED_LINES
-    crowded = Dimension(sampled.where(is_crowded).select("token"), "token")
+    """The prefix entries that pass the filters with any other. No pair is listed to find them.
 
+    All entries of a crowded token count, and `strips` says over how many tasks to spread them.
+    """
+    prefixes = sets.select("*", F.posexplode("prefix").alias("place", "token"))
+    sampled = prefixes.where(F.col("digest") % CROWD_SAMPLE_EVERY == 0).groupBy("token")
+    strips = F.ceil(F.count("*") * CROWD_SAMPLE_EVERY / CROWDED_LINES).alias("strips")
+    crowded = Dimension(sampled.agg(strips).where("strips > 1"), "token")
+
+    # The rows are flat to keep them short. Both sides use every column, and so share one shuffle.
+    rest = (F.col("size") - F.col("place")).alias("rest")
+    entries = prefixes.select("token", *_SKETCH, "line.doc.*", "line.number", rest)
     sparse = crowded.attach_to(entries, "left_anti")
-    meet = F.expr("a.token = b.token") & _plausible(least) & F.expr("a.digest != b.digest")
+    same_line = F.expr(" AND ".join(f"a.{name} <=> b.{name}" for name in _PLACE))
+    meet = F.expr("a.token = b.token") & _plausible(least) & ~same_line
     met = sparse.alias("a").join(sparse.alias("b"), meet, "left_semi")
-    suspects = materialize(met.unionByName(crowded.attach_to(entries, "left_semi")))
-    named = suspects.join(sets.select(*_SIGNATURE, "line"), _SIGNATURE)
-    return named.select("token", F.struct("line", *_SIGNATURE, "rest").alias("entry"))
+
+    suspects = met.withColumn("strips", F.lit(1)).unionByName(crowded.attach_to(entries, "inner"))
+    line = F.struct(F.struct("doc_id", "text_hash").alias("doc"), "number").alias("line")
+    return suspects.select("token", "strips", F.struct(line, *_SKETCH, "rest").alias("entry"))
 
 
 def _wordings(keyed: DataFrame, suspects: DataFrame) -> Dimension:
@@ -208,27 +231,51 @@ def _matched(suspects: DataFrame, wordings: Dimension, least: Fraction) -> DataF
     """The suspect lines that do have an earlier match.
 
     One match is enough, so each first tries a few of the earliest lines of its tokens. That settles
-    a large group of near copies, and only lines that are still unmatched meet all the others.
+    a large group of near copies. Only lines that are still unmatched, and have earlier ones left to
+    try, meet all the others.
     """
-    probes, entries = (suspects.withColumnRenamed("entry", side) for side in "ab")
+    strip = F.pmod(F.xxhash64("entry.line"), "strips")
+    in_order = Window.partitionBy("token", strip).orderBy("entry.line")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    leaders = [F.nth_value("entry", n + 1).over(earlier) for n in range(LEADERS_PER_WORD)]
+    has_untried = (F.col("strips") > 1) | (F.count("*").over(earlier) > LEADERS_PER_WORD)
     candidate = _plausible(least) & F.expr("b.line < a.line")
-    lane = F.pmod("b.digest", F.lit(LEADERS_PER_WORD))
-    leaders = entries.groupBy("token", lane).agg(F.min("b").alias("b")).select("token", "b")
-    with_leaders = Dimension(leaders, "token").attach_to(probes, "inner").where(candidate)
-    settled = Dimension(_verified(with_leaders, wordings, least), "line")
+    tries = materialize(
+        suspects.select(
+            "token",
+            F.col("entry").alias("a"),
+            F.array(*leaders).alias("leaders"),
+            has_untried.alias("has_untried"),
+        )
+        .select("*", F.posexplode("leaders").alias("rank", "b"))
+        .select(
+            F.when(candidate, _pair()).alias("pair"),
+            F.when(F.expr("has_untried AND rank = 0"), F.struct("token", "a")).alias("probe"),
+        )
+        .dropna(how="all")
+    )
+    settled = Dimension(_verified(tries.where("pair IS NOT NULL"), wordings, least), "line")
 
-    unmatched = settled.attach_to(probes.withColumn("line", F.col("a.line")), "left_anti")
-    with_all = tiled_join(unmatched.drop("line"), entries, "token", candidate)
+    probes = tries.where("probe IS NOT NULL").select("probe.*", "probe.a.line")
+    unmatched = materialize(settled.attach_to(probes, "left_anti").drop("line"))
+    entries = suspects.select("token", F.col("entry").alias("b"))
+    with_all = tiled_join(unmatched, entries, "token", candidate).select(_pair().alias("pair"))
     return settled.rows.union(_verified(with_all, wordings, least))
 
 
+def _pair() -> Column:
+    """What verification needs of the entry `a` and the earlier entry `b`."""
+    sizes = F.col("a.size") + F.col("b.size")
+    return F.struct(F.col("a.line").alias("later"), F.col("b.line"), sizes.alias("sizes"))
+
+
 def _verified(pairs: DataFrame, wordings: Dimension, least: Fraction) -> DataFrame:
-    """The later `line` of those pairs whose words reach the threshold."""
-    places = materialize(pairs.select(F.col("a.line").alias("later"), "b.line").distinct())
+    """The later `line` of each `pair` whose words reach the threshold."""
+    places = materialize(pairs.select("pair.*").distinct())
     with_earlier = wordings.attach_to(places, "inner").select(
-        F.col("later").alias("line"), F.col("wording").alias("earlier")
+        F.col("later").alias("line"), "sizes", F.col("wording").alias("earlier")
     )
-    both = [_words(F.col(name)) for name in ("wording", "earlier")]
-    shared, united = (F.size(of(*both)).cast("bigint") for of in (F.array_intersect, F.array_union))
-    similar = shared * least.denominator >= united * least.numerator
+    common = F.array_intersect(F.split("wording", " "), F.split("earlier", " "))
+    shared = F.size(F.array_remove(common, "")).cast("bigint")
+    similar = _is_enough(shared, F.col("sizes"), least)
     return wordings.attach_to(with_earlier, "inner").where(similar).select("line").distinct()

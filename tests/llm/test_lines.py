@@ -55,6 +55,13 @@ def test_another_threshold_is_as_exact(spark, docs):
     assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), expected)
 
 
+def test_words_that_share_a_token_change_nothing(spark, docs, monkeypatch):
+    monkeypatch.setattr("swapflow.llm.lines._HASH_BITS", 8)
+    cleaned = without_similar_lines(documents(spark, docs[-30:]))
+    expected = deduplicated(docs[-30:], Fraction(4, 5))
+    assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), expected)
+
+
 def test_the_threshold_itself_matches_and_a_removed_line_still_counts(spark):
     docs = [Doc(2, "b c d e\na b c x\n\nA B C D"), Doc(1, "a b c d\n\nd c b a e e")]
     cleaned = without_similar_lines(documents(spark, docs))
