@@ -8,6 +8,7 @@ set rules out most chance meetings without its words (Sandes, Teodoro and Melo,
 
 import json
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ RARITY_CELLS = 2**19
 CROWDED_LINES = 20_000
 CROWD_SAMPLE_EVERY = 100
 LEADERS_PER_WORD = 2
+# The tokens are joined in this many shares, so only one share's shuffle is on disk at a time.
+JOIN_PASSES = 2
 
 _PAGE_CELLS = 2**10
 _HASH_BITS = 25
@@ -67,18 +70,24 @@ def without_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _later_matches(keyed: DataFrame, least: Fraction) -> DataFrame:
     """Every `line` that has an earlier match. Of equal lines, only the first enters the join."""
-    signed = materialize(_signed_lines(_lines(keyed), _rarity_levels(keyed), least))
-    sets = materialize(
-        signed.groupBy(*_SIGNATURE, "prefix").agg(
+    sets, copies = _folded(_signed_lines(_lines(keyed), _rarity_levels(keyed), least))
+    suspects = _suspects(sets, least)
+    return copies.union(_matched(suspects, _wordings(keyed, suspects), least))
+
+
+def _folded(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first of each group of equal lines, and the place `line` of all the others."""
+    with workspace(signed.sparkSession) as lasting:
+        stored = materialize(signed)
+        groups = stored.groupBy(*_SIGNATURE, "prefix").agg(
             F.min("line").alias("line"), F.count("*").alias("copies")
         )
-    )
-    identity = F.struct(*_SIGNATURE).alias("set")
-    repeated = sets.where("copies > 1")
-    firsts = Dimension(repeated.select(identity, F.col("line").alias("first")), "set")
-    copies = firsts.attach_to(signed.select(identity, "line"), "inner").where("line != first")
-    suspects = materialize(_suspects(sets, least))
-    return copies.select("line").union(_matched(suspects, _wordings(keyed, suspects), least))
+        sets = lasting(materialize, groups)
+        identity = F.struct(*_SIGNATURE).alias("set")
+        repeated = sets.where("copies > 1")
+        firsts = Dimension(repeated.select(identity, F.col("line").alias("first")), "set")
+        copies = firsts.attach_to(stored.select(identity, "line"), "inner").where("line != first")
+        return sets, lasting(materialize, copies.select("line"))
 
 
 def _spaced_text() -> Column:
@@ -198,12 +207,19 @@ def _suspects(sets: DataFrame, least: Fraction) -> DataFrame:
     # The rows are flat to keep them short. Both sides use every column, and so share one shuffle.
     rest = (F.col("size") - F.col("place")).alias("rest")
     entries = prefixes.select("token", *_SKETCH, "line.doc.*", "line.number", rest)
-    sparse = crowded.attach_to(entries, "left_anti")
     same_line = F.expr(" AND ".join(f"a.{name} <=> b.{name}" for name in _PLACE))
     meet = F.expr("a.token = b.token") & _plausible(least) & ~same_line
-    met = sparse.alias("a").join(sparse.alias("b"), meet, "left_semi")
 
-    suspects = met.withColumn("strips", F.lit(1)).unionByName(crowded.attach_to(entries, "inner"))
+    def met(share: int) -> DataFrame:
+        in_share = entries.where(F.col("token") % JOIN_PASSES == share)
+        sparse = crowded.attach_to(in_share, "left_anti")
+        found = sparse.alias("a").join(sparse.alias("b"), meet, "left_semi")
+        return found.withColumn("strips", F.lit(1))
+
+    parts = [materialize(met(share)) for share in range(JOIN_PASSES)]
+    if not crowded.rows.isEmpty():
+        parts.append(materialize(crowded.attach_to(entries, "inner")))
+    suspects = reduce(DataFrame.unionByName, parts)
     line = F.struct(F.struct("doc_id", "text_hash").alias("doc"), "number").alias("line")
     return suspects.select("token", "strips", F.struct(line, *_SKETCH, "rest").alias("entry"))
 
