@@ -1,6 +1,6 @@
 """Removing repeated rows from wide tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,14 @@ def without_copies(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     others = [name for name in rows.columns if name not in partitioned_by]
     packed = rows.select(F.struct(*others).alias("packed"), *partitioned_by)
     return packed.distinct().select("packed.*", *partitioned_by)
+
+
+def sorted_without_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same as `rows.distinct()`, found by a sort that leads with `keys`.
+
+    If the rows are partitioned by one of the keys, a merge join on them reuses that sort. Its task
+    then holds each row once, and not a second time in a hash table.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    number = F.row_number().over(Window.partitionBy(*keys, *others).orderBy(F.lit(0)))
+    return rows.withColumn("_copy", number).where(F.col("_copy") == 1).drop("_copy")

@@ -111,11 +111,11 @@ def enrich(
 
 
 def _published(trades: DataFrame, swaps: DataFrame, layout: Layout) -> DataFrame:
-    flagged = flag_sandwiches(match_trades(trades, swaps, [layout]))
+    dated = match_trades(trades, swaps, [layout]).select("*", block_date())
+    flagged = flag_sandwiches(dated, sorted_by=["block_date_utc"])
     labelled = flagged.withColumns(
         {
             "transaction_id": transaction_id(),
-            "block_date_utc": block_date(),
             "block_time_utc": F.col("block_time"),
             "block_time_gtm3": moscow_time("block_time"),
             FIRST_DATE: date_of(FIRST_TIME),

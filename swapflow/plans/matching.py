@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapflow.functions.amounts import exact, magnitude
-from swapflow.operators.copies import without_copies
+from swapflow.operators.copies import sorted_without_copies, without_copies
 from swapflow.operators.shards import SHARD, Layout, time_layouts
 from swapflow.plans.records import BALANCES, oriented_swaps
 from swapflow.sources.schemas import TRADE_COLUMNS
@@ -45,12 +45,20 @@ def match_trades(
 
 
 def _match(trades: DataFrame, swaps: DataFrame, layout: Layout) -> DataFrame:
-    trades, swaps = (without_copies(layout.arrange(side), SHARD) for side in (trades, swaps))
+    trades, swaps = (_records(side, layout) for side in (trades, swaps))
     # Both sides are in place already, and unlike a hash join this one can spill.
     matched = trades.join(swaps.hint("merge"), [*MATCH_KEYS, SHARD], "left")
     return matched.select(*trades.columns, *POOL_COLUMNS)
 
 
+def _records(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The distinct rows of a layout. Those of crowded dates lose their copies before they move."""
+    arranged = layout.arrange(rows)
+    if layout.shards:
+        return sorted_without_copies(arranged, *MATCH_KEYS, SHARD)
+    return without_copies(arranged, SHARD)
+
+
 def read_matched(spark: SparkSession, folder: str, then: Step | None = None) -> DataFrame:
     """The trades of a source folder matched with its swaps."""
     return match_trades(read_trades(spark, folder), read_swaps(spark, folder), then=then)

@@ -51,7 +51,7 @@ def with_neighbours(matched: DataFrame, columns: Sequence[str] = _LEG_COLUMNS) -
     They are meant for rows that satisfy `is_enclosed`; a neighbour that is more than two places
     away may show as null.
     """
-    return _at_home(_in_stretches(matched, columns))
+    return _at_home(_in_stretches(matched, columns, _block_order()))
 
 
 def with_attacker(matched: DataFrame) -> DataFrame:
@@ -84,12 +84,15 @@ def sandwich_alerts(matched: DataFrame) -> DataFrame:
     )
 
 
-def flag_sandwiches(matched: DataFrame) -> DataFrame:
+def flag_sandwiches(matched: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
     """Every row exactly once, marked as an attacker's leg, a victim or neither.
 
     A leg that closes one sandwich and opens the next carries the type of the one it closes.
+
+    Each task's rows come out `sorted_by` the given columns, which must follow from `block_time`.
+    A write that is partitioned by them then needs no sort of its own.
     """
-    return _flagged(matched, _first_type())
+    return _flagged(matched, _first_type(), sorted_by)
 
 
 def flag_per_type(matched: DataFrame) -> DataFrame:
@@ -129,8 +132,8 @@ def _first_type() -> Column:
     return F.coalesce("suffers", "closes", "opens", F.lit(""))
 
 
-def _flagged(matched: DataFrame, mev_type: Column) -> DataFrame:
-    return _with_roles(matched).select(
+def _flagged(matched: DataFrame, mev_type: Column, sorted_by: Sequence[str] = ()) -> DataFrame:
+    return _with_roles(matched, sorted_by).select(
         *[name for name in matched.columns if name != SHARD],
         _is_leg().cast("int").alias("mev_transactio_flg"),
         F.col("suffers").isNotNull().cast("int").alias("mev_victim_flg"),
@@ -138,19 +141,19 @@ def _flagged(matched: DataFrame, mev_type: Column) -> DataFrame:
     )
 
 
-def _with_roles(matched: DataFrame) -> DataFrame:
+def _with_roles(matched: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
     """Every row with the type of the sandwich that it `suffers`, `opens` and `closes`, or nulls.
 
     Both window passes share one sort, so the roles cost no join back to the trades.
     """
-    order = _block_order()
+    order = _block_order(sorted_by)
     suffers = F.when(is_victim(), F.col("direction"))
     legs = {"opens": F.lead("suffers").over(order), "closes": F.lag("suffers").over(order)}
-    victims = _in_stretches(matched, _RULE_COLUMNS).withColumn("suffers", suffers)
+    victims = _in_stretches(matched, _RULE_COLUMNS, order).withColumn("suffers", suffers)
     return _at_home(victims.withColumns(legs))
 
 
-def _in_stretches(matched: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _in_stretches(matched: DataFrame, columns: Sequence[str], order: WindowSpec) -> DataFrame:
     """Rows with their neighbours' `columns`, as `front_*` and `back_*`.
 
     Windows cover one stretch of a block, so even a huge block is shared out. Rows close to a
@@ -166,7 +169,6 @@ def _in_stretches(matched: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     scattered = F.when(F.col("market_id").isNull(), F.hash(*TRADE_COLUMNS))
     housed = matched.withColumn("_home", F.coalesce(scattered, block_stretch()))
-    order = _block_order()
     return housed.withColumn("_stretch", F.explode(stretches)).withColumns(
         {f"front_{name}": F.lag(name).over(order) for name in columns}
         | {f"back_{name}": F.lead(name).over(order) for name in columns}
@@ -177,7 +179,7 @@ def _at_home(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("_stretch") == F.col("_home")).drop("_stretch", "_home")
 
 
-def _block_order() -> WindowSpec:
+def _block_order(sorted_by: Sequence[str] = ()) -> WindowSpec:
     """Execution order; the other columns only make the order within a transaction repeatable."""
     ties = [name for name in _LEG_COLUMNS if name != "tx_idx"]
-    return Window.partitionBy(*POOL_BLOCK, "_stretch", SHARD).orderBy("tx_idx", *ties)
+    return Window.partitionBy(*sorted_by, *POOL_BLOCK, "_stretch", SHARD).orderBy("tx_idx", *ties)

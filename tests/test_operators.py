@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from swapflow.operators.copies import sorted_without_copies
 from swapflow.operators.graph import connected_components, page_rank
 from swapflow.operators.lookup import Dimension
 from swapflow.operators.ordered import CHUNK, MAX, SUM, KeyOrder
@@ -169,3 +170,9 @@ def test_popular_items_held_together_do_not_pair_up_their_holders(spark):
     copier = frame(spark, "member int, item int", [(-1, item) for item in range(-4, 3)])
     found = similar_pairs(copier.union(holders), threshold=0.5, min_size=5)
     assert found.collect() == [(-1, 0, 7, 7 / 8)]
+
+
+def test_sorting_out_copies_keeps_rows_that_differ_anywhere_and_counts_nulls_as_equal(spark):
+    distinct = [(key, a, b) for key in (None, 1) for a in (None, "", "x") for b in (None, 0.5)]
+    rows = spark.createDataFrame(distinct * 3, "key int, a string, b double")
+    assert_same_rows(sorted_without_copies(rows, "key"), distinct)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.times import RUN_DELAY, in_period
 from swapflow.jobs.appending import stored_between
-from swapflow.jobs.backfill import backfill
+from swapflow.jobs.backfill import backfill, enriched_from_sources
 from swapflow.jobs.slices import run_due_slices, unseen_swaps
 from swapflow.operators import shards
 from swapflow.operators.shards import time_layouts
@@ -46,6 +46,15 @@ def test_enrichment_shuffles_each_input_once(spark, data_dir):
     assert "Python" not in plan
 
 
+def test_a_shard_reaches_its_files_with_three_sorts_and_no_hash_table(spark, source_of, warehouse):
+    trades = block("bot:B victim:B bot:S") + block("bot:S victim:S bot:B", block_time=at(days=1))
+    sources = Sources.from_folder(spark, source_of(**with_swaps(trades * 2)))
+    rows, table = enriched_from_sources(sources, None, None), warehouse.enriched
+    plan = executed_plan(rows.sortWithinPartitions(table.partition, *table.sort_by))
+    assert (plan.count("Sort ["), plan.count("HashAggregate")) == (3, 0)
+    assert values(rows, "mev_type") == list("BBBSSS")
+
+
 @pytest.mark.parametrize("query", [wallet_fifo_profit, wallet_sessions])
 def test_ordered_work_on_ordinary_keys_needs_one_shuffle(spark, sample, query):
     assert shuffles(executed_plan(query(spark, sample))) == 1
