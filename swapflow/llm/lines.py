@@ -10,6 +10,7 @@ import json
 from fractions import Fraction
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,12 @@ _PLACE = ["doc_id", "text_hash", "number"]
 # A bitmap of 64 bits says little about longer lines, so theirs is split in two.
 _WORDS_PER_BITMAP = 80
 _OTHER_SPACES = "\t\v\f\r"
+_PREFIX_SETTINGS = {
+    # Each task would hash the whole table of rarities many times over to find no common part.
+    "spark.sql.subexpressionElimination.enabled": "false",
+    # Hashes seldom repeat, so a dictionary of them is built only to be given up.
+    "parquet.enable.dictionary": "false",
+}
 
 
 def without_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -70,23 +77,27 @@ def without_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _later_matches(keyed: DataFrame, least: Fraction) -> DataFrame:
     """Every `line` that has an earlier match. Of equal lines, only the first enters the join."""
-    sets, copies = _folded(_signed_lines(_lines(keyed), _rarity_levels(keyed), least))
+    hashed = _hashed_lines(_lines(keyed)).persist(StorageLevel.DISK_ONLY)
+    try:
+        sets, copies = _folded(hashed, _prefix(_rarity_levels(hashed), least))
+    finally:
+        hashed.unpersist(blocking=True)
     suspects = _suspects(sets, least)
     return copies.union(_matched(suspects, _wordings(keyed, suspects), least))
 
 
-def _folded(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first of each group of equal lines, and the place `line` of all the others."""
-    with workspace(signed.sparkSession) as lasting:
-        stored = materialize(signed)
-        groups = stored.groupBy(*_SIGNATURE, "prefix").agg(
-            F.min("line").alias("line"), F.count("*").alias("copies")
-        )
-        sets = lasting(materialize, groups)
-        identity = F.struct(*_SIGNATURE).alias("set")
-        repeated = sets.where("copies > 1")
-        firsts = Dimension(repeated.select(identity, F.col("line").alias("first")), "set")
-        copies = firsts.attach_to(stored.select(identity, "line"), "inner").where("line != first")
+def _folded(hashed: DataFrame, prefix: Column) -> tuple[DataFrame, DataFrame]:
+    """The first of each group of equal lines with its `prefix`, and the `line` of the others."""
+    identity = F.struct(*_SIGNATURE).alias("set")
+    groups = hashed.groupBy(*_SIGNATURE).agg(
+        F.min("line").alias("first"), F.count("*").alias("copies")
+    )
+    with workspace(hashed.sparkSession) as lasting:
+        firsts = Dimension(groups.where("copies > 1").select(identity, "first"), "set")
+        copies = firsts.attach_to(hashed.select(identity, "line"), "inner").where("line != first")
+        sets = firsts.attach_to(hashed.select("*", identity)).where("first IS NULL OR line = first")
+        with temporary_settings(hashed.sparkSession, _PREFIX_SETTINGS):
+            sets = lasting(materialize, sets.select("line", *_SIGNATURE, prefix.alias("prefix")))
         return sets, lasting(materialize, copies.select("line"))
 
 
@@ -115,20 +126,22 @@ def _cell(word_hash: Column) -> Column:
     return word_hash.bitwiseAND(RARITY_CELLS - 1)
 
 
-def _rarity_levels(keyed: DataFrame) -> list[int]:
-    """Per cell, the count of its words in the whole corpus, on a logarithmic scale up to 63."""
-    words = F.explode(F.split(F.replace(_spaced_text(), F.lit("\n"), F.lit(" ")), " "))
+def _rarity_levels(hashed: DataFrame) -> list[int]:
+    """Per cell, the number of lines that hold its words, on a logarithmic scale up to 63."""
+    # Every task sends a count for nearly every cell, so few tasks send far less than many.
+    cores = hashed.sparkSession.sparkContext.defaultParallelism
     level = F.least(F.floor(1.5 * F.log2("count")), F.lit(63))
     pages = (
-        keyed.select(words.alias("word"))
-        .groupBy(_cell(F.hash("word")).alias("cell"))
+        hashed.coalesce(cores)
+        .select(F.explode("hashes").alias("word_hash"))
+        .groupBy(_cell(F.col("word_hash")).alias("cell"))
         .count()
         .groupBy(F.floor(F.col("cell") / _PAGE_CELLS))
         .agg(F.collect_list(F.col("cell") * 64 + level))
     )
     # With room for all cells in the aggregation's first hash map, a word costs one probe.
     room = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
-    with temporary_settings(keyed.sparkSession, room):
+    with temporary_settings(hashed.sparkSession, room):
         collected = pages.collect()
     levels = [0] * RARITY_CELLS
     for _, page in collected:
@@ -137,40 +150,44 @@ def _rarity_levels(keyed: DataFrame) -> list[int]:
     return levels
 
 
-def _signed_lines(lines: DataFrame, levels: list[int], least: Fraction) -> DataFrame:
-    """Each line's `_SIGNATURE` and `prefix`. A token is a word's hash, led by its rarity.
+def _hashed_lines(lines: DataFrame) -> DataFrame:
+    """Each line's `_SIGNATURE` and the `hashes` of its words, which serve to count and order them.
 
-    Words that share a token each keep their place, so a collision only adds candidates.
+    Words that share a hash each keep their place, so a collision only adds candidates.
     """
-    table = F.from_json(F.lit(json.dumps(levels, separators=",:")), "array<int>")
     no_bits, one_bit = (F.lit(bit).cast("bigint") for bit in (0, 1))
 
-    def token(word: Column) -> Column:
-        # Spark sorts an array without boxing only if it knows that no element is null.
-        lead = F.shiftleft(F.coalesce(table[_cell(F.hash(word))], F.lit(0)), _HASH_BITS)
-        return lead.bitwiseOR(F.shiftrightunsigned(F.hash(word), 32 - _HASH_BITS))
-
-    def flip(bits: Column, token: Column) -> Column:
+    def flip(bits: Column, word_hash: Column) -> Column:
         # A shift heeds only the last six bits of its distance.
-        return bits.bitwiseXOR(F.call_function("shiftleft", one_bit, token))
-
-    def flip_if_odd(bits: Column, token: Column) -> Column:
-        return F.when(token.bitwiseAND(64) == 0, bits).otherwise(flip(bits, token))
-
-    tokens = F.sort_array(F.transform(_words(F.col("wording")), token)).alias("tokens")
-    size = F.size("tokens").cast("bigint")
-    odd_bits = F.when(size > _WORDS_PER_BITMAP, F.aggregate("tokens", no_bits, flip_if_odd))
-    may_differ = F.floor(size * (least.denominator - least.numerator) / least.denominator)
-    return lines.select("line", F.xxhash64("wording").alias("digest"), tokens).select(
-        "line",
-        "digest",
+        return bits.bitwiseXOR(F.call_function("shiftleft", one_bit, word_hash))
+
+    def flip_if_odd(bits: Column, word_hash: Column) -> Column:
+        return F.when(word_hash.bitwiseAND(64) == 0, bits).otherwise(flip(bits, word_hash))
+
+    hashes = F.transform(_words(F.col("wording")), lambda word: F.hash(word)).alias("hashes")
+    size = F.size("hashes").cast("bigint")
+    odd_bits = F.when(size > _WORDS_PER_BITMAP, F.aggregate("hashes", no_bits, flip_if_odd))
+    return lines.select("line", F.xxhash64("wording").alias("digest"), hashes).select(
+        "*",
         size.alias("size"),
-        F.aggregate("tokens", no_bits, flip).alias("bits"),
+        F.aggregate("hashes", no_bits, flip).alias("bits"),
         odd_bits.otherwise(no_bits).alias("odd_bits"),
-        F.slice("tokens", 1, may_differ.cast("int") + 1).alias("prefix"),
     )
 
 
+def _prefix(levels: list[int], least: Fraction) -> Column:
+    """The first few tokens of a hashed line. A token is a word's hash, led by its rarity."""
+    table = F.from_json(F.lit(json.dumps(levels, separators=",:")), "array<int>")
+
+    def token(word_hash: Column) -> Column:
+        # Spark sorts an array without boxing only if it knows that no element is null.
+        lead = F.shiftleft(F.coalesce(table[_cell(word_hash)], F.lit(0)), _HASH_BITS)
+        return lead.bitwiseOR(F.shiftrightunsigned(word_hash, 32 - _HASH_BITS))
+
+    may_differ = F.floor(F.col("size") * (least.denominator - least.numerator) / least.denominator)
+    return F.slice(F.sort_array(F.transform("hashes", token)), 1, may_differ.cast("int") + 1)
+
+
 def _is_enough(overlap: Column, sizes: Column, least: Fraction) -> Column:
     """Whether two sets whose sizes add up to `sizes` are similar if they share `overlap` words."""
     return overlap * (least.numerator + least.denominator) >= sizes * least.numerator

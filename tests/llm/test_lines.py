@@ -2,9 +2,11 @@
 
 import random
 from fractions import Fraction
+from unittest.mock import patch
 
 import pytest
 
+from swapflow.llm import lines as line_dedup
 from swapflow.llm.lines import without_similar_lines
 from tests.llm.corpus import ODD_DOCS, Doc, documents, edited, random_words, words_of
 from tests.support.compare import assert_same_rows, values
@@ -68,6 +70,16 @@ def test_the_threshold_itself_matches_and_a_removed_line_still_counts(spark):
     assert values(cleaned, "doc_id", "text") == [(1, "a b c d\n"), (2, "a b c x\n\nA B C D")]
 
 
+def test_words_are_counted_from_the_stored_hashes_which_are_released_afterwards(spark):
+    docs = documents(spark, [Doc(1, "a b c d e\nx y"), Doc(2, "a b c d\nx y\nz")])
+    with patch.object(line_dedup, "_rarity_levels", wraps=line_dedup._rarity_levels) as count:
+        cleaned = without_similar_lines(docs)
+    (counted,) = count.call_args.args
+    assert "string" not in dict(counted.dtypes).values()
+    assert not counted.storageLevel.useDisk
+    assert values(cleaned, "text") == ["a b c d e\nx y", "z"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert without_similar_lines(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="threshold"):
