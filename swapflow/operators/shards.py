@@ -4,6 +4,10 @@ Copies, join partners and the trades of a sandwich all share their `block_time`,
 row's output folder. A count of that one column is enough to cut the inputs into shards of even
 size, each holding whole instants of one date or of a few adjacent ones. Any aggregation, join or
 window that has `SHARD` among its keys then runs without a further shuffle.
+
+A task holds its shard once for each of those steps, and adaptive execution never splits partitions
+that were placed by number. So shards are cut to the session's partition size here: a larger input
+gets more of them, not larger ones.
 """
 
 import math
@@ -16,13 +20,19 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.times import date_of
 from swapflow.operators.skew import SMALL_GROUP_ROWS
+from swapflow.session import size_setting
 
 SHARD = "shard"
+SHARD_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 # Rows of all inputs together. The largest shard makes an enriched file of about 130 MB.
 MIN_SHARD_ROWS = 10_000
 MAX_SHARD_ROWS = 1_000_000
 
+# What a value takes in a row in memory. Text is the mean of a signature, two addresses and a side.
+_FIXED_BYTES = 8
+_TEXT_BYTES = 56
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -57,27 +67,36 @@ def time_layouts(*tables: DataFrame) -> list[Layout]:
         .collect()
     )
     cores = tables[0].sparkSession.sparkContext.defaultParallelism
-    instant_limit = max(SMALL_GROUP_ROWS, _shard_rows(dates, cores) / 4)
+    capacity = min(map(_capacity, tables))
+    instant_limit = max(SMALL_GROUP_ROWS, _shard_rows(dates, cores, capacity) / 4)
     ordinary = [date for date in dates if date.busiest_instant <= instant_limit]
     crowded = [date.day for date in dates if date.busiest_instant > instant_limit]
+    shard_rows = _shard_rows(ordinary, cores, capacity)
     if not crowded:
-        return [_sharded(F.lit(True), ordinary, cores)]
+        return [_sharded(F.lit(True), ordinary, shard_rows)]
     is_crowded = _day_number().isin(crowded)
-    return [_sharded(~is_crowded, ordinary, cores), Layout(is_crowded, F.lit(0), shards=None)]
+    return [_sharded(~is_crowded, ordinary, shard_rows), Layout(is_crowded, F.lit(0), shards=None)]
 
 
 def _day_number() -> Column:
     return F.coalesce(F.unix_date(date_of("block_time")), F.lit(0))
 
 
-def _shard_rows(dates: list[Row], cores: int) -> int:
-    """The size of shard that gives every core equally many of them."""
+def _capacity(table: DataFrame) -> int:
+    """How many rows as wide as this table's a shard has room for."""
+    row_bytes = sum(_TEXT_BYTES if kind == "string" else _FIXED_BYTES for _, kind in table.dtypes)
+    fitting = size_setting(table.sparkSession, SHARD_SIZE_SETTING) // row_bytes
+    return min(MAX_SHARD_ROWS, max(1, fitting))
+
+
+def _shard_rows(dates: list[Row], cores: int, capacity: int) -> int:
+    """The size of shard, within `capacity`, that gives every core equally many of them."""
     rows = sum(date.rows for date in dates)
-    waves = max(1, math.ceil(rows / (cores * MAX_SHARD_ROWS)))
+    waves = max(1, math.ceil(rows / (cores * capacity)))
     return max(MIN_SHARD_ROWS, math.ceil(rows / (cores * waves)))
 
 
-def _sharded(covers: Column, dates: list[Row], cores: int) -> Layout:
+def _sharded(covers: Column, dates: list[Row], shard_rows: int) -> Layout:
     """Lines all rows up by date, and then by a hash of their time, and cuts that line evenly."""
     if not dates:
         return Layout(covers, F.lit(0), shards=1)
@@ -86,7 +105,6 @@ def _sharded(covers: Column, dates: list[Row], cores: int) -> Layout:
     span = F.expr(f"map({', '.join(spans)})")[_day_number()]
     position = span[0] + F.pmod(F.xxhash64("block_time"), span[1])
 
-    shard_rows = _shard_rows(dates, cores)
     number = F.coalesce((position / shard_rows).cast("int"), F.lit(0))
     # Spark does not keep a single partition for a join or window, but shuffles it again.
     return Layout(covers, number, shards=max(2, math.ceil(rows / shard_rows)))

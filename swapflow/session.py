@@ -1,5 +1,6 @@
 """Starting a Spark session for the jobs, and making good use of it."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -35,6 +36,12 @@ def build_session(
     return builder.getOrCreate()
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The bytes that a setting stands for, whether it is spelled `1024`, `1k` or `1KB`."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the earlier values back afterwards."""

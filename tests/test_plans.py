@@ -12,12 +12,12 @@ from swapflow.jobs.appending import stored_between
 from swapflow.jobs.backfill import backfill, enriched_from_sources
 from swapflow.jobs.slices import run_due_slices, unseen_swaps
 from swapflow.operators import shards
-from swapflow.operators.shards import time_layouts
+from swapflow.operators.shards import SHARD_SIZE_SETTING, time_layouts
 from swapflow.plans.enriched import enrich
 from swapflow.plans.first_trades import first_swaps, first_trade_times
 from swapflow.plans.prices import minute_prices
 from swapflow.plans.queries import mev_flags
-from swapflow.session import temporary_settings
+from swapflow.session import size_setting, temporary_settings
 from swapflow.sources.tables import Sources, read_swaps, read_trades
 from swapflow.storage.table import Table
 from swapflow.wallets.queries import wallet_fifo_profit, wallet_sessions
@@ -78,6 +78,28 @@ def test_shards_are_even_and_hold_few_dates_although_one_slice_is_crowded(spark,
     assert max(task.dates for task in tasks) <= 2
 
 
+def test_more_or_wider_rows_get_more_shards_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MIN_SHARD_ROWS", 10)
+    cores = spark.sparkContext.defaultParallelism
+    time = F.lit(NOON.isoformat()).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id"))
+
+    def shards_per_core(rows_per_core: int, numbers: int = 0) -> float:
+        others = [F.col("id").alias(f"number_{place}") for place in range(numbers)]
+        rows = spark.range(cores * rows_per_core).select(time.alias("block_time"), *others)
+        (layout,) = time_layouts(rows)
+        return layout.shards / cores
+
+    with temporary_settings(spark, {SHARD_SIZE_SETTING: "8k"}):
+        assert [shards_per_core(1024), shards_per_core(10 * 1024)] == [1, 10]
+        assert shards_per_core(1024, numbers=3) == 4
+
+
+@pytest.mark.parametrize("spelled", ["1073741824", "1073741824b", "1048576k", "1024MB", " 1g "])
+def test_a_size_setting_is_read_in_any_of_its_spellings(spark, spelled):
+    with temporary_settings(spark, {SHARD_SIZE_SETTING: spelled}):
+        assert size_setting(spark, SHARD_SIZE_SETTING) == 2**30
+
+
 def test_a_flood_of_copies_takes_only_its_own_date_out_of_the_shards(spark, source_of):
     front, victim, back = block("bot:B victim:B bot:S")
     next_day = block("bot:S victim:S bot:B", block_time=at(days=1))
