@@ -8,6 +8,7 @@ from swapflow.catalog import named_queries
 from swapflow.definitions import defined_names, definition
 from swapflow.session import side_by_side
 from tests.support.compare import assert_matches_sql
+from tests.support.shards import expecting_small_shards
 
 # These statements leave out `transaction_id`, whose spelling is free.
 ENRICHED_ROWS = {
@@ -54,6 +55,17 @@ def test_plan_for_large_skewed_data_gives_the_same_rows(spark, name, awkward):
     assert_as_defined(spark, name, awkward)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "enriched_table_checks",
+    ],
+)
+def test_query_keeps_its_shards_within_the_partition_size(spark, name, sample):
+    with expecting_small_shards(spark):
+        assert_as_defined(spark, name, sample)
+
+
 def test_only_estimates_and_models_lack_a_definition():
     undefined = set(named_queries()) - set(DEFINITIONS) - {"token_rotation_rank"}
     assert all(name.startswith(("approx_", "learn_")) for name in undefined)
