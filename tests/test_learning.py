@@ -22,6 +22,7 @@ from swapflow.sources.tables import read_swaps, read_trades
 from swapflow.storage.scratch import materialize
 from tests.support.compare import assert_matches_sql, assert_same_rows, values
 from tests.support.rows import at, block, frame, trade, with_swaps
+from tests.support.shards import expecting_small_shards
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -42,6 +43,13 @@ def test_victim_risk_ranks_later_victims_high_and_is_calibrated(spark, history,
     assert len(list(Path(warehouse.path("models", "victim_risk")).iterdir())) == 1
 
 
+def test_victim_risk_keeps_its_shards_within_the_partition_size(spark, sample):
+    usual = queries.learn_victim_risk(spark, sample)
+    with expecting_small_shards(spark):
+        scored = queries.learn_victim_risk(spark, sample)
+    assert_same_rows(scored, usual)
+
+
 def test_victim_risk_scores_every_later_case_without_its_after_balances(spark, sample, warehouse):
     flagged, start = materialize(mev_flags(spark, sample)), date(2025, 2, 24)
     scored = victim_risk(flagged, warehouse, start)
