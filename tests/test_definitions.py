@@ -62,6 +62,7 @@ def test_plan_for_large_skewed_data_gives_the_same_rows(spark, name, awkward):
         "fee_by_mev_role",
         "mev_flags",
         "mev_flags_per_type",
+        "sandwich_legs",
     ],
 )
 def test_query_keeps_its_shards_within_the_partition_size(spark, name, sample):
