@@ -63,6 +63,7 @@ def test_plan_for_large_skewed_data_gives_the_same_rows(spark, name, awkward):
         "mev_flags",
         "mev_flags_per_type",
         "sandwich_legs",
+        "victim_rate_by_size",
     ],
 )
 def test_query_keeps_its_shards_within_the_partition_size(spark, name, sample):
