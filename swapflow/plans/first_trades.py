@@ -26,8 +26,13 @@ def first_swaps(swaps: DataFrame) -> DataFrame:
 
 
 def unlisted(coins: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of `coins` whose coin `listed` lacks. Reduce to one row per coin beforehand."""
-    return coins.join(listed.select("coin").distinct(), "coin", "left_anti")
+    """The rows of `coins` whose coin `listed` lacks. Reduce to one row per coin beforehand.
+
+    Spark moves an anti join ahead of that reduction if `listed` looks small enough to broadcast.
+    Should it prove larger, one task sorts all swaps of a coin. An outer join stays where it is.
+    """
+    known = listed.select("coin").distinct().withColumn("_listed", F.lit(True))
+    return coins.join(known, "coin", "left").where(F.col("_listed").isNull()).drop("_listed")
 
 
 def launches(swaps: DataFrame, listed: DataFrame) -> DataFrame:
