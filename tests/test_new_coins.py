@@ -7,10 +7,13 @@ from unittest.mock import patch
 
 import pytest
 
+from swapflow.functions.times import is_late
+from swapflow.jobs.backfill import backfill, rebuild_date
 from swapflow.jobs.queries import enriched_table_checks
 from swapflow.plans import first_trades
 from swapflow.plans.first_trades import FIRST_TIME, unlisted
 from swapflow.session import temporary_settings
+from swapflow.sources.tables import Sources
 from tests.support.compare import executed_plan, values
 from tests.support.rows import NOON, at, listing, trade, with_swaps
 
@@ -64,3 +67,11 @@ def test_checked_table_is_built_without_sorting_swaps_by_coin(spark, source, war
         checks = enriched_table_checks(spark, source, warehouse.folder)
     assert ("has_first_trade", 3, 0) in values(checks, "check_name", "checked", "violations")
     assert values(warehouse.enriched.read(), "coin", FIRST_TIME) == FIRST_TIMES
+
+
+def test_date_is_built_and_rebuilt_without_sorting_swaps_by_coin(spark, source, warehouse):
+    sources = Sources.from_folder(spark, source)
+    with expecting_swaps_reduced_before_the_join():
+        backfill(sources.where(~is_late()), warehouse)
+        rebuild_date(sources, warehouse, NOON.date())
+    assert values(warehouse.enriched.read(), "coin", FIRST_TIME) == FIRST_TIMES
