@@ -9,6 +9,7 @@ import pytest
 
 from swapflow.functions.times import is_late
 from swapflow.jobs.backfill import backfill, rebuild_date
+from swapflow.jobs.corrections import merge_late_rows
 from swapflow.jobs.queries import enriched_table_checks
 from swapflow.plans import first_trades
 from swapflow.plans.first_trades import FIRST_TIME, unlisted
@@ -75,3 +76,11 @@ def test_date_is_built_and_rebuilt_without_sorting_swaps_by_coin(spark, source,
         backfill(sources.where(~is_late()), warehouse)
         rebuild_date(sources, warehouse, NOON.date())
     assert values(warehouse.enriched.read(), "coin", FIRST_TIME) == FIRST_TIMES
+
+
+def test_late_rows_are_merged_without_sorting_swaps_by_coin(spark, source, warehouse):
+    sources = Sources.from_folder(spark, source)
+    backfill(sources.where(~is_late()), warehouse)
+    with expecting_swaps_reduced_before_the_join():
+        merge_late_rows(sources, warehouse)
+    assert values(warehouse.enriched.read(), "coin", FIRST_TIME) == FIRST_TIMES
